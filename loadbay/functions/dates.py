@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Zone-free timestamps keep a clock change at midnight from shortening a month.
 _WHOLE_MONTHS = (
-    "CAST(timestampdiff(MONTH, CAST({start} AS TIMESTAMP_NTZ), CAST({end} AS TIMESTAMP_NTZ)) AS INT)"
+    "int(timestampdiff(MONTH, CAST({start} AS TIMESTAMP_NTZ), CAST({end} AS TIMESTAMP_NTZ)))"
 )
 
 

@@ -1,4 +1,4 @@
-"""Random draws that depend only on a seed and the row.
+"""Hashes of rows, and random draws that depend only on a seed and the row.
 
 ``rand()`` follows the order and split of the rows, so a task that is run again after an executor
 is lost can draw differently. A hash of the row cannot.
@@ -6,12 +6,19 @@ is lost can draw differently. A hash of the row cannot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DOUBLE_BITS = 53
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row. Spark's hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+
+
 def uniform(seed: int | str, *identity: Column | str) -> Column:
     """A number in [0, 1). Draws with different seeds are independent."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(str(seed)), *identity), 64 - _DOUBLE_BITS)

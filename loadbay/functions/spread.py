@@ -1,76 +1,76 @@
-"""Mean, population standard deviation and the sigma rule for integers, without rounding doubt.
+"""Mean, population standard deviation and sigma bounds of whole numbers, without rounding doubt.
 
-Nine equal values and one other put that one exactly on the three-sigma bound, where floating
-point decides by row order. So a group is summed in exact decimals, and values too close to call in
-doubles are settled in integers. The formulas are SQL text, which nests inside array functions.
+Nine equal values and one other put that one exactly on the three-sigma bound, where floating point
+decides by row order. So values are summed in exact decimals and each bound is settled in integers.
+Doubles decide alone only where those integers outgrow 38 digits.
 
-A *spread* is a struct of the count ``n``; ``centre``, the integer nearest the mean; ``excess`` and
-``scatter``, the sums of the distances and squared distances from the centre; and ``sigma``. Only
-if a sum of squares outgrows 38 digits is ``scatter`` null, and then doubles decide alone.
+``exact_sums`` aggregates the values, ``spread`` turns the sums into statistics, and ``bounds``
+turns those into limits. The last two run once per group, not per row.
 """
 
 from __future__ import annotations
 
-EXACT = "DECIMAL(38,0)"
-TOO_CLOSE_TO_CALL = "1e-9"
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
+EXACT = "decimal(38,0)"
 
-def _exact(value: str) -> str:
-    return f"CAST({value} AS {EXACT})"
 
+def exact_sums(
+    value: Column, weight: Column | None = None, window: WindowSpec | None = None
+) -> Column:
+    """The count, sum and sum of squares of a group or window, a value counting ``weight`` times."""
+    terms = {
+        "n": F.when(value.isNotNull(), 1),
+        "total": value.cast(EXACT),
+        "squares": value.cast(EXACT) * value,
+        "rough_squares": value.cast("double") * value,
+    }
 
-def square_sql(value: str) -> str:
-    """The exact square of an integer."""
-    return f"({_exact(value)} * {value})"
+    def added_up(term: Column) -> Column:
+        total = F.try_sum(term if weight is None else F.try_multiply(term, weight))
+        return total if window is None else total.over(window)
 
-
-def spread_sql(n: str, total: str, squares: str, rough_variance: str = "NULL") -> str:
-    """A spread from a non-zero count, the exact sum and the exact sum of squares."""
-    centre = f"CAST(rint(CAST({total} AS DOUBLE) / {n}) AS BIGINT)"
-    excess = f"CAST({total} - {_exact(centre)} * {n} AS BIGINT)"
-    scatter = f"try_subtract({squares}, try_multiply({_exact(centre)}, {total} + {excess}))"
-    variance = f"(CAST({scatter} AS DOUBLE) - pow({excess}, 2) / {n}) / {n}"
-    return (
-        f"named_struct('n', {n}, 'centre', {centre}, 'excess', {excess}, 'scatter', {scatter},"
-        f" 'sigma', sqrt(coalesce({variance}, {rough_variance})))"
-    )
-
-
-def spread_aggregate_sql(value: str) -> str:
-    """The spread of a group's values, as an aggregate; null if all are null."""
-    spread = spread_sql(
-        f"count({value})",
-        f"sum({_exact(value)})",
-        f"try_sum({square_sql(value)})",
-        f"var_pop({value})",
-    )
-    return f"CASE WHEN count({value}) > 0 THEN {spread} END"
+    return F.struct(*[added_up(term).alias(name) for name, term in terms.items()])
 
 
-def mean_sql(spread: str) -> str:
-    """The mean of a spread."""
-    return f"({spread}.centre + {spread}.excess / {spread}.n)"
+def spread(sums: Column) -> Column:
+    """A struct with ``n``, ``mean`` and ``stddev``, all null if there were no values.
 
-
-def beyond_sql(value: str, spread: str, sigmas: int) -> str:
-    """Whether a value is strictly more than ``sigmas`` deviations from the mean.
-
-    With ``d`` the distance from the centre, ``(d - excess/n)² > sigmas² * variance`` is the same
-    as ``n * slack < (1 + sigmas²) * excess²`` for the integer ``slack`` below.
+    The sums are first moved to ``centre``, the integer nearest the mean: ``excess`` adds up the
+    distances from it and ``scatter`` their squares. Equal values so have a deviation of exactly 0.
     """
-    n, excess, distance = f"{spread}.n", f"{spread}.excess", f"({value} - {spread}.centre)"
-    gap, bound = f"abs({distance} - {excess} / {n})", f"{sigmas} * {spread}.sigma"
-    slack = (
-        f"try_subtract(try_multiply({spread}.scatter, {sigmas**2}),"
-        f" try_multiply({_exact(distance)} * {n} - 2 * {excess}, {distance}))"
+    n, total = sums["n"], sums["total"]
+    mean = total.cast("double") / n
+    centre = F.rint(mean).cast("bigint")
+    excess = (total - centre.cast(EXACT) * n).cast("bigint")
+    scatter = F.try_subtract(sums["squares"], F.try_multiply(total + excess, centre))
+    variance = F.coalesce(
+        scatter.cast("double") / n - F.pow(excess / n, 2),
+        F.abs(sums["rough_squares"] / n - F.pow(mean, 2)),
     )
-    exactly = f"try_multiply({slack}, {n}) < {1 + sigmas**2} * {square_sql(excess)}"
-    return (
-        f"CASE WHEN abs({gap} - {bound}) >= {TOO_CLOSE_TO_CALL} * {bound} THEN {gap} > {bound}"
-        f" ELSE coalesce({exactly}, {slack} < 0, {gap} > {bound}) END"
+    return F.struct(
+        n.alias("n"),
+        mean.alias("mean"),
+        F.sqrt(variance).alias("stddev"),
+        centre.alias("centre"),
+        excess.alias("excess"),
+        scatter.alias("scatter"),
     )
 
 
-def outlier_sql(value: str, spread: str, sigmas: int) -> str:
-    """The outlier rule: a value is negative, or beyond the sigma bound."""
-    return f"({value} < 0 OR {beyond_sql(value, spread, sigmas)})"
+def bounds(statistics: Column, sigmas: int) -> Column:
+    """From a ``spread``, the ``low`` and ``high`` integers still within the sigma bound."""
+    n, excess = statistics["n"], statistics["excess"]
+    # The variance and the squared gap below are both scaled by n², which keeps them whole.
+    variance = F.try_multiply(statistics["scatter"], n) - excess.cast(EXACT) * excess
+    widest_gap = F.try_multiply(variance, F.lit(sigmas**2))
+
+    def last_within(direction: int) -> Column:
+        edge = excess / n + statistics["stddev"] * (direction * sigmas)
+        nearest = F.rint(edge).cast("bigint")
+        gap = nearest.cast(EXACT) * n - excess
+        beyond = F.coalesce(F.try_multiply(gap, gap) > widest_gap, (nearest - edge) * direction > 0)
+        return statistics["centre"] + nearest - beyond.cast("int") * direction
+
+    return F.struct(last_within(-1).alias("low"), last_within(1).alias("high"))

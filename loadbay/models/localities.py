@@ -19,9 +19,11 @@ def located(customers: DataFrame) -> DataFrame:
 
 
 def train(warehouse: Warehouse, customers: DataFrame) -> None:
-    """Store each town's centre: its customers' median position, which stray points do not move."""
+    """Store each town's centre: its customers' median position, which strays do not move."""
     towns = located(customers).where(F.col("idlocalidad") != UNRESOLVED).groupBy("idlocalidad")
-    medians = [F.expr(f"percentile_approx(double({axis}), 0.5, 1000) AS {axis}") for axis in POSITION]
+    medians = [
+        F.percentile_approx(F.col(axis).cast("double"), 0.5, 1000).alias(axis) for axis in POSITION
+    ]
     with warehouse.transaction() as transaction:
         transaction.replace(TOWN_CENTRES, towns.agg(*medians))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
@@ -35,22 +35,18 @@ def train(warehouse: Warehouse, sales: DataFrame, products: DataFrame) -> None:
     """Learn from the ``outlier`` flags of loaded sales, and store the model."""
     normal = sales.where(f"outlier = {NORMAL} AND precio > 0 AND cantidad > 0")
     measured = normal.groupBy("idproducto").agg(
-        F.expr("exp(avg(ln(precio))) AS mean_price"),
-        F.expr("sum(cantidad) AS units"),
-        F.expr("count(*) AS n_sales"),
+        F.exp(F.avg(F.ln("precio"))).alias("mean_price"),
+        F.sum("cantidad").alias("units"),
+        F.count("*").alias("n_sales"),
     )
+    label = (F.col("outlier") == OUTLIER).cast("double").alias("label")
+    rounded = [F.round(value, 1).alias(name) for name, value in _features().items()]
     with warehouse.transaction() as transaction:
         norms = transaction.replace(PRODUCT_NORMS, measured)
         quantity = norms.selectExpr("coalesce(sum(units) / sum(n_sales), 1)").first()[0]
         # Rounded and counted, any number of sales is a small weighted table to iterate over.
-        examples = materialize(
-            _with_norms(sales, norms, products, quantity)
-            .groupBy(
-                F.expr(f"double(outlier = {OUTLIER}) AS label"),
-                *[F.expr(f"round(double({value}), 1) AS {name}") for name, value in FEATURES.items()],
-            )
-            .count()
-        )
+        described = _with_norms(sales, norms, products, quantity)
+        examples = materialize(described.groupBy(label, *rounded).count())
         parameters = {"mean_quantity": quantity, **_fit(examples)}
         transaction.replace(PARAMETERS, small_table(warehouse.spark, [parameters]))
 
@@ -59,19 +55,24 @@ def score(warehouse: Warehouse, sales: DataFrame, products: DataFrame) -> DataFr
     """Add ``score``: the estimated chance that a load would flag the sale."""
     model = warehouse.read(PARAMETERS).first()
     described = _with_norms(sales, warehouse.read(PRODUCT_NORMS), products, model.mean_quantity)
-    log_odds = sum(F.expr(value) * model[name] for name, value in FEATURES.items()) + model.intercept
+    log_odds = sum(value * model[name] for name, value in _features().items()) + model.intercept
     return described.select(*sales.columns, (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
+def _features() -> dict[str, Column]:
+    return {name: F.expr(formula).cast("double") for name, formula in FEATURES.items()}
+
+
 def _with_norms(
     sales: DataFrame, norms: DataFrame, products: DataFrame, mean_quantity: float
 ) -> DataFrame:
     listed = list_prices(products.where("precio > 0"), "list_price")
-    return lookup(lookup(sales, norms, "idproducto"), listed, "idproducto").selectExpr(
+    known = materialize(norms.join(listed, "idproducto", "full"))
+    units = F.zeroifnull("units") + PRIOR_SALES * mean_quantity
+    return lookup(sales, known, "idproducto").select(
         *sales.columns,
-        "coalesce(mean_price, list_price) AS usual_price",
-        f"(zeroifnull(units) + {PRIOR_SALES * mean_quantity}D)"
-        f" / (zeroifnull(n_sales) + {PRIOR_SALES}) AS usual_quantity",
+        F.coalesce("mean_price", "list_price").alias("usual_price"),
+        (units / (F.zeroifnull("n_sales") + PRIOR_SALES)).alias("usual_quantity"),
     )
 
 

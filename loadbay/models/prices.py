@@ -4,6 +4,9 @@ In logarithms, a price is its product's level, plus the product's growth per qua
 effect. All products share a trend measured against the list prices. Each product's own sales pull
 it away from that trend only as far as their number justifies, so rare and unseen products fall back
 on the catalogue. Medians keep prices that earlier loads filled in, or missed, out of the fit.
+
+In the fit, ``t`` counts quarters from the end of training, ``y`` is a log price, and ``e`` is the
+part of ``y`` that is not yet explained.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ def train(warehouse: Warehouse, sales: DataFrame, products: DataFrame, before: d
     medians = (
         trusted_prices(sales.where(F.col("fecha") < before))
         .groupBy("idproducto", "idcanal", _quarters_since(before).alias("t"))
-        .agg(F.expr("percentile_approx(ln(precio), 0.5, 200) AS y"))
+        .agg(F.percentile_approx(F.ln("precio"), 0.5, 200).alias("y"))
     )
     cells = materialize(lookup(medians, _log_list_prices(products), "idproducto"))
     quarters = cells.groupBy("t").agg(_median("y - listed", "ratio"), _median("y", "typical"))
@@ -51,20 +54,24 @@ def train(warehouse: Warehouse, sales: DataFrame, products: DataFrame, before: d
     ).first()
 
     detrended = cells.withColumn("y", F.col("y") - F.col("t") * trend.growth)
-    anchors = detrended.groupBy("idproducto").agg(
-        F.expr(f"coalesce(max(listed) + {trend.offset}D, percentile_approx(y, 0.5)) AS anchor")
-    )
+    anchor = F.coalesce(F.max("listed") + trend.offset, F.percentile_approx("y", 0.5))
+    anchors = detrended.groupBy("idproducto").agg(anchor.alias("anchor"))
     residuals = lookup(detrended, anchors, "idproducto").withColumn("e", F.expr("y - anchor"))
-    effect = f"percentile_approx(e, 0.5) * count(*) / (count(*) + {CHANNEL_PENALTY}) AS effect"
+    effect = F.percentile_approx("e", 0.5) * F.count("*") / (F.count("*") + CHANNEL_PENALTY)
+    effects = residuals.groupBy("idcanal").agg(effect.alias("effect"))
     shared = small_table(warehouse.spark, [{"origin": before, **trend.asDict()}])
     with warehouse.transaction() as transaction:
         channels, _ = concurrently(
             warehouse.spark,
-            lambda: transaction.replace(CHANNEL_TERMS, residuals.groupBy("idcanal").agg(F.expr(effect))),
+            lambda: transaction.replace(CHANNEL_TERMS, effects),
             lambda: transaction.replace(TREND, shared),
         )
-        rest = lookup(residuals, channels, "idcanal").withColumn("e", F.expr("e - zeroifnull(effect)"))
-        transaction.replace(PRODUCT_TERMS, _product_terms(rest.where(f"abs(e) < {MAX_RESIDUAL}")))
+        rest = (
+            lookup(residuals, channels, "idcanal")
+            .withColumn("e", F.col("e") - F.zeroifnull("effect"))
+            .where(F.abs("e") < MAX_RESIDUAL)
+        )
+        transaction.replace(PRODUCT_TERMS, _product_terms(rest))
 
 
 def estimate(warehouse: Warehouse, sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -82,12 +89,13 @@ def estimate(warehouse: Warehouse, sales: DataFrame, products: DataFrame) -> Dat
 
 def _product_terms(residuals: DataFrame) -> DataFrame:
     """Each product's ridge regression of its residuals on time, from the normal equations."""
+    time, residual = F.col("t"), F.col("e")
     sums = residuals.groupBy("idproducto", "anchor").agg(
-        F.expr(f"count(*) + {LEVEL_PENALTY} AS n"),
-        F.expr("sum(t) AS t"),
-        F.expr(f"sum(t * t) + {GROWTH_PENALTY} AS tt"),
-        F.expr("sum(e) AS e"),
-        F.expr("sum(t * e) AS te"),
+        (F.count("*") + LEVEL_PENALTY).alias("n"),
+        F.sum(time).alias("t"),
+        (F.sum(time * time) + GROWTH_PENALTY).alias("tt"),
+        F.sum(residual).alias("e"),
+        F.sum(time * residual).alias("te"),
     )
     return sums.selectExpr(
         "idproducto",

@@ -1,20 +1,21 @@
 """Derive quality screens from what the warehouse already holds, and run them on new feeds.
 
 One scan sketches every column. A column that is almost never null gets a null screen; one with few
-values, a value screen; other text with few formats, a pattern screen; and a measure, a range screen.
-Loaded data is not spotless, so each screen keeps the share of loaded rows that fail it, and a feed
-raises an alert only by failing clearly more often.
+values, a value screen; other text with few formats, a pattern screen; and a measure, a range
+screen. Loaded data is not spotless, so each screen keeps the share of loaded rows that fail it, and
+a feed raises an alert only by failing clearly more often.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import as_text, shape_of
 from loadbay.operators.screens import Screen, null_screen, range_screen, value_screen
+from loadbay.operators.sketches import commonest
 from loadbay.sources.tables import empty_table, small_table
 
 SCREEN_COLUMNS = {
@@ -96,19 +97,15 @@ def run_screens(feed: DataFrame, screens: DataFrame) -> DataFrame:
     return shares.withColumn("alert", F.expr(alert)).select(*RESULT_COLUMNS)
 
 
-def _sketch(name: str, data_type: str, is_measure: bool):
+def _sketch(name: str, data_type: str, is_measure: bool) -> Column:
     """A struct of fixed size that holds all that the rules need to know about a column."""
-
-    def commonest(value):
-        return F.call_function("approx_top_k", value, F.lit(MAX_LISTED + 1))
-
     parts = {"n_values": F.count(name)}
     if is_measure:
         parts["span"] = F.percentile_approx(F.col(name).cast("double"), list(RANGE_QUANTILES), 1000)
     else:
-        parts["values"] = commonest(as_text(F.col(name)))
+        parts["values"] = commonest(as_text(F.col(name)), MAX_LISTED + 1)
     if data_type == "string":
-        parts["shapes"] = commonest(shape_of(name))
+        parts["shapes"] = commonest(shape_of(name), MAX_LISTED + 1)
     return F.struct(*[part.alias(label) for label, part in parts.items()])
 
 

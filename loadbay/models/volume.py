@@ -26,8 +26,9 @@ def forecast_daily_rows(rows: DataFrame, day: str, first: date, last: date) -> D
     history = daily_counts(rows.where(F.col(day) < first), day, through=eve).withColumns(features)
     week = Window.partitionBy(F.floor(F.col("t") / 7))
     history = materialize(history.withColumn("week_mean", F.avg("n_rows").over(week)))
-    factors = history.groupBy("weekday").agg(F.expr("median(try_divide(n_rows, week_mean)) AS factor"))
-    adjusted = lookup(history, factors, "weekday").selectExpr("t", "try_divide(n_rows, factor) AS n")
+    factor = F.median(F.try_divide("n_rows", "week_mean"))
+    factors = history.groupBy("weekday").agg(factor.alias("factor"))
+    adjusted = lookup(history, factors, "weekday").withColumn("n", F.try_divide("n_rows", "factor"))
     fit = adjusted.selectExpr(
         f"zeroifnull(median(n) FILTER (WHERE t >= -{LEVEL_DAYS})) AS level",
         f"zeroifnull(avg(t) FILTER (WHERE t >= -{LEVEL_DAYS})) AS level_at",

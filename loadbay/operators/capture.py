@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.bitmaps import bit_of, united, without, word_of
+from loadbay.functions.randomness import row_hash
 from loadbay.operators.counts import count_both_sides
 from loadbay.operators.merge import DELETED, INSERTED, UPDATED
 
@@ -30,33 +32,78 @@ def extract_between(source: DataFrame, column: str, first: date, last: date) ->
 def version_diff(old: DataFrame, new: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Keys whose sets of distinct versions differ between two snapshots that may repeat keys."""
     keyed = F.isnotnull(key)
-    keys = (
+    kind = F.when(F.sum("n_left") == 0, INSERTED).when(F.sum("n_right") == 0, DELETED)
+    return (
         count_both_sides(old.where(keyed), new.where(keyed), [key, *values])
         .groupBy(key)
         .agg(
-            F.when(F.sum("n_left") == 0, INSERTED)
-            .when(F.sum("n_right") == 0, DELETED)
-            .otherwise(UPDATED)
-            .alias("change_type"),
-            F.expr("count_if(n_right = 0) AS versions_gone"),
-            F.expr("count_if(n_left = 0) AS versions_new"),
+            kind.otherwise(UPDATED).alias("change_type"),
+            F.count_if(F.col("n_right") == 0).alias("versions_gone"),
+            F.count_if(F.col("n_left") == 0).alias("versions_new"),
         )
+        .where("versions_gone + versions_new > 0")
     )
-    return keys.where("versions_gone + versions_new > 0")
 
 
 def reconcile(feed: DataFrame, warehouse: DataFrame, by: str, key: str) -> DataFrame:
-    """Row counts of both tables for each ``by`` value, and the ids that only one has there."""
-    groups = (
-        count_both_sides(feed, warehouse, [by, key])
+    """Row counts of both tables for each ``by`` value, and the ids that only one has there.
+
+    The integer ids are compared as bitmaps, so the shuffle carries up to 64 of them per row.
+    """
+
+    def side(rows: DataFrame, is_feed: bool) -> DataFrame:
+        word, bit = word_of(key).alias("word"), bit_of(key).alias("bit")
+        return rows.select(by, word, bit, F.lit(is_feed).alias("in_feed"))
+
+    in_feed, fed, held = F.col("in_feed"), F.col("fed"), F.col("held")
+    return (
+        side(feed, True)
+        .unionByName(side(warehouse, False))
+        .groupBy(by, "word")
+        .agg(
+            F.count_if(in_feed).alias("feed_rows"),
+            F.count_if(~in_feed).alias("warehouse_rows"),
+            united(F.when(in_feed, F.col("bit"))).alias("fed"),
+            united(F.when(~in_feed, F.col("bit"))).alias("held"),
+        )
         .groupBy(by)
         .agg(
-            F.expr("sum(n_left) AS feed_rows"),
-            F.expr("sum(n_right) AS warehouse_rows"),
-            F.expr(f"count(IF(n_right = 0, `{key}`, NULL)) AS ids_only_in_feed"),
-            F.expr(f"count(IF(n_left = 0, `{key}`, NULL)) AS ids_only_in_warehouse"),
+            F.sum("feed_rows").alias("feed_rows"),
+            F.sum("warehouse_rows").alias("warehouse_rows"),
+            F.sum(F.bit_count(without(fed, held))).alias("ids_only_in_feed"),
+            F.sum(F.bit_count(without(held, fed))).alias("ids_only_in_warehouse"),
+        )
+        .withColumn(
+            "agrees",
+            F.expr("feed_rows = warehouse_rows AND ids_only_in_feed + ids_only_in_warehouse = 0"),
         )
     )
-    return groups.selectExpr(
-        "*", "feed_rows = warehouse_rows AND ids_only_in_feed + ids_only_in_warehouse = 0 AS agrees"
+
+
+def differing_groups(
+    feed: DataFrame, warehouse: DataFrame, by: str, values: Sequence[str]
+) -> DataFrame:
+    """The ``by`` values whose rows differ, with ``feed_rows`` and ``warehouse_rows``.
+
+    Each side adds up the 64-bit hashes of its rows, so one row per group and task is shuffled where
+    ``version_diff`` shuffles them all. A difference escapes with a chance of about 1 in 2⁶⁴. The
+    compared columns must have the same types on both sides.
+    """
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        digest = row_hash(values).cast("decimal(20,0)")
+        return rows.select(by, F.lit(sign).alias("sign"), digest.alias("digest"))
+
+    sign = F.col("sign")
+    return (
+        signed(feed, 1)
+        .unionByName(signed(warehouse, -1))
+        .groupBy(by)
+        .agg(
+            F.count_if(sign > 0).alias("feed_rows"),
+            F.count_if(sign < 0).alias("warehouse_rows"),
+            F.sum(sign * F.col("digest")).alias("balance"),
+        )
+        .where("balance != 0 OR feed_rows != warehouse_rows")
+        .drop("balance")
     )

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import latest_per_key, lookup, mark_present, new_rows
+from loadbay.operators.joins import latest_per_key, lookup
+from loadbay.operators.membership import mark_present, new_rows
 from loadbay.operators.ordering import with_previous_in_log
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -84,7 +85,7 @@ def conflicts(records: DataFrame, base: DataFrame, log: LogLayout) -> DataFrame:
     exists = F.expr("coalesce(NOT _previous.deleted, _in_base)")
     operation = F.col(log.operation)
     return (
-        mark_present(chained, base, log.key, "_in_base")
+        mark_present(chained, log.key, _in_base=base)
         .where(F.when(exists, operation == INSERT).otherwise(operation.isin(UPDATE, DELETE)))
         .selectExpr(log.position, log.key, log.operation, "_previous.position AS previous_position")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
@@ -14,7 +14,7 @@ def links_by_shared_value(values: DataFrame, key: str, value: str) -> DataFrame:
 
     Each key is linked to the lowest of its group, so a group of n gives n - 1 edges, not all pairs.
     """
-    groups = values.groupBy(value).agg(F.min(key).alias("b"), F.expr("count(*) AS _n"))
+    groups = values.groupBy(value).agg(F.min(key).alias("b"), F.count("*").alias("_n"))
     hubs = groups.where("_n > 1").drop("_n")
     return lookup(values, hubs, value, "inner").select(F.col(key).alias("a"), "b").where("a != b")
 
@@ -39,16 +39,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         final = followed.selectExpr("node", "coalesce(later_name, name) AS name")
     final = materialize(final)
     clusters = final.groupBy("name").agg(
-        F.expr("min(node) AS cluster_id"), F.expr("count(*) AS cluster_size")
+        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     return lookup(final, clusters, "name", "inner").drop("name")
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with its new ``name``. The hash of a 64-bit integer has no collisions."""
-    first = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS name")
-    return ends.groupBy("node").agg(F.expr(f"min_by(name, xxhash64({seed}, name)) AS name"))
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(str(seed)), node)
+
+    first = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("name"))
+    return ends.groupBy("node").agg(F.min_by("name", rank("name")).alias("name"))
 
 
 def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:

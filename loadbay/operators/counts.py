@@ -1,8 +1,8 @@
-"""Row counts, and checks that two of them agree."""
+"""Row counts, and checks that they agree."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,35 +11,21 @@ from pyspark.sql import functions as F
 from loadbay.errors import CheckFailed
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more tables with the same column names."""
-    return reduce(lambda left, right: left.unionByName(right), tables)
+def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of one or more tables, by column name; ``fill_missing`` pads columns with null."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), tables)
 
 
-def count_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table, with ``table_name`` and ``n_rows``."""
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-        for name, rows in tables.items()
-    )
-
-
-def counts_side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row with each table's row count in a column of its name."""
-    tagged = union_all(
-        rows.selectExpr(f"{index} AS _table") for index, rows in enumerate(tables.values())
-    )
-    return tagged.selectExpr(
-        *[f"count_if(_table = {index}) AS `{name}`" for index, name in enumerate(tables)]
-    )
+def counts_side_by_side(**tables: DataFrame) -> DataFrame:
+    """One row with each table's row count in a column of its name, from a single job."""
+    tagged = union_all(rows.selectExpr(f"'{name}' AS _table") for name, rows in tables.items())
+    return tagged.selectExpr(*[f"count_if(_table = '{name}') AS `{name}`" for name in tables])
 
 
-def require_equal_counts(**tables: DataFrame) -> int:
-    """Return the row count that the tables share, or raise if they do not share one."""
-    counts = counts_side_by_side(tables).first().asDict()
+def require_equal(**counts: int) -> None:
+    """Raise unless all the named counts are the same."""
     if len(set(counts.values())) > 1:
         raise CheckFailed(f"row counts differ: {counts}")
-    return next(iter(counts.values()))
 
 
 def count_both_sides(left: DataFrame, right: DataFrame, by: Sequence[Column | str]) -> DataFrame:
@@ -51,5 +37,5 @@ def count_both_sides(left: DataFrame, right: DataFrame, by: Sequence[Column | st
         right.select(*by, F.lit(False).alias("_left"))
     )
     return sides.groupBy(*sides.columns[:-1]).agg(
-        F.expr("count_if(_left) AS n_left"), F.expr("count_if(NOT _left) AS n_right")
+        F.count_if("_left").alias("n_left"), F.count_if(~F.col("_left")).alias("n_right")
     )

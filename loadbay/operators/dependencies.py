@@ -1,61 +1,57 @@
-"""What the data says about its own keys, foreign keys and functional dependencies."""
+"""What the data says about its own foreign keys and functional dependencies."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations, permutations
+from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
 from loadbay.operators.counts import union_all
-
-
-def candidate_keys(rows: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFrame:
-    """For each proposed set of columns, how far it is from being unique and never null."""
-
-    def examined(columns: Sequence[str]) -> DataFrame:
-        complete = " AND ".join(f"`{name}` IS NOT NULL" for name in columns)
-        counts = rows.groupBy(*columns).agg(F.expr("count(*) AS _n"))
-        return counts.selectExpr(
-            f"'{','.join(columns)}' AS column_set",
-            "coalesce(sum(_n), 0) AS n_rows",
-            f"coalesce(sum(IF({complete}, 0, _n)), 0) AS n_null_rows",
-            f"count_if({complete}) AS n_distinct",
-            f"coalesce(max(IF({complete}, _n, 0)), 0) AS max_repeats",
-        )
-
-    return union_all(map(examined, column_sets)).selectExpr("*", "n_distinct = n_rows AS is_key")
+from loadbay.sources.tables import small_table
 
 
 def foreign_key_candidates(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """How much of each column of ``child`` is contained in each named one-column parent.
 
-    All pairs are measured with one shuffle, by value, instead of a join per pair.
+    All pairs are measured with one shuffle, by value, instead of a join per pair. Values that occur
+    in the same columns are then added up, and only those few totals are listed pair by pair.
     """
     children = child.columns
-    stacked = ", ".join(f"{index}, CAST(`{name}` AS BIGINT)" for index, name in enumerate(children))
-    sources = [child.selectExpr(f"stack({len(children)}, {stacked}) AS (source, value)")]
-    for index, parent in enumerate(parents.values(), len(children)):
-        sources.append(parent.toDF("value").selectExpr(f"{index} AS source", "value"))
+    number = {name: index for index, name in enumerate([*children, *parents])}
+    sources = [child.select(F.posexplode(F.array(*children)).alias("source", "value"))]
+    for name, parent in parents.items():
+        sources.append(parent.toDF("value").withColumn("source", F.lit(number[name])))
+    rows_in = {name: F.count_if(F.col("source") == index) for name, index in number.items()}
     values = (
         union_all(sources)
         .where("value IS NOT NULL")
         .groupBy("value")
-        .agg(*[F.expr(f"count_if(source = {i}) AS n{i}") for i in range(len(children) + len(parents))])
+        .agg(
+            _as_map({name: rows_in[name] for name in children}).alias("children"),
+            F.array(*[rows_in[name] > 0 for name in parents]).alias("in_parents"),
+        )
     )
-    pairs = [
-        f"""named_struct(
-            'child_column', '{child_column}',
-            'parent_column', '{parent_column}',
-            'n_values', count_if(n{c} > 0),
-            'n_found', count_if(n{c} > 0 AND n{p} > 0),
-            'orphan_rows', coalesce(sum(IF(n{p} = 0, n{c}, 0)), 0))"""
-        for c, child_column in enumerate(children)
-        for p, parent_column in enumerate(parents, len(children))
-    ]
-    return values.selectExpr(f"inline(array({', '.join(pairs)}))").selectExpr(
+    patterns = (
+        values.select(F.explode("children").alias("child_column", "n_rows"), "in_parents")
+        .groupBy("child_column", "in_parents")
+        .agg(F.count_if(F.col("n_rows") > 0).alias("n_values"), F.sum("n_rows").alias("n_rows"))
+    )
+    by_parent = F.map_from_arrays(F.lit(list(parents)), "in_parents")
+    found = F.col("found")
+    measured = (
+        patterns.select("*", F.explode(by_parent).alias("parent_column", "found"))
+        .groupBy("child_column", "parent_column")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.sum(F.when(found, F.col("n_values"))).alias("n_found"),
+            F.sum(F.when(~found, F.col("n_rows"))).alias("orphan_rows"),
+        )
+    )
+    pairs = [{"child_column": c, "parent_column": p} for c in children for p in parents]
+    return _for_every_pair(pairs, measured).selectExpr(
         "* EXCEPT (orphan_rows)", "try_divide(n_found, n_values) AS containment", "orphan_rows"
     )
 
@@ -63,82 +59,54 @@ def foreign_key_candidates(child: DataFrame, parents: Mapping[str, DataFrame]) -
 def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ordered pair of columns, whether the first determines the second, and how nearly.
 
-    Each unordered pair of columns is counted once and serves both directions.
+    Each unordered pair of columns is counted once and serves both directions. A value's *strays*
+    are its rows outside its commonest partner: the fewest that must go for the dependency to hold.
     """
-    ordered = list(permutations(range(len(columns)), 2))
-    number = {pair: index for index, pair in enumerate(ordered)}
-    unordered = [f"{number[a, b]}, {number[b, a]}, v{a}, v{b}" for a, b in ordered if a < b]
-    determinants = (
-        _in_one_type(rows, columns)
-        .selectExpr(f"stack({len(unordered)}, {', '.join(unordered)}) AS (forth, back, a, b)")
+    number = {pair: index for index, pair in enumerate(permutations(columns, 2))}
+    values = _in_one_type(rows, columns)
+    cells = [
+        cell
+        for (a, b), forth in number.items()
+        if forth < number[b, a]
+        for cell in (F.lit(forth), F.lit(number[b, a]), values[a], values[b])
+    ]
+    measured = (
+        rows.select(F.stack(F.lit(len(number) // 2), *cells).alias("forth", "back", "a", "b"))
         .groupBy("forth", "back", "a", "b")
         .count()
         .selectExpr("stack(2, forth, a, back, b) AS (pair, value)", "count")
         .where("value IS NOT NULL")
         .groupBy("pair", "value")
-        .agg(F.expr("sum(count) - max(count) AS strays"))
-    )
-    names = ", ".join(f"({number[a, b]}, '{columns[a]}', '{columns[b]}')" for a, b in ordered)
-    pairs = rows.sparkSession.sql(f"VALUES {names} AS pairs(pair, determinant, dependent)")
-    measured = determinants.groupBy("pair").agg(
-        F.expr("count(*) AS n_values"),
-        F.expr("count_if(strays > 0) AS n_violating"),
-        F.expr("sum(strays) AS rows_to_remove"),
+        .agg((F.sum("count") - F.max("count")).alias("strays"))
+        .groupBy("pair")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.count_if(F.col("strays") > 0).alias("n_violating"),
+            F.sum("strays").alias("rows_to_remove"),
+        )
     )
-    every_pair = pairs.join(F.broadcast(measured), "pair", "left").fillna(0)
-    return every_pair.selectExpr("* EXCEPT (pair)", "n_violating = 0 AS holds")
+    pairs = [{"pair": pair, "determinant": a, "dependent": b} for (a, b), pair in number.items()]
+    reported = _for_every_pair(pairs, measured).drop("pair")
+    return reported.withColumn("holds", F.col("n_violating") == 0)
 
 
-def minimal_keys(rows: DataFrame, columns: Sequence[str]) -> list[tuple[str, ...]]:
-    """All smallest sets of the columns on which no two rows agree; null equals null.
+def _for_every_pair(pairs: Sequence[Mapping], measured: DataFrame) -> DataFrame:
+    """Give pairs without values counts of 0. The broadcast has one row per pair at most."""
+    listed = small_table(measured.sparkSession, pairs)
+    shared = [name for name in listed.columns if name in measured.columns]
+    return listed.join(F.broadcast(measured), shared, "left").fillna(0)
 
-    Each pass tests, on the whole table, the smallest sets not yet ruled out. A failed test also
-    reports every column on which the clashing rows agree, which rules out all subsets of those
-    columns at once, so only a small part of the possible sets is ever tested.
-    """
-    candidates = {frozenset([name]) for name in columns}
-    proven: set[frozenset[str]] = set()
-    while untested := candidates - proven:
-        for agreeing in _agreeing_columns(rows, columns, untested):
-            candidates = _escape(candidates, agreeing, columns)
-        proven |= untested & candidates
-    return sorted(tuple(name for name in columns if name in key) for key in candidates)
-
-
-def _agreeing_columns(
-    rows: DataFrame, columns: Sequence[str], column_sets: set[frozenset[str]]
-) -> set[frozenset[str]]:
-    """Of all groups that share one of the sets, the columns on which two of their rows agree."""
-    sets = sorted(sorted(names) for names in column_sets)
-    groups = (
-        rows.select(*columns, F.struct(*columns).alias("_row"))
-        .groupingSets(sets, *sorted(set().union(*sets)))
-        .agg(F.expr("count(*) AS _n"), F.expr("min(_row) AS _one"), F.expr("max(_row) AS _other"))
-    )
-    agreements = groups.where("_n > 1").selectExpr(
-        *[f"_one.`{name}` <=> _other.`{name}` AS `{name}`" for name in columns]
-    )
-    return {
-        frozenset(name for name in columns if row[name]) for row in agreements.distinct().collect()
-    }
 
+def _as_map(values: Mapping[str, Column]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
 
-def _escape(
-    candidates: set[frozenset[str]], agreeing: frozenset[str], columns: Sequence[str]
-) -> set[frozenset[str]]:
-    """Grow the candidates that lie within agreeing columns by one column from outside them."""
-    standing = {key for key in candidates if not key <= agreeing}
-    grown = {key | {name} for key in candidates - standing for name in set(columns) - agreeing}
-    return standing | {key for key in grown if not any(smaller <= key for smaller in standing)}
-
-
-def _in_one_type(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns as ``v0``, ``v1``...: as integers if that keeps values apart, else as text."""
-    kinds = [rows.schema[name].dataType for name in columns]
-    if all(isinstance(kind, IntegralType | DateType) for kind in kinds):
-        forms = ["bigint(unix_date(`{}`))" if k == DateType() else "bigint(`{}`)" for k in kinds]
-    else:
-        forms = ["string(`{}`)"] * len(columns)
-    return rows.selectExpr(
-        *[f"{form.format(name)} AS v{i}" for i, (form, name) in enumerate(zip(forms, columns))]
-    )
+
+def _in_one_type(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """The columns as integers if that keeps their values apart, and else as text."""
+    kinds = {name: rows.schema[name].dataType for name in columns}
+    if not all(isinstance(kind, IntegralType | DateType) for kind in kinds.values()):
+        return {name: F.col(name).cast("string") for name in columns}
+    return {
+        name: (F.unix_date(name) if kind == DateType() else F.col(name)).cast("bigint")
+        for name, kind in kinds.items()
+    }

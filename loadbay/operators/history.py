@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.changelog import LogLayout
@@ -16,7 +17,7 @@ def version_history(base: DataFrame, records: DataFrame, log: LogLayout) -> Data
     """One row per version of each key, with ``version_no``, ``valid_from`` and ``valid_to``.
 
     A ``base`` row is a version that has always been valid. Records apply by time, then position;
-    one that leaves the row as it was starts no version. ``valid_to`` is null while a version is open.
+    one that leaves the row as it was starts no version. An open version has a null ``valid_to``.
     """
     image = F.struct(*log.values)
     logged = records.select(
@@ -25,20 +26,32 @@ def version_history(base: DataFrame, records: DataFrame, log: LogLayout) -> Data
         log.position,
         F.when(~log.deletes, image).alias("image"),
     )
-    events = logged.unionByName(base.select(log.key, image.alias("image")), allowMissingColumns=True)
+    initial = base.select(log.key, image.alias("image"))
+    events = logged.unionByName(initial, allowMissingColumns=True)
     # A record read twice repeats the image before it, so this filter also drops the copies.
     changes = (
         OrderedGroups.of(events, [log.key], ["valid_from", log.position])
         .with_previous("before", F.struct("image"))
-        .where(F.expr("NOT image <=> before.image"))
+        .where(~F.equal_null("image", "before.image"))
         .with_next("after", F.struct("valid_from"))
-        .with_running_total("version_no", F.expr("IF(image IS NULL, 0, 1)"))
+        .with_running_total("version_no", F.isnotnull("image").cast("int"))
     )
     return changes.rows.where("image IS NOT NULL").selectExpr(
         log.key, "CAST(version_no AS INT)", "image.*", "valid_from", "after.valid_from AS valid_to"
     )
 
 
+def current_with_previous(history: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Each key's open version, with the values of the version before as ``previous_<name>``."""
+    successors = history.select(
+        key,
+        (F.col("version_no") + 1).alias("version_no"),
+        *[F.col(name).alias(f"previous_{name}") for name in values],
+    )
+    current = history.where("valid_to IS NULL").drop("valid_to")
+    return lookup(current, successors, [key, "version_no"])
+
+
 def attach_version(
     rows: DataFrame, history: DataFrame, key: str, day: str, values: Sequence[str]
 ) -> DataFrame:
@@ -49,24 +62,29 @@ def attach_version(
     one of either per calendar day, however many rows or changes it has.
     """
 
-    def first_midnight(moment: str) -> str:
-        return f"date_add(CAST({moment} - INTERVAL 1 MICROSECOND AS DATE), 1)"
+    def before(end: str) -> Column:
+        return F.coalesce(F.col(day) < F.col(end), F.lit(True))
 
     versions = history.select(
         key,
-        F.expr(first_midnight("valid_from")).alias(day),
-        F.struct(F.expr(first_midnight("valid_to")).alias("_ends"), *values).alias("_version"),
-    ).where(f"coalesce(`{day}` < _version._ends, true)")
+        _next_midnight("valid_from").alias(day),
+        F.struct(_next_midnight("valid_to").alias("_ends"), *values).alias("_version"),
+    ).where(before("_version._ends"))
     asked = rows.select(key, day).dropna().distinct()
     timeline = (
         Window.partitionBy(key)
         .orderBy(day, F.isnull("_version"))
-        .rowsBetween(Window.unboundedPreceding, 0)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answers = (
         versions.unionByName(asked, allowMissingColumns=True)
         .withColumn("_valid", F.last("_version", ignorenulls=True).over(timeline))
-        .where(f"_version IS NULL AND coalesce(`{day}` < _valid._ends, _valid IS NOT NULL)")
+        .where(F.isnull("_version") & F.isnotnull("_valid") & before("_valid._ends"))
         .select(key, day, *[f"_valid.{name}" for name in values])
     )
     return lookup(rows, answers, [key, day])
+
+
+def _next_midnight(moment: str) -> Column:
+    """The first day that starts at or after a moment."""
+    return F.date_add((F.col(moment) - F.lit(timedelta(microseconds=1))).cast("date"), 1)

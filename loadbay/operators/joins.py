@@ -21,16 +21,18 @@ def as_list(columns: str | Sequence[str]) -> list[str]:
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to a table that has at most one row per key. A null key matches nothing.
+    """Add the columns of a table that has at most one row per key. A null key matches nothing.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
     table that was just aggregated by the key would be joined in place and leave the hot key in one
-    task, so its key is restated, which gives it a shuffle of its own unless it is broadcast.
+    task. So its key is restated as ``greatest(key, key)``, which gives it a shuffle of its own
+    unless it is broadcast.
     """
     keys = as_list(on)
-    values = [f"`{name}`" for name in table.columns if name not in keys]
-    restated = table.selectExpr(*[f"greatest(`{key}`, `{key}`) AS `{key}`" for key in keys], *values)
-    return rows.join(restated, keys, how).selectExpr(*[f"`{c}`" for c in rows.columns], *values)
+    restated = [f"greatest(`{key}`, `{key}`) AS `{key}`" for key in keys]
+    added = [f"`{name}`" for name in table.columns if name not in keys]
+    joined = rows.join(table.selectExpr(*restated, *added), keys, how)
+    return joined.selectExpr(*[f"`{name}`" for name in rows.columns], *added)
 
 
 def lowest_per_key(table: DataFrame, on: str | Sequence[str], value: str) -> DataFrame:
@@ -47,30 +49,3 @@ def latest_per_key(
     values = F.struct(*[name for name in rows.columns if name not in keys])
     latest = F.max_by(values, F.struct(*as_list(order))).alias("_latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
-
-
-def new_rows(feed: DataFrame, target: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Feed rows whose key is null or not in the target. Repeats within the feed stay."""
-    return lookup(feed, _keys_of(target, on), on, "left_anti")
-
-
-def loaded_rows(feed: DataFrame, target: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Feed rows whose key is in the target: all that ``new_rows`` leaves out."""
-    return lookup(feed, _keys_of(target, on), on, "left_semi")
-
-
-def mark_present(
-    rows: DataFrame, target: DataFrame, on: str | Sequence[str], name: str
-) -> DataFrame:
-    """Add a column, never null, that says whether the row's key is in the target."""
-    marked = lookup(rows, _keys_of(target, on).withColumn(name, F.lit(True)), on)
-    return marked.withColumn(name, F.isnotnull(name))
-
-
-def orphan_rows(child: DataFrame, parent: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Child rows that break a foreign key. A key with a null in it points nowhere, so is sound."""
-    return new_rows(child.dropna(subset=as_list(on)), parent, on)
-
-
-def _keys_of(table: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    return table.select(*as_list(on)).distinct()

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
@@ -25,73 +27,79 @@ def nearest_spelling(
     intact and nearly in place (Li et al., "Pass-Join", VLDB 2011). Only texts that share such a
     piece are compared, and no match is lost.
     """
-    pieces = max_distance + 1
-    text = f"concat_ws('|', {', '.join(columns)})"
+    n_pieces = max_distance + 1
+    text = F.concat_ws("|", *columns)
 
-    def piece(shift: str) -> str:
-        start, end = f"(_part * _length div {pieces})", f"((_part + 1) * _length div {pieces})"
-        return f"substring({text}, {start} + {shift} + 1, {end} - {start}) AS _piece"
+    def piece(length: Column, part: Column, shift: Column | int) -> Column:
+        """The text found where a known text of this length has this part, moved by a shift."""
+        start, end = (F.floor(edge * length / n_pieces).cast("int") for edge in (part, part + 1))
+        found = F.substring(text, start + shift + 1, end - start)
+        return F.struct(length.alias("length"), part.alias("part"), found.alias("text"))
 
-    index = known.selectExpr(
-        "*", f"length({text}) AS _length", f"explode(sequence(0, {max_distance})) AS _part"
-    ).selectExpr("_length", "_part", piece("0"), f"struct({label}, {', '.join(columns)}) AS _known")
-    reach = range(-max_distance, max_distance + 1)
-    placements = [
-        f"struct(length({text}) - {growth} AS _length, {part} AS _part, {shift} AS _shift)"
-        for growth in reach
-        for part in range(pieces)
-        for shift in reach
-        if abs(shift) <= part and abs(growth - shift) <= max_distance - part
-    ]
-    sought = probes.selectExpr("*", f"inline(array({', '.join(placements)}))").selectExpr(
-        "*", piece("_shift")
+    index = known.withColumn("_part", F.explode(F.lit(list(range(n_pieces))))).select(
+        piece(F.length(text), F.col("_part"), 0).alias("_piece"),
+        F.struct(label, *columns).alias("_known"),
     )
-    distance = " + ".join(f"levenshtein({name}, _known.{name})" for name in columns)
-    closest = (
-        sought.join(index, ["_length", "_part", "_piece"], "left")
-        .selectExpr(*probes.columns, f"{distance} AS distance", f"_known.{label}")
+    growth, part, shift = (F.col("_placement")[index] for index in range(3))
+    sought = probes.withColumn("_placement", F.explode(F.lit(_placements(max_distance))))
+    distance = reduce(operator.add, [F.levenshtein(name, f"_known.{name}") for name in columns])
+    candidate = F.struct(distance.alias("distance"), F.col(f"_known.{label}").alias(label))
+    return (
+        sought.withColumn("_piece", piece(F.length(text) - growth, part, shift))
+        .join(index, "_piece", "left")
         .groupBy(*probes.columns)
-        .agg(F.expr(f"min(IF(distance <= {max_distance}, struct(distance, {label}), NULL)) AS _best"))
+        .agg(F.min(F.when(distance <= max_distance, candidate)).alias("_best"))
+        .select(*probes.columns, f"_best.{label}", "_best.distance")
     )
-    return closest.select(*probes.columns, f"_best.{label}", "_best.distance")
 
 
 def nearest_site(
     points: DataFrame, sites: DataFrame, position: tuple[str, str], label: str, name: str
 ) -> DataFrame:
-    """Add the ``label`` of the site nearest to each point, in plain degrees; ties go to the lowest.
+    """Add the ``label`` of each point's nearest site, in plain degrees; ties go to the lowest.
 
     A site is listed in its grid cell and the eight around it, so a site found within one cell size
     is surely the nearest. Points with none that close go on to a coarser grid. ``sites`` is a
     gazetteer of thousands of places: the coarsest cells list them all.
     """
-    x, y = (f"double(`{column}`)" for column in position)
-    closest = f"""array_min(transform(_sites, site ->
-        struct(hypot({x} - site.x, {y} - site.y) AS distance, site.label AS label)))"""
-    around = ", ".join(f"struct({dx} AS dx, {dy} AS dy)" for dx in (-1, 0, 1) for dy in (-1, 0, 1))
+    x, y = (F.col(axis).cast("double") for axis in position)
+
+    def cell(size: Column, east: Column | int = 0, north: Column | int = 0) -> Column:
+        return F.array(size, F.floor(x / size) + east, F.floor(y / size) + north)
+
+    def with_distance(site: Column) -> Column:
+        distance = F.hypot(x - site["x"], y - site["y"])
+        return F.struct(distance.alias("distance"), site["label"].alias("label"))
+
+    site = F.struct(x.alias("x"), y.alias("y"), F.col(label).alias("label"))
     cells = (
-        sites.selectExpr(f"struct({x} AS x, {y} AS y, `{label}` AS label) AS site")
-        .withColumn("_size", F.explode(F.lit(list(CELL_SIZES))))
-        .selectExpr("*", f"inline(array({around}))")
-        .groupBy(
-            "_size",
-            F.expr("floor(site.x / _size) + dx AS _column"),
-            F.expr("floor(site.y / _size) + dy AS _row"),
-        )
-        .agg(F.expr("collect_list(site) AS _sites"))
+        sites.withColumn("_size", F.explode(F.lit(list(CELL_SIZES))))
+        .withColumn("_east", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("_north", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(cell(F.col("_size"), F.col("_east"), F.col("_north")).alias("_cell"))
+        .agg(F.collect_list(site).alias("_sites"))
     )
+    closest = F.array_min(F.transform("_sites", with_distance))
     placed = points.withColumn(name, F.lit(None).cast(sites.schema[label].dataType))
     for size in CELL_SIZES:
-        unplaced = placed.selectExpr(
-            "*",
-            f"IF(`{name}` IS NULL, {size}D, NULL) AS _size",
-            f"floor({x} / {size}D) AS _column",
-            f"floor({y} / {size}D) AS _row",
-        )
+        unplaced = placed.withColumn("_cell", F.when(F.isnull(name), cell(F.lit(size))))
+        sure = F.when(F.col("_best.distance") <= size, F.col("_best.label"))
         placed = (
-            lookup(unplaced, cells, ["_size", "_column", "_row"])
-            .withColumn("_best", F.expr(closest))
-            .withColumn(name, F.expr(f"IF(_best.distance <= {size}D, _best.label, `{name}`)"))
+            lookup(unplaced, cells, "_cell")
+            .withColumn("_best", closest)
+            .withColumn(name, F.coalesce(name, sure))
             .select(*placed.columns)
         )
     return placed
+
+
+def _placements(max_distance: int) -> list[list[int]]:
+    """How much longer than its match a probe can be, which part is intact, and how far it moved."""
+    reach = range(-max_distance, max_distance + 1)
+    return [
+        [growth, part, shift]
+        for growth in reach
+        for part in range(max_distance + 1)
+        for shift in reach
+        if abs(shift) <= part and abs(growth - shift) <= max_distance - part
+    ]

@@ -1,17 +1,26 @@
-"""Updates and upserts, expressed as the next version of a table."""
+"""Updates and upserts, expressed as the next version of a table.
+
+An upsert takes two steps. ``compare`` finds what a feed changes, and ``apply_comparison`` swaps
+just those rows in, so the rows that stay as they are need not be shuffled a second time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.logic import any_of
 from loadbay.functions.text import as_text, fold, names_where
+from loadbay.operators.membership import new_rows
 
 ACTION = "_action"
-INSERTED, UPDATED, DELETED, UNCHANGED, STALE = "inserted", "updated", "deleted", "unchanged", "stale"
+INSERTED = "inserted"
+UPDATED = "updated"
+DELETED = "deleted"
+UNCHANGED = "unchanged"
+STALE = "stale"
 
 
 def update_where(
@@ -27,71 +36,82 @@ def update_where(
     )
 
 
-def changed_rows(
-    old: DataFrame, new: DataFrame, key: str, tracked: Sequence[str], null_safe: bool = False
+def when_different(tracked: Mapping[str, str], null_safe: bool = False) -> Column:
+    """A verdict for ``compare``: update if any of these columns, given with their types, differs.
+
+    Text is compared folded. A change to or from null counts only with ``null_safe``.
+    """
+    changed = any_of(_differs(name, kind, null_safe) for name, kind in tracked.items())
+    return F.when(changed, UPDATED)
+
+
+def when_newer(modified: str) -> Column:
+    """A verdict for ``compare``: update if the feed's row is later; an earlier one is stale."""
+    old, new = F.col(f"old.{modified}"), F.col(f"new.{modified}")
+    return F.when(new > old, UPDATED).when(new < old, STALE)
+
+
+def compare(
+    target: DataFrame, feed: DataFrame, key: str, tracked: Collection[str], verdict: Column
 ) -> DataFrame:
-    """The key and both versions, as structs ``old`` and ``new``, of rows that ``upsert`` updates."""
-    return _paired(old, new, key, "inner").where(_any_change(old, tracked, null_safe))
+    """Each feed row as the target would hold it, its ``_action``, and structs ``old`` and ``new``.
 
+    An unseen key is inserted whole. An updated row takes the tracked columns from the feed and
+    keeps its others. Keys must be unique and non-null on both sides.
+    """
 
-def changed_values(old: DataFrame, new: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    def merged(name: str) -> str:
+        takes_feed = f"'{INSERTED}', '{UPDATED}'" if name in tracked else f"'{INSERTED}'"
+        return f"IF({ACTION} IN ({takes_feed}), new.`{name}`, old.`{name}`) AS `{name}`"
+
+    action = F.coalesce(F.when(F.isnull("old"), INSERTED), verdict, F.lit(UNCHANGED))
+    decided = _paired(target, feed, key, "right").withColumn(ACTION, action)
+    return decided.selectExpr(*map(merged, target.columns), ACTION, "old", "new")
+
+
+def apply_comparison(target: DataFrame, compared: DataFrame, key: str) -> DataFrame:
+    """The next version of the target, with each row's ``_action``. Nothing is deleted.
+
+    ``compared`` is read twice, so store it first.
+    """
+    changes = compared.where(F.col(ACTION) != UNCHANGED).select(*target.columns, ACTION)
+    untouched = new_rows(target, changes, key).withColumn(ACTION, F.lit(UNCHANGED))
+    return untouched.unionByName(changes)
+
+
+def changed_values(
+    old: DataFrame, new: DataFrame, key: str, tracked: Mapping[str, str]
+) -> DataFrame:
     """One row per key and tracked column that differs, with both values as text.
 
     ``noticed`` is false for a change to or from null, which alone does not trigger an update.
     """
-    types = dict(old.dtypes)
     changes = [
         F.when(
-            _differs(name, types[name], null_safe=True),
+            _differs(name, kind, null_safe=True),
             F.struct(
                 F.lit(name).alias("column_name"),
                 as_text(F.col(f"old.{name}")).alias("old_value"),
                 as_text(F.col(f"new.{name}")).alias("new_value"),
             ),
         )
-        for name in tracked
+        for name, kind in tracked.items()
     ]
-    listed = _paired(old, new, key, "inner").select(key, F.inline(F.array(*changes)))
-    return listed.where("column_name IS NOT NULL").selectExpr(
-        "*", "old_value IS NOT NULL AND new_value IS NOT NULL AS noticed"
+    return (
+        _paired(old, new, key, "inner")
+        .select(key, F.inline(F.array(*changes)))
+        .where("column_name IS NOT NULL")
+        .withColumn("noticed", F.isnotnull("old_value") & F.isnotnull("new_value"))
     )
 
 
-def upsert(
-    target: DataFrame,
-    feed: DataFrame,
-    key: str,
-    tracked: Sequence[str],
-    *,
-    null_safe: bool = False,
-    insert: bool = True,
-) -> DataFrame:
-    """Overwrite changed rows and add unseen ones; ``_action`` tells what happened to each.
-
-    A row has changed if a tracked column differs, text being compared folded. A change to or from
-    null counts only with ``null_safe``. A changed row takes all tracked columns from the feed and
-    keeps its others. Nothing is deleted. Keys must be unique and non-null on both sides.
-    """
-    verdict = F.when(_any_change(target, tracked, null_safe), UPDATED)
-    return _merge(target, feed, key, tracked, verdict, "full" if insert else "left")
-
-
-def upsert_newer(
-    target: DataFrame, feed: DataFrame, key: str, tracked: Sequence[str], modified: str
-) -> DataFrame:
-    """Like ``upsert``, but only a later ``modified`` value overwrites; an earlier one is stale."""
-    old, new = F.col(f"old.{modified}"), F.col(f"new.{modified}")
-    verdict = F.when(new > old, UPDATED).when(new < old, STALE)
-    return _merge(target, feed, key, tracked, verdict, "full")
-
-
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Every key inserted, deleted or updated between two snapshots with unique keys.
 
     Values are compared themselves, exactly and null-safely, so no change can hide behind a hash.
     """
     changed = names_where(
-        {name: F.expr(f"NOT old.`{name}` <=> new.`{name}`") for name in old.columns if name != key}
+        {name: ~F.equal_null(f"old.{name}", f"new.{name}") for name in old.columns if name != key}
     )
     kind = F.when(F.isnull("old"), INSERTED).when(F.isnull("new"), DELETED).otherwise(UPDATED)
     compared = _paired(old, new, key, "full").select(
@@ -108,31 +128,9 @@ def _paired(old: DataFrame, new: DataFrame, key: str, how: str) -> DataFrame:
 
 
 def _differs(name: str, data_type: str, null_safe: bool) -> Column:
-    differs = F.expr(f"NOT old.`{name}` {'<=>' if null_safe else '='} new.`{name}`")
+    old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+    differs = ~F.equal_null(old, new) if null_safe else old != new
     if data_type != "string":
         return differs
     # Most text is unchanged, and equal text need not be folded.
-    return differs & ~F.equal_null(fold(f"old.{name}"), fold(f"new.{name}"))
-
-
-def _any_change(old: DataFrame, tracked: Sequence[str], null_safe: bool) -> Column:
-    types = dict(old.dtypes)
-    return any_of(_differs(name, types[name], null_safe) for name in tracked)
-
-
-def _merge(
-    target: DataFrame, feed: DataFrame, key: str, tracked: Sequence[str], verdict: Column, how: str
-) -> DataFrame:
-    action = F.coalesce(F.when(F.isnull("old"), INSERTED), verdict, F.lit(UNCHANGED))
-    fed = set(feed.columns)
-
-    def merged(name: str) -> str:
-        if name == key:
-            return key
-        if name not in fed:
-            return f"old.`{name}`"
-        takes_feed = f"'{INSERTED}', '{UPDATED}'" if name in tracked else f"'{INSERTED}'"
-        return f"IF({ACTION} IN ({takes_feed}), new.`{name}`, old.`{name}`) AS `{name}`"
-
-    decided = _paired(target, feed, key, how).withColumn(ACTION, action)
-    return decided.selectExpr(*map(merged, target.columns), ACTION)
+    return differs & ~F.equal_null(fold(old), fold(new))

@@ -1,67 +1,66 @@
 """Outliers within groups: the sigma rule, repeated clipping and quartile fences.
 
 Group statistics are aggregated and joined back rather than taken over a window, so a group that
-holds a large part of the table is never gathered in one task.
+holds a large part of the table is never gathered in one task. Measures are integers or decimals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from loadbay.functions.spread import (
-    EXACT,
-    mean_sql,
-    outlier_sql,
-    spread_aggregate_sql,
-    spread_sql,
-    square_sql,
-)
-from loadbay.operators.joins import loaded_rows, lookup, new_rows
+from loadbay.functions.spread import bounds, exact_sums, spread
+from loadbay.operators.counts import union_all
+from loadbay.operators.joins import lookup
 from loadbay.operators.quantiles import ranked_values, value_at
 from loadbay.sources.scratch import materialize
 
 SIGMAS = 3
-MAX_VALUES_CLIPPED_IN_PLACE = 2048
+QUARTILE_RANGES = Decimal("1.5")
 
 
 def group_mean_stddev(rows: DataFrame, by: str, measures: Sequence[str]) -> DataFrame:
     """``n_rows``, and ``<measure>_mean`` and the population ``<measure>_stddev``, per group."""
-    results = []
-    for measure in measures:
-        spread, scale = f"`_{measure}_spread`", _scale(rows, measure)
-        results += [
-            f"{mean_sql(spread)} / {scale} AS `{measure}_mean`",
-            f"{spread}.sigma / {scale} AS `{measure}_stddev`",
-        ]
-    return _spreads(_in_units(rows, measures), by, measures).selectExpr(by, "n_rows", *results)
-
-
-def mark_sigma_outliers(
-    rows: DataFrame, by: str, marks: Mapping[str, str], sigmas: int = SIGMAS
+    statistics = [
+        (F.col("spreads")[index][name] / 10 ** _decimals(rows, measure)).alias(f"{measure}_{name}")
+        for index, measure in enumerate(measures)
+        for name in ("mean", "stddev")
+    ]
+    return _spreads(rows, by, measures).select(by, "n_rows", *statistics)
+
+
+def sigma_limits(
+    rows: DataFrame, by: str, measures: Sequence[str], sigmas: int = SIGMAS
 ) -> DataFrame:
-    """Add a boolean column per measure: is it negative, or beyond ``sigmas`` within its group?
+    """``n_rows`` and the normal range of each non-null group, ``<measure>_low`` to ``_high``.
 
-    ``marks`` maps each integer or decimal measure to the name of its new column. A row counts in
-    its own group's statistics, and a row without a group is never an outlier. The rows are read
-    twice, so store them first if they are costly to compute.
+    A normal value is not negative and at most ``sigmas`` population deviations from the mean.
     """
-    scaled = _in_units(rows, marks)
-    spreads = materialize(_spreads(scaled, by, marks).drop("n_rows"))
-    verdicts = [
-        f"coalesce(`{by}` IS NOT NULL AND"
-        f" {outlier_sql(f'`_{measure}_units`', f'`_{measure}_spread`', sigmas)}, false) AS `{name}`"
-        for measure, name in marks.items()
-    ]
-    return lookup(scaled, spreads, by).selectExpr(*[f"`{c}`" for c in rows.columns], *verdicts)
+    limits = []
+    for index, measure in enumerate(measures):
+        ends, decimals = F.col("ranges")[index], _decimals(rows, measure)
+        for name, end in {"low": F.greatest(ends["low"], F.lit(0)), "high": ends["high"]}.items():
+            limits.append(_from_units(end, decimals).alias(f"{measure}_{name}"))
+    return (
+        _spreads(rows.where(F.isnotnull(by)), by, measures)
+        .withColumn("ranges", F.transform("spreads", lambda each: bounds(each, sigmas)))
+        .select(by, "n_rows", *limits)
+    )
+
+
+def outside_limits(measure: str) -> Column:
+    """On rows joined to their ``sigma_limits``, whether a measure is an outlier; never null."""
+    normal = F.col(measure).between(F.col(f"{measure}_low"), F.col(f"{measure}_high"))
+    return F.coalesce(~normal, F.lit(False))
 
 
 def quartile_outliers(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
-    """Rows over 1.5 interquartile ranges outside their group's quartiles, with ``q1`` and ``q3``."""
-    counts = rows.dropna(subset=[*by, measure]).groupBy(*by, measure).agg(F.expr("count(*) AS n"))
+    """Rows over 1.5 interquartile ranges outside their group's quartiles ``q1`` and ``q3``."""
+    counts = rows.dropna(subset=[*by, measure]).groupBy(*by, measure).agg(F.count("*").alias("n"))
     quartiles = (
         ranked_values(counts, by, measure)
         .groupBy(*by)
@@ -70,108 +69,87 @@ def quartile_outliers(rows: DataFrame, by: Sequence[str], measure: str) -> DataF
             value_at(measure, F.expr("(3 * n_values + 3) div 4")).alias("q3"),
         )
     )
+    q1, q3 = F.col("q1"), F.col("q3")
+    margin = (q3 - q1) * F.lit(QUARTILE_RANGES)
     fenced = lookup(rows, materialize(quartiles), by, "inner")
-    return fenced.where(f"`{measure}` NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)")
+    return fenced.where(~F.col(measure).between(q1 - margin, q3 + margin))
 
 
-def clip_until_stable(
-    rows: DataFrame,
-    by: str,
-    measure: str,
-    sigmas: int = SIGMAS,
-    max_values_in_place: int = MAX_VALUES_CLIPPED_IN_PLACE,
-) -> DataFrame:
+def clip_until_stable(rows: DataFrame, by: str, measure: str, sigmas: int = SIGMAS) -> DataFrame:
     """Remove each group's outliers again and again until none is left, and describe what stays.
 
-    The table is read once, into a count per group and value. A group with few distinct values then
-    settles inside one expression; a wider one takes a distributed pass per removal.
+    The table is read once, into a count per group and value. What remains of a group is always a
+    range of its values, so a pass stores one row per group and the next one skips settled groups.
     """
-    values = _in_units(rows.dropna(subset=[by, measure]), [measure])
-    counts = materialize(
-        values.groupBy(by, F.col(f"_{measure}_units").alias("value")).agg(F.expr("count(*) AS n"))
-    )
-    wide = materialize(counts.groupBy(by).count().where(F.col("count") > max_values_in_place))
-    settled = _clip_in_place(new_rows(counts, wide, by), by, sigmas)
-    if not wide.isEmpty():
-        settled = settled.unionByName(_clip_in_passes(loaded_rows(counts, wide, by), by, sigmas))
-    scale = _scale(rows, measure)
-    return settled.selectExpr(
-        by,
-        "passes AS n_rounds",
-        "n_rows - coalesce(spread.n, 0) AS n_removed",
-        "coalesce(spread.n, 0) AS n_kept",
-        f"{mean_sql('spread')} / {scale} AS `{measure}_mean`",
-        f"spread.sigma / {scale} AS `{measure}_stddev`",
-    )
-
-
-def _clip_in_place(counts: DataFrame, by: str, sigmas: int) -> DataFrame:
-    """Fold over each group's array of counts. A pass removes a value, so its size bounds them."""
-
-    def spread_of(cells: str) -> str:
-        zero = f"CAST(0 AS {EXACT})"
-        return f"""aggregate(
-            {cells},
-            named_struct('n', 0L, 'total', {zero}, 'squares', {zero}),
-            (sums, cell) -> named_struct(
-                'n', sums.n + cell.n,
-                'total', sums.total + CAST(cell.value AS {EXACT}) * cell.n,
-                'squares', sums.squares + {square_sql("cell.value")} * cell.n),
-            sums -> IF(sums.n > 0, {spread_sql("sums.n", "sums.total", "sums.squares")}, NULL))"""
-
-    survivors = f"filter(state.cells, cell -> NOT {outlier_sql('cell.value', 'state.spread', sigmas)})"
-    clipped = f"""aggregate(
-        cells,
-        named_struct('cells', cells, 'spread', {spread_of("cells")}, 'passes', 0, 'stable', false),
-        (state, turn) -> IF(state.stable, state, transform(array({survivors}), kept -> named_struct(
-            'cells', kept,
-            'spread', {spread_of("kept")},
-            'passes', state.passes + IF(size(kept) < size(state.cells), 1, 0),
-            'stable', size(kept) = size(state.cells)))[0]))"""
-    groups = counts.groupBy(by).agg(
-        F.expr("collect_list(struct(value, n)) AS cells"), F.expr("sum(n) AS n_rows")
-    )
-    return groups.selectExpr(by, "n_rows", f"{clipped} AS state").select(
-        by, "n_rows", "state.passes", "state.spread"
+    values = rows.select(by, _in_units(rows, measure).alias("value")).dropna()
+    counts = materialize(values.groupBy(by, "value").count())
+    totals = [
+        exact_sums(F.col("value"), weight=F.col("count")).alias("sums"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    ]
+    statistics, normal = spread(F.col("sums")), bounds(F.col("spread"), sigmas)
+
+    def examined(remaining: DataFrame) -> DataFrame:
+        ranges = (
+            remaining.groupBy(by)
+            .agg(*totals)
+            .withColumn("spread", statistics)
+            .withColumn("normal", normal)
+            .selectExpr(
+                by,
+                "spread",
+                "greatest(lowest, normal.low, 0) AS low",
+                "least(highest, normal.high) AS high",
+                "low = lowest AND high = highest AS settled",
+            )
+        )
+        return materialize(ranges)
+
+    passes = [examined(counts)]
+    while not (unsettled := passes[-1].where("NOT settled")).isEmpty():
+        narrowed = lookup(counts, unsettled.select(by, "low", "high"), by, "inner")
+        passes.append(examined(narrowed.where("value BETWEEN low AND high")))
+
+    scale = 10 ** _decimals(rows, measure)
+    kept = F.when(F.col("settled"), F.col("spread"))
+    n_kept = F.zeroifnull(F.max(kept["n"]))
+    return (
+        union_all(passes)
+        .groupBy(by)
+        .agg(
+            F.count_if(~F.col("settled")).cast("int").alias("n_rounds"),
+            (F.max("spread.n") - n_kept).alias("n_removed"),
+            n_kept.alias("n_kept"),
+            (F.max(kept["mean"]) / scale).alias(f"{measure}_mean"),
+            (F.max(kept["stddev"]) / scale).alias(f"{measure}_stddev"),
+        )
     )
 
 
-def _clip_in_passes(counts: DataFrame, by: str, sigmas: int) -> DataFrame:
-    """Mark on each count the pass that removed it, until a pass removes nothing."""
-    spread = spread_sql(
-        "sum(n)", f"sum(CAST(value AS {EXACT}) * n)", f"sum({square_sql('value')} * n)"
+def _spreads(rows: DataFrame, by: str, measures: Sequence[str]) -> DataFrame:
+    """Each group's ``n_rows``, and the array ``spreads`` with one element per measure."""
+    sums = F.array(*[exact_sums(_in_units(rows, measure)) for measure in measures])
+    return rows.groupBy(by).agg(
+        F.count("*").alias("n_rows"), F.transform(sums, spread).alias("spreads")
     )
-    counts = counts.withColumn("removed_in", F.lit(0))
-    passes = 0
-    while True:
-        passes += 1
-        spreads = counts.where("removed_in = 0").groupBy(by).agg(F.expr(f"{spread} AS spread"))
-        goes = F.expr(f"removed_in = 0 AND {outlier_sql('value', 'spread', sigmas)}")
-        marked = lookup(counts, spreads, by).withColumn(
-            "removed_in", F.when(goes, passes).otherwise(F.col("removed_in"))
-        )
-        counts = materialize(marked.drop("spread"))
-        if counts.where(F.col("removed_in") == passes).isEmpty():
-            break
-    groups = counts.groupBy(by).agg(F.expr("sum(n) AS n_rows"), F.expr("max(removed_in) AS passes"))
-    return lookup(groups, spreads, by)
 
 
-def _scale(rows: DataFrame, measure: str) -> int:
-    """The factor that turns a measure into whole units, such as 1000 for three decimals."""
+def _decimals(rows: DataFrame, measure: str) -> int:
     kind = rows.schema[measure].dataType
     if isinstance(kind, DecimalType):
-        return 10**kind.scale
+        return kind.scale
     if isinstance(kind, IntegralType):
-        return 1
+        return 0
     raise TypeError(f"{measure} must be an integer or a decimal, not {kind.simpleString()}")
 
 
-def _in_units(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    units = [f"CAST(`{m}` * {_scale(rows, m)} AS BIGINT) AS `_{m}_units`" for m in measures]
-    return rows.selectExpr("*", *units)
+def _in_units(rows: DataFrame, measure: str) -> Column:
+    """A measure as a whole number of its smallest steps, such as thousandths."""
+    return (F.col(measure) * 10 ** _decimals(rows, measure)).cast("bigint")
 
 
-def _spreads(scaled: DataFrame, by: str, measures: Sequence[str]) -> DataFrame:
-    spreads = [F.expr(f"{spread_aggregate_sql(f'`_{m}_units`')} AS `_{m}_spread`") for m in measures]
-    return scaled.groupBy(by).agg(F.expr("count(*) AS n_rows"), *spreads)
+def _from_units(units: Column, decimals: int) -> Column:
+    if decimals == 0:
+        return units
+    return (units * F.lit(Decimal(1).scaleb(-decimals))).cast(DecimalType(18, decimals))

@@ -11,9 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.numbers import total
+from loadbay.functions.spread import EXACT
 from loadbay.functions.text import shape_of
 from loadbay.operators.counts import union_all
 from loadbay.operators.quantiles import interpolated_percentile, ranked_values
+from loadbay.sources.scratch import materialize
 
 PERCENTILES = (25, 50, 75, 99)
 
@@ -25,17 +28,16 @@ def by_column_and_value(
 
     Values are grouped in their own types and converted to ``value_type`` only afterwards.
     """
-    quoted = [f"`{name}`" for name in columns]
-    names = " ".join(f"WHEN grouping(`{name}`) = 0 THEN '{name}'" for name in columns)
-    values = ", ".join(f"try_cast({name} AS {value_type})" for name in quoted)
-    grouped = rows.groupingSets([[name] for name in quoted], *quoted).agg(
-        F.expr(f"CASE {names} END AS _column_name"),
+    grouped_by = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns])
+    value = F.coalesce(*[F.col(name).try_cast(value_type) for name in columns])
+    grouped = rows.groupingSets([[name] for name in columns], *columns).agg(
+        grouped_by.alias("_column_name"),
         *[aggregate.alias(f"_{name}") for name, aggregate in aggregates.items()],
     )
-    return grouped.selectExpr(
-        "_column_name AS column_name",
-        f"coalesce({values}) AS value",
-        *[f"_{name} AS {name}" for name in aggregates],
+    return grouped.select(
+        F.col("_column_name").alias("column_name"),
+        value.alias("value"),
+        *[F.col(f"_{name}").alias(name) for name in aggregates],
     )
 
 
@@ -45,21 +47,21 @@ def profile_columns(
     """Nulls, distinct values, range, mean and exact percentiles of all the tables' columns."""
     counts = union_all(
         by_column_and_value(rows, rows.columns, "double", n=F.count("*"))
-        .unionByName(_one_row_per_column(rows, rows.columns, n=0), allowMissingColumns=True)
+        .transform(_with_every_column, rows.columns, "n")
         .withColumn("table_name", F.lit(table))
         for table, rows in tables.items()
     )
-    column = ["table_name", "column_name"]
+    column, value, n = ["table_name", "column_name"], F.col("value"), F.col("n")
     return (
         ranked_values(counts, column, "value")
         .groupBy(*column)
         .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr("sum(IF(value IS NULL, n, 0)) AS n_nulls"),
-            F.expr("count(value) AS n_distinct"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            F.expr("try_divide(sum(value * n), max(n_values)) AS mean_value"),
+            F.sum(n).alias("n_rows"),
+            total(F.when(value.isNull(), n)).alias("n_nulls"),
+            F.count(value).alias("n_distinct"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.try_divide(F.sum(value * n), F.max("n_values")).alias("mean_value"),
             *[interpolated_percentile("value", p).alias(f"p{p}") for p in percentiles],
         )
     )
@@ -67,28 +69,34 @@ def profile_columns(
 
 def text_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The formats that occur in text columns, with their row counts, shares and an example."""
-    patterns = (
+    return (
         by_column_and_value(rows, columns, "string", n=F.count("*"))
         .groupBy("column_name", shape_of("value").alias("pattern"))
-        .agg(F.expr("sum(n) AS n_rows"), F.expr("min(value) AS example"))
-    )
-    return _with_column_totals(patterns, "sum(n_rows) AS table_rows").selectExpr(
-        "column_name", "pattern", "n_rows", "n_rows / table_rows AS share", "example"
+        .agg(F.sum("n").alias("n_rows"), F.min("value").alias("example"))
+        .transform(_with_column_totals, table_rows=F.sum("n_rows"))
+        .selectExpr("column_name", "pattern", "n_rows", "n_rows / table_rows AS share", "example")
     )
 
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str], factor: int = 10) -> DataFrame:
-    """Each value's count and share, marked if over ``factor`` times off its column's usual count."""
-    counts = by_column_and_value(rows, columns, "string", n_rows=F.count("*"))
+    """Each value's count and share, marked if over ``factor`` times off its column's mean count."""
     # Multiplied out, so that a count exactly on a bound is not decided by rounding.
-    weight = "CAST(n_rows AS DECIMAL(38,0)) * n_values"
+    weight, table_rows = F.col("n_rows").cast(EXACT) * F.col("n_values"), F.col("table_rows")
     mark = (
-        f"CASE WHEN {weight} > {factor} * table_rows THEN 'common'"
-        f" WHEN {weight} * {factor} < table_rows THEN 'rare' ELSE 'normal' END AS mark"
+        F.when(weight > table_rows * factor, "common")
+        .when(weight * factor < table_rows, "rare")
+        .otherwise("normal")
     )
-    totals = _with_column_totals(counts, "sum(n_rows) AS table_rows", "count(*) AS n_values")
-    return totals.selectExpr(
-        "column_name", "value AS value_text", "n_rows", "n_rows / table_rows AS share", mark
+    return (
+        by_column_and_value(rows, columns, "string", n_rows=F.count("*"))
+        .transform(_with_column_totals, table_rows=F.sum("n_rows"), n_values=F.count("*"))
+        .select(
+            "column_name",
+            F.col("value").alias("value_text"),
+            "n_rows",
+            (F.col("n_rows") / table_rows).alias("share"),
+            mark.alias("mark"),
+        )
     )
 
 
@@ -98,28 +106,32 @@ def drift(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
         new.select(*features, F.lit(False).alias("_old"))
     )
     counts = by_column_and_value(
-        both, features, "string", n_old=F.expr("count_if(_old)"), n_new=F.expr("count_if(NOT _old)")
-    ).unionByName(_one_row_per_column(old, features, n_old=0, n_new=0), allowMissingColumns=True)
-    difference = "abs(try_divide(n_old, all_old) - try_divide(n_new, all_new))"
-    distances = (
-        _with_column_totals(counts, "sum(n_old) AS all_old", "sum(n_new) AS all_new")
+        both, features, "string", n_old=F.count_if("_old"), n_new=F.count_if(~F.col("_old"))
+    )
+    n_old, n_new = F.col("n_old"), F.col("n_new")
+    distance = F.sum(F.abs(F.try_divide(n_old, "all_old") - F.try_divide(n_new, "all_new"))) / 2
+    return (
+        materialize(counts)
+        .transform(_with_every_column, features, "n_old", "n_new")
+        .transform(_with_column_totals, all_old=F.sum(n_old), all_new=F.sum(n_new))
         .groupBy(F.col("column_name").alias("feature"))
         .agg(
-            F.expr(f"sum({difference}) / 2 AS distance"),
-            F.expr("count_if(n_old = 0 AND n_new > 0) AS n_new_values"),
-            F.expr("count_if(n_new = 0 AND n_old > 0) AS n_gone_values"),
+            # Rounding can carry the sum just past 1.
+            F.when(distance > 1, 1).otherwise(distance).alias("distance"),
+            F.count_if((n_old == 0) & (n_new > 0)).alias("n_new_values"),
+            F.count_if((n_new == 0) & (n_old > 0)).alias("n_gone_values"),
         )
     )
-    return distances.withColumn("distance", F.expr("IF(distance > 1, 1, distance)"))
 
 
-def _with_column_totals(counts: DataFrame, *totals: str) -> DataFrame:
+def _with_column_totals(counts: DataFrame, **totals: Column) -> DataFrame:
     """Join on aggregates of each profiled column; the broadcast has one row per column."""
-    per_column = counts.groupBy("column_name").agg(*map(F.expr, totals))
-    return counts.join(F.broadcast(per_column), "column_name")
+    named = [aggregate.alias(name) for name, aggregate in totals.items()]
+    return counts.join(F.broadcast(counts.groupBy("column_name").agg(*named)), "column_name")
 
 
-def _one_row_per_column(rows: DataFrame, columns: Sequence[str], **counts: int) -> DataFrame:
-    """Counts of nothing, which keep a column in the profile when its table is empty."""
-    names = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
-    return names.withColumns({name: F.lit(count) for name, count in counts.items()})
+def _with_every_column(counts: DataFrame, columns: Sequence[str], *counters: str) -> DataFrame:
+    """Add counts of nothing, which keep a column in the profile when its table is empty."""
+    names = counts.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
+    zeros = names.withColumns(dict.fromkeys(counters, F.lit(0)))
+    return counts.unionByName(zeros, allowMissingColumns=True)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
-from loadbay.functions.randomness import uniform
+from loadbay.functions.randomness import row_hash, uniform
 from loadbay.operators.joins import lookup
 from loadbay.operators.ordering import number_rows
 
@@ -25,9 +25,7 @@ FULL_BLOCK = 1024
 def bernoulli_sample(rows: DataFrame, rate: float, seed: int) -> DataFrame:
     """Keep each row with a probability, by its values alone; identical rows share their fate."""
     _check_rate(rate)
-    # The hash skips nulls, so their places are hashed too.
-    identity = [*rows.columns, *[F.isnull(name) for name in rows.columns]]
-    return rows.where(uniform(seed, *identity) < rate)
+    return rows.where(uniform(seed, row_hash(rows.columns)) < rate)
 
 
 def sample_combinations(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.numbers import total
 from loadbay.functions.parsing import matches_whole
 from loadbay.functions.text import as_text, names_where
+from loadbay.operators.membership import count_keys
 
 # An audit key packs a date, which takes 23 bits with its sign, and one bit per screen.
 MAX_SCREENS_IN_KEY = 40
@@ -116,7 +117,7 @@ def check_constraints(
 ) -> DataFrame:
     """One row per constraint with ``rule``, ``column_name``, ``n_rows`` and ``n_violations``.
 
-    ``unique`` counts the rows beyond the first of each non-null value, and shuffles only its column.
+    ``unique`` counts the rows beyond the first of each non-null value; only it needs a shuffle.
     """
     counted = {("not_null", name): F.count_if(F.isnull(name)) for name in not_null}
     counted |= {("unique", name): F.count(name) for name in unique}
@@ -125,7 +126,7 @@ def check_constraints(
     counts = [count.alias(f"{rule}:{name}") for (rule, name), count in counted.items()]
     tallies = rows.agg(F.expr("count(*) AS n_rows"), *counts)
     for name in unique:
-        firsts = rows.agg((-F.count_distinct(name)).alias(f"unique:{name}"))
+        firsts = count_keys(rows, name).select((-F.col("n_keys")).alias(f"unique:{name}"))
         tallies = tallies.unionByName(firsts, allowMissingColumns=True)
     checks = [
         F.struct(

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.functions.randomness import uniform
+from loadbay.functions.text import as_text
 from loadbay.operators.counts import union_all
-from loadbay.operators.joins import loaded_rows, lookup
+from loadbay.operators.joins import lookup
 from loadbay.operators.profiling import PERCENTILES
 from loadbay.sources.scratch import materialize
 
@@ -25,20 +27,26 @@ def approx_profile(
     rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Value counts, estimated distinct counts and percentiles of numeric columns, in one scan."""
-    fractions = ", ".join(str(percent / 100) for percent in percentiles)
-    profiles = [
-        f"""named_struct(
-            'column_name', '{name}',
-            'n_values', count(`{name}`),
-            'approx_distinct', hll_sketch_estimate(hll_sketch_agg(
-                IF(`{name}` IS NULL, NULL, xxhash64(`{name}`)), {DISTINCT_SKETCH_BITS})),
-            'points', percentile_approx(double(`{name}`), array({fractions}), {PERCENTILE_ACCURACY}))"""
-        for name in columns
-    ]
-    points = [f"points[{index}] AS p{percent}" for index, percent in enumerate(percentiles)]
-    return rows.selectExpr(f"inline(array({', '.join(profiles)}))").selectExpr(
-        "* EXCEPT (points)", *points
-    )
+    fractions = [percent / 100 for percent in percentiles]
+
+    def profile(name: str) -> Column:
+        value = F.col(name)
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
+        points = F.percentile_approx(value.cast("double"), fractions, PERCENTILE_ACCURACY)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("n_values"),
+            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            *[points[index].alias(f"p{percent}") for index, percent in enumerate(percentiles)],
+        )
+
+    return rows.select(F.inline(F.array(*map(profile, columns))))
+
+
+def commonest(value: Column, reported: int, counters: int = 10_000) -> Column:
+    """An aggregate: the estimated ``item`` and ``count`` of a column's commonest values."""
+    return F.call_function("approx_top_k", value, F.lit(reported), F.lit(counters))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -48,16 +56,17 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     whatever their order. It is sized to miss by under a quarter of ``share``.
     """
     reported, counters = math.ceil(2 / share) + 1, math.ceil(40 / share)
-    sketches = [
-        f"""named_struct('column_name', '{name}', 'items', transform(
-            approx_top_k(`{name}`, {reported}, {counters}),
-            top -> named_struct('value_text', try_cast(top.item AS STRING), 'approx_rows', top.count)))"""
-        for name in columns
-    ]
+
+    def shown(top: Column) -> Column:
+        return F.struct(as_text(top["item"]).alias("value_text"), top["count"].alias("approx_rows"))
+
+    items = [F.transform(commonest(F.col(name), reported, counters), shown) for name in columns]
+    by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*items))
     return (
-        rows.selectExpr("count(*) AS n", f"inline(array({', '.join(sketches)}))")
-        .selectExpr("n", "column_name", "inline(items)")
-        .where(f"value_text IS NOT NULL AND approx_rows >= {0.75 * share} * n")
+        rows.agg(F.count("*").alias("n"), by_column.alias("by_column"))
+        .select("n", F.explode("by_column").alias("column_name", "items"))
+        .select("n", "column_name", F.inline("items"))
+        .where(F.isnotnull("value_text") & (F.col("approx_rows") >= 0.75 * share * F.col("n")))
         .drop("n")
     )
 
@@ -87,45 +96,40 @@ def approx_containment(
     whole of all other columns. The error is that of the sample alone, so it stays small for a small
     child in a huge parent, where intersecting two sketches fails. Only sampled values are shuffled.
     """
-    sizes = {table: _estimated_distinct(rows) for table, rows in tables.items()}
-    estimates = dict(union_all(_stacked(table, row) for table, row in sizes.items()).collect())
+    sizes = union_all(_stacked(table, _estimated_distinct(rows)) for table, rows in tables.items())
+    n_distinct = dict(sizes.collect())
 
-    def sampled(table: str, name: str) -> str:
-        stride = max(1, estimates[f"{table}.{name}"] // sample_size)
-        return f"IF(xxhash64(`{name}`) % {stride} = 0, `{name}`, NULL) AS `{name}`"
+    def sampled(table: str, name: str) -> Column:
+        rate = sample_size / max(1, n_distinct[f"{table}.{name}"])
+        return F.when(uniform("containment", name) < rate, F.col(name)).alias(name)
 
-    samples = materialize(
-        union_all(
-            _stacked(table, rows.selectExpr(*[sampled(table, name) for name in rows.columns]))
-            for table, rows in tables.items()
-        )
-        .groupBy("value")
-        .agg(F.expr("collect_set(column_name) AS children"))
+    picks = union_all(
+        _stacked(table, rows.select(*[sampled(table, name) for name in rows.columns]))
+        for table, rows in tables.items()
     )
+    samples = materialize(picks.groupBy("value").agg(F.collect_set("column").alias("children")))
     everything = union_all(_stacked(table, rows) for table, rows in tables.items())
-    sightings = loaded_rows(everything, samples, "value").distinct()
-    found = (
+    sightings = lookup(everything, samples.select("value"), "value", "left_semi").distinct()
+    # A column holds all of its own sample, so its highest count is the size of that sample.
+    share = F.col("count") / F.max("count").over(Window.partitionBy("child_column"))
+    return (
         lookup(sightings, samples, "value", "inner")
-        .selectExpr("explode(children) AS child_column", "column_name AS parent_column")
+        .select(F.explode("children").alias("child_column"), F.col("column").alias("parent_column"))
         .groupBy("child_column", "parent_column")
         .count()
-    )
-    # A column holds all of its own sample, so its highest count is the size of that sample.
-    share = "count / max(count) OVER (PARTITION BY child_column) AS approx_containment"
-    return found.selectExpr("child_column", "parent_column", share).where(
-        f"approx_containment >= {at_least}"
-        " AND split_part(child_column, '.', 1) != split_part(parent_column, '.', 1)"
+        .select("child_column", "parent_column", share.alias("approx_containment"))
+        .where(F.col("approx_containment") >= at_least)
+        .where("split_part(child_column, '.', 1) != split_part(parent_column, '.', 1)")
     )
 
 
 def _estimated_distinct(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        *[f"hll_sketch_estimate(hll_sketch_agg(bigint(`{c}`))) AS `{c}`" for c in rows.columns]
-    )
+    sketches = {name: F.hll_sketch_agg(F.col(name).cast("bigint")) for name in rows.columns}
+    return rows.agg(*[F.hll_sketch_estimate(each).alias(name) for name, each in sketches.items()])
 
 
 def _stacked(table: str, rows: DataFrame) -> DataFrame:
-    """All non-null values of a table's columns, as ``column_name`` and ``value``."""
+    """All non-null values of a table's columns, as ``column`` and ``value``."""
     values = ", ".join(f"'{table}.{name}', bigint(`{name}`)" for name in rows.columns)
-    stacked = rows.selectExpr(f"stack({len(rows.columns)}, {values}) AS (column_name, value)")
+    stacked = rows.selectExpr(f"stack({len(rows.columns)}, {values}) AS (column, value)")
     return stacked.where("value IS NOT NULL")

@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.spread import EXACT, beyond_sql, mean_sql, spread_sql, square_sql
+from loadbay.functions.spread import bounds, exact_sums, spread
 from loadbay.operators.counts import count_both_sides
 
 
 def daily_counts(rows: DataFrame, day: str, through: Column | None = None) -> DataFrame:
     """``n_rows`` for every day from the earliest to the latest, or to ``through``; 0 if none."""
-    counts = rows.groupBy(day).agg(F.expr("count(*) AS n_rows"))
+    counts = rows.groupBy(day).agg(F.count("*").alias("n_rows"))
     # Reading the counts here too lets Spark scan the rows once for both sides of the join.
     first = F.min(F.when(F.col("n_rows") > 0, F.col(day)))
     last = F.max(day) if through is None else through
@@ -28,35 +28,38 @@ def missing_days(loaded: DataFrame, feed: DataFrame, by: str, day: str) -> DataF
     """Runs of days without a loaded row inside each group's span, and the feed's rows in them."""
     days = count_both_sides(loaded, feed, [by, day]).where(F.isnotnull(by))
     in_order = Window.partitionBy(by).orderBy(day)
-    present = days.withColumn("fed", F.sum("n_right").over(in_order)).where("n_left > 0")
+    present = days.withColumn("fed_so_far", F.sum("n_right").over(in_order)).where("n_left > 0")
     previous_day = F.lag(day).over(in_order)
+    fed_before_today = F.col("fed_so_far") - F.col("n_right")
     return present.select(
         by,
         F.date_add(previous_day, 1).alias("first_day"),
         F.date_sub(day, 1).alias("last_day"),
         (F.datediff(day, previous_day) - 1).alias("n_days"),
-        (F.expr("fed - n_right") - F.lag("fed").over(in_order)).alias("feed_rows"),
+        (fed_before_today - F.lag("fed_so_far").over(in_order)).alias("feed_rows"),
     ).where("n_days > 0")
 
 
 def weekday_anomalies(rows: DataFrame, day: str, weeks: int = 8, sigmas: int = 3) -> DataFrame:
     """Each day's count against the same weekday of the weeks before: high, low or normal."""
+    n_rows = F.col("n_rows")
     before = Window.partitionBy(F.weekday(day)).orderBy(day).rowsBetween(-weeks, -1)
-    history = daily_counts(rows, day).withColumns(
-        {
-            "n_weeks": F.count("*").over(before),
-            "total": F.expr(f"sum(CAST(n_rows AS {EXACT}))").over(before),
-            "squares": F.expr(f"sum({square_sql('n_rows')})").over(before),
-        }
+    verdict = (
+        F.when(n_rows > F.col("normal.high"), "high")
+        .when(n_rows < F.col("normal.low"), "low")
+        .otherwise("normal")
     )
-    usual = history.where(f"n_weeks = {weeks}").selectExpr(
-        day, "n_rows", f"{spread_sql('n_weeks', 'total', 'squares')} AS usual"
-    )
-    return usual.selectExpr(
-        day,
-        "n_rows",
-        f"{mean_sql('usual')} AS usual_mean",
-        "usual.sigma AS usual_stddev",
-        f"""CASE WHEN NOT {beyond_sql("n_rows", "usual", sigmas)} THEN 'normal'
-                 WHEN n_rows > {mean_sql("usual")} THEN 'high' ELSE 'low' END AS verdict""",
+    return (
+        daily_counts(rows, day)
+        .withColumn("sums", exact_sums(n_rows, window=before))
+        .where(F.col("sums.n") == weeks)
+        .withColumn("usual", spread(F.col("sums")))
+        .withColumn("normal", bounds(F.col("usual"), sigmas))
+        .select(
+            day,
+            n_rows,
+            F.col("usual.mean").alias("usual_mean"),
+            F.col("usual.stddev").alias("usual_stddev"),
+            verdict.alias("verdict"),
+        )
     )

@@ -1,4 +1,4 @@
-"""What the transaction log and the sales snapshot say has changed, and applying it."""
+"""Applying the transaction log to the warehouse, checking it first, and the history it gives."""
 
 from __future__ import annotations
 
@@ -11,17 +11,17 @@ from loadbay.concurrency import concurrently
 from loadbay.errors import LoadError
 from loadbay.functions.dates import wall_clock
 from loadbay.operators import changelog
-from loadbay.operators.capture import version_diff, watermark_of
 from loadbay.operators.changelog import LogLayout
 from loadbay.operators.counts import union_all
 from loadbay.operators.history import version_history
-from loadbay.operators.joins import loaded_rows, new_rows
+from loadbay.operators.membership import loaded_rows
+from loadbay.plans.customers import MASTER
 from loadbay.plans.facts import FACTS
-from loadbay.plans.sales import employee_key, repair_measures
 from loadbay.plans.summaries import MONTHLY_SUMMARY, adjust_monthly_summary
-from loadbay.schemas import LOGGED_CUSTOMER_VALUES, SALES_FACTS, SALES_FEED
+from loadbay.schemas import LOGGED_CUSTOMER_VALUES, SALES_FACTS
+from loadbay.sources.partitions import cluster_by_day
 from loadbay.sources.scratch import materialize
-from loadbay.sources.warehouse import Warehouse
+from loadbay.sources.warehouse import Transaction, Warehouse
 
 CUTOFFS = "fact_venta_cortes"
 CUSTOMER_HISTORY = "cliente_historial"
@@ -29,7 +29,7 @@ CUSTOMER_HISTORY = "cliente_historial"
 _LOG_COLUMNS = {"position": "secuencia", "operation": "operacion", "time": "fecha_hora"}
 FACT_LOG = LogLayout("idventa", [name for name in SALES_FACTS if name != "idventa"], **_LOG_COLUMNS)
 CUSTOMER_LOG = LogLayout("idcliente", list(LOGGED_CUSTOMER_VALUES), **_LOG_COLUMNS)
-LOGGED_TABLES = {FACTS: FACT_LOG, "cliente": CUSTOMER_LOG}
+LOGGED_TABLES = {FACTS: FACT_LOG, MASTER: CUSTOMER_LOG}
 
 
 def records_of(log: DataFrame, table: str) -> DataFrame:
@@ -37,79 +37,65 @@ def records_of(log: DataFrame, table: str) -> DataFrame:
     return log.where((F.col("tabla") == table) & F.isnotnull(LOGGED_TABLES[table].key))
 
 
+def merge_into_facts(transaction: Transaction, changes: DataFrame) -> DataFrame:
+    """Apply stored net changes to the fact table and its monthly summary; return the rows replaced.
+
+    Only files that hold a changed sale are rewritten. The summary, if there is one, takes just the
+    difference between the rows removed and added, so the same changes can never count twice.
+    """
+    warehouse = transaction.warehouse
+    touched = warehouse.files_holding(FACTS, lambda facts: loaded_rows(facts, changes, "idventa"))
+    replaced = loaded_rows(touched.rows, changes, "idventa")
+    merged = cluster_by_day(changelog.apply_changes(touched.rows, changes, FACT_LOG))
+    writes = [lambda: transaction.append(FACTS, merged, instead_of=touched.paths)]
+    if MONTHLY_SUMMARY in warehouse.tables():
+        added = changelog.new_images(changes, FACT_LOG)
+        summary = adjust_monthly_summary(warehouse.read(MONTHLY_SUMMARY), replaced, added)
+        writes.append(lambda: transaction.replace(MONTHLY_SUMMARY, summary))
+    concurrently(transaction.spark, *writes)
+    return replaced
+
+
 def apply_log(warehouse: Warehouse, log: DataFrame, cutoff: datetime) -> None:
-    """Bring the fact table, and its monthly summary if there is one, to their state at a cutoff.
+    """Bring the fact table to its state at a cutoff, and record that cutoff with it.
 
-    Only files that hold a changed sale are rewritten, and the summary takes just the difference
-    between the rows removed and added. Both are published together with the cutoff, so applying the
-    same log again changes nothing. An earlier cutoff is refused: it would undo some later changes.
+    Applying the same log again changes nothing. An earlier cutoff than the last one is refused,
+    since it would undo some of the later changes and not others.
     """
     moment = wall_clock(cutoff)
+    due = records_of(log, FACTS).where(F.col(FACT_LOG.time) < moment)
+    note = warehouse.spark.range(1, numPartitions=1).select(moment.alias("corte"))
     with warehouse.transaction() as transaction:
         if cutoff < (applied := warehouse.highest(CUTOFFS, "corte", default=cutoff)):
             raise LoadError(f"the log is already applied up to {applied}")
-        due = records_of(log, FACTS).where(F.col(FACT_LOG.time) < moment)
-        changes = materialize(changelog.net_changes(due, FACT_LOG))
-        touched = warehouse.files_holding(FACTS, lambda rows: loaded_rows(rows, changes, "idventa"))
-        merged = changelog.apply_changes(touched.rows, changes, FACT_LOG)
-        note = warehouse.spark.range(1, numPartitions=1).select(moment.alias("corte"))
-        writes = [
-            lambda: transaction.append(FACTS, merged, instead_of=touched.paths),
+        changes, _ = concurrently(
+            warehouse.spark,
+            lambda: materialize(changelog.net_changes(due, FACT_LOG)),
             lambda: transaction.append(CUTOFFS, note),
-        ]
-        if MONTHLY_SUMMARY in warehouse.tables():
-            summary = adjust_monthly_summary(
-                warehouse.read(MONTHLY_SUMMARY),
-                removed=loaded_rows(touched.rows, changes, "idventa"),
-                added=changelog.new_images(changes, FACT_LOG),
-            )
-            writes.append(lambda: transaction.replace(MONTHLY_SUMMARY, summary))
-        concurrently(warehouse.spark, *writes)
+        )
+        merge_into_facts(transaction, changes)
 
 
 def log_conflicts(log: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The records about sales and customers that do not fit the state they would be applied to."""
     return union_all(
-        changelog.conflicts(records_of(log, table), base, LOGGED_TABLES[table]).selectExpr(
+        changelog.conflicts(records_of(log, table), base, LOGGED_TABLES[table]).select(
             "secuencia",
-            f"'{table}' AS tabla",
-            f"{LOGGED_TABLES[table].key} AS row_key",
+            F.lit(table).alias("tabla"),
+            F.col(LOGGED_TABLES[table].key).alias("row_key"),
             "operacion",
-            "previous_position AS previous_secuencia",
+            F.col("previous_position").alias("previous_secuencia"),
         )
-        for table, base in {FACTS: sales, "cliente": customers}.items()
+        for table, base in {FACTS: sales, MASTER: customers}.items()
     )
 
 
 def customer_versions(customers: DataFrame, log: DataFrame) -> DataFrame:
     """Every version of every customer, from the master and the changes logged since."""
-    return version_history(customers, records_of(log, "cliente"), CUSTOMER_LOG)
+    return version_history(customers, records_of(log, MASTER), CUSTOMER_LOG)
 
 
 def store_customer_history(warehouse: Warehouse, customers: DataFrame, log: DataFrame) -> DataFrame:
     """Rebuild the stored history of the customers, and return it."""
     with warehouse.transaction() as transaction:
         return transaction.replace(CUSTOMER_HISTORY, customer_versions(customers, log))
-
-
-def sales_differences(feed: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The sales that the source has added, edited or deleted, compared as a load would store them."""
-    as_loaded = repair_measures(feed, products).withColumn("idempleado", employee_key())
-    values = [name for name in SALES_FEED if name != "idventa"]
-    return version_diff(sales, as_loaded, "idventa", values)
-
-
-def late_sales(feed: DataFrame, sales: DataFrame) -> DataFrame:
-    """The unloaded sales dated up to the watermark, which an extraction by date never picks up."""
-    watermark = F.lit(watermark_of(sales, "fecha")).cast("date")
-    sent = (
-        feed.where(F.isnotnull("idventa") & (F.col("fecha") <= watermark))
-        .groupBy("idventa")
-        .agg(
-            F.expr("min(fecha) AS fecha"),
-            F.expr("min(fecha_archivo) AS fecha_archivo"),
-            F.datediff(watermark, F.min("fecha")).alias("days_behind"),
-            F.expr("count(*) AS n_copies"),
-        )
-    )
-    return new_rows(sent, sales, "idventa")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.randomness import rounded_uniform
-from loadbay.operators.joins import loaded_rows, lookup
+from loadbay.operators.joins import lookup
+from loadbay.operators.membership import loaded_rows
 from loadbay.operators.sampling import COMBINATION, all_combinations, sample_combinations
 from loadbay.plans.sales import employee_key
 
@@ -25,8 +26,11 @@ def random_sales(
     seed: int,
     limit: int | None = None,
 ) -> DataFrame:
-    """Sales for a random share of all combinations, with a random delivery, channel and quantity."""
-    others = [products.select("idproducto", "precio"), employees.select("idsucursal", "codigoempleado")]
+    """Sales for a random share of all combinations, with random delivery, channel and quantity."""
+    others = [
+        products.select("idproducto", "precio"),
+        employees.select("idsucursal", "codigoempleado"),
+    ]
     chosen = sample_combinations(customers.select("idcliente"), "idcliente", others, rate, seed)
     if limit is not None:
         chosen = chosen.orderBy(COMBINATION).limit(limit)
@@ -51,14 +55,15 @@ def coverage(
 
     The possible pairs are multiplied, never listed.
     """
-    staff = employees.where("idsucursal IS NOT NULL").select("idsucursal", "codigoempleado").distinct()
-    branches = staff.groupBy("idsucursal").agg((F.count("*") * customers.count()).alias("n_possible"))
+    staff = employees.select("idsucursal", "codigoempleado").dropna().distinct()
+    n_possible = F.count("*") * customers.count()
+    branches = staff.groupBy("idsucursal").agg(n_possible.alias("n_possible"))
     keyed_staff = staff.withColumn("idempleado", employee_key(code="codigoempleado"))
     by_staff = loaded_rows(sales, keyed_staff, ["idsucursal", "idempleado"])
     sold = (
         loaded_rows(by_staff, customers, "idcliente")
         .groupBy("idsucursal", "idproducto")
-        .agg(F.expr("count(DISTINCT idcliente, idempleado) AS n_sold"))
+        .agg(F.count_distinct("idcliente", "idempleado").alias("n_sold"))
     )
     report = all_combinations(products.select("idproducto").distinct(), "idproducto", [branches])
     return lookup(report, sold, ["idsucursal", "idproducto"]).selectExpr(

@@ -1,96 +1,104 @@
-"""The customer load: clean a snapshot and merge it into the master."""
+"""The customer load: merge a cleaned snapshot into the master, and keep what it replaced."""
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
-from loadbay.functions.numbers import band
-from loadbay.functions.parsing import parse_decimal, parse_decimal_comma
-from loadbay.functions.text import digits_of, fill_blank, fold
-from loadbay.operators.clusters import connected_components, links_by_shared_value
-from loadbay.operators.counts import require_equal_counts
-from loadbay.operators.joins import latest_per_key, lookup
+from loadbay.errors import CheckFailed
+from loadbay.operators.audit import Stamp
+from loadbay.operators.counts import counts_side_by_side, require_equal
+from loadbay.operators.membership import mark_present
 from loadbay.operators.merge import (
     ACTION,
+    INSERTED,
+    UNCHANGED,
     UPDATED,
-    changed_rows,
+    apply_comparison,
+    compare,
     snapshot_diff,
     update_where,
-    upsert,
-    upsert_newer,
+    when_different,
+    when_newer,
 )
-from loadbay.plans.localities import NO_DATA, PLACE, UNRESOLVED, resolve_localities
-from loadbay.schemas import COORDINATE, CUSTOMER_FEED, CUSTOMERS
-from loadbay.sources.delimited import FILE, LINE
+from loadbay.plans.cleaning import clean_customers, impute_coordinates
+from loadbay.plans.localities import LOCALITIES, PLACE, SPELLINGS, UNRESOLVED
+from loadbay.schemas import CUSTOMER_FEED, CUSTOMERS
+from loadbay.sources.delimited import LINE
 from loadbay.sources.scratch import materialize
 from loadbay.sources.tables import require_columns
 from loadbay.sources.warehouse import Transaction, Warehouse
 
+log = logging.getLogger(__name__)
+
 MASTER = "cliente"
-CLEANED = "cliente_preparado"
-CHANGED = "cliente_modificado"
+REPLACED = "cliente_modificado"
 WITHOUT_ID = "cliente_sin_id"
 WITHOUT_TOWN = "cliente_sin_localidad"
 SNAPSHOT = "cliente_instantanea"
 
 # A load compares and overwrites everything but the key and the record of the customer's creation.
-TRACKED = [name for name in CUSTOMERS if name not in ("idcliente", "fecha_alta", "usuario_alta")]
-
-# The labels of the age bands, by the highest age that each includes.
-AGE_BANDS = {
-    30: "1_Hasta 30 años",
-    40: "2_De 31 a 40 años",
-    50: "3_De 41 a 50 años",
-    60: "4_De 51 a 60 años",
+TRACKED = {
+    name: kind
+    for name, kind in CUSTOMERS.items()
+    if name not in ("idcliente", "fecha_alta", "usuario_alta")
 }
-OLDEST_BAND = "5_Desde 60 años"
-NO_BAND = "-"
+# The value of ``marca_baja`` for a customer whose account is closed.
+CLOSED = 1
 
-# No customer lives south of this latitude, so a lower value is a longitude in the wrong column.
-SOUTHERN_LIMIT = -55
-MIN_PHONE_DIGITS = 7
 
+@dataclass(frozen=True)
+class MergeRules:
+    """How a feed is merged into the master. The defaults are those of the daily load.
 
-def require_customer_feed(feed: DataFrame) -> None:
-    """Raise unless the rows have the columns of the customer feed."""
-    require_columns(feed, {LINE: "bigint", **CUSTOMER_FEED}, "customer feed")
+    Attributes:
+        by_date: Overwrite a customer whose modification date is later, whatever the values are.
+        null_safe: Count a change to or from null as a difference.
+        insert_new: Add the customers that the master lacks.
+        fill_coordinates: Give a customer without coordinates those of the town.
+    """
 
+    by_date: bool = False
+    null_safe: bool = False
+    insert_new: bool = True
+    fill_coordinates: bool = False
 
-def age_band(age: Column) -> Column:
-    """The band of an age given as text. Empty or unreadable text counts as 0; null has no band."""
-    years = F.zeroifnull(parse_decimal(F.trim(age), "double"))
-    return F.when(age.isNull(), NO_BAND).otherwise(band(years, AGE_BANDS, OLDEST_BAND))
+    def verdict(self) -> Column:
+        """What decides that a stored customer is overwritten."""
+        if self.by_date:
+            return when_newer("fecha_ultima_modificacion")
+        return when_different(TRACKED, self.null_safe)
 
 
-def repair_coordinates(customers: DataFrame) -> DataFrame:
-    """Read ``y`` and ``x`` as ``latitud`` and ``longitud``, with 0 for a missing value.
+@dataclass(frozen=True)
+class MergeCounts:
+    """How many customers a merge inserted, updated, and found in no known town."""
 
-    Swapped pairs are put back and then lost minus signs restored, since all customers live in the
-    south-western quarter of the globe.
-    """
-    read = customers.withColumns(
-        {
-            name: F.zeroifnull(parse_decimal_comma(source, COORDINATE)).cast(COORDINATE)
-            for name, source in (("latitud", "y"), ("longitud", "x"))
-        }
-    )
-    latitude, longitude = F.col("latitud"), F.col("longitud")
-    swap = {"latitud": longitude, "longitud": latitude}
-    return update_where(read, latitude < SOUTHERN_LIMIT, swap).withColumns(
-        {"latitud": -F.abs(latitude), "longitud": -F.abs(longitude)}
-    )
+    inserted: int
+    updated: int
+    without_town: int
+
+
+DAILY_RULES = MergeRules()
+
+
+def require_customer_feed(feed: DataFrame) -> None:
+    """Raise unless the rows have the columns of the customer feed."""
+    require_columns(feed, {LINE: "bigint", **CUSTOMER_FEED}, "customer feed")
 
 
-def clean_customers(feed: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The last version of each customer in the feed, in the shape of the master."""
-    return _cleaned(feed, spellings).select(*CUSTOMERS)
+def known_customers(master: DataFrame, feed: DataFrame) -> DataFrame:
+    """The ``idcliente`` values that the master holds once the feed is loaded, some repeated."""
+    return master.select("idcliente").union(feed.select("id"))
 
 
 def merge_customers(
-    transaction: Transaction, feed: DataFrame, *, fill_coordinates: bool = False
-) -> DataFrame:
+    transaction: Transaction, feed: DataFrame, rules: MergeRules = DAILY_RULES
+) -> MergeCounts:
     """Write the next master, with ``_action``, and set aside what the feed gets wrong.
 
     Rows without an id are quarantined. Customers of an unknown town are loaded and also reported.
@@ -100,102 +108,103 @@ def merge_customers(
     require_customer_feed(feed)
     warehouse = transaction.warehouse
     master = warehouse.read(MASTER, CUSTOMERS)
-    rows = _cleaned(feed, warehouse.read("aux_localidad"))
-    if fill_coordinates:
-        rows = impute_coordinates(rows, warehouse.read("localidad"))
-    cleaned, _ = concurrently(
+    without_id = feed.where("id IS NULL").select(LINE, *CUSTOMER_FEED)
+    findings, _ = concurrently(
         transaction.spark,
-        lambda: transaction.replace(CLEANED, rows.select(*CUSTOMERS, *PLACE)),
-        lambda: transaction.append(WITHOUT_ID, feed.where("id IS NULL").select(LINE, *CUSTOMER_FEED)),
+        lambda: materialize(_findings(warehouse, master, feed, rules)),
+        lambda: transaction.append(WITHOUT_ID, without_id),
     )
-    unresolved = cleaned.where(f"idlocalidad = {UNRESOLVED}").select("idcliente", *PLACE)
-    changes = changed_rows(master, cleaned, "idcliente", TRACKED).select("old.*")
-    merged, changed, _ = concurrently(
+    replaced = findings.where("replaced IS NOT NULL").select("replaced.*")
+    unresolved = findings.where("place IS NOT NULL").select("idcliente", "place.*")
+    merged, (changed, without_town) = concurrently(
         transaction.spark,
-        lambda: transaction.replace(MASTER, upsert(master, cleaned, "idcliente", TRACKED)),
-        lambda: transaction.append(CHANGED, changes),
-        lambda: transaction.append(WITHOUT_TOWN, unresolved),
+        lambda: transaction.replace(MASTER, apply_comparison(master, findings, "idcliente")),
+        lambda: transaction.append_each({REPLACED: replaced, WITHOUT_TOWN: unresolved}),
     )
-    require_equal_counts(changed=changed, updated=merged.where(F.col(ACTION) == UPDATED))
-    return merged
+    counts = counts_side_by_side(
+        before=master,
+        after=merged,
+        inserted=merged.where(F.col(ACTION) == INSERTED),
+        updated=merged.where(F.col(ACTION) == UPDATED),
+        changed=changed,
+        without_town=without_town,
+    ).first()
+    require_equal(found_changed=counts.changed, updated=counts.updated)
+    require_equal(old_and_inserted=counts.before + counts.inserted, next_master=counts.after)
+    if counts.without_town:
+        log.info("%d customers are of no known town; see %s", counts.without_town, WITHOUT_TOWN)
+    return MergeCounts(counts.inserted, counts.updated, counts.without_town)
 
 
 def load_customers(
-    warehouse: Warehouse, feed: DataFrame, batch: str, *, fill_coordinates: bool = False
+    warehouse: Warehouse, feed: DataFrame, batch: str, rules: MergeRules = DAILY_RULES
 ) -> DataFrame:
-    """Merge a snapshot into the stored master, once per batch name, and return it with ``accion``."""
+    """Merge a feed into the stored master, once per batch name; return it with each ``accion``."""
     label = f"customers/{batch}"
-    if not warehouse.is_done(label):
-        with warehouse.transaction(label) as transaction:
-            merge_customers(transaction, feed, fill_coordinates=fill_coordinates)
+    warehouse.once(label, merge_customers, feed, rules)
     return warehouse.written(MASTER, label).withColumnRenamed(ACTION, "accion")
 
 
-def load_newer_customers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Merge a snapshot by modification date, so that an older version never replaces a newer one."""
-    require_customer_feed(feed)
+def close_missing_customers(
+    warehouse: Warehouse, snapshot: DataFrame, stamp: Stamp, max_share: float = 1.0
+) -> DataFrame:
+    """Mark as closed the open customers that a full snapshot no longer lists, and return them.
+
+    A load never deletes, so this is how a deletion at the source reaches the master. If more than
+    ``max_share`` of the master would close, the snapshot is taken to be cut short and refused.
+    """
+    require_customer_feed(snapshot)
+    closing = {
+        "marca_baja": F.lit(CLOSED),
+        "fecha_ultima_modificacion": F.lit(stamp.at.date()),
+        "usuario_ultima_modificacion": F.lit(stamp.user),
+    }
+    is_open = ~F.col("marca_baja").eqNullSafe(CLOSED)
     with warehouse.transaction() as transaction:
-        cleaned = clean_customers(feed, warehouse.read("aux_localidad"))
-        master = warehouse.read(MASTER, CUSTOMERS)
-        merged = upsert_newer(master, cleaned, "idcliente", TRACKED, "fecha_ultima_modificacion")
-        return transaction.replace(MASTER, merged).withColumnRenamed(ACTION, "accion")
+        listed = snapshot.select(F.col("id").alias("idcliente"))
+        master = (
+            mark_present(warehouse.read(MASTER), "idcliente", _listed=listed)
+            .withColumn("_closes", is_open & ~F.col("_listed"))
+            .drop("_listed")
+        )
+        stored, replaced = concurrently(
+            warehouse.spark,
+            lambda: transaction.replace(MASTER, update_where(master, F.col("_closes"), closing)),
+            lambda: transaction.append(REPLACED, master.where("_closes").drop("_closes")),
+        )
+        n_closed, n_all = counts_side_by_side(closed=replaced, master=stored).first()
+        if n_closed > max_share * n_all:
+            raise CheckFailed(f"the snapshot would close {n_closed} of {n_all} customers")
+    return stored.where("_closes").drop("_closes")
 
 
 def compare_with_last_snapshot(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """List every difference from the stored snapshot, and store this one for the next comparison."""
+    """List every difference from the stored snapshot, and store this one for the next time."""
     with warehouse.transaction() as transaction:
         yesterday = warehouse.read(SNAPSHOT, CUSTOMERS)
-        today = transaction.replace(SNAPSHOT, clean_customers(feed, warehouse.read("aux_localidad")))
+        cleaned = clean_customers(feed, warehouse.read(SPELLINGS))
+        today = transaction.replace(SNAPSHOT, cleaned.select(*CUSTOMERS))
     return snapshot_diff(yesterday, today, "idcliente")
 
 
-def impute_coordinates(customers: DataFrame, localities: DataFrame) -> DataFrame:
-    """Replace each zero coordinate with that of the customer's town; ``imputed`` tells where."""
-    centres = localities.selectExpr("idlocalidad", "struct(latitud, longitud) AS _centre")
-    filled = {
-        name: F.expr(f"IF({name} = 0, coalesce(_centre.{name}, {name}), {name})")
-        for name in ("latitud", "longitud")
-    }
-    imputed = (filled["latitud"] != F.col("latitud")) | (filled["longitud"] != F.col("longitud"))
-    located = lookup(customers, centres, "idlocalidad")
-    return located.withColumns({**filled, "imputed": imputed}).drop("_centre")
-
-
-def duplicate_clusters(customers: DataFrame) -> DataFrame:
-    """Group customers linked by any chain of shared phones, or shared names and addresses."""
-    phone, name, address = digits_of("telefono"), F.col("name"), F.col("address")
-    placeholders = ("", NO_DATA.lower())
-    traits = customers.select(
-        "idcliente",
-        F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone).alias("phone"),
-        fold("nombre_y_apellido").alias("name"),
-        fold("domicilio").alias("address"),
-    )
-    # The length and colon keep different pairs, and pairs and phones, from reading alike.
-    household = F.when(
-        ~name.isin(*placeholders) & ~address.isin(*placeholders),
-        F.concat_ws(":", F.length(name), name, address),
-    )
-    shared = traits.select("idcliente", F.explode(F.array("phone", household)).alias("trait"))
-    links = links_by_shared_value(materialize(shared.dropna()), "idcliente", "trait")
-    clusters = connected_components(links).withColumnRenamed("node", "idcliente")
-    return lookup(customers.select("idcliente"), clusters, "idcliente").selectExpr(
-        "idcliente",
-        "coalesce(cluster_id, idcliente) AS cluster_id",
-        "coalesce(cluster_size, 1) AS cluster_size",
-    )
-
+def _findings(
+    warehouse: Warehouse, master: DataFrame, feed: DataFrame, rules: MergeRules
+) -> DataFrame:
+    """The compared customers that change the master or need a report: few of a daily snapshot.
 
-def _cleaned(feed: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The master's columns, next to the feed's own, for the last line of each customer."""
-    order = [name for name in (FILE, LINE) if name in feed.columns]
-    versions = feed.where("id IS NOT NULL").select(*order, *CUSTOMER_FEED).drop("col10")
-    latest = latest_per_key(versions, "id", order).withColumnRenamed("id", "idcliente")
-    return repair_coordinates(resolve_localities(latest, spellings)).withColumns(
-        {
-            "nombre_y_apellido": fill_blank(F.col("nombre_y_apellido"), NO_DATA),
-            "domicilio": fill_blank(F.col("domicilio"), NO_DATA),
-            "rango_etario": age_band(F.col("edad")),
-            "idlocalidad": F.expr(f"coalesce(idlocalidad, {UNRESOLVED})"),
-        }
-    )
+    ``replaced`` is the version that an update overwrites, and ``place`` an unknown town as sent.
+    """
+    cleaned = clean_customers(feed, warehouse.read(SPELLINGS))
+    if rules.fill_coordinates:
+        cleaned = impute_coordinates(cleaned, warehouse.read(LOCALITIES))
+    compared = compare(master, cleaned, "idcliente", TRACKED, rules.verdict())
+    action = F.col(ACTION)
+    if not rules.insert_new:
+        compared = compared.where(action != INSERTED)
+    place = F.struct(*[F.col(f"new.{name}").alias(name) for name in PLACE])
+    return compared.select(
+        *CUSTOMERS,
+        ACTION,
+        F.when(action == UPDATED, F.col("old")).alias("replaced"),
+        F.when(F.col("new.idlocalidad") == UNRESOLVED, place).alias("place"),
+    ).where((action != UNCHANGED) | F.isnotnull("place"))

@@ -15,155 +15,174 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.concurrency import concurrently
 from loadbay.errors import OrphanSales, UnfinishedBatch
 from loadbay.operators.counts import counts_side_by_side, union_all
 from loadbay.operators.merge import ACTION, INSERTED, UPDATED
-from loadbay.plans.customers import MASTER, WITHOUT_TOWN, merge_customers, require_customer_feed
+from loadbay.plans.customers import MASTER, known_customers, merge_customers, require_customer_feed
 from loadbay.plans.sales import (
     EXCEPTIONS,
     MALFORMED,
     ORPHANS,
-    PREPARED,
     SALES_TABLE,
     SalesBatch,
     require_sales_feed,
-    stage_sales,
 )
 from loadbay.plans.staging import stage_files
-from loadbay.sources.warehouse import Warehouse
+from loadbay.schemas import CUSTOMERS
+from loadbay.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
 RUN_LOG = "cargas"
 DELIVERY = "fecha_archivo"
-RUN_COUNTS = (
-    "customers_inserted",
-    "customers_updated",
-    "sales_skipped",
-    "sales_malformed",
-    "sales_orphaned",
-    "sales_appended",
-    "exceptions_logged",
-)
+RUN_LOG_COLUMNS = {
+    DELIVERY: "date",
+    "customers_inserted": "bigint",
+    "customers_updated": "bigint",
+    "sales_skipped": "bigint",
+    "sales_malformed": "bigint",
+    "sales_orphaned": "bigint",
+    "sales_appended": "bigint",
+    "exceptions_logged": "bigint",
+}
 REPORTED_TABLES = (MASTER, SALES_TABLE, EXCEPTIONS, ORPHANS, MALFORMED)
 
+_PREPARED, _FINISHED = "daily/prepared/", "daily/finished/"
+
 
 @dataclass(frozen=True)
 class DailyLoad:
-    """The load of one date's feeds into a warehouse."""
+    """The load of one date's feeds into a warehouse.
+
+    A sale whose customer is not in the next master is quarantined. With ``fail_on_orphans`` nothing
+    at all is published instead, so the date can be loaded again from corrected feeds.
+    """
 
     warehouse: Warehouse
     batch_date: date
+    fail_on_orphans: bool = False
 
-    def run(self, customers: DataFrame, sales: DataFrame, *, fail_on_orphans: bool = False) -> None:
+    def run(self, customers: DataFrame, sales: DataFrame) -> None:
         """Do whatever is left of this batch. Running a finished batch changes nothing."""
-        self.finish(self.prepare(customers, sales, fail_on_orphans=fail_on_orphans))
-
-    def run_from_files(self, inbox: str, *, fail_on_orphans: bool = False) -> None:
-        """Stage all CSV files of an inbox as this batch's feeds, and run it."""
-        customers, sales = stage_files(self.warehouse, inbox, self.batch_date.isoformat())
-        self.run(customers, sales, fail_on_orphans=fail_on_orphans)
+        self.prepare(customers, sales)
+        self.finish()
 
-    def prepare(
-        self, customers: DataFrame, sales: DataFrame, *, fail_on_orphans: bool = False
-    ) -> SalesBatch | None:
-        """Publish all of the batch but its sales, unless that was done before.
+    def run_from_files(self, inbox: str) -> None:
+        """Like ``run``, with all CSV files of an inbox as the feeds.
 
-        A sale whose customer is not in the next master is quarantined. With ``fail_on_orphans``
-        nothing at all is published instead, so the date can be loaded again from corrected feeds.
+        They are staged within the first step, so a batch that failed reads its files anew.
         """
+
+        def stage_and_prepare(transaction: Transaction) -> None:
+            self._prepare(transaction, *stage_files(transaction, inbox))
+
+        self.warehouse.once(self._prepared_label, stage_and_prepare)
+        self.finish()
+
+    def prepare(self, customers: DataFrame, sales: DataFrame) -> None:
+        """Publish all of the batch but its sales, unless that was done before."""
         require_customer_feed(customers)
         require_sales_feed(sales)
-        if self.warehouse.is_done(self._prepared):
-            return None
-        if stopped := unfinished_dates(self.warehouse):
-            raise UnfinishedBatch(f"finish the load of {stopped[0]} before starting another")
-        with self.warehouse.transaction(self._prepared) as transaction:
-            master = merge_customers(transaction, customers)
-            batch = stage_sales(transaction, sales, master)
-            exceptions, orphans, malformed = transaction.append_each(
-                {
-                    EXCEPTIONS: batch.exceptions(),
-                    ORPHANS: batch.orphans(),
-                    MALFORMED: batch.malformed(),
-                }
-            )
-            if fail_on_orphans and (n_orphans := orphans.count()):
-                raise OrphanSales(f"{n_orphans} sales of {self.batch_date} have no known customer")
-            counts = counts_side_by_side(
-                {
-                    "customers_inserted": master.where(F.col(ACTION) == INSERTED),
-                    "customers_updated": master.where(F.col(ACTION) == UPDATED),
-                    "sales_fed": sales,
-                    "sales_new": batch.prepared,
-                    "sales_malformed": malformed,
-                    "sales_orphaned": orphans,
-                    "exceptions_logged": exceptions,
-                }
-            ).withColumns(
-                {
-                    DELIVERY: F.lit(self.batch_date),
-                    "sales_skipped": F.expr("sales_fed - sales_new"),
-                    "sales_appended": F.expr("sales_new - sales_malformed - sales_orphaned"),
-                }
-            )
-            transaction.append(RUN_LOG, counts.select(DELIVERY, *RUN_COUNTS))
-        log.info("prepared %s; customers of unknown towns are in %s", self.batch_date, WITHOUT_TOWN)
-        return batch
-
-    def finish(self, batch: SalesBatch | None = None) -> None:
-        """Append the prepared sales, unless that was done before. After a stop, pass no batch."""
-        if self.is_finished():
-            return
-        if not self.warehouse.is_done(self._prepared):
+        self.warehouse.once(self._prepared_label, self._prepare, customers, sales)
+
+    def finish(self) -> None:
+        """Append the prepared sales, unless that was done before."""
+        if not self.warehouse.is_done(self._prepared_label):
             raise UnfinishedBatch(f"the load of {self.batch_date} was never prepared")
-        batch = batch or SalesBatch.of(self.warehouse.written(PREPARED, self._prepared))
-        with self.warehouse.transaction(self._finished) as transaction:
-            transaction.append(SALES_TABLE, batch.sales())
-        log.info("finished %s", self.batch_date)
+        self.warehouse.once(self._finished_label, self._append_sales)
+        log.info("the load of %s is finished", self.batch_date)
 
     def is_finished(self) -> bool:
         """Whether the warehouse holds all of this batch."""
-        return self.warehouse.is_done(self._finished)
+        return self.warehouse.is_done(self._finished_label)
 
-    def appended_sales(self) -> DataFrame:
-        """The sales that this batch added."""
-        return self.warehouse.written(SALES_TABLE, self._finished)
+    def written(self, table: str) -> DataFrame:
+        """The rows that this batch wrote to a table."""
+        return self.warehouse.written(table, self._prepared_label, self._finished_label)
 
     def report(self) -> DataFrame:
         """Each table's rows before and after this batch, counted from what is stored."""
-        warehouse = self.warehouse
-        stored = []
-        for table in REPORTED_TABLES:
-            written = warehouse.written(table, self._prepared, self._finished)
-            before = warehouse.read(table, dict(written.dtypes), before=self._prepared)
-            state = ACTION if table == MASTER else f"'{INSERTED}'"
-            states = written.selectExpr(f"{state} AS state").union(before.selectExpr("'before'"))
-            stored.append(
-                states.selectExpr(
-                    f"'{table}' AS tabla",
-                    "count_if(state = 'before') AS rows_before",
-                    f"count_if(state = '{INSERTED}') AS rows_added",
-                    f"count_if(state = '{UPDATED}') AS rows_updated",
-                )
+
+        def counted(table: str) -> DataFrame:
+            written = self.written(table)
+            before = self.warehouse.read(table, dict(written.dtypes), before=self._prepared_label)
+            # The master is written whole, and the other tables are only added to.
+            action = F.col(ACTION) if table == MASTER else F.lit(INSERTED)
+            stored = written.select(action.alias("action")).union(before.select(F.lit(None)))
+            return stored.agg(
+                F.lit(table).alias("tabla"),
+                F.count_if(F.isnull("action")).alias("rows_before"),
+                F.count_if(F.col("action") == INSERTED).alias("rows_added"),
+                F.count_if(F.col("action") == UPDATED).alias("rows_updated"),
             )
-        return union_all(stored).selectExpr("*", "rows_before + rows_added AS rows_after")
 
-    @property
-    def _prepared(self) -> str:
-        return f"daily/prepared/{self.batch_date}"
+        tables = union_all(map(counted, REPORTED_TABLES))
+        return tables.withColumn("rows_after", F.col("rows_before") + F.col("rows_added"))
 
     @property
-    def _finished(self) -> str:
-        return f"daily/finished/{self.batch_date}"
-
+    def _prepared_label(self) -> str:
+        return f"{_PREPARED}{self.batch_date}"
 
-def unfinished_dates(warehouse: Warehouse) -> list[date]:
-    """The dates whose load stopped between its two steps."""
-    prepared = [label for label in warehouse.labels() if label.startswith("daily/prepared/")]
-    # A load cannot start while another is unfinished, so only the last one can be.
-    dates = [date.fromisoformat(label.rpartition("/")[2]) for label in prepared[-1:]]
-    return [day for day in dates if not DailyLoad(warehouse, day).is_finished()]
+    @property
+    def _finished_label(self) -> str:
+        return f"{_FINISHED}{self.batch_date}"
+
+    def _prepare(self, transaction: Transaction, customers: DataFrame, sales: DataFrame) -> None:
+        if stopped := unfinished_load(self.warehouse):
+            raise UnfinishedBatch(f"finish the load of {stopped.batch_date} first")
+        # The next master's ids are known beforehand, so the two feeds are worked on side by side.
+        known = known_customers(self.warehouse.read(MASTER, CUSTOMERS), customers)
+        merged, batch = concurrently(
+            transaction.spark,
+            lambda: merge_customers(transaction, customers),
+            lambda: SalesBatch.stage(transaction, sales, known),
+        )
+        exceptions, orphans, malformed = transaction.append_each(
+            {EXCEPTIONS: batch.exceptions(), ORPHANS: batch.orphans(), MALFORMED: batch.malformed()}
+        )
+        if self.fail_on_orphans and (n_orphans := orphans.count()):
+            raise OrphanSales(f"{n_orphans} sales of {self.batch_date} have no known customer")
+        counts = counts_side_by_side(
+            sales_fed=sales,
+            sales_new=batch.prepared,
+            sales_malformed=malformed,
+            sales_orphaned=orphans,
+            exceptions_logged=exceptions,
+        ).withColumns(
+            {
+                DELIVERY: F.lit(self.batch_date),
+                "customers_inserted": F.lit(merged.inserted).cast("bigint"),
+                "customers_updated": F.lit(merged.updated).cast("bigint"),
+                "sales_skipped": F.expr("sales_fed - sales_new"),
+                "sales_appended": F.expr("sales_new - sales_malformed - sales_orphaned"),
+            }
+        )
+        transaction.append(RUN_LOG, counts.select(*RUN_LOG_COLUMNS))
+
+    def _append_sales(self, transaction: Transaction) -> None:
+        batch = SalesBatch.published_as(self.warehouse, self._prepared_label)
+        transaction.append(SALES_TABLE, batch.sales())
+
+
+def started_loads(warehouse: Warehouse) -> list[DailyLoad]:
+    """The loads whose first step is published, in the order in which they ran."""
+    return [
+        DailyLoad(warehouse, date.fromisoformat(label.removeprefix(_PREPARED)))
+        for label in warehouse.labels()
+        if label.startswith(_PREPARED)
+    ]
+
+
+def unfinished_load(warehouse: Warehouse) -> DailyLoad | None:
+    """The load that stopped between its two steps. It blocks others, so only the last one can."""
+    loads = started_loads(warehouse)
+    return loads[-1] if loads and not loads[-1].is_finished() else None
+
+
+def run_log(warehouse: Warehouse) -> DataFrame:
+    """One row per load, with what became of its customers and sales."""
+    return warehouse.read(RUN_LOG, RUN_LOG_COLUMNS)
 
 
 def delivery_dates(feeds: Sequence[DataFrame]) -> list[date]:
@@ -172,11 +191,10 @@ def delivery_dates(feeds: Sequence[DataFrame]) -> list[date]:
     return sorted(day for (day,) in dates.collect())
 
 
-def backfill(warehouse: Warehouse, customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """Load, in date order, each delivery that is not yet finished, and return the run log."""
-    for day in unfinished_dates(warehouse):
-        DailyLoad(warehouse, day).finish()
+def backfill(warehouse: Warehouse, customers: DataFrame, sales: DataFrame) -> None:
+    """Load, in date order, each delivery of the feeds that is not yet finished."""
+    if stopped := unfinished_load(warehouse):
+        stopped.finish()
     for day in delivery_dates([customers, sales]):
         delivered = F.col(DELIVERY) == day
         DailyLoad(warehouse, day).run(customers.where(delivered), sales.where(delivered))
-    return warehouse.read(RUN_LOG, {DELIVERY: "date", **dict.fromkeys(RUN_COUNTS, "bigint")})

@@ -5,7 +5,7 @@ A change and its audit entries are published in one transaction, as a trigger's
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
 from loadbay.functions.dates import in_year
+from loadbay.functions.logic import all_of
 from loadbay.functions.numbers import composite_key
 from loadbay.operators.audit import Stamp
 from loadbay.operators.capture import extract_after, extract_between
-from loadbay.operators.counts import require_equal_counts
-from loadbay.operators.joins import lookup, mark_present
+from loadbay.operators.counts import counts_side_by_side, require_equal
+from loadbay.operators.joins import lookup
+from loadbay.operators.membership import mark_present
 from loadbay.operators.merge import update_where
 from loadbay.plans.sales import PRICE_OUTLIER, list_prices
 from loadbay.plans.sequences import register_keys
 from loadbay.schemas import SALES_FACTS
-from loadbay.sources.warehouse import TableFiles, Transaction, Warehouse
+from loadbay.sources.partitions import cluster_by_day
+from loadbay.sources.warehouse import Warehouse
 
 FACTS = "fact_venta"
 INSERT_AUDIT = "fact_venta_auditoria"
@@ -36,65 +39,92 @@ AUDITED_ON_INSERT = ["fecha", "fecha_entrega", "idcanal", "idcliente", "idemplea
 AUDITED_ON_UPDATE = ["fecha", "idcliente", "idproducto", "precio", "cantidad"]
 
 # The dated fact's combined keys, and the ids that each combines with the date.
+DATED_IDS = ["idsucursal", "idproducto"]
 DATED_KEYS = {
     "idproductofecha": ["idproducto"],
     "idsucursalfecha": ["idsucursal"],
-    "idproductosucursalfecha": ["idproducto", "idsucursal"],
+    "idproductosucursalfecha": DATED_IDS,
 }
 # More than the number of days in the years 1 to 9999.
 DAYS_PER_MEMBER = 10_000_000
 
 
+def audit_entries(rows: DataFrame, stamp: Stamp) -> DataFrame:
+    """Rows with the user and time of a change, under the names that the audit tables use."""
+    return stamp.on(rows, "usuario", "fechamodificacion")
+
+
 def refresh_facts(
     warehouse: Warehouse, sales: DataFrame, stamp: Stamp, year: int | None = None
 ) -> None:
-    """Replace the fact table and its insert audit with all sales, or with those of one year."""
+    """Replace the fact table and its insert audit with all sales, or with those of one year.
+
+    Loads store the sales clustered by day already, so they are copied without a shuffle.
+    """
     if year is not None:
         sales = sales.where(in_year(F.col("fecha"), year))
-    entries = _stamped(sales.select(*AUDITED_ON_INSERT), stamp)
+    entries = audit_entries(sales.select(*AUDITED_ON_INSERT), stamp)
     with warehouse.transaction() as transaction:
         facts, audit = concurrently(
             warehouse.spark,
             lambda: transaction.replace(FACTS, sales.select(*SALES_FACTS)),
             lambda: transaction.replace(INSERT_AUDIT, entries),
         )
-        require_equal_counts(facts=facts, audit=audit)
+        require_equal(**counts_side_by_side(facts=facts, audit=audit).first().asDict())
+
+
+def reconcile_with_audit(warehouse: Warehouse) -> DataFrame:
+    """The row counts of the fact table and its insert audit, which an unaudited change parts."""
+    counts = counts_side_by_side(
+        fact_rows=warehouse.read(FACTS), audit_rows=warehouse.read(INSERT_AUDIT)
+    )
+    return counts.withColumn("agrees", F.col("fact_rows") == F.col("audit_rows"))
 
 
 def update_facts(
     warehouse: Warehouse, condition: Column, assignments: Mapping[str, Column], stamp: Stamp
-) -> None:
+) -> int:
     """Update matching facts and log their old values, even where nothing changes.
 
-    Only the files that hold a match are rewritten.
+    Only the files that hold a match are rewritten. Returns the number of rows matched.
     """
     with warehouse.transaction() as transaction:
         touched = warehouse.files_holding(FACTS, lambda facts: facts.where(condition))
-        entries = _stamped(touched.rows.where(condition).select(*AUDITED_ON_UPDATE), stamp)
+        entries = audit_entries(touched.rows.where(condition).select(*AUDITED_ON_UPDATE), stamp)
         updated = update_where(touched.rows, condition, assignments)
-        _rewrite(transaction, touched, updated, UPDATE_AUDIT, entries)
+        concurrently(
+            warehouse.spark,
+            lambda: transaction.append(FACTS, updated, instead_of=touched.paths),
+            lambda: transaction.append(UPDATE_AUDIT, entries),
+        )
+    return touched.n_matches
 
 
 def reprice_outliers(
     warehouse: Warehouse, exceptions: DataFrame, products: DataFrame, stamp: Stamp
 ) -> DataFrame:
-    """Set every sale logged as a price outlier to its list price; return the audit entries added."""
+    """Set every sale logged as a price outlier to its list price; return the new audit entries."""
     logged = exceptions.where(F.col("motivo") == PRICE_OUTLIER)
-    prices = list_prices(products, "precio_nuevo")
-    matches = F.expr("_logged AND precio_nuevo IS NOT NULL")
+    prices = list_prices(products, "_list_price")
+    matches = F.col("_logged") & F.isnotnull("_list_price")
 
-    def with_new_price(facts: DataFrame) -> DataFrame:
-        return lookup(mark_present(facts, logged, "idventa", "_logged"), prices, "idproducto")
+    def priced(facts: DataFrame) -> DataFrame:
+        return lookup(mark_present(facts, "idventa", _logged=logged), prices, "idproducto")
 
+    entry = F.struct("idventa", *AUDITED_ON_UPDATE, F.col("_list_price").alias("precio_nuevo"))
     with warehouse.transaction() as transaction:
-        touched = warehouse.files_holding(FACTS, lambda facts: with_new_price(facts).where(matches))
-        priced = with_new_price(touched.rows)
-        matched = priced.where(matches)
-        entries = _stamped(matched.select("idventa", *AUDITED_ON_UPDATE, "precio_nuevo"), stamp)
-        updated = update_where(priced, matches, {"precio": F.col("precio_nuevo")})
-        marked = updated.select(*SALES_FACTS, matches.alias("_matched"))
-        stored, audit = _rewrite(transaction, touched, marked, REPRICE_AUDIT, entries)
-        require_equal_counts(matched=stored.where("_matched"), audit=audit)
+        touched = warehouse.files_holding(FACTS, lambda facts: priced(facts).where(matches))
+        # A matched row takes its audit entry along, so that the joins are not run again for it.
+        updated = (
+            priced(touched.rows)
+            .withColumn("_entry", F.when(matches, entry))
+            .transform(update_where, matches, {"precio": F.col("_list_price")})
+            .select(*SALES_FACTS, "_entry")
+        )
+        stored = transaction.append(FACTS, cluster_by_day(updated), instead_of=touched.paths)
+        entries = audit_entries(stored.where("_entry IS NOT NULL").select("_entry.*"), stamp)
+        audit = transaction.append(REPRICE_AUDIT, entries)
+        require_equal(matched=touched.n_matches, audited=audit.count())
     return audit
 
 
@@ -105,53 +135,47 @@ def reload_dates(
 
     Days for which the source has nothing end up empty, and files outside the range stay untouched.
     """
-    in_range = F.col("fecha").between(first, last)
+    in_range, years = F.col("fecha").between(first, last), range(first.year, last.year + 1)
     with warehouse.transaction() as transaction:
-        touched = warehouse.files_holding(table, lambda rows: rows.where(in_range))
+        touched = warehouse.files_holding(table, lambda rows: rows.where(in_range), years)
         outside = touched.rows.where(~in_range | F.isnull("fecha"))
         reloaded = outside.unionByName(extract_between(source, "fecha", first, last))
-        transaction.append(table, reloaded, instead_of=touched.paths)
+        transaction.append(table, cluster_by_day(reloaded), instead_of=touched.paths)
 
 
 def load_dated_facts(warehouse: Warehouse, sales: DataFrame, calendar: DataFrame, run: int) -> None:
     """Append the sales dated after the last day in ``fact_inicial``, if the calendar has their day.
 
     Two 64-bit ids and a date do not fit one key, and hashes can collide. So each product, branch
-    and pair of both gets a small number, kept across runs, and that is combined with the date.
+    and pair of both gets a small code, kept across runs, and that is combined with the date.
     """
     with warehouse.transaction() as transaction:
         watermark = warehouse.highest(DATED_FACTS, "fecha")
-        fresh = extract_after(sales, "fecha", watermark).select("fecha", "idsucursal", "idproducto")
+        fresh = extract_after(sales, "fecha", watermark).select("fecha", *DATED_IDS)
         if watermark is not None and fresh.isEmpty():
             return
+        members = (
+            fresh.select(*DATED_IDS)
+            .distinct()
+            .select(F.explode(F.array(*map(_member, DATED_KEYS.values()))).alias("member"))
+            .distinct()
+        )
+        codes = register_keys(transaction, DATED_FACT_MEMBERS, members, "member", "code")
         facts = lookup(fresh, calendar, "fecha", "inner")
-        members = {key: _member(ids) for key, ids in DATED_KEYS.items()}
-        pairs = facts.select("idsucursal", "idproducto").distinct()
-        seen = pairs.select(F.explode(F.array(*members.values())).alias("member")).dropna().distinct()
-        codes = register_keys(transaction, DATED_FACT_MEMBERS, seen, ["member"], "code", ["member"])
+        for key, ids in DATED_KEYS.items():
+            facts = lookup(facts, _codes_of(codes, ids).withColumnRenamed("code", key), ids)
         day = F.expr("datediff(fecha, DATE '0001-01-01')")
-        for key, member in members.items():
-            coded = lookup(facts.withColumn("member", member), codes, "member")
-            facts = coded.withColumn(key, composite_key(F.col("code"), day, DAYS_PER_MEMBER))
-            facts = facts.drop("member", "code")
-        loaded = facts.select("idfecha", *fresh.columns, *DATED_KEYS, F.lit(run).alias("carga"))
+        keys = [composite_key(F.col(key), day, DAYS_PER_MEMBER).alias(key) for key in DATED_KEYS]
+        loaded = facts.select("idfecha", *fresh.columns, *keys, F.lit(run).alias("carga"))
         transaction.append(DATED_FACTS, loaded)
 
 
-def _member(ids: list[str]) -> Column:
-    """Text such as ``idproducto=7;`` that names a combination of ids; null if one is null."""
-    return F.expr(" || ".join(f"'{name}=' || {name} || ';'" for name in ids))
+def _member(ids: Sequence[str]) -> Column:
+    """A product, a branch or a pair of both, as a struct in which the id left out is null."""
+    return F.struct(*[F.when(F.lit(name in ids), F.col(name)).alias(name) for name in DATED_IDS])
 
 
-def _stamped(entries: DataFrame, stamp: Stamp) -> DataFrame:
-    return stamp.on(entries, "usuario", "fechamodificacion")
-
-
-def _rewrite(
-    transaction: Transaction, touched: TableFiles, rows: DataFrame, audit: str, entries: DataFrame
-) -> list[DataFrame]:
-    return concurrently(
-        transaction.spark,
-        lambda: transaction.append(FACTS, rows, instead_of=touched.paths),
-        lambda: transaction.append(audit, entries),
-    )
+def _codes_of(codes: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The codes of the members that consist of exactly these ids."""
+    shaped = all_of(F.isnotnull(f"member.{name}") == (name in ids) for name in DATED_IDS)
+    return codes.where(shaped).select(*[f"member.{name}" for name in ids], "code")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import CheckFailed
 from loadbay.functions.text import fill_blank, fold
-from loadbay.operators.joins import lookup, lowest_per_key, new_rows
+from loadbay.operators.joins import lookup, lowest_per_key
 from loadbay.operators.matching import nearest_spelling
+from loadbay.operators.membership import new_rows
 from loadbay.operators.ordering import number_rows
 from loadbay.sources.warehouse import Warehouse
 
@@ -42,7 +43,7 @@ def unmatched_places(feed: DataFrame, spellings: DataFrame) -> DataFrame:
     places = (
         _filled(as_written)
         .groupBy(*[fold(name).alias(name) for name in PLACE])
-        .agg(F.expr("sum(count) AS n_rows"))
+        .agg(F.sum("count").alias("n_rows"))
     )
     return new_rows(places, _known_spellings(spellings), PLACE)
 
@@ -60,18 +61,17 @@ def register_localities(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         spellings, localities = warehouse.read(SPELLINGS), warehouse.read(LOCALITIES)
         ids = spellings.select("idlocalidad").union(localities.select("idlocalidad"))
         first_id = ids.selectExpr("coalesce(max(idlocalidad), 0) + 1").first()[0]
-        registered = number_rows(
-            unmatched_places(feed, spellings), PLACE, "idlocalidad", first_id
-        ).withColumnsRenamed({name: f"{name}_original" for name in PLACE})
+        numbered = number_rows(unmatched_places(feed, spellings), PLACE, "idlocalidad", first_id)
+        registered = numbered.withColumnsRenamed(
+            {"n_rows": "_n_rows", **{name: f"{name}_original" for name in PLACE}}
+        )
         without_coordinates = localities.limit(0).unionByName(
             registered.select("idlocalidad"), allowMissingColumns=True
         )
-        added, _ = transaction.append_each(
-            {SPELLINGS: registered.drop("n_rows"), LOCALITIES: without_coordinates}
-        )
-        if not unmatched_places(feed, spellings.unionByName(added)).isEmpty():
+        added, _ = transaction.append_each({SPELLINGS: registered, LOCALITIES: without_coordinates})
+        if not unmatched_places(feed, spellings.unionByName(added.drop("_n_rows"))).isEmpty():
             raise CheckFailed("some towns still do not resolve after being registered")
-    return registered
+    return added.withColumnRenamed("_n_rows", "n_rows")
 
 
 def _filled(rows: DataFrame) -> DataFrame:

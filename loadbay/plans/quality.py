@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.concurrency import concurrently
-from loadbay.functions.parsing import parse_decimal, parse_decimal_comma, parse_integer
+from loadbay.functions.logic import all_of
 from loadbay.functions.text import strip_carriage_returns
-from loadbay.models.screens import learn_screens, run_screens
 from loadbay.operators import screens
 from loadbay.operators.counts import union_all
-from loadbay.operators.joins import mark_present
+from loadbay.operators.membership import mark_present
 from loadbay.operators.screens import Screen
 from loadbay.plans.sequences import append_numbered
-from loadbay.schemas import COORDINATE, CUSTOMER_FEED_LENGTHS, CUSTOMERS, MONEY, SALES_FEED_LENGTHS
+from loadbay.schemas import CUSTOMER_FEED_LENGTHS, SALES_FEED_LENGTHS
 from loadbay.sources.warehouse import Warehouse
 
 ERROR_EVENTS = "eventos_error"
@@ -23,7 +21,6 @@ AUDITED_SALES = "venta_auditada"
 
 CHANNELS = (1, 2, 3)
 MAX_DELIVERY_DAYS = 30
-MEASURES = ("precio", "cantidad", "dias_entrega", "latitud", "longitud")
 
 
 def delivery_days() -> Column:
@@ -76,18 +73,19 @@ def broken_foreign_keys(
     }
     marked, broken = feed, []
     for table, (parent, key) in foreign_keys.items():
-        marked = mark_present(marked, parent, key, f"_in_{table}")
-        complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
-        broken.append(F.when(F.expr(f"{complete} AND NOT _in_{table}"), table))
+        marked = mark_present(marked, key, **{table: parent})
+        complete = all_of(F.isnotnull(name) for name in key)
+        broken.append(F.when(complete & ~F.col(table), table))
     listed = marked.select(F.explode(F.array(*broken)).alias("missing_from"), *feed.columns)
     return listed.where("missing_from IS NOT NULL")
 
 
-def record_error_events(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Append one numbered event per failed screen and feed row, and return the new events."""
+def record_error_events(warehouse: Warehouse, feed: DataFrame, batch: str) -> DataFrame:
+    """Append a numbered event per failed screen and row, once per batch name, and return them."""
     events = screens.failures(feed, sales_screens(), ["fecha_archivo", "idventa"])
-    with warehouse.transaction() as transaction:
-        return append_numbered(transaction, ERROR_EVENTS, events, "error_id", events.columns)
+    label = f"errors/{batch}"
+    warehouse.once(label, append_numbered, ERROR_EVENTS, events, "error_id", events.columns)
+    return warehouse.written(ERROR_EVENTS, label)
 
 
 def build_audit_dimension(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -98,43 +96,3 @@ def build_audit_dimension(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         facts = transaction.replace(AUDITED_SALES, keyed)
         outcomes = screens.audit_dimension(facts, checks, "audit_key", "fecha_archivo")
         return transaction.replace(AUDIT_DIMENSION, outcomes)
-
-
-def screen_feeds_against_history(
-    warehouse: Warehouse, sales_feed: DataFrame, customer_feed: DataFrame
-) -> DataFrame:
-    """Learn and store screens from the loaded sales and customers, and run them on both feeds.
-
-    Feed values are read but not repaired, so an unreadable number shows up as a null.
-    """
-    days = delivery_days().alias("dias_entrega")
-    sales = ["idventa", "idcanal", "idcliente", "idsucursal", "idproducto", "precio", "cantidad", days]
-    derived = ("rango_etario", "idlocalidad")
-    customers = [name for name, kind in CUSTOMERS.items() if name not in derived and kind != "date"]
-    read_sales = sales_feed.withColumns(
-        {
-            "precio": parse_decimal(F.trim("precio"), MONEY),
-            "cantidad": parse_integer(F.trim(strip_carriage_returns("cantidad")), "int"),
-        }
-    )
-    read_customers = customer_feed.withColumns(
-        {
-            "idcliente": F.col("id"),
-            "latitud": parse_decimal_comma("y", COORDINATE),
-            "longitud": parse_decimal_comma("x", COORDINATE),
-        }
-    )
-    with warehouse.transaction() as transaction:
-
-        def screened(table: str, feed: DataFrame, columns: list) -> DataFrame:
-            learned = learn_screens(warehouse.read(table).select(*columns), MEASURES)
-            results = run_screens(feed.select(*columns), transaction.replace(f"{table}_reglas", learned))
-            return results.select(F.lit(f"{table}_novedades").alias("table_name"), "*")
-
-        return union_all(
-            concurrently(
-                warehouse.spark,
-                lambda: screened("venta", read_sales, sales),
-                lambda: screened("cliente", read_customers, customers),
-            )
-        )

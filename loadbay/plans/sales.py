@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,19 @@ from pyspark.sql import functions as F
 from loadbay.functions.numbers import composite_key
 from loadbay.functions.parsing import parse_decimal, parse_integer
 from loadbay.functions.text import is_blank, strip_carriage_returns
-from loadbay.operators.joins import lookup, lowest_per_key, mark_present, new_rows
-from loadbay.operators.outliers import mark_sigma_outliers
+from loadbay.operators.joins import lookup, lowest_per_key
+from loadbay.operators.membership import mark_present, split_snapshot
+from loadbay.operators.outliers import outside_limits, sigma_limits
 from loadbay.schemas import MONEY, SALES, SALES_EXCEPTIONS, SALES_FEED
+from loadbay.sources.partitions import cluster_by_day
 from loadbay.sources.tables import require_columns
 from loadbay.sources.warehouse import Transaction, Warehouse
 
 SALES_TABLE = "venta"
+PRODUCTS = "producto"
 EXCEPTIONS = "aux_venta"
 PREPARED = "venta_preparada"
+LIMITS = "venta_limites"
 MALFORMED = "venta_malformada"
 ORPHANS = "venta_huerfana"
 
@@ -51,6 +56,12 @@ def logged_outliers(exceptions: DataFrame) -> DataFrame:
     return exceptions.where(F.col("motivo").isin(QUANTITY_OUTLIER, PRICE_OUTLIER))
 
 
+def unseen_sales(feed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The feed rows whose sale id is null or not yet loaded, as they came."""
+    unseen, _ = split_snapshot(feed, loaded, "idventa")
+    return unseen
+
+
 def repair_measures(feed: DataFrame, products: DataFrame) -> DataFrame:
     """Turn the price and quantity text into numbers, filling what is missing.
 
@@ -58,21 +69,22 @@ def repair_measures(feed: DataFrame, products: DataFrame) -> DataFrame:
     ``quantity_missing`` says so. Text that is no number ends as null, and ``raw`` then holds both
     measures as they came.
     """
-    price, quantity = F.trim("precio"), F.trim(strip_carriage_returns("cantidad"))
+    price_text, quantity_text = F.trim("precio"), F.trim(strip_carriage_returns("cantidad"))
     read = feed.withColumns(
         {
-            "_price": F.when(is_blank(price), 0).otherwise(parse_decimal(price, MONEY)),
-            "_quantity": F.when(is_blank(quantity), DEFAULT_QUANTITY).otherwise(
-                parse_integer(quantity, "int")
+            "_price": F.when(is_blank(price_text), 0).otherwise(parse_decimal(price_text, MONEY)),
+            "_quantity": F.when(is_blank(quantity_text), DEFAULT_QUANTITY).otherwise(
+                parse_integer(quantity_text, "int")
             ),
-            "quantity_missing": is_blank(quantity),
+            "quantity_missing": is_blank(quantity_text),
         }
     )
+    price, quantity = F.col("_price"), F.col("_quantity")
     repaired = lookup(read, list_prices(products, "_list_price"), "idproducto").withColumns(
         {
-            "raw": F.expr("IF(_price IS NULL OR _quantity IS NULL, struct(precio, cantidad), NULL)"),
-            "precio": F.expr("IF(_price = 0, coalesce(_list_price, _price), _price)"),
-            "cantidad": F.col("_quantity"),
+            "raw": F.when(price.isNull() | quantity.isNull(), F.struct("precio", "cantidad")),
+            "precio": F.coalesce(F.when(price == 0, F.col("_list_price")), price),
+            "cantidad": quantity,
         }
     )
     return repaired.drop("_price", "_quantity", "_list_price")
@@ -90,38 +102,53 @@ def prepare_sales(
     ``logged_before`` marks sales that an earlier run logged as outliers. ``orphan`` marks those
     whose customer is not among ``customers``, if these are given.
     """
-    fresh = repair_measures(new_rows(feed.select(*SALES_FEED), loaded, "idventa"), products)
-    marked = mark_present(fresh, logged_outliers(exceptions), "idventa", "logged_before")
+    unseen, _ = split_snapshot(
+        feed.select(*SALES_FEED), loaded, "idventa", logged_before=logged_outliers(exceptions)
+    )
+    repaired = repair_measures(unseen, products)
     if customers is None:
-        return marked.withColumn("orphan", F.lit(False))
-    checked = mark_present(marked, customers, "idcliente", "_known")
-    return checked.selectExpr("* EXCEPT (_known)", "idcliente IS NOT NULL AND NOT _known AS orphan")
+        return repaired.withColumn("orphan", F.lit(False))
+    checked = mark_present(repaired, "idcliente", _known=customers)
+    return checked.withColumn("orphan", F.isnotnull("idcliente") & ~F.col("_known")).drop("_known")
 
 
 @dataclass(frozen=True)
 class SalesBatch:
-    """Everything that one load writes, derived from its stored ``prepare_sales`` rows.
+    """One load's stored ``prepare_sales`` rows and outlier limits, and all it writes from them.
 
-    Those rows no longer depend on the warehouse, so the outputs stay the same however much of the
-    batch has been written already.
+    These no longer depend on the warehouse, so the outputs stay the same however much of the batch
+    has been written already.
     """
 
     prepared: DataFrame
-    screened: DataFrame
+    limits: DataFrame
 
     @classmethod
-    def of(cls, prepared: DataFrame) -> SalesBatch:
-        """Test the well-formed sales against the statistics of their product within this batch."""
-        marks = {"cantidad": "odd_quantity", "precio": "odd_price"}
-        return cls(prepared, mark_sigma_outliers(prepared.where("raw IS NULL"), "idproducto", marks))
+    def stage(
+        cls, transaction: Transaction, feed: DataFrame, customers: DataFrame | None = None
+    ) -> SalesBatch:
+        """Prepare a feed against the warehouse, and set the limits from its new sales alone."""
+        require_sales_feed(feed)
+        warehouse = transaction.warehouse
+        loaded = warehouse.read(SALES_TABLE, SALES)
+        logged = warehouse.read(EXCEPTIONS, SALES_EXCEPTIONS)
+        rows = prepare_sales(feed, loaded, warehouse.read(PRODUCTS), logged, customers)
+        prepared = transaction.replace(PREPARED, rows)
+        limits = sigma_limits(prepared.where("raw IS NULL"), "idproducto", ["precio", "cantidad"])
+        return cls(prepared, transaction.replace(LIMITS, limits))
+
+    @classmethod
+    def published_as(cls, warehouse: Warehouse, label: str) -> SalesBatch:
+        """The batch that the transaction with this label staged."""
+        return cls(warehouse.written(PREPARED, label), warehouse.written(LIMITS, label))
 
     def sales(self) -> DataFrame:
         """The rows to append. Outliers are among them, flagged."""
-        return self._as_sales().where("NOT orphan").select(*SALES)
+        return cluster_by_day(self._flagged.where("NOT orphan").select(*SALES))
 
     def orphans(self) -> DataFrame:
         """The rows that would be appended if their customer were known."""
-        return self._as_sales().where("orphan").select(*SALES)
+        return self._flagged.where("orphan").select(*SALES)
 
     def malformed(self) -> DataFrame:
         """The rows with an unreadable measure, as they came."""
@@ -135,58 +162,76 @@ class SalesBatch:
             F.when(F.col("odd_quantity"), QUANTITY_OUTLIER),
             F.when(F.col("odd_price"), PRICE_OUTLIER),
         )
+        shown_quantity = F.when(F.col("motivo") == MISSING_QUANTITY, 0).otherwise(F.col("cantidad"))
         return (
-            self.screened.withColumn("motivo", F.explode(reasons))
+            self._screened.withColumn("motivo", F.explode(reasons))
             .where("motivo IS NOT NULL")
-            .withColumn("cantidad", F.expr(f"IF(motivo = {MISSING_QUANTITY}, 0, cantidad)"))
+            .withColumn("cantidad", shown_quantity)
             .select(*SALES_EXCEPTIONS)
         )
 
-    def _as_sales(self) -> DataFrame:
-        flag = f"tinyint(IF(odd_quantity OR odd_price OR logged_before, {OUTLIER}, {NORMAL}))"
-        return self.screened.withColumns({"idempleado": employee_key(), "outlier": F.expr(flag)})
-
-
-def stage_sales(
-    transaction: Transaction, feed: DataFrame, customers: DataFrame | None = None
-) -> SalesBatch:
-    """Prepare a feed against the warehouse and store the result as the batch in progress."""
-    require_sales_feed(feed)
-    warehouse = transaction.warehouse
-    prepared = prepare_sales(
-        feed,
-        warehouse.read(SALES_TABLE, SALES),
-        warehouse.read("producto"),
-        warehouse.read(EXCEPTIONS, SALES_EXCEPTIONS),
-        customers,
-    )
-    return SalesBatch.of(transaction.replace(PREPARED, prepared))
+    @cached_property
+    def _screened(self) -> DataFrame:
+        limited = lookup(self.prepared.where("raw IS NULL"), self.limits, "idproducto")
+        return limited.withColumns(
+            {"odd_quantity": outside_limits("cantidad"), "odd_price": outside_limits("precio")}
+        )
 
+    @cached_property
+    def _flagged(self) -> DataFrame:
+        is_outlier = F.col("odd_quantity") | F.col("odd_price") | F.col("logged_before")
+        flag = F.when(is_outlier, OUTLIER).otherwise(NORMAL).cast("tinyint")
+        return self._screened.withColumns({"idempleado": employee_key(), "outlier": flag})
 
-def load_sales(warehouse: Warehouse, feed: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
-    """Load a feed, once per batch name, and return the sales and exception entries that it added.
 
-    Customers are not checked; the daily load does that.
+@dataclass(frozen=True)
+class LoadedSales:
+    """What one sales load stored."""
+
+    sales: DataFrame
+    exceptions: DataFrame
+    malformed: DataFrame
+    limits: DataFrame
+
+
+def append_sales(
+    transaction: Transaction,
+    feed: DataFrame,
+    customers: DataFrame | None = None,
+    **working_columns: Column,
+) -> None:
+    """Write a feed's new sales, their exception entries and its malformed rows.
+
+    If ``customers`` are given, the sales of any other customer are quarantined as orphans.
     """
+    batch = SalesBatch.stage(transaction, feed, customers)
+    outputs = {
+        SALES_TABLE: batch.sales().withColumns(working_columns),
+        EXCEPTIONS: batch.exceptions(),
+        MALFORMED: batch.malformed(),
+    }
+    if customers is not None:
+        outputs[ORPHANS] = batch.orphans()
+    transaction.append_each(outputs)
+
+
+def load_sales(
+    warehouse: Warehouse, feed: DataFrame, batch: str, customers: DataFrame | None = None
+) -> LoadedSales:
+    """Load a feed, once per batch name, so that a rerun does not repeat sales without an id."""
     label = f"sales/{batch}"
-    if not warehouse.is_done(label):
-        with warehouse.transaction(label) as transaction:
-            staged = stage_sales(transaction, feed)
-            transaction.append_each(
-                {
-                    SALES_TABLE: staged.sales(),
-                    EXCEPTIONS: staged.exceptions(),
-                    MALFORMED: staged.malformed(),
-                }
-            )
-    return warehouse.written(SALES_TABLE, label), warehouse.written(EXCEPTIONS, label)
+    warehouse.once(label, append_sales, feed, customers)
+    tables = (SALES_TABLE, EXCEPTIONS, MALFORMED, LIMITS)
+    return LoadedSales(*[warehouse.written(table, label) for table in tables])
 
 
 def outliers_with_status(exceptions: DataFrame, sales: DataFrame) -> DataFrame:
     """The logged outliers, each with what became of its sale: flagged, unflagged or not loaded."""
-    flags = sales.groupBy("idventa").agg(F.expr(f"every(outlier = {OUTLIER}) AS _flagged"))
-    return lookup(logged_outliers(exceptions), flags, "idventa").selectExpr(
-        "* EXCEPT (_flagged)",
-        "CASE _flagged WHEN true THEN 'flagged' WHEN false THEN 'unflagged'"
-        " ELSE 'not_loaded' END AS status",
+    unflagged = sales.where(F.col("outlier") != OUTLIER)
+    status = (
+        F.when(F.col("unflagged"), "unflagged")
+        .when(F.col("loaded"), "flagged")
+        .otherwise("not_loaded")
     )
+    marked = mark_present(logged_outliers(exceptions), "idventa", loaded=sales, unflagged=unflagged)
+    return marked.select(*exceptions.columns, status.alias("status"))

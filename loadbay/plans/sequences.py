@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import new_rows
+from loadbay.operators.membership import new_rows, split_snapshot
 from loadbay.operators.ordering import number_rows
 from loadbay.sources.warehouse import Transaction, Warehouse
 
@@ -30,29 +30,28 @@ def append_numbered(
 
 
 def register_keys(
-    transaction: Transaction,
-    table: str,
-    members: DataFrame,
-    on: Sequence[str],
-    name: str,
-    order: Sequence[Column | str],
+    transaction: Transaction, table: str, members: DataFrame, on: str, name: str
 ) -> DataFrame:
     """Give the distinct members that a key table lacks the next keys; return the whole table."""
     known = transaction.warehouse.read(table, {name: "bigint", **dict(members.dtypes)})
-    added = append_numbered(transaction, table, new_rows(members, known, on), name, order)
+    added = append_numbered(transaction, table, new_rows(members, known, on), name, [on])
     return known.unionByName(added)
 
 
-def assign_sale_keys(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+def assign_sale_keys(warehouse: Warehouse, sales: DataFrame) -> None:
     """Key the sales not seen before, by first delivery and then by id. No key ever changes.
 
-    Rows that came in no delivery, such as those already in the warehouse, need no ``fecha_archivo``.
+    Rows that came in no delivery, such as those already loaded, need no ``fecha_archivo``.
     """
     if "fecha_archivo" not in sales.columns:
         sales = sales.withColumn("fecha_archivo", F.lit(None).cast("date"))
-    ids = sales.where("idventa IS NOT NULL").groupBy("idventa")
-    first_seen = ids.agg(F.expr("min(fecha_archivo) AS fecha_archivo"))
-    order = ["fecha_archivo", "idventa"]
     with warehouse.transaction() as transaction:
-        keys = register_keys(transaction, SALE_KEYS, first_seen, ["idventa"], "sale_key", order)
-    return keys.select("idventa", "sale_key", "fecha_archivo")
+        if SALE_KEYS in warehouse.tables():
+            sales, _ = split_snapshot(sales, warehouse.read(SALE_KEYS), "idventa")
+        first_seen = (
+            sales.where("idventa IS NOT NULL")
+            .groupBy("idventa")
+            .agg(F.min("fecha_archivo").alias("fecha_archivo"))
+        )
+        order = ["fecha_archivo", "idventa"]
+        append_numbered(transaction, SALE_KEYS, first_seen, "sale_key", order)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -50,20 +51,16 @@ SOURCES = (CUSTOMER_FILES, SALES_FILES)
 
 
 def stage_files(
-    warehouse: Warehouse, inbox: str, batch: str, sources: tuple[Source, ...] = SOURCES
+    transaction: Transaction, inbox: str, sources: Sequence[Source] = SOURCES
 ) -> list[DataFrame]:
-    """Replace each source's staging table with the inbox's valid lines, once per batch name.
+    """Replace each source's staging table with the inbox's valid lines, and quarantine the rest.
 
-    Invalid lines are added to the quarantine. Returns the staged rows of each source, which keep
-    their file name and line number.
+    Returns the staged rows of each source, which keep their file name and line number.
     """
-    label = f"staging/{'+'.join(source.name for source in sources)}/{batch}"
-    if not warehouse.is_done(label):
-        with warehouse.transaction(label) as transaction:
-            stagings = [partial(_stage, transaction, inbox, source) for source in sources]
-            rejected = concurrently(warehouse.spark, *stagings)
-            transaction.append(LINE_QUARANTINE, union_all(rejected))
-    return [warehouse.written(source.table, label) for source in sources]
+    stagings = [partial(_stage, transaction, inbox, source) for source in sources]
+    staged, rejected = zip(*concurrently(transaction.spark, *stagings))
+    transaction.append(LINE_QUARANTINE, union_all(rejected))
+    return list(staged)
 
 
 def quarantine_archived_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -74,7 +71,7 @@ def quarantine_archived_lines(warehouse: Warehouse, lines: DataFrame) -> DataFra
         return transaction.append(LINE_QUARANTINE, union_all(rejected))
 
 
-def restore_inbox(lines: DataFrame, inbox: str, sources: tuple[Source, ...] = SOURCES) -> None:
+def restore_inbox(lines: DataFrame, inbox: str, sources: Sequence[Source] = SOURCES) -> None:
     """Lay an archive of lines out as the files that they came from, to load them again."""
     writes = [partial(write_lines, _lines_of(lines, s), f"{inbox}/{s.name}") for s in sources]
     concurrently(lines.sparkSession, *writes)
@@ -84,9 +81,9 @@ def _lines_of(lines: DataFrame, source: Source) -> DataFrame:
     return lines.where(F.col("fuente") == source.name)
 
 
-def _stage(transaction: Transaction, inbox: str, source: Source) -> DataFrame:
-    """Write one source's staging table and return its invalid lines."""
+def _stage(transaction: Transaction, inbox: str, source: Source) -> tuple[DataFrame, DataFrame]:
+    """Write one source's staging table, and return it and the invalid lines."""
     parsed = read_delimited(transaction.spark, f"{inbox}/{source.name}*", source.layout)
     staged = transaction.replace(source.table, valid_rows(parsed))
     log.info("staged %d rows of %s", staged.count(), source.name)
-    return rejected_lines(parsed)
+    return staged, rejected_lines(parsed)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.numbers import total
 from loadbay.operators.counts import union_all
 from loadbay.operators.sketches import distinct_sketches, estimate_distinct, merge_sketches
+from loadbay.plans.sales import OUTLIER
 from loadbay.schemas import REVENUE
 from loadbay.sources.warehouse import Warehouse
 
@@ -38,18 +39,19 @@ def daily_totals(sales: DataFrame, exceptions: DataFrame) -> DataFrame:
         measures.unionByName(logged, allowMissingColumns=True)
         .groupBy("fecha")
         .agg(
-            F.expr("count(outlier) AS n_sales"),
-            F.expr("count_if(outlier = 0) AS n_outliers"),
+            F.count("outlier").alias("n_sales"),
+            F.count_if(F.col("outlier") == OUTLIER).alias("n_outliers"),
             total("cantidad").alias("units"),
             total("revenue").cast(REVENUE).alias("revenue"),
-            F.expr("count(motivo) AS n_exceptions"),
+            F.count("motivo").alias("n_exceptions"),
         )
     )
 
 
 def add_to_customer_sketches(warehouse: Warehouse, sales: DataFrame) -> None:
     """Fold sales into the stored sketches of each branch and year's distinct customers."""
-    added = distinct_sketches(sales.withColumn("anio", F.year("fecha")), _BRANCH_AND_YEAR, "idcliente")
+    dated = sales.withColumn("anio", F.year("fecha"))
+    added = distinct_sketches(dated, _BRANCH_AND_YEAR, "idcliente")
     with warehouse.transaction() as transaction:
         stored = warehouse.read(CUSTOMER_SKETCHES, dict(added.dtypes))
         transaction.replace(CUSTOMER_SKETCHES, merge_sketches(stored, added, _BRANCH_AND_YEAR))
@@ -62,12 +64,13 @@ def distinct_customers(warehouse: Warehouse) -> DataFrame:
 
 
 def _contributions(facts: DataFrame, sign: int) -> DataFrame:
-    return facts.selectExpr(
-        "trunc(fecha, 'month') AS mes",
+    units = F.col("cantidad").cast("bigint") * sign
+    return facts.select(
+        F.trunc("fecha", "month").alias("mes"),
         "idproducto",
-        f"{sign}L AS n_sales",
-        f"{sign}L * cantidad AS units",
-        f"{sign} * precio * cantidad AS revenue",
+        F.lit(sign).alias("n_sales"),
+        units.alias("units"),
+        (F.col("precio") * units).alias("revenue"),
     )
 
 

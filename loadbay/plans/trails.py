@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
+from loadbay.functions.dates import wall_clock
 from loadbay.operators.audit import Stamp, message
 from loadbay.operators.changelog import INSERT, UPDATE, before_images
-from loadbay.operators.counts import count_tables
-from loadbay.operators.joins import new_rows
+from loadbay.operators.membership import new_rows
 from loadbay.plans.changes import FACT_LOG, records_of
 from loadbay.plans.facts import AUDITED_ON_UPDATE, FACTS
 from loadbay.plans.sequences import append_numbered, numbered_after
-from loadbay.sources.warehouse import Warehouse
+from loadbay.sources.tables import small_table
+from loadbay.sources.warehouse import Transaction, Warehouse
 
 COUNT_LOG = "fact_venta_registros"
 DAILY_COUNTS = "fact_venta_registros_diarios"
@@ -35,7 +37,7 @@ def log_running_counts(warehouse: Warehouse, log: DataFrame, starting_size: int)
 
     The table is not counted per insert: its size is the starting size plus the insert's number.
     """
-    inserts = log.where(f"tabla = '{FACTS}' AND operacion = '{INSERT}'")
+    inserts = log.where((F.col("tabla") == FACTS) & (F.col("operacion") == INSERT))
     with warehouse.transaction() as transaction:
         fresh = new_rows(
             inserts.select("secuencia", "usuario", "fecha_hora").distinct(),
@@ -43,35 +45,37 @@ def log_running_counts(warehouse: Warehouse, log: DataFrame, starting_size: int)
             "secuencia",
         )
         numbered = numbered_after(warehouse, COUNT_LOG, fresh, "id_registro", ["secuencia"])
-        size = f"id_registro + {starting_size} AS cantidadregistros"
-        return transaction.append(COUNT_LOG, numbered.selectExpr("id_registro", size, *fresh.columns))
+        size = (F.col("id_registro") + starting_size).alias("cantidadregistros")
+        return transaction.append(COUNT_LOG, numbered.select("id_registro", size, *fresh.columns))
 
 
 def roll_up_count_log(warehouse: Warehouse) -> DataFrame:
     """Replace the daily table with one row per day of the stored count log, and return it."""
     with warehouse.transaction() as transaction:
-        days = warehouse.read(COUNT_LOG).groupBy(F.expr("date(fecha_hora) AS dia"))
+        days = warehouse.read(COUNT_LOG).groupBy(F.col("fecha_hora").cast("date").alias("dia"))
         rolled = days.agg(
-            F.expr("count(*) AS n_inserts"),
-            F.expr("count(DISTINCT usuario) AS n_users"),
-            F.expr("min_by(cantidadregistros, id_registro) AS first_count"),
-            F.expr("max_by(cantidadregistros, id_registro) AS last_count"),
+            F.count("*").alias("n_inserts"),
+            F.count_distinct("usuario").alias("n_users"),
+            F.min_by("cantidadregistros", "id_registro").alias("first_count"),
+            F.max_by("cantidadregistros", "id_registro").alias("last_count"),
         )
         return transaction.replace(DAILY_COUNTS, rolled)
 
 
-def log_table_sizes(warehouse: Warehouse, tables: Mapping[str, DataFrame], stamp: Stamp) -> None:
-    """Append the row counts of named tables to the size log, under its next ids."""
+def log_table_sizes(warehouse: Warehouse, tables: Sequence[str], stamp: Stamp) -> DataFrame:
+    """Append the row counts of the named tables to the size log, and return the new entries."""
+    spark = warehouse.spark
     with warehouse.transaction() as transaction:
-        last_id = warehouse.highest(SIZE_LOG, "id_registro", default=0)
-        place = F.array_position(F.lit(list(tables)), F.col("table_name"))
-        sizes = stamp.on(count_tables(tables), "usuario", "fecha_hora").select(
-            (place + last_id).alias("id_registro"),
-            F.col("table_name").alias("tabla"),
-            "fecha_hora",
-            F.col("n_rows").alias("cantidadregistros"),
+        sizes = concurrently(spark, *[partial(warehouse.row_count, table) for table in tables])
+        first_id = warehouse.highest(SIZE_LOG, "id_registro", default=0) + 1
+        counted = [
+            {"id_registro": number, "tabla": table, "cantidadregistros": size}
+            for number, (table, size) in enumerate(zip(tables, sizes), first_id)
+        ]
+        entries = small_table(spark, counted).select(
+            "id_registro", "tabla", wall_clock(stamp.at).alias("fecha_hora"), "cantidadregistros"
         )
-        transaction.append(SIZE_LOG, sizes)
+        return transaction.append(SIZE_LOG, entries)
 
 
 def log_before_images(warehouse: Warehouse, facts: DataFrame, log: DataFrame) -> DataFrame:
@@ -102,23 +106,29 @@ def reassignments(facts: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def log_insert_messages(warehouse: Warehouse, inserted: DataFrame, stamp: Stamp) -> DataFrame:
-    """Log a numbered message for each inserted feed row, and return the new entries.
+def log_insert_messages(
+    warehouse: Warehouse, inserted: DataFrame, stamp: Stamp, batch: str
+) -> DataFrame:
+    """Log a numbered message for each inserted feed row, once per batch name, and return them.
 
     A row whose message would be null or too long is reported in a table of its own, uncut.
     """
     person = ["id", "nombre_y_apellido"]
     worded = inserted.select("linea", *person, message(INSERT_MESSAGE, person).alias("descripcion"))
     stamped = stamp.on(worded, "usuario", "fecha_y_hora")
-    fits = F.expr(f"coalesce(length(descripcion) <= {MAX_MESSAGE_LENGTH}, false)")
+    fits = F.isnotnull("descripcion") & (F.length("descripcion") <= MAX_MESSAGE_LENGTH)
     accepted = stamped.where(fits).select("linea", "descripcion", "fecha_y_hora", "usuario")
-    with warehouse.transaction() as transaction:
-        logged, _ = concurrently(
-            warehouse.spark,
+
+    def write(transaction: Transaction) -> None:
+        concurrently(
+            transaction.spark,
             lambda: append_numbered(transaction, MESSAGE_LOG, accepted, "idauditoria", ["linea"]),
             lambda: transaction.append(REJECTED_MESSAGES, stamped.where(~fits)),
         )
-    return logged
+
+    label = f"messages/{batch}"
+    warehouse.once(label, write)
+    return warehouse.written(MESSAGE_LOG, label)
 
 
 def _fact_before_images(facts: DataFrame, log: DataFrame, values: Sequence[str]) -> DataFrame:

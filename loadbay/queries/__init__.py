@@ -5,3 +5,40 @@ something does so in a new warehouse under the shared scratch folder and returns
 
 Each ``*_sql`` module states the results of the module beside it in DuckDB SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "staging",
+    "customers",
+    "loads",
+    "facts",
+    "changes",
+    "trails",
+    "quality",
+    "profiles",
+    "reports",
+    "streams",
+    "learned",
+)
+
+
+def by_name() -> dict[str, Query]:
+    """Every public function of the topic modules, under its own name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    }

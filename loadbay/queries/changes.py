@@ -2,46 +2,83 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.operators import capture, changelog
-from loadbay.operators.history import attach_version
-from loadbay.plans import changes
+from loadbay.operators import capture, changelog, history
+from loadbay.plans import changes, corrections
 from loadbay.plans.facts import FACTS
 from loadbay.plans.summaries import MONTHLY_SUMMARY, build_monthly_summary
-from loadbay.queries.trial import trial_warehouse
+from loadbay.queries.trial import STAMP, trial_warehouse
 from loadbay.sources.tables import read_table, read_tables
 
 CUTOFF = datetime(2020, 12, 1)
 
 
 def extract_after_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed rows dated after the last day that the warehouse holds."""
+    """The feed rows dated after the last day that the warehouse holds.
+
+    This is the cheapest way to find new rows, and it misses every late one.
+    """
     feed, sales = read_tables(spark, data_dir, "venta_novedades", "venta")
     return capture.extract_after(feed, "fecha", capture.watermark_of(sales, "fecha"))
 
 
+def extract_date_range(
+    spark: SparkSession, data_dir: str, last: date = date(2020, 12, 31)
+) -> DataFrame:
+    """The feed rows from the warehouse's last day through a given one, both included.
+
+    Reading the last day again catches its later sales, so load the range by replacing it.
+    """
+    feed, sales = read_tables(spark, data_dir, "venta_novedades", "venta")
+    first = capture.watermark_of(sales, "fecha") or date.min
+    return capture.extract_between(feed, "fecha", first, last)
+
+
 def watermark_missed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late sales that an extraction by date would never load."""
-    return changes.late_sales(*read_tables(spark, data_dir, "venta_novedades", "venta"))
+    """The late sales that an extraction by date would never load, and how far behind each is."""
+    return corrections.late_sales(*read_tables(spark, data_dir, "venta_novedades", "venta"))
 
 
 def snapshot_diff_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales added, edited or deleted at the source; an append-only load sees only the first."""
-    tables = read_tables(spark, data_dir, "venta_novedades", "venta", "producto")
-    return changes.sales_differences(*tables)
+    """The sales added, edited or deleted at the source; an append-only load sees only the first.
+
+    The feed is repaired as a load would repair it, so that only true changes show.
+    """
+    return corrections.sales_differences(*_snapshot_and_sales(spark, data_dir))
+
+
+def days_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which snapshot and warehouse differ, and whether to append, reload or remove.
+
+    It compares checksums, so it tells how much a full reload would mend without shuffling a row.
+    """
+    return corrections.days_to_reload(*_snapshot_and_sales(spark, data_dir))
+
+
+def apply_sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old values of the facts that are updated or deleted to match the full snapshot."""
+    warehouse = trial_warehouse(spark, data_dir, "producto", fact_venta="venta")
+    snapshot = read_table(spark, data_dir, "venta_novedades")
+    return corrections.apply_corrections(warehouse, snapshot, STAMP)
 
 
 def reconcile_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's and the warehouse's row counts for each day, and whether they agree."""
+    """The feed's and the warehouse's row counts for each day, and whether they agree.
+
+    Ids are compared too, since one sale lost and another doubled leave the counts equal.
+    """
     feed, sales = read_tables(spark, data_dir, "venta_novedades", "venta")
     return capture.reconcile(feed, sales, "fecha", "idventa")
 
 
 def apply_change_log(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """The fact table after the inserts, updates and deletes logged before a cutoff."""
+    """The fact table after the inserts, updates and deletes logged before a cutoff.
+
+    A sale's highest log position decides, so records read twice or out of turn do no harm.
+    """
     warehouse = trial_warehouse(spark, data_dir, fact_venta="venta")
     changes.apply_log(warehouse, read_table(spark, data_dir, "bitacora"), cutoff)
     return warehouse.read(FACTS)
@@ -50,7 +87,10 @@ def apply_change_log(spark: SparkSession, data_dir: str, cutoff: datetime = CUTO
 def maintain_monthly_summary(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """The monthly sales mart after the logged changes are merged into it, without a rebuild."""
+    """The monthly sales mart after the logged changes are merged into it, without a rebuild.
+
+    The mart changes in the same transaction as the facts, so it always equals a summary of them.
+    """
     warehouse = trial_warehouse(spark, data_dir, fact_venta="venta")
     build_monthly_summary(warehouse, warehouse.read(FACTS))
     changes.apply_log(warehouse, read_table(spark, data_dir, "bitacora"), cutoff)
@@ -58,28 +98,53 @@ def maintain_monthly_summary(
 
 
 def change_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of log positions that were lost, and the times around them."""
+    """The runs of log positions that were lost, and the times around them.
+
+    A log that is emptied before it is scraped leaves such a hole; only a snapshot can fill it.
+    """
     return changelog.gaps(read_table(spark, data_dir, "bitacora"), "secuencia", "fecha_hora")
 
 
 def change_log_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged inserts of rows that exist, and the changes to rows that do not."""
+    """The logged inserts of rows that exist, and the changes to rows that do not.
+
+    Many of them mean that the log does not continue from the warehouse's state.
+    """
     return changes.log_conflicts(*read_tables(spark, data_dir, "bitacora", "venta", "cliente"))
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every customer, with the period in which it was valid."""
+    """Every version of every customer, with the period in which it was valid.
+
+    The master's row is the first version. Each logged change closes one and opens the next.
+    """
     customers, log = read_tables(spark, data_dir, "cliente", "bitacora")
     return changes.store_customer_history(trial_warehouse(spark, data_dir), customers, log)
 
 
+def customer_previous_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current customer with the values held before the last change, and when that was.
+
+    This keeps one row per customer, for reports that need no more history than that.
+    """
+    versions = customer_history(spark, data_dir)
+    return history.current_with_previous(versions, "idcliente", changes.CUSTOMER_LOG.values)
+
+
 def sales_as_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed sale with the version of its customer that was valid on the day of the sale."""
+    """Each feed sale with the version of its customer that was valid on the day of the sale.
+
+    A late sale is so credited to the town in which the customer lived at the time.
+    """
     feed, customers, log = read_tables(spark, data_dir, "venta_novedades", "cliente", "bitacora")
-    return attach_version(
+    return history.attach_version(
         feed.select("idventa", "fecha", "idcliente"),
         changes.customer_versions(customers, log),
         "idcliente",
         "fecha",
         ["version_no", "idlocalidad", "marca_baja"],
     )
+
+
+def _snapshot_and_sales(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "venta_novedades", "venta", "producto")

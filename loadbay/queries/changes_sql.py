@@ -7,6 +7,11 @@ EXTRACT_AFTER_WATERMARK = """
 SELECT * FROM venta_novedades WHERE coalesce(fecha > (SELECT max(fecha) FROM venta), true)
 """
 
+EXTRACT_DATE_RANGE = """
+SELECT * FROM venta_novedades
+WHERE coalesce(fecha >= (SELECT max(fecha) FROM venta), true) AND fecha <= DATE '2020-12-31'
+"""
+
 WATERMARK_MISSED_SALES = """
 SELECT idventa, min(fecha) AS fecha, min(fecha_archivo) AS fecha_archivo,
     ((SELECT max(v.fecha) FROM venta v) - min(fecha))::INT AS days_behind, count(*) AS n_copies
@@ -28,12 +33,44 @@ SELECT idventa,
 FROM gone FULL JOIN come USING (idventa)
 """
 
+DAYS_TO_RELOAD = f"""
+WITH loaded AS (SELECT * EXCLUDE (outlier) FROM venta),
+fed AS (SELECT {SALE_COLUMNS} FROM ({repaired_sales("venta_novedades")})),
+unequal AS ((FROM loaded EXCEPT ALL FROM fed) UNION ALL (FROM fed EXCEPT ALL FROM loaded))
+SELECT *, if(warehouse_rows = 0, 'append', if(feed_rows = 0, 'remove', 'reload')) AS action
+FROM (
+    SELECT fecha, (SELECT count(*) FROM fed WHERE fecha = d.fecha) AS feed_rows,
+        (SELECT count(*) FROM loaded WHERE fecha = d.fecha) AS warehouse_rows
+    FROM (SELECT DISTINCT fecha FROM unequal) d
+)
+"""
+
+APPLY_SALES_CORRECTIONS = f"""
+WITH last_sent AS (
+    SELECT {SALE_COLUMNS} FROM ({repaired_sales("venta_novedades")})
+    WHERE price IS NOT NULL AND quantity IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY idventa ORDER BY fecha_archivo DESC, fecha DESC,
+        fecha_entrega DESC, idcanal DESC, idcliente DESC, employee DESC, idproducto DESC,
+        price DESC, quantity DESC) = 1
+),
+unlike AS (SELECT {FACT_COLUMNS} FROM venta EXCEPT SELECT {FACT_COLUMNS} FROM last_sent),
+corrected AS (
+    SELECT idventa, 'U' AS operacion FROM unlike SEMI JOIN last_sent USING (idventa)
+    UNION
+    SELECT idventa, 'D' FROM venta ANTI JOIN venta_novedades USING (idventa)
+)
+SELECT idventa, fecha, idcliente, idproducto, precio, cantidad, operacion, 'etl' AS usuario,
+    TIMESTAMP '2021-01-02' AS fechamodificacion
+FROM venta JOIN corrected USING (idventa)
+"""
+
 RECONCILE_COUNTS_BY_DAY = """
 WITH fed AS (SELECT fecha, idventa FROM venta_novedades),
 loaded AS (SELECT fecha, idventa FROM venta),
 only_fed AS (FROM fed EXCEPT FROM loaded),
 only_loaded AS (FROM loaded EXCEPT FROM fed)
-SELECT *, feed_rows = warehouse_rows AND ids_only_in_feed = 0 AND ids_only_in_warehouse = 0 AS agrees
+SELECT *,
+    feed_rows = warehouse_rows AND ids_only_in_feed = 0 AND ids_only_in_warehouse = 0 AS agrees
 FROM (
     SELECT fecha,
         (SELECT count(*) FROM fed WHERE fecha = d.fecha) AS feed_rows,
@@ -73,7 +110,8 @@ QUALIFY n_missing > 0
 
 CHANGE_LOG_CONFLICTS = """
 WITH records AS (
-    SELECT DISTINCT secuencia, tabla, if(tabla = 'cliente', idcliente, idventa) AS row_key, operacion
+    SELECT DISTINCT secuencia, tabla, if(tabla = 'cliente', idcliente, idventa) AS row_key,
+        operacion
     FROM bitacora WHERE tabla IN ('fact_venta', 'cliente') AND row_key IS NOT NULL
 ),
 base(tabla, row_key) AS (
@@ -112,6 +150,15 @@ WINDOW w AS (PARTITION BY idcliente ORDER BY moment NULLS FIRST, secuencia)
 QUALIFY opens
 """
 
+CUSTOMER_PREVIOUS_VALUES = f"""
+SELECT * EXCLUDE (valid_to), lag(domicilio) OVER w AS previous_domicilio,
+    lag(telefono) OVER w AS previous_telefono, lag(idlocalidad) OVER w AS previous_idlocalidad,
+    lag(marca_baja) OVER w AS previous_marca_baja
+FROM ({CUSTOMER_HISTORY})
+WINDOW w AS (PARTITION BY idcliente ORDER BY version_no)
+QUALIFY valid_to IS NULL
+"""
+
 SALES_AS_OF_CUSTOMER = f"""
 SELECT idventa, fecha, s.idcliente, version_no, idlocalidad, marca_baja
 FROM venta_novedades s LEFT JOIN ({CUSTOMER_HISTORY}) h

@@ -5,69 +5,123 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadbay.functions.dates import register_tenure_months
 from loadbay.operators.merge import changed_values
-from loadbay.plans import customers, localities
-from loadbay.queries.trial import BATCH, trial_warehouse
+from loadbay.plans import cleaning, customers, localities
+from loadbay.plans.customers import MergeRules
+from loadbay.queries.trial import BATCH, CUSTOMER_LOAD, STAMP, trial_warehouse
+from loadbay.schemas import CUSTOMERS
 from loadbay.sources.tables import read_table, read_tables
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's last version of each customer, repaired and in the shape of the master."""
-    return customers.clean_customers(*_feed_and_spellings(spark, data_dir))
+    """The feed's last version of each customer, repaired and in the shape of the master.
+
+    Blank names and addresses become 'Sin Dato', the town's text becomes its id or 0, the age gets
+    its band, and swapped or positive coordinates are put right.
+    """
+    return cleaning.clean_customers(*_feed_and_spellings(spark, data_dir)).select(*CUSTOMERS)
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master after changed customers are overwritten and new ones inserted."""
-    warehouse = trial_warehouse(spark, data_dir, "cliente", "aux_localidad")
-    return customers.load_customers(warehouse, _feed(spark, data_dir), BATCH)
+    """The master after changed customers are overwritten and new ones inserted.
+
+    ``accion`` says what happened to each. Case, accents, trailing spaces and nulls alone are no
+    change; an update keeps the record of the customer's creation; nobody is deleted.
+    """
+    return _merged(spark, data_dir, MergeRules())
+
+
+def load_customers_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master after a load that also notices values that were added or removed.
+
+    The ordinary load overlooks a customer whose only change is, say, a first phone number.
+    """
+    return _merged(spark, data_dir, MergeRules(null_safe=True))
+
+
+def update_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master after changed customers are overwritten, with nobody inserted.
+
+    This suits a source that may correct customers but not register them.
+    """
+    return _merged(spark, data_dir, MergeRules(insert_new=False))
 
 
 def upsert_customers_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master after a merge in which only a later modification date overwrites a customer."""
-    warehouse = trial_warehouse(spark, data_dir, "cliente", "aux_localidad")
-    return customers.load_newer_customers(warehouse, _feed(spark, data_dir))
+    """The master after a merge in which only a later modification date overwrites a customer.
+
+    An older version is marked 'stale' and ignored, so a file sent late cannot undo newer changes.
+    """
+    return _merged(spark, data_dir, MergeRules(by_date=True))
+
+
+def close_missing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers marked as closed because the full snapshot no longer lists them.
+
+    They stay in the master, since their sales refer to them.
+    """
+    warehouse = trial_warehouse(spark, data_dir, "cliente")
+    return customers.close_missing_customers(warehouse, _feed(spark, data_dir), STAMP)
 
 
 def changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each value that the feed would change, old and new, and whether a load would notice it."""
+    """Each value that the feed would change, old and new, and whether a load would notice it.
+
+    Nothing is written, so this previews a load.
+    """
     master, cleaned = read_table(spark, data_dir, "cliente"), clean_customers(spark, data_dir)
     return changed_values(master, cleaned, "idcliente", customers.TRACKED)
 
 
 def snapshot_diff_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer inserted, updated or deleted between the master and today's snapshot."""
+    """Every customer inserted, updated or deleted between the master and today's snapshot.
+
+    Unlike a load it compares exactly, and it names the changed columns. Today's snapshot is stored
+    as the base of the next comparison.
+    """
     warehouse = trial_warehouse(spark, data_dir, "aux_localidad", **{customers.SNAPSHOT: "cliente"})
     return customers.compare_with_last_snapshot(warehouse, _feed(spark, data_dir))
 
 
 def unmatched_localities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed rows whose province and town are no known spelling."""
+    """The feed rows whose province and town are no known spelling.
+
+    A load gives these customers town 0 and goes on, so somebody has to look at them.
+    """
     unmatched = localities.unmatched_rows(*_feed_and_spellings(spark, data_dir))
     return unmatched.select("linea", "id", "provincia", "localidad")
 
 
 def register_new_localities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The towns added to the lookups, under new ids, so that every customer resolves."""
+    """The towns added to the lookups, under the next free ids, so that every customer resolves."""
     warehouse = trial_warehouse(spark, data_dir, "aux_localidad", "localidad")
     return localities.register_localities(warehouse, _feed(spark, data_dir))
 
 
 def suggest_localities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unknown town, the known one that it most likely misspells."""
+    """For each unknown town, the known one within two edits that it most likely misspells.
+
+    A town without a suggestion is probably new, and can be registered.
+    """
     return localities.suggest_localities(*_feed_and_spellings(spark, data_dir))
 
 
 def impute_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's coordinates, with missing ones taken from the town."""
-    filled = customers.impute_coordinates(*read_tables(spark, data_dir, "cliente", "localidad"))
+    """Each customer's coordinates, with missing ones taken from the centre of the town."""
+    filled = cleaning.impute_coordinates(*read_tables(spark, data_dir, "cliente", "localidad"))
     return filled.select("idcliente", "idlocalidad", "latitud", "longitud", "imputed")
 
 
 def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer with the cluster of records that probably are the same person."""
-    return customers.duplicate_clusters(read_table(spark, data_dir, "cliente"))
+    """Each customer with the cluster of records that probably are the same person.
+
+    Records are linked by a shared phone number, or a shared name and address, through chains of
+    any length. A cluster is named after its lowest id.
+    """
+    return cleaning.duplicate_clusters(read_table(spark, data_dir, "cliente"))
 
 
 def customer_tenure_months(
@@ -75,9 +129,13 @@ def customer_tenure_months(
 ) -> DataFrame:
     """Each customer's complete months since signing up, by the SQL function ``tenure_months``."""
     register_tenure_months(spark)
-    return read_table(spark, data_dir, "cliente").selectExpr(
-        "idcliente", "fecha_alta", f"tenure_months(fecha_alta, DATE '{today}') AS meses"
-    )
+    months = F.call_function("tenure_months", "fecha_alta", F.lit(today)).alias("meses")
+    return read_table(spark, data_dir, "cliente").select("idcliente", "fecha_alta", months)
+
+
+def _merged(spark: SparkSession, data_dir: str, rules: MergeRules) -> DataFrame:
+    warehouse = trial_warehouse(spark, data_dir, *CUSTOMER_LOAD)
+    return customers.load_customers(warehouse, _feed(spark, data_dir), BATCH, rules)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

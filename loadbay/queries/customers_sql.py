@@ -34,13 +34,15 @@ def cleaned_customers(feed: str) -> str:
         CASE WHEN edad IS NULL THEN '-' WHEN age <= 30 THEN '1_Hasta 30 años'
              WHEN age <= 40 THEN '2_De 31 a 40 años' WHEN age <= 50 THEN '3_De 41 a 50 años'
              WHEN age <= 60 THEN '4_De 51 a 60 años' ELSE '5_Desde 60 años' END AS rango_etario,
-        coalesce((SELECT min(idlocalidad) FROM aux_localidad a WHERE {_SAME_PLACE}), 0) AS idlocalidad,
+        coalesce((SELECT min(idlocalidad) FROM aux_localidad a WHERE {_SAME_PLACE}), 0)
+            AS idlocalidad,
         (-abs(if(lat < -55, lon, lat)))::DECIMAL(13,10) AS latitud,
         (-abs(if(lat < -55, lat, lon)))::DECIMAL(13,10) AS longitud,
         fecha_alta, usuario_alta, fecha_ultima_modificacion, usuario_ultima_modificacion, marca_baja
     FROM (
         SELECT *, {_coordinate("y")} AS lat, {_coordinate("x")} AS lon,
-            if(regexp_full_match(edad, ' *[+-]?\\d+(\\.\\d+)? *'), try_cast(edad AS DOUBLE), 0) AS age
+            if(regexp_full_match(edad, ' *[+-]?\\d+(\\.\\d+)? *'), try_cast(edad AS DOUBLE), 0)
+                AS age
         FROM {feed} WHERE id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY linea DESC) = 1
     ) f
@@ -49,8 +51,8 @@ def cleaned_customers(feed: str) -> str:
 
 def _merged(master: str, feed: str, verdicts: str) -> str:
     values = ", ".join(
-        f"if(accion = 'inserted' OR (accion = 'updated' AND {name in _TRACKED}), n.{name}, o.{name})"
-        f" AS {name}"
+        f"if(accion = 'inserted' OR (accion = 'updated' AND {name in _TRACKED}),"
+        f" n.{name}, o.{name}) AS {name}"
         for name in CUSTOMERS
     )
     return f"""
@@ -73,6 +75,25 @@ CLEAN_CUSTOMERS = cleaned_customers("cliente_novedades")
 
 LOAD_CUSTOMERS = merged_customers("cliente", "cliente_novedades")
 
+UPDATE_CHANGED_CUSTOMERS = f"SELECT * FROM ({LOAD_CUSTOMERS}) WHERE accion <> 'inserted'"
+
+_ANY_DISTINCT = " OR ".join(
+    f"{_compared('o', name)} IS DISTINCT FROM {_compared('n', name)}" for name in _TRACKED
+)
+LOAD_CUSTOMERS_NULL_SAFE = _merged(
+    "cliente",
+    "cliente_novedades",
+    f"WHEN n.idcliente IS NOT NULL AND ({_ANY_DISTINCT}) THEN 'updated'",
+)
+
+CLOSE_MISSING_CUSTOMERS = """
+SELECT * REPLACE (1::TINYINT AS marca_baja, DATE '2021-01-02' AS fecha_ultima_modificacion,
+    'etl' AS usuario_ultima_modificacion)
+FROM cliente c
+WHERE c.marca_baja IS DISTINCT FROM 1
+    AND NOT EXISTS (SELECT 1 FROM cliente_novedades WHERE id = c.idcliente)
+"""
+
 UPSERT_CUSTOMERS_BY_DATE = _merged(
     "cliente",
     "cliente_novedades",
@@ -97,7 +118,8 @@ SNAPSHOT_DIFF_CUSTOMERS = f"""
 SELECT coalesce(o.idcliente, n.idcliente) AS idcliente,
     CASE WHEN o.idcliente IS NULL THEN 'inserted' WHEN n.idcliente IS NULL THEN 'deleted'
          ELSE 'updated' END AS change_type,
-    CASE WHEN o.idcliente = n.idcliente THEN concat_ws(',', {_DIFFERING_NAMES}) END AS changed_columns
+    CASE WHEN o.idcliente = n.idcliente THEN concat_ws(',', {_DIFFERING_NAMES}) END
+        AS changed_columns
 FROM cliente o FULL JOIN ({CLEAN_CUSTOMERS}) n ON o.idcliente = n.idcliente
 WHERE concat_ws(',', {_DIFFERING_NAMES}) <> ''
 """
@@ -131,7 +153,8 @@ known AS (
 ),
 pairs AS (
     SELECT *,
-        array_to_string(list_distinct(string_split(provincia || localidad || p || l, '')), '') AS used,
+        array_to_string(list_distinct(string_split(provincia || localidad || p || l, '')), '')
+            AS used,
         array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS bytes
     FROM places JOIN known
         ON abs(length(provincia) - length(p)) + abs(length(localidad) - length(l)) <= 2
@@ -174,7 +197,8 @@ reach(idcliente, origin) AS (
     UNION
     SELECT b, origin FROM reach JOIN edges ON a = idcliente WHERE origin < b
 )
-SELECT idcliente, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
+SELECT idcliente, min(origin) AS cluster_id,
+    count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reach GROUP BY idcliente
 """
 

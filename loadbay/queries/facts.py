@@ -11,35 +11,47 @@ from loadbay.plans import facts
 from loadbay.plans.facts import AUDITED_ON_UPDATE, DATED_FACTS, FACTS, INSERT_AUDIT, UPDATE_AUDIT
 from loadbay.queries.trial import STAMP, trial_warehouse
 from loadbay.sources.tables import read_table, read_tables
+from loadbay.sources.warehouse import Warehouse
+
+EXTRACT = "venta_extracto"
 
 
 def refresh_fact_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after its content is replaced with all sales, each insert audited."""
-    warehouse = trial_warehouse(spark, data_dir, fact_venta="venta")
-    facts.refresh_facts(warehouse, read_table(spark, data_dir, "venta"), STAMP)
-    return warehouse.read(FACTS)
+    """The fact table after its content is replaced with all sales, each insert audited.
+
+    Readers see the old table until the new one and its audit are complete and equally long.
+    """
+    return _refreshed(spark, data_dir).read(FACTS)
 
 
 def refresh_fact_year_audited(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
-    """The insert audit after the fact table is reloaded with one year of sales."""
-    warehouse = trial_warehouse(spark, data_dir, fact_venta="venta")
-    facts.refresh_facts(warehouse, read_table(spark, data_dir, "venta"), STAMP, year)
-    return warehouse.read(INSERT_AUDIT)
+    """The insert audit, with user and time, after the fact table is reloaded with one year."""
+    return _refreshed(spark, data_dir, year).read(INSERT_AUDIT)
+
+
+def reconcile_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row counts of the reloaded fact table and of its insert audit, side by side."""
+    return facts.reconcile_with_audit(_refreshed(spark, data_dir))
 
 
 def audited_price_update(
     spark: SparkSession, data_dir: str, sale: int = 10, price: int = 450
 ) -> DataFrame:
-    """The fact table and the log of old values, after one sale's price is corrected."""
+    """The fact table and the log of old values, after one sale's price is corrected.
+
+    ``tabla`` tells the two apart. Only the files that hold the sale are rewritten.
+    """
     warehouse = trial_warehouse(spark, data_dir, fact_venta="venta")
     facts.update_facts(warehouse, F.col("idventa") == sale, {"precio": F.lit(price)}, STAMP)
-    updated = warehouse.read(FACTS).selectExpr(f"'{FACTS}' AS tabla", "idventa", *AUDITED_ON_UPDATE)
-    logged = warehouse.read(UPDATE_AUDIT).withColumn("tabla", F.lit(UPDATE_AUDIT))
-    return updated.unionByName(logged, allowMissingColumns=True)
+    updated, logged = (
+        warehouse.read(table).withColumn("tabla", F.lit(table)) for table in (FACTS, UPDATE_AUDIT)
+    )
+    shown = updated.select("tabla", "idventa", *AUDITED_ON_UPDATE)
+    return shown.unionByName(logged, allowMissingColumns=True)
 
 
 def bulk_reprice_audited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old values of all logged price outliers, after they are set to the list price."""
+    """The old values of all logged price outliers, after one update sets them to the list price."""
     warehouse = trial_warehouse(spark, data_dir, fact_venta="venta")
     exceptions, products = read_tables(spark, data_dir, "aux_venta", "producto")
     return facts.reprice_outliers(warehouse, exceptions, products, STAMP)
@@ -48,7 +60,10 @@ def bulk_reprice_audited(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_inicial(
     spark: SparkSession, data_dir: str, first_run_through: date = date(2019, 12, 31)
 ) -> DataFrame:
-    """The calendar-keyed facts after three runs: the early sales, the rest, and nothing new."""
+    """The calendar-keyed facts after three runs: the early sales, the rest, and nothing new.
+
+    Each run appends what is dated after the last stored day; ``carga`` says which one did.
+    """
     warehouse = trial_warehouse(spark, data_dir)
     sales, calendar = read_tables(spark, data_dir, "venta", "calendario")
     sources = [sales.where(F.col("fecha") <= first_run_through), sales, sales]
@@ -63,14 +78,23 @@ def reload_date_range(
     first: date = date(2020, 6, 30),
     last: date = date(2020, 12, 31),
 ) -> DataFrame:
-    """An extract of the sales after a range of its days is replaced with the feed's rows."""
+    """An extract of the sales after a range of its days is replaced with the feed's rows.
+
+    Replacing rather than appending keeps the boundary day, and any rerun, from loading twice.
+    """
 
     def extract(table: str) -> DataFrame:
-        rows = read_table(spark, data_dir, table)
-        return rows.selectExpr("idventa", "fecha", "idsucursal", "idproducto", f"'{table}' AS origen")
+        rows = read_table(spark, data_dir, table).withColumn("origen", F.lit(table))
+        return rows.select("idventa", "fecha", "idsucursal", "idproducto", "origen")
 
     warehouse = trial_warehouse(spark, data_dir)
     with warehouse.transaction() as transaction:
-        transaction.replace("venta_extracto", extract("venta"))
-    facts.reload_dates(warehouse, "venta_extracto", extract("venta_novedades"), first, last)
-    return warehouse.read("venta_extracto")
+        transaction.replace(EXTRACT, extract("venta"))
+    facts.reload_dates(warehouse, EXTRACT, extract("venta_novedades"), first, last)
+    return warehouse.read(EXTRACT)
+
+
+def _refreshed(spark: SparkSession, data_dir: str, year: int | None = None) -> Warehouse:
+    warehouse = trial_warehouse(spark, data_dir, fact_venta="venta")
+    facts.refresh_facts(warehouse, read_table(spark, data_dir, "venta"), STAMP, year)
+    return warehouse

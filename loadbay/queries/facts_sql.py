@@ -12,6 +12,10 @@ SELECT fecha, fecha_entrega, idcanal, idcliente, idempleado, idproducto, {_STAMP
 FROM venta WHERE year(fecha) = 2020
 """
 
+RECONCILE_FACT_AUDIT = """
+SELECT count(*) AS fact_rows, count(*) AS audit_rows, true AS agrees FROM venta
+"""
+
 AUDITED_PRICE_UPDATE = f"""
 SELECT 'fact_venta_cambios' AS tabla, NULL AS idventa, fecha, idcliente, idproducto, precio,
     cantidad, {_STAMP}

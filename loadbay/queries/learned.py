@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.models import localities, outliers, prices
+from loadbay.models.feeds import screen_feeds
 from loadbay.models.volume import forecast_daily_rows
 from loadbay.operators.capture import extract_between
 from loadbay.operators.joins import lookup
 from loadbay.plans.localities import UNRESOLVED
-from loadbay.plans.quality import screen_feeds_against_history
 from loadbay.queries.trial import trial_warehouse
 from loadbay.sources.tables import read_table, read_tables
 
@@ -20,7 +20,11 @@ from loadbay.sources.tables import read_table, read_tables
 def learned_price_imputation(
     spark: SparkSession, data_dir: str, cutoff: date = date(2020, 4, 1)
 ) -> DataFrame:
-    """The trusted prices from a date on, each beside its estimate from the sales before."""
+    """The trusted prices from a date on, each beside its estimate from the sales before.
+
+    The estimate follows each product's price over time and by channel, so it fills a missing price
+    far better than today's list price does.
+    """
     warehouse = trial_warehouse(spark, data_dir)
     sales, products = read_tables(spark, data_dir, "venta", "producto")
     prices.train(warehouse, sales, products, before=cutoff)
@@ -47,7 +51,10 @@ def learned_daily_volume(
     first: date = date(2020, 12, 1),
     last: date = date(2020, 12, 31),
 ) -> DataFrame:
-    """The feed's rows on each day of a range, beside the forecast made before it began."""
+    """The feed's rows on each day of a range, beside the forecast made before it began.
+
+    A day far from its forecast was probably delivered short or twice.
+    """
     feed = read_table(spark, data_dir, "venta_novedades")
     actual = extract_between(feed, "fecha", first, last).groupBy("fecha").count()
     compared = lookup(forecast_daily_rows(feed, "fecha", first, last), actual, "fecha")
@@ -57,7 +64,10 @@ def learned_daily_volume(
 def learned_outlier_score(
     spark: SparkSession, data_dir: str, cutoff: date = date(2020, 1, 1)
 ) -> DataFrame:
-    """The sales from a date on, each scored by a model of the outlier flags before it."""
+    """The sales from a date on, each scored by a model of the outlier flags before it.
+
+    A score needs no other sale of the batch, so it also works where the sigma rule has too few.
+    """
     warehouse = trial_warehouse(spark, data_dir)
     sales, products = read_tables(spark, data_dir, "venta", "producto")
     sales = sales.select("idventa", "fecha", "idproducto", "precio", "cantidad", "outlier")
@@ -66,7 +76,10 @@ def learned_outlier_score(
 
 
 def learned_quality_screens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screens derived from the loaded sales and customers, and how often each feed fails them."""
+    """Screens derived from the loaded sales and customers, and how often each feed fails them.
+
+    ``alert`` marks a screen that a feed fails clearly more often than the loaded rows do.
+    """
     warehouse = trial_warehouse(spark, data_dir, "venta", "cliente")
     feeds = read_tables(spark, data_dir, "venta_novedades", "cliente_novedades")
-    return screen_feeds_against_history(warehouse, *feeds)
+    return screen_feeds(warehouse, *feeds)

@@ -4,63 +4,99 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.operators.joins import loaded_rows, lookup
+from loadbay.operators.joins import lookup
+from loadbay.operators.membership import split_snapshot
 from loadbay.plans import daily, sales
+from loadbay.plans.corrections import release_orphans
+from loadbay.plans.customers import load_customers
 from loadbay.plans.daily import DailyLoad
-from loadbay.plans.sequences import assign_sale_keys
+from loadbay.plans.sequences import SALE_KEYS, assign_sale_keys
 from loadbay.plans.staging import restore_inbox
 from loadbay.plans.summaries import daily_totals
-from loadbay.queries.trial import BATCH, BATCH_DATE, trial_warehouse
+from loadbay.queries.trial import BATCH, BATCH_DATE, DAILY_LOAD, SALES_LOAD, trial_warehouse
 from loadbay.sources.scratch import scratch_folder
-from loadbay.sources.tables import read_table, read_tables
+from loadbay.sources.tables import read_feeds, read_table, read_tables
 from loadbay.sources.warehouse import Warehouse
 
 
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unseen sales that a load appends: repaired, re-keyed, and flagged 0 if outliers."""
-    appended, _ = _load_sales(spark, data_dir)
-    return appended
+    """The unseen sales that a load appends: repaired, re-keyed, and flagged 0 if outliers.
+
+    A missing price becomes the list price and a missing quantity 1; an unreadable one sends the row
+    to quarantine. A sale is an outlier if a measure is negative or over three standard deviations
+    from the mean of its product's new sales, or if an earlier load logged it as one.
+    """
+    return _loaded(spark, data_dir).sales
 
 
 def log_sales_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing quantities and the quantity and price outliers that a sales load logs."""
-    _, logged = _load_sales(spark, data_dir)
-    return logged
+    """The entries that a sales load adds to the exception log, one per sale and reason.
+
+    ``motivo`` is 1 for a missing quantity, 2 for a quantity outlier and 3 for a price outlier. The
+    sales are loaded all the same; the log is for review.
+    """
+    return _loaded(spark, data_dir).exceptions
+
+
+def malformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new sales that a load quarantines for an unreadable measure, with their raw text."""
+    return _loaded(spark, data_dir).malformed
+
+
+def sales_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest and highest price and quantity that a load accepted as normal for each product.
+
+    They explain each flag, and ``n_rows`` shows where a batch was too small for the rule to fire.
+    """
+    return _loaded(spark, data_dir).limits
 
 
 def already_loaded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed rows that a load skips because the warehouse holds their sale."""
-    return loaded_rows(*read_tables(spark, data_dir, "venta_novedades", "venta"), "idventa")
+    """The feed rows that a load skips because the warehouse holds their sale, edited or not."""
+    feed, loaded = read_tables(spark, data_dir, "venta_novedades", "venta")
+    _, skipped = split_snapshot(feed, loaded, "idventa")
+    return skipped
 
 
 def review_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged outliers, each with what became of its sale."""
+    """The logged outliers, each with what became of its sale.
+
+    'unflagged' and 'not_loaded' point to a load that stopped between its writes.
+    """
     return sales.outliers_with_status(*read_tables(spark, data_dir, "aux_venta", "venta"))
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load customers and then sales as one batch, and report each table's rows before and after."""
-    load = DailyLoad(_warehouse(spark, data_dir), BATCH_DATE)
-    load.run(*_feeds(spark, data_dir))
+    """Load customers and then sales as one batch, and report each table's rows before and after.
+
+    Customers go first so that new sales can name new customers. Every feed sale ends up skipped as
+    already loaded, quarantined as malformed or orphaned, or appended.
+    """
+    load = DailyLoad(trial_warehouse(spark, data_dir, *DAILY_LOAD), BATCH_DATE)
+    load.run(*read_feeds(spark, data_dir))
     return load.report()
 
 
 def daily_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that a load of the CSV exports appends, with their customer's age band and town."""
+    """The sales that a load of the CSV exports appends, with their customer's age band and town.
+
+    All files form one batch, and their invalid lines are quarantined without affecting the rest.
+    """
     inbox = scratch_folder(spark, "inbox")
     restore_inbox(read_table(spark, data_dir, "lineas_csv"), inbox)
-    load = DailyLoad(_warehouse(spark, data_dir), BATCH_DATE)
+    load = DailyLoad(trial_warehouse(spark, data_dir, *DAILY_LOAD), BATCH_DATE)
     load.run_from_files(inbox)
     master = load.warehouse.read("cliente").select("idcliente", "rango_etario", "idlocalidad")
-    return lookup(load.appended_sales(), master, "idcliente")
+    return lookup(load.written("venta"), master, "idcliente")
 
 
 def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily control totals after a load is stopped before its sales, resumed, and run once more.
 
-    Each start opens the warehouse anew, so it knows only what is stored.
+    Each start opens the warehouse anew, so it knows only what is stored. The totals are those of
+    one uninterrupted load: no row is lost or doubled, not even a sale without an id.
     """
-    root, feeds = _warehouse(spark, data_dir).root, _feeds(spark, data_dir)
+    root, feeds = trial_warehouse(spark, data_dir, *DAILY_LOAD).root, read_feeds(spark, data_dir)
     DailyLoad(Warehouse(spark, root), BATCH_DATE).prepare(*feeds)
     DailyLoad(Warehouse(spark, root), BATCH_DATE).run(*feeds)
     DailyLoad(Warehouse(spark, root), BATCH_DATE).run(*feeds)
@@ -69,26 +105,35 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each delivery date in turn, and report what became of its customers and sales."""
-    return daily.backfill(_warehouse(spark, data_dir), *_feeds(spark, data_dir))
+    """Catch up on missed days by loading each delivery date in turn, and report on each.
 
+    A date meets the warehouse that the one before left, as if it had been loaded on time.
+    """
+    warehouse = trial_warehouse(spark, data_dir, *DAILY_LOAD)
+    daily.backfill(warehouse, *read_feeds(spark, data_dir))
+    return daily.run_log(warehouse)
 
-def assign_sequence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive surrogate keys for the loaded sales, continued by those that the feed brings."""
-    warehouse = trial_warehouse(spark, data_dir)
-    assign_sale_keys(warehouse, read_table(spark, data_dir, "venta"))
-    return assign_sale_keys(warehouse, read_table(spark, data_dir, "venta_novedades"))
 
+def release_orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that leave quarantine when the customer file comes only after the sales load."""
+    warehouse = trial_warehouse(spark, data_dir, *DAILY_LOAD)
+    customer_feed, sales_feed = read_feeds(spark, data_dir)
+    sales.load_sales(warehouse, sales_feed, BATCH, customers=warehouse.read("cliente"))
+    load_customers(warehouse, customer_feed, BATCH)
+    return release_orphans(warehouse)
 
-def _load_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    warehouse = trial_warehouse(spark, data_dir, "venta", "aux_venta", "producto")
-    return sales.load_sales(warehouse, read_table(spark, data_dir, "venta_novedades"), BATCH)
 
+def assign_sequence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive surrogate keys for the loaded sales, continued by those that the feed brings.
 
-def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    tables = ("cliente", "aux_localidad", "venta", "aux_venta", "producto")
-    return trial_warehouse(spark, data_dir, *tables)
+    A resent sale gets no second key, and a late sale with a low id renumbers nothing.
+    """
+    warehouse = trial_warehouse(spark, data_dir)
+    for rows in read_tables(spark, data_dir, "venta", "venta_novedades"):
+        assign_sale_keys(warehouse, rows)
+    return warehouse.read(SALE_KEYS).select("idventa", "sale_key", "fecha_archivo")
 
 
-def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "cliente_novedades", "venta_novedades")
+def _loaded(spark: SparkSession, data_dir: str) -> sales.LoadedSales:
+    warehouse = trial_warehouse(spark, data_dir, *SALES_LOAD)
+    return sales.load_sales(warehouse, read_table(spark, data_dir, "venta_novedades"), BATCH)

@@ -2,6 +2,7 @@
 
 from loadbay.queries.customers_sql import merged_customers
 from loadbay.queries.staging_sql import CUSTOMER_LINES, STAGE_SALES_CSV
+from loadbay.schemas import SALES_FEED
 
 SALE_COLUMNS = """idventa, fecha, fecha_entrega, idcanal, idcliente, idsucursal,
     employee AS idempleado, idproducto, price AS precio, quantity AS cantidad"""
@@ -71,7 +72,9 @@ def daily_batch(customers: str, sales: str) -> str:
         SELECT * FROM ({repaired_sales(sales)}) ANTI JOIN venta USING (idventa)
         WHERE price IS NULL OR quantity IS NULL
     ),
-    orphaned AS (SELECT * FROM screened ANTI JOIN master USING (idcliente) WHERE idcliente IS NOT NULL),
+    orphaned AS (
+        SELECT * FROM screened ANTI JOIN master USING (idcliente) WHERE idcliente IS NOT NULL
+    ),
     appended AS (
         SELECT {SALE_COLUMNS}, outlier FROM screened
         WHERE idcliente IS NULL OR idcliente IN (SELECT idcliente FROM master)
@@ -86,6 +89,41 @@ LOAD_SALES = f"SELECT {SALE_COLUMNS}, outlier FROM {_SCREENED}"
 
 LOG_SALES_EXCEPTIONS = exception_entries(_SCREENED)
 
+MALFORMED_SALES = f"{_BATCH} SELECT {', '.join(SALES_FEED)} FROM malformed"
+
+
+def _normal_range(units: str) -> str:
+    """Each product's lowest and highest normal value, by trying the integers near both bounds."""
+    return f"""
+    SELECT idproducto, n, greatest(min(x), 0) AS low, max(x) AS high
+    FROM (
+        SELECT *, unnest([round((total + side * sqrt(reach)) / n)::HUGEINT FOR side IN [-1, 1]])
+            + step AS x
+        FROM (
+            SELECT idproducto, count(*) AS n, sum(v) AS total,
+                9 * (n * sum(v * v) - total * total) AS reach, unnest([-2, -1, 0, 1, 2]) AS step
+            FROM (SELECT idproducto, ({units})::HUGEINT AS v FROM screened)
+            WHERE idproducto IS NOT NULL GROUP BY 1
+        )
+    )
+    WHERE (n * x - total) * (n * x - total) <= reach GROUP BY 1, 2
+    """
+
+
+SALES_OUTLIER_LIMITS = f"""
+WITH screened AS {_SCREENED}
+SELECT idproducto, p.n AS n_rows, (p.low::BIGINT * 0.001)::DECIMAL(18,3) AS precio_low,
+    (p.high::BIGINT * 0.001)::DECIMAL(18,3) AS precio_high,
+    q.low::BIGINT AS cantidad_low, q.high::BIGINT AS cantidad_high
+FROM ({_normal_range("price::DECIMAL(38,3) * 1000")}) p
+JOIN ({_normal_range("quantity")}) q USING (idproducto)
+"""
+
+RELEASE_ORPHAN_SALES = f"""
+SELECT DISTINCT * FROM ({LOAD_SALES}) ANTI JOIN cliente USING (idcliente)
+WHERE idcliente IN (SELECT id FROM cliente_novedades)
+"""
+
 ALREADY_LOADED_SALES = "SELECT * FROM venta_novedades WHERE idventa IN (SELECT idventa FROM venta)"
 
 REVIEW_EXCEPTIONS = """
@@ -113,8 +151,10 @@ _CUSTOMERS_FROM_FILES = f"""(
     SELECT * REPLACE (row_number() OVER (ORDER BY archivo, linea) AS linea)
     FROM ({CUSTOMER_LINES}) WHERE reason IS NULL
 )"""
+BATCH_FROM_FILES = daily_batch(_CUSTOMERS_FROM_FILES, f"({STAGE_SALES_CSV})")
+
 DAILY_LOAD_FROM_FILES = f"""
-{daily_batch(_CUSTOMERS_FROM_FILES, f"({STAGE_SALES_CSV})")}
+{BATCH_FROM_FILES}
 SELECT appended.*, rango_etario, idlocalidad FROM appended LEFT JOIN master USING (idcliente)
 """
 

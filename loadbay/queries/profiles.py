@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators import dependencies, profiling, sketches
+from loadbay.operators import dependencies, keys, profiling, sketches
 from loadbay.operators.counts import union_all
-from loadbay.operators.joins import new_rows
 from loadbay.plans import summaries
 from loadbay.plans.quality import delivery_days
+from loadbay.plans.sales import unseen_sales
 from loadbay.queries.trial import trial_warehouse
 from loadbay.schemas import TABLES
 from loadbay.sources.tables import read_table, read_tables, small_table
@@ -60,7 +60,10 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_text_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formats that occur in the feeds' raw text columns."""
+    """The formats that occur in the feeds' raw text columns.
+
+    Runs of digits show as ``9`` and runs of letters as ``A``, so a stray format stands out.
+    """
     sales, customers = read_tables(spark, data_dir, "venta_novedades", "cliente_novedades")
     return profiling.text_patterns(sales, ["precio", "cantidad"]).unionByName(
         profiling.text_patterns(customers, ["telefono", "edad", "x", "y"])
@@ -74,19 +77,22 @@ def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the distributions of the incoming sales lie from those of the loaded ones."""
+    """How far the distributions of the incoming sales lie from those of the loaded ones.
+
+    ``distance`` runs from 0 for the same distribution to 1 for one with no value in common.
+    """
     feed, sales = (
         rows.withColumn("dias_entrega", delivery_days())
         for rows in read_tables(spark, data_dir, "venta_novedades", "venta")
     )
     features = ["idcanal", "idsucursal", "idproducto", "idcliente", "dias_entrega"]
-    return profiling.drift(sales, new_rows(feed, sales, "idventa"), features)
+    return profiling.drift(sales, unseen_sales(feed, sales), features)
 
 
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each proposed set of columns is unique and never null."""
     return union_all(
-        dependencies.candidate_keys(read_table(spark, data_dir, table), column_sets).select(
+        keys.candidate_keys(read_table(spark, data_dir, table), column_sets).select(
             F.lit(table).alias("table_name"), "*"
         )
         for table, column_sets in PROPOSED_KEYS.items()
@@ -105,15 +111,18 @@ def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def functional_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns of the sales determine which others, and how nearly."""
+    """Which columns of the sales determine which others, and how nearly.
+
+    A dependency that a few ``rows_to_remove`` spoil is usually a true rule and some bad rows.
+    """
     columns = ["idventa", "fecha", "idcliente", "idsucursal", "idempleado", "idproducto"]
     return dependencies.functional_dependencies(read_table(spark, data_dir, "venta"), columns)
 
 
 def discover_minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """All smallest combinations of columns that identify a customer."""
-    keys = dependencies.minimal_keys(read_table(spark, data_dir, "cliente"), IDENTIFYING_COLUMNS)
-    found = [{"column_set": ",".join(key), "n_columns": len(key)} for key in keys]
+    minimal = keys.minimal_keys(read_table(spark, data_dir, "cliente"), IDENTIFYING_COLUMNS)
+    found = [{"column_set": ",".join(key), "n_columns": len(key)} for key in minimal]
     return small_table(spark, found, {"column_set": "string", "n_columns": "int"})
 
 
@@ -134,7 +143,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     sales, feed = read_tables(spark, data_dir, "venta", "venta_novedades")
     summaries.add_to_customer_sketches(warehouse, sales)
-    summaries.add_to_customer_sketches(warehouse, new_rows(feed, sales, "idventa"))
+    summaries.add_to_customer_sketches(warehouse, unseen_sales(feed, sales))
     return summaries.distinct_customers(warehouse)
 
 

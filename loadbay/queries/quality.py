@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from loadbay.operators import outliers, volume
 from loadbay.operators.screens import scorecard
 from loadbay.plans import quality
-from loadbay.queries.trial import trial_warehouse
+from loadbay.plans.customers import known_customers
+from loadbay.queries.trial import BATCH, trial_warehouse
 from loadbay.sources.tables import read_table, read_tables
 
 
@@ -24,26 +25,34 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "venta_novedades", "cliente", "cliente_novedades", "producto", "empleado"
     )
     sales = feed.select("idventa", "fecha", "idcliente", "idproducto", "idsucursal", "idempleado")
-    customers = master.select("idcliente").union(arriving.select("id"))
+    customers = known_customers(master, arriving)
     return quality.broken_foreign_keys(sales, customers, products, employees)
 
 
 def error_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One sequentially keyed event for each screen that each feed sale fails."""
+    """One sequentially keyed event for each screen that each feed sale fails.
+
+    The screens ask for a sale id, a customer, a known channel, plain digits in both measures, and
+    a delivery within 30 days.
+    """
     feed = read_table(spark, data_dir, "venta_novedades")
-    return quality.record_error_events(trial_warehouse(spark, data_dir), feed)
+    return quality.record_error_events(trial_warehouse(spark, data_dir), feed, BATCH)
 
 
 def audit_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per delivery and set of failed screens; every stored sale carries its key."""
+    """One row per delivery and set of failed screens; every stored sale carries its key.
+
+    Reports can so filter or group the sales by the quality of their load.
+    """
     feed = read_table(spark, data_dir, "venta_novedades")
     return quality.build_audit_dimension(trial_warehouse(spark, data_dir), feed)
 
 
 def branch_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's failing rows by month, and the screen that it fails most."""
-    feed = read_table(spark, data_dir, "venta_novedades").withColumn("mes", F.trunc("fecha", "month"))
-    return scorecard(feed, quality.sales_screens(), ["mes", "idsucursal"])
+    feed = read_table(spark, data_dir, "venta_novedades")
+    monthly = feed.withColumn("mes", F.trunc("fecha", "month"))
+    return scorecard(monthly, quality.sales_screens(), ["mes", "idsucursal"])
 
 
 def missing_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +73,10 @@ def product_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quartile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices far outside the quartiles of their product and year."""
+    """The prices far outside the quartiles of their product and year.
+
+    One extreme price widens the sigma rule's bounds and hides others; it does not move a quartile.
+    """
     sales = read_table(spark, data_dir, "venta").selectExpr(
         "idventa", "fecha", "idproducto", "precio", "outlier", "year(fecha) AS anio"
     )
@@ -72,5 +84,9 @@ def quartile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iterative_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's quantities after the three-sigma rule is repeated until it removes no more."""
-    return outliers.clip_until_stable(read_table(spark, data_dir, "venta"), "idproducto", "cantidad")
+    """Each product's quantities after the three-sigma rule is repeated until it removes no more.
+
+    Each repeat uncovers the outliers that larger ones had masked.
+    """
+    sales = read_table(spark, data_dir, "venta")
+    return outliers.clip_until_stable(sales, "idproducto", "cantidad")

@@ -6,7 +6,8 @@ from loadbay.schemas import CUSTOMER_FEED_LENGTHS, SALES_FEED_LENGTHS
 def _constraints(table: str, key: str, dates: list[str], lengths: dict[str, int]) -> list[str]:
     checks = [("not_null", name, f"count(*) - count({name})") for name in (key, *dates)]
     checks.append(("unique", key, f"count({key}) - count(DISTINCT {key})"))
-    checks += [("max_length", c, f"count(*) FILTER (length({c}) > {n})") for c, n in lengths.items()]
+    for name, limit in lengths.items():
+        checks.append(("max_length", name, f"count(*) FILTER (length({name}) > {limit})"))
     return [
         f"""SELECT '{table}' AS table_name, '{rule}' AS rule, '{name}' AS column_name,
             count(*) AS n_rows, {violations} AS n_violations FROM {table}"""
@@ -17,12 +18,17 @@ def _constraints(table: str, key: str, dates: list[str], lengths: dict[str, int]
 CHECK_CONSTRAINTS = " UNION ALL ".join(
     _constraints("venta_novedades", "idventa", ["fecha", "fecha_entrega"], SALES_FEED_LENGTHS)
     + _constraints(
-        "cliente_novedades", "id", ["fecha_alta", "fecha_ultima_modificacion"], CUSTOMER_FEED_LENGTHS
+        "cliente_novedades",
+        "id",
+        ["fecha_alta", "fecha_ultima_modificacion"],
+        CUSTOMER_FEED_LENGTHS,
     )
 )
 
 FIND_ORPHANS = """
-WITH s AS (SELECT idventa, fecha, idcliente, idproducto, idsucursal, idempleado FROM venta_novedades)
+WITH s AS (
+    SELECT idventa, fecha, idcliente, idproducto, idsucursal, idempleado FROM venta_novedades
+)
 SELECT 'cliente' AS missing_from, * FROM s
 WHERE idcliente IS NOT NULL
     AND NOT EXISTS (SELECT 1 FROM cliente c WHERE c.idcliente = s.idcliente)
@@ -50,8 +56,9 @@ FROM venta_novedades
 """
 
 ERROR_EVENTS = f"""
-SELECT row_number() OVER (ORDER BY fecha_archivo, idventa NULLS FIRST, screen, bad_value NULLS FIRST)
-    AS error_id, *
+SELECT row_number() OVER (
+    ORDER BY fecha_archivo, idventa NULLS FIRST, screen, bad_value NULLS FIRST
+) AS error_id, *
 FROM (
     SELECT fecha_archivo, idventa, screen,
         CASE screen WHEN 'idcanal_value' THEN idcanal::VARCHAR WHEN 'precio_pattern' THEN precio
@@ -101,7 +108,9 @@ DAILY_VOLUME_ANOMALIES = """
 WITH calendar AS (
     SELECT unnest(generate_series(min(fecha), max(fecha), INTERVAL 1 DAY))::DATE AS fecha FROM venta
 ),
-counts AS (SELECT fecha, count(v.fecha) AS n FROM calendar LEFT JOIN venta v USING (fecha) GROUP BY 1),
+counts AS (
+    SELECT fecha, count(v.fecha) AS n FROM calendar LEFT JOIN venta v USING (fecha) GROUP BY 1
+),
 compared AS (
     SELECT d.fecha, d.n, sum(e.n) AS total, 8 * d.n - sum(e.n) AS gap,
         8 * sum(e.n * e.n) - sum(e.n) * sum(e.n) AS spread
@@ -109,7 +118,8 @@ compared AS (
     GROUP BY 1, 2 HAVING count(*) = 8
 )
 SELECT fecha, n AS n_rows, total / 8 AS usual_mean, sqrt(spread) / 8 AS usual_stddev,
-    CASE WHEN gap * gap <= 9 * spread THEN 'normal' WHEN gap > 0 THEN 'high' ELSE 'low' END AS verdict
+    CASE WHEN gap * gap <= 9 * spread THEN 'normal' WHEN gap > 0 THEN 'high' ELSE 'low' END
+        AS verdict
 FROM compared
 """
 

@@ -49,8 +49,9 @@ def sort_feed_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole sales feed newest first, and return each row's place in it."""
     order = ["fecha", "idventa", "fecha_archivo"]
     feed = read_table(spark, data_dir, "venta_novedades")
+    newest_first = sort_into_slices(feed, [F.desc(name) for name in order])
     with trial_warehouse(spark, data_dir).transaction() as transaction:
-        stored = transaction.replace("venta_ordenada", sort_into_slices(feed, [*map(F.desc, order)]))
+        stored = transaction.replace("venta_ordenada", newest_first)
     return number_slices(stored, "row_no").select("row_no", *order)
 
 

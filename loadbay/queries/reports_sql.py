@@ -15,8 +15,8 @@ FROM cliente_novedades QUALIFY place <= 10
 """
 
 SORT_FEED_BY_DATE = """
-SELECT row_number() OVER (ORDER BY fecha DESC, idventa DESC NULLS LAST, fecha_archivo DESC) AS row_no,
-    fecha, idventa, fecha_archivo
+SELECT row_number() OVER (ORDER BY fecha DESC, idventa DESC NULLS LAST, fecha_archivo DESC)
+    AS row_no, fecha, idventa, fecha_archivo
 FROM venta_novedades
 """
 

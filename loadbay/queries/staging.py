@@ -6,29 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.plans import staging
 from loadbay.plans.staging import CUSTOMER_FILES, SALES_FILES, Source
-from loadbay.queries.trial import BATCH, trial_warehouse
+from loadbay.queries.trial import trial_warehouse
 from loadbay.sources.scratch import scratch_folder
 from loadbay.sources.tables import read_table
 
 
 def stage_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table made from the comma-separated sales files; invalid lines are quarantined."""
+    """The staging table made from the comma-separated sales files.
+
+    A line needs ten fields, real dates and ids that fit their types; any other is quarantined with
+    its file name. Price and quantity stay text, because repairing them is the load's business.
+    """
     return _staged(spark, data_dir, SALES_FILES)
 
 
 def stage_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table made from the quoted customer files; invalid lines are quarantined."""
+    """The staging table made from the quoted, semicolon-separated customer files.
+
+    A line with broken quotes, a bad date or id, or text over its declared length is quarantined.
+    An unclosed quote spoils only its own line, and empty text stays empty.
+    """
     return _staged(spark, data_dir, CUSTOMER_FILES)
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that cannot be staged, with its file, line number and reason."""
+    """Every line that cannot be staged, with its file, line number and reason.
+
+    The reason is ``fields``, ``date``, ``integer`` or ``length``, so the sender can mend the line.
+    """
     lines = read_table(spark, data_dir, "lineas_csv")
     return staging.quarantine_archived_lines(trial_warehouse(spark, data_dir), lines)
 
 
 def _staged(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    inbox = scratch_folder(spark, "inbox")
-    staging.restore_inbox(read_table(spark, data_dir, "lineas_csv"), inbox, (source,))
-    (rows,) = staging.stage_files(trial_warehouse(spark, data_dir), inbox, BATCH, (source,))
+    with trial_warehouse(spark, data_dir).transaction() as transaction:
+        inbox = scratch_folder(spark, "inbox")
+        staging.restore_inbox(read_table(spark, data_dir, "lineas_csv"), inbox, [source])
+        (rows,) = staging.stage_files(transaction, inbox, [source])
     return rows.select(*source.layout.columns)

@@ -2,70 +2,88 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.randomness import uniform
 from loadbay.plans.daily import DELIVERY
-from loadbay.queries.trial import trial_warehouse
+from loadbay.plans.staging import restore_inbox
+from loadbay.queries.trial import BATCH_DATE, CUSTOMER_LOAD, DAILY_LOAD, SALES_LOAD, trial_warehouse
 from loadbay.sources.scratch import scratch_folder
 from loadbay.sources.tables import read_table
 from loadbay.sources.warehouse import Warehouse
-from loadbay.streaming import activity, loads, replica
+from loadbay.streaming.activity import DailyCountsJob, SessionsJob
 from loadbay.streaming.inbox import StreamJob
+from loadbay.streaming.loads import CustomersJob, ExportsJob, SalesJob
 from loadbay.streaming.replay import replay
+from loadbay.streaming.replica import ReplicaJob
+from loadbay.streaming.waiting import AwaitCustomersJob
 
 # The log has no deliveries, so its records are dealt at random into this many, out of order.
 LOG_DROPS = 3
 
 
 def stream_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales appended when each delivery is loaded as it arrives, exactly once."""
-    warehouse = trial_warehouse(spark, data_dir, "venta", "aux_venta", "producto")
-    return loads.streamed_sales(_run(loads.sales_job, warehouse, data_dir, "venta_novedades"))
+    """The sales appended when each delivery is loaded as it arrives, exactly once.
+
+    Later copies of a sale are dropped, and no sale is too late.
+    """
+    warehouse = trial_warehouse(spark, data_dir, *SALES_LOAD)
+    return _replayed(SalesJob, warehouse, data_dir, "venta_novedades")
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master after each delivery is merged in turn, with every customer's number of updates."""
-    warehouse = trial_warehouse(spark, data_dir, "cliente", "aux_localidad")
-    _run(loads.customers_job, warehouse, data_dir, "cliente_novedades")
-    return loads.customers_with_update_counts(warehouse)
+    warehouse = trial_warehouse(spark, data_dir, *CUSTOMER_LOAD)
+    return _replayed(CustomersJob, warehouse, data_dir, "cliente_novedades")
+
+
+def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log after a watched inbox receives a day's CSV files and they are announced."""
+    job = ExportsJob(trial_warehouse(spark, data_dir, *DAILY_LOAD), scratch_folder(spark, "inbox"))
+    restore_inbox(read_table(spark, data_dir, "lineas_csv"), f"{job.inbox}/{BATCH_DATE}")
+    job.announce(BATCH_DATE)
+    job.catch_up()
+    return job.result()
 
 
 def stream_sales_await_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of customers not in the master, and how long each was held for its customer."""
+    """The sales of customers not in the master, and how long each was held for its customer.
+
+    ``released_on`` is null for a sale that is still waiting.
+    """
     warehouse = trial_warehouse(spark, data_dir, "cliente")
-    _run(loads.await_customers_job, warehouse, data_dir, "cliente_novedades", "venta_novedades")
-    return loads.delayed_sales(warehouse)
+    return _replayed(AwaitCustomersJob, warehouse, data_dir, "cliente_novedades", "venta_novedades")
 
 
 def stream_apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer replica after the log has arrived out of order, with some records twice."""
-    warehouse = trial_warehouse(spark, data_dir, "cliente")
-    _run(replica.replica_job, warehouse, data_dir, "bitacora")
-    return replica.replicated_customers(warehouse)
+    """The customer replica after the log has arrived out of order, with some records twice.
+
+    An older record never undoes an update or brings back a deleted customer.
+    """
+    return _replayed(ReplicaJob, trial_warehouse(spark, data_dir, "cliente"), data_dir, "bitacora")
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rows and distinct sales, kept current while late and resent rows arrive."""
-    warehouse = trial_warehouse(spark, data_dir)
-    _run(activity.daily_counts_job, warehouse, data_dir, "venta_novedades")
-    return activity.sales_per_day(warehouse)
+    return _replayed(DailyCountsJob, trial_warehouse(spark, data_dir), data_dir, "venta_novedades")
 
 
 def stream_audit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's working sessions in the warehouse, with the operations made in them."""
-    warehouse = trial_warehouse(spark, data_dir)
-    _run(activity.sessions_job, warehouse, data_dir, "bitacora")
-    return activity.user_sessions(warehouse)
-
-
-def _run(
-    make_job: Callable[[Warehouse, str], StreamJob], warehouse: Warehouse, data_dir: str, *feeds: str
-) -> StreamJob:
-    inbox = scratch_folder(warehouse.spark, "inbox")
-    job = make_job(warehouse, inbox)
-    drop = F.floor(F.rand(seed=0) * LOG_DROPS) if "bitacora" in feeds else F.col(DELIVERY)
-    replay(job, inbox, {feed: read_table(warehouse.spark, data_dir, feed) for feed in feeds}, drop)
-    return job
+    """Each user's working sessions in the warehouse, with the operations made in them.
+
+    A pause of more than 30 minutes ends a session.
+    """
+    return _replayed(SessionsJob, trial_warehouse(spark, data_dir), data_dir, "bitacora")
+
+
+def _replayed(kind: type[StreamJob], warehouse: Warehouse, data_dir: str, *feeds: str) -> DataFrame:
+    job = kind(warehouse, scratch_folder(warehouse.spark, "inbox"))
+    tables = {feed: read_table(warehouse.spark, data_dir, feed) for feed in feeds}
+    replay(job, tables, _log_drop() if "bitacora" in feeds else F.col(DELIVERY))
+    return job.result()
+
+
+def _log_drop() -> Column:
+    """A draw by place in the file, so that the copies of a record can arrive apart."""
+    return F.floor(uniform("drop", "secuencia", "_metadata.row_index") * LOG_DROPS)

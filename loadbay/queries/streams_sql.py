@@ -1,4 +1,19 @@
-"""DuckDB SQL for the final results of the ``streams`` whose batches do not depend on each other."""
+"""DuckDB SQL for the results of the ``streams`` whose batches do not depend on each other."""
+
+from loadbay.queries.loads_sql import BATCH_FROM_FILES
+from loadbay.queries.staging_sql import STAGE_SALES_CSV
+
+STREAM_DAILY_LOAD = f"""
+{BATCH_FROM_FILES}
+SELECT DATE '2021-01-02' AS fecha_archivo,
+    (SELECT count(*) FROM master WHERE accion = 'inserted') AS customers_inserted,
+    (SELECT count(*) FROM master WHERE accion = 'updated') AS customers_updated,
+    (SELECT count(*) FROM ({STAGE_SALES_CSV}) SEMI JOIN venta USING (idventa)) AS sales_skipped,
+    (SELECT count(*) FROM malformed) AS sales_malformed,
+    (SELECT count(*) FROM orphaned) AS sales_orphaned,
+    (SELECT count(*) FROM appended) AS sales_appended,
+    (SELECT count(*) FROM logged) AS exceptions_logged
+"""
 
 STREAM_SALES_AWAIT_CUSTOMERS = """
 SELECT idventa, idcliente, fecha_archivo,

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.operators.joins import new_rows
+from loadbay.operators.membership import new_rows
 from loadbay.plans import trails
-from loadbay.queries.trial import STAMP, trial_warehouse
-from loadbay.sources.tables import read_table, read_tables
+from loadbay.queries.trial import BATCH, STAMP, trial_warehouse
+from loadbay.sources.tables import read_tables
 from loadbay.sources.warehouse import Warehouse
 
 # The fact tables by their names in the size log: sales, expenses and purchases.
@@ -26,14 +26,16 @@ def rollup_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size log after one snapshot of the fact tables' row counts."""
-    warehouse = trial_warehouse(spark, data_dir)
-    tables = {name: read_table(spark, data_dir, table) for name, table in COUNTED_TABLES.items()}
-    trails.log_table_sizes(warehouse, tables, STAMP)
+    warehouse = trial_warehouse(spark, data_dir, **COUNTED_TABLES)
+    trails.log_table_sizes(warehouse, list(COUNTED_TABLES), STAMP)
     return warehouse.read(trails.SIZE_LOG)
 
 
 def audit_before_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old values of every fact that the log updates or deletes, with user and time."""
+    """The old values of every fact that the log updates or deletes, with user and time.
+
+    An update that changes nothing is logged too, as a trigger would log it.
+    """
     sales, log = read_tables(spark, data_dir, "venta", "bitacora")
     return trails.log_before_images(trial_warehouse(spark, data_dir), sales, log)
 
@@ -44,10 +46,13 @@ def audit_old_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A numbered text message for each feed row that brings a person not in the master."""
+    """A numbered text message for each feed row that brings a person not in the master.
+
+    A message that is null or longer than the log's 50 characters is reported, not cut.
+    """
     feed, master = read_tables(spark, data_dir, "cliente_novedades", "cliente")
     inserted = new_rows(feed, master.withColumnRenamed("idcliente", "id"), "id")
-    return trails.log_insert_messages(trial_warehouse(spark, data_dir), inserted, STAMP)
+    return trails.log_insert_messages(trial_warehouse(spark, data_dir), inserted, STAMP, BATCH)
 
 
 def _with_count_log(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -17,6 +17,11 @@ BATCH_DATE = date(2021, 1, 2)
 BATCH = BATCH_DATE.isoformat()
 STAMP = Stamp("etl", datetime(2021, 1, 2))
 
+# The tables that each kind of load starts from.
+CUSTOMER_LOAD = ("cliente", "aux_localidad")
+SALES_LOAD = ("venta", "aux_venta", "producto")
+DAILY_LOAD = CUSTOMER_LOAD + SALES_LOAD
+
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: str, **sources: str) -> Warehouse:
     """A new warehouse in the shared folder that starts with tables of ``data_dir``, uncopied.
@@ -27,6 +32,6 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *tables: str, **sources:
     if starts := {table: table for table in tables} | sources:
         with warehouse.transaction() as transaction:
             for table, source in starts.items():
-                columns = TABLES.get(table) or TABLES[source]
+                columns = TABLES.get(table) or TABLES.get(source)
                 transaction.adopt(table, table_path(data_dir, source), columns)
     return warehouse

@@ -119,3 +119,20 @@ TABLES = {
     "localidad": {"idlocalidad": "bigint", "latitud": COORDINATE, "longitud": COORDINATE},
     "calendario": {"idfecha": "bigint", "fecha": "date"},
 }
+
+# The fact tables, which are stored in one folder for each year of their date column.
+PARTITIONED_TABLES = frozenset({"venta", "fact_venta", "fact_inicial", "venta_extracto"})
+PARTITION_DATE = "fecha"
+
+# The tables that a warehouse can be started from. Its jobs create all others.
+WAREHOUSE_TABLES = (
+    "venta",
+    "fact_venta",
+    "cliente",
+    "aux_venta",
+    "producto",
+    "empleado",
+    "aux_localidad",
+    "localidad",
+    "calendario",
+)

@@ -131,8 +131,8 @@ def _split(line: Column, layout: Layout) -> Column:
     ended = F.concat(line, F.lit(layout.separator))
 
     def unquoted(text: Column) -> Column:
-        inner = F.substring(text, 2, F.length(text) - 2)
-        return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
+        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"'), inner).otherwise(text)
 
     fields = F.transform(F.regexp_extract_all(ended, F.lit(one_field), 1), unquoted)
     return F.when(~line.contains('"'), plain).when(ended.rlike(rf"\A(?:{one_field})*+\z"), fields)
@@ -141,7 +141,7 @@ def _split(line: Column, layout: Layout) -> Column:
 def _splits(parsed: DataFrame) -> DataFrame:
     """Per file split, its export's name and what turns a row's position into a line number."""
     splits = parsed.groupBy("_path", "_offset").agg(
-        F.expr("min(_position) AS first_position"), F.expr("count(*) AS n_lines")
+        F.min("_position").alias("first_position"), F.count("*").alias("n_lines")
     )
     export = F.regexp_replace("_path", f"(/{FILE}=[^/]*)/[^/]*$", "$1")
     earlier = (
@@ -151,11 +151,12 @@ def _splits(parsed: DataFrame) -> DataFrame:
     )
     name = _unescape(F.substring_index(export, "/", -1))
     in_parts = export != F.col("_path")
+    first_line = F.zeroifnull(F.sum("n_lines").over(earlier)) + 1
     return splits.select(
         "_path",
         "_offset",
         F.when(in_parts, _unescape(F.substring_index(name, "=", -1))).otherwise(name).alias(FILE),
-        (F.zeroifnull(F.sum("n_lines").over(earlier)) + 1 - F.col("first_position")).alias("_shift"),
+        (first_line - F.col("first_position")).alias("_shift"),
     )
 
 

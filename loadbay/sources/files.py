@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -36,6 +38,15 @@ class Files:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Offer a folder with a new, unique name, and remove that folder afterwards."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         """Read a small UTF-8 file."""
         stream = self._system.open(self._path(path))

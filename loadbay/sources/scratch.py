@@ -5,13 +5,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import LoadError
+from loadbay.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -27,7 +33,23 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/loadbay/{purpose}-{uuid.uuid4().hex}"
+    parent = _scope.get() or f"{shared_root(spark)}/loadbay"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch space taken inside the block, so that a long-lived job piles up nothing.
+
+    Rows that were materialized inside the block cannot be read after it.
+    """
+    parent = f"{shared_root(spark)}/loadbay"
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -22,9 +22,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of a folder. A declared table is read without opening a file for its schema."""
-    reader = spark.read.schema(ddl(TABLES[table])) if table in TABLES else spark.read
-    return reader.parquet(table_path(data_dir, table))
+    """Read a table of a folder with its declared schema, so that no file is opened to infer one."""
+    return read_paths(spark, TABLES[table], [table_path(data_dir, table)])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -32,6 +31,17 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The customer and sales feeds with the schemas that their files have, for a load to validate.
+
+    Under a declared schema, a column that the sender dropped would silently read as null.
+    """
+    return (
+        spark.read.parquet(table_path(data_dir, "cliente_novedades")),
+        spark.read.parquet(table_path(data_dir, "venta_novedades")),
+    )
+
+
 def read_paths(spark: SparkSession, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
     """Read the given columns of any number of Parquet files and folders."""
     if not paths:

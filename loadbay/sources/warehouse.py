@@ -1,14 +1,15 @@
 """A folder of Parquet tables that jobs change all at once or not at all.
 
-Parquet has no transactions, and overwriting a folder destroys the table if the write fails. So
-every write goes to a new folder, and a job ends by adding one small file to the journal that says
-which folders now make up each table it changed::
+Overwriting a Parquet folder destroys the table if the write fails, and a load writes several tables
+that must agree. So every write goes to a new folder, and a job ends by adding one small file to the
+journal that says which folders now make up each table it changed::
 
-    <root>/venta/<unique name>/part-*.parquet
+    <root>/cliente/<unique name>/part-*.parquet
+    <root>/venta/<unique name>/anio=2020/part-*.parquet
     <root>/_journal/00000007.json
 
 Until then readers see the old tables. A journal entry carries a label, by which a restarted job
-recognises work that is already done. Nothing is ever deleted. One job writes at a time.
+recognises work that is already done. No table's file is ever deleted. One job writes at a time.
 
 Columns whose names start with an underscore are a job's working columns: they are stored, and
 ``written`` returns them, but they are not part of the table.
@@ -18,28 +19,32 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Container, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
 from loadbay.errors import ConcurrentWrite, LoadError, SchemaMismatch
+from loadbay.schemas import PARTITIONED_TABLES
 from loadbay.sources.files import Files, path_of
+from loadbay.sources.partitions import may_hold_years, write_by_year
+from loadbay.sources.scratch import scratch_scope
 from loadbay.sources.tables import empty_table, read_paths, require_columns
 
 
 @dataclass(frozen=True)
 class TableVersion:
-    """A table after a write: its columns and paths, and the folder that the write added."""
+    """A table after a write: its columns and paths, and the part of them that the write added."""
 
     columns: dict[str, str]
     paths: list[str]
     added_columns: dict[str, str]
-    added_path: str
+    added_paths: list[str]
 
 
 @dataclass(frozen=True)
@@ -52,10 +57,11 @@ class JournalEntry:
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Some of a table's files, and all the rows in them."""
+    """The files that hold the rows sought, all rows of those files, and how many were sought."""
 
     paths: frozenset[str]
     rows: DataFrame
+    n_matches: int
 
 
 class Warehouse:
@@ -88,23 +94,35 @@ class Warehouse:
         """Whether a transaction with this label was published."""
         return label in self.labels()
 
+    def version(self, table: str, before: str | None = None) -> TableVersion | None:
+        """What a table consists of now, or did before the transaction with a label."""
+        version = None
+        for entry in self._entries:
+            if before and entry.label == before:
+                break
+            version = entry.tables.get(table, version)
+        return version
+
     def read(
         self,
         table: str,
         if_absent: Mapping[str, str] | None = None,
         *,
         before: str | None = None,
+        years: Container[int] | None = None,
     ) -> DataFrame:
         """A table as it is now, or as it was before the transaction with a label.
 
-        A table that does not exist reads as empty if ``if_absent`` gives its columns.
+        A table that does not exist reads as empty if ``if_absent`` gives its columns. ``years``
+        skips the folders of other years; it is no filter, as adopted files can hold any year.
         """
-        version = self._version(table, before)
-        if version:
-            return read_paths(self.spark, version.columns, version.paths)
-        if if_absent is None:
-            raise LoadError(f"no table {table} in {self.root}")
-        return empty_table(self.spark, if_absent)
+        version = self.version(table, before)
+        if version is None:
+            if if_absent is None:
+                raise LoadError(f"no table {table} in {self.root}")
+            return empty_table(self.spark, if_absent)
+        paths = [path for path in version.paths if years is None or may_hold_years(path, years)]
+        return read_paths(self.spark, version.columns, paths)
 
     def written(self, table: str, *labels: str) -> DataFrame:
         """The rows that the transactions with these labels wrote to a table."""
@@ -112,34 +130,55 @@ class Warehouse:
         versions = [entry.tables[table] for entry in entries if table in entry.tables]
         if not versions:
             return empty_table(self.spark, dict(self.read(table).dtypes))
-        paths = [version.added_path for version in versions]
+        paths = [path for version in versions for path in version.added_paths]
         return read_paths(self.spark, versions[-1].added_columns, paths)
 
-    def highest(self, table: str, column: str, default=None):
+    def row_count(self, table: str) -> int:
+        """The number of rows in the table of this name."""
+        return self.read(table).count()
+
+    def highest(self, table: str, column: str, default: Any = None) -> Any:
         """The greatest value of a column, or the default if the table is absent or has none."""
         if table not in self.tables():
             return default
         value = self.read(table).agg(F.max(column)).first()[0]
         return default if value is None else value
 
-    def files_holding(self, table: str, select: Callable[[DataFrame], DataFrame]) -> TableFiles:
-        """The files with a row that ``select`` keeps, so that an update rewrites only those."""
-        rows = self.read(table)
-        paths = frozenset()
+    def files_holding(
+        self,
+        table: str,
+        select: Callable[[DataFrame], DataFrame],
+        years: Container[int] | None = None,
+    ) -> TableFiles:
+        """The files with a row that ``select`` keeps, so that an update rewrites only those.
+
+        One name per file is collected, which is no more than Spark lists to plan the scan.
+        """
+        rows, matches = self.read(table, years=years), {}
         if rows.inputFiles():
             located = select(rows.withColumn("_file", F.col("_metadata.file_path")))
-            paths = frozenset(path_of(uri) for (uri,) in located.select("_file").distinct().collect())
-        return TableFiles(paths, read_paths(self.spark, dict(rows.dtypes), sorted(paths)))
+            matches = {path_of(uri): n for uri, n in located.groupBy("_file").count().collect()}
+        whole_files = read_paths(self.spark, dict(rows.dtypes), sorted(matches))
+        return TableFiles(frozenset(matches), whole_files, sum(matches.values()))
+
+    def register_views(self) -> None:
+        """Let SQL queries of this session name the tables, as they are now."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table)
 
     @contextmanager
     def transaction(self, label: str | None = None) -> Iterator[Transaction]:
-        """Collect writes and publish them together, unless the block raises."""
+        """Collect writes and publish them together, unless the block raises.
+
+        Scratch space is released at the end, so only stored rows can be used after the block.
+        """
         self.refresh()
         if label and self.is_done(label):
             raise LoadError(f"{label} was already published")
         path = self._next_entry_path()
         transaction = Transaction(self)
-        yield transaction
+        with scratch_scope(self.spark):
+            yield transaction
         entry = JournalEntry(label, transaction.versions)
         try:
             self._files.create_text(path, json.dumps(asdict(entry)))
@@ -147,17 +186,15 @@ class Warehouse:
             raise ConcurrentWrite(f"another job changed {self.root}; run this one again") from taken
         self._entries.append(entry)
 
+    def once(self, label: str, job: Callable[..., object], *arguments: Any) -> None:
+        """Run ``job(transaction, *arguments)``, unless a run with this label was published."""
+        if not self.is_done(label):
+            with self.transaction(label) as transaction:
+                job(transaction, *arguments)
+
     def _next_entry_path(self) -> str:
         return f"{self.root}/_journal/{len(self._entries):08d}.json"
 
-    def _version(self, table: str, before: str | None = None) -> TableVersion | None:
-        version = None
-        for entry in self._entries:
-            if before and entry.label == before:
-                break
-            version = entry.tables.get(table, version)
-        return version
-
 
 class Transaction:
     """Writes that are stored at once but published only when the transaction ends.
@@ -171,10 +208,18 @@ class Transaction:
         self.spark = warehouse.spark
         self.versions: dict[str, TableVersion] = {}
 
-    def adopt(self, table: str, path: str, columns: Mapping[str, str]) -> None:
-        """Start a table from existing Parquet, which is neither copied nor ever changed."""
-        path = Files(self.spark, path).qualify(path)
-        self.versions[table] = TableVersion(dict(columns), [path], dict(columns), path)
+    def adopt(self, table: str, path: str, columns: Mapping[str, str] | None = None) -> None:
+        """Start a table from existing Parquet, which is never changed.
+
+        It is used where it lies, unless it has partition folders of its own; then it is copied.
+        """
+        files = Files(self.spark, path)
+        paths = [files.qualify(path)]
+        columns = dict(columns or self.spark.read.parquet(path).dtypes)
+        if any("=" in name for name in files.subfolders(path)):
+            self.replace(table, read_paths(self.spark, columns, paths).select(*columns))
+        else:
+            self.versions[table] = TableVersion(columns, paths, columns, paths)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content."""
@@ -184,7 +229,7 @@ class Transaction:
         self, table: str, rows: DataFrame, *, by_name: bool = True, instead_of: Collection[str] = ()
     ) -> DataFrame:
         """Add rows, creating the table if needed, and drop the files named in ``instead_of``."""
-        current = self.versions.get(table) or self.warehouse._version(table)
+        current = self.versions.get(table) or self.warehouse.version(table)
         if current is None:
             return self.replace(table, rows)
         if not by_name:
@@ -202,10 +247,14 @@ class Transaction:
     def _store(
         self, table: str, rows: DataFrame, columns: dict[str, str], kept: list[str]
     ) -> DataFrame:
-        path = f"{self.warehouse.root}/{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        self.versions[table] = TableVersion(columns, [*kept, path], dict(rows.dtypes), path)
-        return read_paths(self.spark, dict(rows.dtypes), [path])
+        folder = f"{self.warehouse.root}/{table}/{uuid.uuid4().hex}"
+        if table in PARTITIONED_TABLES:
+            added = write_by_year(rows, folder)
+        else:
+            rows.write.parquet(folder)
+            added = [folder]
+        self.versions[table] = TableVersion(columns, kept + added, dict(rows.dtypes), added)
+        return read_paths(self.spark, dict(rows.dtypes), added)
 
     def _paths_without(self, version: TableVersion, files: Collection[str]) -> list[str]:
         """A folder that loses a file is listed file by file; other folders stay as they are."""

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.bitmaps import bit_of, united, without, word_of
 from loadbay.operators.changelog import DELETE, INSERT, UPDATE
-from loadbay.operators.joins import mark_present, new_rows
+from loadbay.operators.membership import new_rows
 from loadbay.operators.sessions import bursts, merge_sessions
-from loadbay.sources.warehouse import Transaction, Warehouse
-from loadbay.streaming.inbox import StreamJob, read_inbox
+from loadbay.plans.daily import DELIVERY
+from loadbay.sources.warehouse import Transaction
+from loadbay.streaming.inbox import StreamJob
 
 SALES_PER_DAY = "ventas_por_dia"
 COUNTED_SALES = "ventas_contadas"
@@ -19,6 +21,7 @@ COUNTED_RECORDS = "bitacora_contada"
 SESSION_GAP_MINUTES = 30
 
 _OPERATIONS = {"n_inserts": INSERT, "n_updates": UPDATE, "n_deletes": DELETE}
+_COUNTED_COLUMNS = {"fecha": "date", "word": "bigint", "ids": "bigint"}
 _DAY_COLUMNS = {"fecha": "date", "n_rows": "bigint", "n_sales": "bigint", "last_delivery": "date"}
 _SESSION_COLUMNS = {
     "usuario": "string",
@@ -28,51 +31,67 @@ _SESSION_COLUMNS = {
 }
 
 
-def daily_counts_job(warehouse: Warehouse, inbox: str) -> StreamJob:
-    """Add each batch to the rows and distinct sales of every day; a resent sale counts once."""
+class DailyCountsJob(StreamJob):
+    """Add each batch to the rows and distinct sales of every day; a resent sale counts once.
 
-    def count(transaction: Transaction, batch: DataFrame) -> None:
-        sale = ["fecha", "idventa"]
-        sent = batch.groupBy(*sale).agg(
-            F.expr("count(*) AS _rows"), F.expr("max(fecha_archivo) AS _delivery")
-        )
-        counted = warehouse.read(COUNTED_SALES, {"fecha": "date", "idventa": "bigint"})
-        # A sale that was counted before keeps its rows but loses its id, like one that has none.
-        first_seen = mark_present(sent, counted, sale, "_again").selectExpr(
-            "fecha", "IF(_again, NULL, idventa) AS idventa", "_rows", "_delivery"
-        )
-        added = transaction.append(COUNTED_SALES, first_seen).selectExpr(
-            "fecha", "_rows", "IF(idventa IS NULL, 0, 1)", "_delivery"
+    The ids counted so far are remembered as bitmaps, and a batch appends only those that are new.
+    """
+
+    name = "daily-counts"
+
+    def source(self) -> DataFrame:
+        word, bit = word_of("idventa").alias("word"), bit_of("idventa").alias("bit")
+        return self.read_inbox("venta_novedades").select("fecha", word, bit, DELIVERY)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.warehouse.once(self.label(batch_id), self._count, batch)
+
+    def result(self) -> DataFrame:
+        """Each day's rows, distinct sales and last delivery."""
+        return self.warehouse.read(SALES_PER_DAY, _DAY_COLUMNS)
+
+    def _count(self, transaction: Transaction, batch: DataFrame) -> None:
+        counted = self.warehouse.read(COUNTED_SALES, _COUNTED_COLUMNS)
+        first_seen = (
+            batch.unionByName(counted, allowMissingColumns=True)
+            .groupBy("fecha", "word")
+            .agg(
+                without(united("bit"), united("ids")).alias("ids"),
+                F.count(DELIVERY).alias("_rows"),
+                F.max(DELIVERY).alias("_delivery"),
+            )
+            .where("_rows > 0")
         )
-        days = sales_per_day(warehouse).union(added).groupBy("fecha")
+        stored = transaction.append(COUNTED_SALES, first_seen)
+        added = stored.select("fecha", "_rows", F.bit_count("ids"), "_delivery")
+        days = self.result().union(added).groupBy("fecha")
         totals = days.agg(F.sum("n_rows"), F.sum("n_sales"), F.max("last_delivery"))
         transaction.replace(SALES_PER_DAY, totals.toDF(*_DAY_COLUMNS))
 
-    stream = read_inbox(warehouse.spark, inbox, "venta_novedades")
-    return StreamJob(warehouse, "daily-counts", stream["fecha", "idventa", "fecha_archivo"], count)
 
+class SessionsJob(StreamJob):
+    """Fold each batch of the log into its users' working sessions; a late record can unite two."""
 
-def sales_per_day(warehouse: Warehouse) -> DataFrame:
-    """The counts that ``daily_counts_job`` keeps."""
-    return warehouse.read(SALES_PER_DAY, _DAY_COLUMNS)
+    name = "sessions"
 
+    def source(self) -> DataFrame:
+        records = self.read_inbox("bitacora").where("usuario IS NOT NULL")
+        return records.select("secuencia", "usuario", "fecha_hora", "operacion")
 
-def sessions_job(warehouse: Warehouse, inbox: str) -> StreamJob:
-    """Fold each batch of the log into its users' working sessions; a late record can unite two."""
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.warehouse.once(self.label(batch_id), self._fold, batch)
+
+    def result(self) -> DataFrame:
+        """All sessions, including those that may still grow."""
+        return self.warehouse.read(SESSIONS, _SESSION_COLUMNS)
 
-    def fold(transaction: Transaction, batch: DataFrame) -> None:
-        counted = warehouse.read(COUNTED_RECORDS, dict(batch.dtypes))
-        fresh = transaction.append(COUNTED_RECORDS, new_rows(batch.distinct(), counted, "secuencia"))
+    def _fold(self, transaction: Transaction, batch: DataFrame) -> None:
+        # Copies can only lie among the batch's own positions, so Parquet skips the older files.
+        first, last = batch.agg(F.min("secuencia"), F.max("secuencia")).first()
+        counted = self.warehouse.read(COUNTED_RECORDS, dict(batch.dtypes))
+        nearby = counted.where(F.col("secuencia").between(F.lit(first), F.lit(last)))
+        fresh = transaction.append(COUNTED_RECORDS, new_rows(batch.distinct(), nearby, "secuencia"))
         counts = {name: F.col("operacion") == code for name, code in _OPERATIONS.items()}
         spans = bursts(fresh, "usuario", "fecha_hora", SESSION_GAP_MINUTES, counts)
-        all_spans = user_sessions(warehouse).unionByName(spans)
-        transaction.replace(SESSIONS, merge_sessions(all_spans, "usuario", SESSION_GAP_MINUTES))
-
-    records = read_inbox(warehouse.spark, inbox, "bitacora").where("usuario IS NOT NULL")
-    stream = records.select("secuencia", "usuario", "fecha_hora", "operacion")
-    return StreamJob(warehouse, "sessions", stream, fold)
-
-
-def user_sessions(warehouse: Warehouse) -> DataFrame:
-    """The sessions that ``sessions_job`` keeps, including those that may still grow."""
-    return warehouse.read(SESSIONS, _SESSION_COLUMNS)
+        sessions = merge_sessions(self.result().unionByName(spans), "usuario", SESSION_GAP_MINUTES)
+        transaction.replace(SESSIONS, sessions)

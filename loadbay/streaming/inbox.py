@@ -9,43 +9,39 @@ be dropped for being late, so no watermark could ever bound that state.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loadbay.plans.daily import DELIVERY, delivery_dates
 from loadbay.schemas import TABLES
 from loadbay.sources.files import Files
 from loadbay.sources.tables import ddl
-from loadbay.sources.warehouse import Transaction, Warehouse
+from loadbay.sources.warehouse import Warehouse
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """Stream the Parquet files that appear under ``<inbox>/<table>``, with the declared schema.
+class StreamJob(ABC):
+    """A stream of the files that appear in an inbox, and how it is written to a warehouse."""
 
-    Move a delivery in as one folder, so that no micro-batch sees only a part of it.
-    """
-    folder = f"{inbox}/{table}"
-    Files(spark, folder).make_folder(folder)
-    return spark.readStream.schema(ddl(TABLES[table])).parquet(folder, recursiveFileLookup=True)
+    name: ClassVar[str]
 
+    def __init__(self, warehouse: Warehouse, inbox: str):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.inbox = inbox
 
-@dataclass(frozen=True)
-class StreamJob:
-    """A stream, and how each of its batches is written to a warehouse.
+    @abstractmethod
+    def source(self) -> DataFrame:
+        """The streaming rows."""
 
-    With ``by_delivery``, a micro-batch that caught up on several deliveries is applied one date
-    at a time, so the result does not depend on when the job happened to run.
-    """
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch, or the part of it that is not applied yet."""
 
-    warehouse: Warehouse
-    name: str
-    stream: DataFrame
-    apply: Callable[..., object]
-    by_delivery: bool = False
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored so far."""
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
@@ -55,30 +51,26 @@ class StreamJob:
         """Keep processing files as they arrive."""
         return self._writer().trigger(processingTime=every).start()
 
-    def labels(self) -> list[str]:
-        """The labels of the transactions that this job has published."""
-        return [label for label in self.warehouse.labels() if label.startswith(self._prefix)]
+    def label(self, *parts: object) -> str:
+        """The journal label of a micro-batch, or of a part of one."""
+        return "/".join(["stream", self.name, *map(str, parts)])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch, or the part of it that is not applied yet."""
-        label = f"{self._prefix}{batch_id}"
-        if not self.by_delivery:
-            self._once(label, batch)
-            return
-        for day in delivery_dates([batch]):
-            self._once(f"{label}/{day}", batch.where(F.col(DELIVERY) == day), day)
-
-    @property
-    def _prefix(self) -> str:
-        return f"stream/{self.name}/"
-
-    def _once(self, label: str, *arguments) -> None:
-        if not self.warehouse.is_done(label):
-            with self.warehouse.transaction(label) as transaction:
-                self.apply(transaction, *arguments)
+    def folder(self, name: str) -> str:
+        """A folder of the inbox, made if nothing has been delivered to it yet."""
+        folder = f"{self.inbox}/{name}"
+        Files(self.spark, folder).make_folder(folder)
+        return folder
+
+    def read_inbox(self, table: str) -> DataFrame:
+        """Stream the Parquet files under ``<inbox>/<table>``, with the table's declared schema.
+
+        Move a delivery in as one folder, so that no micro-batch sees only a part of it.
+        """
+        reader = self.spark.readStream.schema(ddl(TABLES[table]))
+        return reader.parquet(self.folder(table), recursiveFileLookup=True)
 
     def _writer(self) -> DataStreamWriter:
         # The batch numbers in the journal mean something only with this checkpoint beside them.
         checkpoint = f"{self.warehouse.root}/streams/{self.name}"
-        writer = self.stream.writeStream.option("checkpointLocation", checkpoint)
+        writer = self.source().writeStream.option("checkpointLocation", checkpoint)
         return writer.foreachBatch(self.process)

@@ -1,107 +1,98 @@
-"""The sales and customer loads, run on each delivery as it arrives."""
+"""The sales, customer and daily loads, run on each delivery as it arrives."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.concurrency import concurrently
-from loadbay.operators.joins import lookup, new_rows, orphan_rows
-from loadbay.plans.customers import CHANGED, MASTER, merge_customers
-from loadbay.plans.daily import DELIVERY
-from loadbay.plans.sales import EXCEPTIONS, MALFORMED, SALES_TABLE, stage_sales
+from loadbay.operators.joins import lookup
+from loadbay.plans.customers import MASTER, REPLACED, merge_customers
+from loadbay.plans.daily import DELIVERY, DailyLoad, delivery_dates, run_log
+from loadbay.plans.sales import SALES_TABLE, append_sales
 from loadbay.schemas import CUSTOMERS, SALES
-from loadbay.sources.scratch import materialize
+from loadbay.sources.files import Files
 from loadbay.sources.tables import empty_table
-from loadbay.sources.warehouse import Transaction, Warehouse
-from loadbay.streaming.inbox import StreamJob, read_inbox
+from loadbay.sources.warehouse import Transaction
+from loadbay.streaming.inbox import StreamJob
 
-ARRIVALS = "cliente_llegada"
-HELD = "venta_retenida"
-RELEASED = "venta_liberada"
 
+class DeliveryJob(StreamJob):
+    """A job that takes one delivery at a time, even if a micro-batch has caught up on several.
 
-def sales_job(warehouse: Warehouse, inbox: str) -> StreamJob:
+    Its result therefore does not depend on when it happened to run.
+    """
+
+    @abstractmethod
+    def load(self, transaction: Transaction, feed: DataFrame, day: date) -> None:
+        """Write one delivery."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        for day in delivery_dates([batch]):
+            feed = batch.where(F.col(DELIVERY) == day)
+            self.warehouse.once(self.label(batch_id, day), self.load, feed, day)
+
+
+class SalesJob(DeliveryJob):
     """Load each sales delivery with the outlier statistics of that delivery alone."""
 
-    def load(transaction: Transaction, feed: DataFrame, day: date) -> None:
-        batch = stage_sales(transaction, feed)
-        transaction.append_each(
-            {
-                SALES_TABLE: batch.sales().withColumn("_delivery", F.lit(day)),
-                EXCEPTIONS: batch.exceptions(),
-                MALFORMED: batch.malformed(),
-            }
-        )
+    name = "sales"
 
-    stream = read_inbox(warehouse.spark, inbox, "venta_novedades")
-    return StreamJob(warehouse, "sales", stream, load, by_delivery=True)
+    def source(self) -> DataFrame:
+        return self.read_inbox("venta_novedades")
 
+    def load(self, transaction: Transaction, feed: DataFrame, day: date) -> None:
+        append_sales(transaction, feed, _delivery=F.lit(day))
 
-def streamed_sales(job: StreamJob) -> DataFrame:
-    """The sales that a ``sales_job`` has appended, each with the date of its delivery."""
-    if labels := job.labels():
-        return job.warehouse.written(SALES_TABLE, *labels).withColumnRenamed("_delivery", DELIVERY)
-    return empty_table(job.warehouse.spark, {**SALES, DELIVERY: "date"})
+    def result(self) -> DataFrame:
+        """The sales that this job has appended, each with the date of its delivery."""
+        labels = [label for label in self.warehouse.labels() if label.startswith(self.label(""))]
+        if not labels:
+            return empty_table(self.spark, {**SALES, DELIVERY: "date"})
+        return self.warehouse.written(SALES_TABLE, *labels).withColumnRenamed("_delivery", DELIVERY)
 
 
-def customers_job(warehouse: Warehouse, inbox: str) -> StreamJob:
+class CustomersJob(DeliveryJob):
     """Merge each customer delivery into the master that the one before left."""
 
-    def merge(transaction: Transaction, feed: DataFrame, _: date) -> None:
-        merge_customers(transaction, feed)
+    name = "customers"
 
-    stream = read_inbox(warehouse.spark, inbox, "cliente_novedades")
-    return StreamJob(warehouse, "customers", stream, merge, by_delivery=True)
+    def source(self) -> DataFrame:
+        return self.read_inbox("cliente_novedades")
 
+    def load(self, transaction: Transaction, feed: DataFrame, day: date) -> None:
+        merge_customers(transaction, feed)
 
-def customers_with_update_counts(warehouse: Warehouse) -> DataFrame:
-    """The master, with the number of loads that have updated each customer."""
-    updates = warehouse.read(CHANGED, CUSTOMERS).groupBy("idcliente").count()
-    counted = lookup(warehouse.read(MASTER), updates, "idcliente")
-    return counted.selectExpr(*CUSTOMERS, "int(coalesce(count, 0)) AS n_updates")
+    def result(self) -> DataFrame:
+        """The master, with the number of loads that have updated each customer."""
+        updates = self.warehouse.read(REPLACED, CUSTOMERS).groupBy("idcliente").count()
+        counted = lookup(self.warehouse.read(MASTER, CUSTOMERS), updates, "idcliente")
+        return counted.select(*CUSTOMERS, F.zeroifnull("count").cast("int").alias("n_updates"))
 
 
-def await_customers_job(warehouse: Warehouse, inbox: str) -> StreamJob:
-    """Hold the sales of customers that the master lacks, and release them as those arrive.
+class ExportsJob(StreamJob):
+    """Run the daily load on the CSV files in ``<inbox>/<date>`` once that date is announced.
 
-    Held sales never expire. Sales and customers may come in any batches, as long as the customer
-    deliveries keep their date order.
+    A day's export is many files from two systems, and its outlier statistics need them all. So the
+    stream follows the announcements: small files ``<inbox>/ready/*.txt`` that hold a date.
     """
-    spark = warehouse.spark
-    sales = read_inbox(spark, inbox, "venta_novedades")
-    customers = read_inbox(spark, inbox, "cliente_novedades")
-    announced = customers.selectExpr("id AS idcliente", DELIVERY, "true AS is_customer")
-    sale_columns = dict(sales.dtypes)
-
-    def release(transaction: Transaction, batch: DataFrame) -> None:
-        unknown = materialize(orphan_rows(batch, warehouse.read(MASTER), "idcliente"))
-        earlier = warehouse.read(ARRIVALS, {"idcliente": "bigint", "arrived_on": "date"})
-        firsts = unknown.where("is_customer").groupBy("idcliente")
-        arriving = new_rows(firsts.agg(F.min(DELIVERY).alias("arrived_on")), earlier, "idcliente")
-        waiting = warehouse.read(HELD, sale_columns).unionByName(
-            unknown.where("is_customer IS NULL").select(*sale_columns)
-        )
-        dated = lookup(waiting, earlier.unionByName(arriving), "idcliente")
-        released = dated.where("arrived_on IS NOT NULL").selectExpr(
-            *sale_columns, f"greatest(arrived_on, {DELIVERY}) AS released_on"
-        )
-        concurrently(
-            spark,
-            lambda: transaction.append(ARRIVALS, arriving),
-            lambda: transaction.append(RELEASED, released),
-            lambda: transaction.replace(HELD, dated.where("arrived_on IS NULL").drop("arrived_on")),
-        )
-
-    both = sales.unionByName(announced, allowMissingColumns=True)
-    return StreamJob(warehouse, "await-customers", both, release)
-
-
-def delayed_sales(warehouse: Warehouse) -> DataFrame:
-    """Each sale that came before its customer, with its release date unless it is still held."""
-    shown = {"idventa": "bigint", "idcliente": "bigint", DELIVERY: "date"}
-    released = warehouse.read(RELEASED, {**shown, "released_on": "date"})
-    both = released.unionByName(warehouse.read(HELD, shown), allowMissingColumns=True)
-    return both.selectExpr(*shown, "released_on", f"datediff(released_on, {DELIVERY}) AS days_held")
+
+    name = "exports"
+
+    def announce(self, day: date) -> None:
+        """Declare that all files of a date are in the inbox."""
+        Files(self.spark, self.inbox).create_text(f"{self.folder('ready')}/{day}.txt", f"{day}\n")
+
+    def source(self) -> DataFrame:
+        lines = self.spark.readStream.text(self.folder("ready"), pathGlobFilter="*.txt")
+        return lines.where("trim(value) != ''").select(F.to_date("value").alias(DELIVERY))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        for day in delivery_dates([batch]):
+            DailyLoad(self.warehouse, day).run_from_files(f"{self.inbox}/{day}")
+
+    def result(self) -> DataFrame:
+        """The run log of the daily loads."""
+        return run_log(self.warehouse)

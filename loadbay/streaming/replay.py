@@ -1,4 +1,4 @@
-"""Feed stored tables to a streaming job, drop by drop, as if their files were arriving."""
+"""Run a streaming job over archived feeds, by laying them out as the files that they came in."""
 
 from __future__ import annotations
 
@@ -13,22 +13,23 @@ from loadbay.sources.scratch import scratch_folder
 from loadbay.streaming.inbox import StreamJob
 
 
-def replay(job: StreamJob, inbox: str, tables: Mapping[str, DataFrame], drop: Column) -> None:
-    """Deliver the tables' rows to an inbox in order of ``drop``, running the job after each.
+def replay(job: StreamJob, tables: Mapping[str, DataFrame], drop: Column) -> None:
+    """Deliver the tables' rows, unchanged, in order of ``drop``, and run the job after each drop.
 
-    The job stops between drops, so each run after the first resumes from what is stored.
+    The job stops between drops, so each run after the first resumes from what is stored. Its inbox
+    must be on the file system of the shared scratch folder.
     """
-    spark = job.warehouse.spark
-    waiting = scratch_folder(spark, "drops")
-    files = Files(spark, waiting)
+    waiting = scratch_folder(job.spark, "drops")
+    files = Files(job.spark, waiting)
 
-    def split(table: str, rows: DataFrame) -> list[str]:
-        rows.withColumn("drop", drop).write.partitionBy("drop").parquet(f"{waiting}/{table}")
-        return files.subfolders(f"{waiting}/{table}")
+    def split(table: str) -> list[str]:
+        dealt = tables[table].withColumn("drop", drop)
+        dealt.write.partitionBy("drop").parquet(f"{waiting}/{table}")
+        return [name.removeprefix("drop=") for name in files.subfolders(f"{waiting}/{table}")]
 
-    drops = concurrently(spark, *[partial(split, table, rows) for table, rows in tables.items()])
+    drops = concurrently(job.spark, *[partial(split, table) for table in tables])
     for name in sorted(set().union(*drops)):
         for table, names in zip(tables, drops):
             if name in names:
-                files.move(f"{waiting}/{table}/{name}", f"{inbox}/{table}/{name.partition('=')[2]}")
+                files.move(f"{waiting}/{table}/drop={name}", f"{job.folder(table)}/{name}")
         job.catch_up()

@@ -3,42 +3,64 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadbay.operators.changelog import INSERT, net_changes
+from loadbay.operators.membership import loaded_rows, mark_present
 from loadbay.plans.changes import CUSTOMER_LOG, records_of
 from loadbay.plans.customers import MASTER
-from loadbay.schemas import LOGGED_CUSTOMER_VALUES
-from loadbay.sources.warehouse import Transaction, Warehouse
-from loadbay.streaming.inbox import StreamJob, read_inbox
+from loadbay.schemas import CUSTOMERS, LOGGED_CUSTOMER_VALUES
+from loadbay.sources.scratch import materialize
+from loadbay.sources.warehouse import Transaction
+from loadbay.streaming.inbox import StreamJob
 
 REPLICA = "cliente_replica"
 
 
-def replica_job(warehouse: Warehouse, inbox: str) -> StreamJob:
+class ReplicaJob(StreamJob):
     """Merge each batch of the log into the replica; a customer's highest position wins.
 
     Deleted customers stay stored with the position of their delete, so that an older record that
-    comes late cannot bring them back.
+    comes late cannot bring them back. Only the files that hold a batch's customers are rewritten.
     """
 
-    def merge(transaction: Transaction, batch: DataFrame) -> None:
-        stored = _stored(warehouse)
-        records = records_of(batch, MASTER).select(*stored.columns)
-        transaction.replace(REPLICA, net_changes(stored.unionByName(records), CUSTOMER_LOG))
+    name = "replica"
 
-    return StreamJob(warehouse, "replica", read_inbox(warehouse.spark, inbox, "bitacora"), merge)
+    def source(self) -> DataFrame:
+        return records_of(self.read_inbox("bitacora"), MASTER)
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.warehouse.once(self.label(batch_id), self._merge, batch)
 
-def replicated_customers(warehouse: Warehouse) -> DataFrame:
-    """The customers that exist, each with the position of the last record applied to it."""
-    alive = _stored(warehouse).where(~CUSTOMER_LOG.deletes)
-    return alive.selectExpr("idcliente", *LOGGED_CUSTOMER_VALUES, "secuencia AS last_secuencia")
+    def result(self) -> DataFrame:
+        """The customers that exist, each with the position of the last record applied to it."""
+        stored = self.warehouse.read(REPLICA) if self._is_started() else self._initial()
+        alive = stored.where(~CUSTOMER_LOG.deletes).drop(CUSTOMER_LOG.operation)
+        return alive.withColumnRenamed("secuencia", "last_secuencia")
 
+    def _merge(self, transaction: Transaction, records: DataFrame) -> None:
+        changes = materialize(net_changes(records, CUSTOMER_LOG))
+        if self._is_started():
+            touched = self.warehouse.files_holding(
+                REPLICA, lambda rows: loaded_rows(rows, changes, "idcliente")
+            )
+            stored, replaced_files = touched.rows, touched.paths
+        else:
+            stored, replaced_files = self._initial(), ()
+        marked = mark_present(stored, "idcliente", changed=changes)
+        contested = marked.where("changed").drop("changed").unionByName(changes)
+        untouched = marked.where("NOT changed").drop("changed")
+        merged = untouched.unionByName(net_changes(contested, CUSTOMER_LOG))
+        transaction.append(REPLICA, merged, instead_of=replaced_files)
 
-def _stored(warehouse: Warehouse) -> DataFrame:
-    """The replica; before the first batch, the master as records older than any position."""
-    if REPLICA in warehouse.tables():
-        return warehouse.read(REPLICA)
-    return warehouse.read(MASTER).selectExpr(
-        "idcliente", *LOGGED_CUSTOMER_VALUES, "bigint(NULL) AS secuencia", f"'{INSERT}' AS operacion"
-    )
+    def _is_started(self) -> bool:
+        return REPLICA in self.warehouse.tables()
+
+    def _initial(self) -> DataFrame:
+        """The master, as records that are older than any position."""
+        return self.warehouse.read(MASTER, CUSTOMERS).select(
+            "idcliente",
+            *LOGGED_CUSTOMER_VALUES,
+            F.lit(None).cast("bigint").alias("secuencia"),
+            F.lit(INSERT).alias("operacion"),
+        )

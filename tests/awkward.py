@@ -27,16 +27,23 @@ ARROW_TYPES = {
 }
 COLUMNS = {**TABLES, "orders": {"o_orderkey": "bigint"}, "lineitem": {"l_orderkey": "bigint"}}
 
+
+def _null_or(texts: str) -> list[str | None]:
+    return [None, *texts.split("|")]
+
+
 HUGE = 2**63 - 1
 DELIVERIES = [date(2020, 12, 27), date(2020, 12, 30), date(2021, 1, 1)]
-ODD_PRICES = [None, *"| |0|0.0004|-5| 12.5 |+7|9000|1e3|.5|5.|1,5|12.0005|10\r|1000000000000|N/D".split("|")]
-ODD_QUANTITIES = [None, *"|\r| \r|-1| 2 \r|1\r2|500|1.5|2147483648|dos|+3|0|\t1|٣|4\n".split("|")]
-COORDINATES = [None, *"|-34,6|-58.4|34,6|58,4|-55| -61,00000000005 |1000|s/d|-1e1|-3,4,5".split("|")]
-AGES = [None, *"|30|31|30.5| 40 |50|60|61|-3|n/d|4e1|45,5|1234567".split("|")]
-PROVINCES = [None, *"|Córdela|CORDELA |Añil|Anil| Añil|Sur".split("|")]
-TOWNS = [None, *" |Peña Alta|pena alta|PEÑA ALTA  |Peña Altas|Peña Baja|Güira|guira|Gu|X|Río 😀".split("|")]
-NAMES = [None, *'|  |José Paz|JOSE PAZ |Ana Peña|Ana Pena|Sin Dato|Li "Lo"; Wu'.split("|"), "N" * 81]
-STREETS = [None, *"|Calle 1|calle 1 |Calle 2|Calle 3|Sin Dato".split("|"), "Av. " + "larga " * 30]
+SIGN_UPS = [date(2018, 1, 31), date(2018, 2, 28), date(2021, 1, 29), date(2021, 4, 27)]
+LIST_PRICES = [None, *map(Decimal, ["0", "9.5", "12", "-1"])]
+ODD_PRICES = _null_or("| |0|0.0004|-5| 12.5 |+7|9000|1e3|.5|5.|1,5|12.0005|10\r|1000000000000|N/D")
+ODD_QUANTITIES = _null_or("|\r| \r|-1| 2 \r|1\r2|500|1.5|2147483648|dos|+3|0|\t1|٣|4\n")
+COORDINATES = _null_or("|-34,6|-58.4|34,6|58,4|-55| -61,00000000005 |1000|s/d|-1e1|-3,4,5")
+AGES = _null_or("|30|31|30.5| 40 |50|60|61|-3|n/d|4e1|45,5|1234567")
+PROVINCES = _null_or("|Córdela|CORDELA |Añil|Anil| Añil|Sur")
+TOWNS = _null_or(" |Peña Alta|pena alta|PEÑA ALTA  |Peña Altas|Peña Baja|Güira|guira|Gu|X|Río 😀")
+NAMES = _null_or('|  |José Paz|JOSE PAZ |Ana Peña|Ana Pena|Sin Dato|Li "Lo"; Wu|' + "N" * 81)
+STREETS = _null_or("|Calle 1|calle 1 |Calle 2|Calle 3|Sin Dato|Av. " + "larga " * 30)
 PHONES = [None, "", "s/n", "123456", "000-1111111", "0001111111", "000 2222222", "000-3333333"]
 
 
@@ -78,7 +85,7 @@ class _Tables:
             "bitacora": self.with_copies(self.log()),
             "lineas_csv": self.lines(),
             "producto": [
-                {"idproducto": number, "precio": pick([None, *map(Decimal, ["0", "9.5", "12", "-1"])])}
+                {"idproducto": number, "precio": pick(LIST_PRICES)}
                 for number in [1, 1, 1, 2, 2, 3, 4, 5, 5, HUGE]
             ],
             "empleado": self.with_copies(
@@ -154,7 +161,7 @@ class _Tables:
             "domicilio": pick(STREETS),
             "telefono": pick(PHONES),
             "edad": pick(AGES),
-            "fecha_alta": pick([date(2018, 1, 31), date(2018, 2, 28), date(2021, 1, 29), date(2021, 4, 27)]),
+            "fecha_alta": pick(SIGN_UPS),
             "usuario_alta": pick([None, "uno", "dos"]),
             "fecha_ultima_modificacion": pick([date(2020, 1, 1)] * 3 + [date(2019, 1, 1)]),
             "usuario_ultima_modificacion": pick([None, "uno", "UNO "]),

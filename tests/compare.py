@@ -4,14 +4,37 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+@dataclass(frozen=True)
+class Result:
+    """The collected rows of a DataFrame, and their Spark types."""
+
+    table: pa.Table
+    types: dict[str, str]
+
+    @classmethod
+    def of(cls, rows: DataFrame | Result) -> Result:
+        return rows if isinstance(rows, Result) else cls(rows.toArrow(), dict(rows.dtypes))
+
+    def select(self, *names: str) -> Result:
+        return Result(self.table.select(names), {name: self.types[name] for name in names})
+
+    def drop(self, dropped: str) -> Result:
+        return self.select(*[name for name in self.types if name != dropped])
+
+    def values(self, name: str) -> list:
+        return self.table[name].to_pylist()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a folder."""
     database = duckdb.connect()
@@ -21,10 +44,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan: as adaptive execution left it, if the rows have been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def rows_of(rows: DataFrame | Result) -> list[tuple]:
     """A result as tuples, in a fixed order."""
-    table = frame.toArrow()
-    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return in_order(zip(*(column.to_pylist() for column in Result.of(rows).table.columns)))
 
 
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
@@ -37,20 +64,23 @@ def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[Iterable]) -> None:
+def assert_rows(rows: DataFrame | Result, expected: Iterable[Iterable]) -> None:
     """The same rows, as often each, in any order. Only doubles may differ, in their last digits."""
-    found, wanted = rows_of(frame), in_order(expected)
+    found, wanted = rows_of(rows), in_order(expected)
     for got, want in zip(found, wanted):
         assert len(got) == len(want) and all(map(_same, got, want)), f"got {got}, expected {want}"
     assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(
+    rows: DataFrame | Result, database: duckdb.DuckDBPyConnection, sql: str
+) -> None:
     """The same column names, types and rows as the SQL gives."""
-    relation = database.sql(sql)
+    result, relation = Result.of(rows), database.sql(sql)
     types = [SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in relation.types]
-    assert frame.dtypes == list(zip(relation.columns, types))
-    assert_rows(frame, relation.fetchall())
+    found, wanted = list(result.types.items()), list(zip(relation.columns, types))
+    assert found == wanted, f"got columns {found}, expected {wanted}"
+    assert_rows(result, relation.fetchall())
 
 
 def _same(got, want) -> bool:

@@ -1,24 +1,35 @@
-"""Fixtures: one Spark session, warehouses, and folders of tables."""
+"""Fixtures: one Spark session, warehouses, folders of tables and runs of queries."""
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from loadbay.session import build_session
 from loadbay.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.compare import connect
+from tests.runs import CLUSTER_SETTINGS, Run
+
+RUNS_AT_ONCE = 5
+
+
+def pytest_collection_modifyitems(items):
+    """Put the tests that wait for a run last, so that the others pass the time."""
+    items.sort(key=lambda item: "run" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "loadbay-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -44,13 +55,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Treat small tables like large ones: no broadcasts, and shuffles that stay in many parts."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    settings(CLUSTER_SETTINGS)
 
 
 @pytest.fixture
@@ -83,9 +88,36 @@ def empty_dir(tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["medium", "awkward", "empty"])
-def data_dir(request):
-    """Each kind of folder in turn. The awkward one is processed as on a cluster."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_on_a_cluster")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session", autouse=True)
+def started_runs(request, spark):
+    """The runs that the selected tests need. Awkward tables are processed as on a cluster.
+
+    They also get a time zone with clock changes, which must not show in any result.
+    """
+    cluster = spark.newSession()
+    for key, value in {**CLUSTER_SETTINGS, "spark.sql.session.timeZone": "America/Havana"}.items():
+        cluster.conf.set(key, value)
+    items = [item for item in request.session.items if "run" in item.fixturenames]
+    pool = ThreadPoolExecutor(RUNS_AT_ONCE)
+    yield {
+        (query, kind): pool.submit(
+            Run.of,
+            query,
+            cluster if kind == "awkward" else spark.newSession(),
+            request.getfixturevalue(f"{kind}_dir"),
+        )
+        for query, kind in dict.fromkeys(item.callspec.params["run"] for item in items)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_runs):
+    return started_runs[request.param].result()
+
+
+@pytest.fixture
+def database(run):
+    """DuckDB over the tables that the run read."""
+    with connect(run.data_dir) as connection:
+        yield connection

@@ -11,7 +11,8 @@ from loadbay.plans import summaries
 from loadbay.queries import profiles
 from loadbay.schemas import TABLES
 from loadbay.sources.tables import read_table
-from tests.compare import connect, rows_of
+from tests.compare import rows_of
+from tests.runs import ALL_KINDS, runs
 
 
 def values_of(database, table, column):
@@ -23,8 +24,9 @@ def near(count):
     return pytest.approx(count, abs=max(2, 0.05 * count))
 
 
-def test_profile_estimates_distinct_counts_and_ranks(spark, data_dir):
-    database, profile = connect(data_dir), rows_of(profiles.approx_profile_columns(spark, data_dir))
+@runs(profiles.approx_profile_columns, on=[*ALL_KINDS, "large"])
+def test_profile_estimates_distinct_counts_and_ranks(run, database):
+    profile = rows_of(run.result)
     assert len(profile) == 6
     for column, n_values, n_distinct, *points in profile:
         values = values_of(database, "venta", column)
@@ -40,15 +42,15 @@ def test_profile_estimates_distinct_counts_and_ranks(spark, data_dir):
             assert first - slack <= n_values * percent / 100 <= last + slack
 
 
-def test_frequent_values_are_all_found_and_rare_ones_never(spark, data_dir):
-    database = connect(data_dir)
+@runs(profiles.approx_frequent_values)
+def test_frequent_values_are_all_found_and_rare_ones_never(run, database):
     n_rows = len(database.sql("FROM venta_novedades"))
     counts = Counter(
         (column, str(value))
         for column in ("idventa", "idcliente", "idproducto", "precio", "cantidad")
         for value in values_of(database, "venta_novedades", column)
     )
-    found = {row[:2]: row[2] for row in rows_of(profiles.approx_frequent_values(spark, data_dir))}
+    found = {row[:2]: row[2] for row in rows_of(run.result)}
     assert {value for value, count in counts.items() if count >= 0.01 * n_rows} <= found.keys()
     for value, estimate in found.items():
         assert counts[value] >= 0.005 * n_rows
@@ -63,8 +65,9 @@ def test_frequent_values_survive_a_flood_of_distinct_ones(spark):
     assert (value, estimate) == ("-1", pytest.approx(4000, abs=1000))
 
 
-def test_distinct_customers_are_estimated_for_each_group_and_total(spark, data_dir):
-    exact = connect(data_dir).sql(
+@runs(profiles.approx_distinct_customers)
+def test_distinct_customers_are_estimated_for_each_group_and_total(run, database):
+    exact = database.sql(
         """SELECT idsucursal, year(fecha) AS anio, count(DISTINCT idcliente)
            FROM (SELECT idsucursal, fecha, idcliente FROM venta
                  UNION ALL
@@ -73,7 +76,7 @@ def test_distinct_customers_are_estimated_for_each_group_and_total(spark, data_d
            WHERE idcliente IS NOT NULL AND idsucursal IS NOT NULL
            GROUP BY CUBE (idsucursal, anio) HAVING count(*) > 0"""
     )
-    estimates = rows_of(profiles.approx_distinct_customers(spark, data_dir))
+    estimates = rows_of(run.result)
     assert {row[:2]: row[2] for row in estimates} == {r[:2]: near(r[2]) for r in exact.fetchall()}
 
 
@@ -85,20 +88,20 @@ def test_adding_the_same_sales_to_the_sketches_again_changes_nothing(spark, ware
     assert rows_of(summaries.distinct_customers(warehouse)) == once
 
 
-def test_likely_foreign_keys_are_found_with_their_containment(spark, data_dir):
-    database = connect(data_dir)
-    columns = {
+@runs(profiles.approx_foreign_key_discovery, on=[*ALL_KINDS, "large"])
+def test_likely_foreign_keys_are_found_with_their_containment(run, database):
+    ids = {
         (table, column): set(values_of(database, table, column))
         for table in ("venta", "aux_venta", "cliente", "producto", "empleado", "localidad")
         for column, kind in TABLES[table].items()
         if kind == "bigint"
     }
     exact = {
-        (".".join(child), ".".join(parent)): len(columns[child] & columns[parent]) / len(columns[child])
-        for child, parent in permutations(columns, 2)
-        if child[0] != parent[0] and columns[child]
+        (".".join(child), ".".join(parent)): len(ids[child] & ids[parent]) / len(ids[child])
+        for child, parent in permutations(ids, 2)
+        if child[0] != parent[0] and ids[child]
     }
-    found = {r[:2]: r[2] for r in rows_of(profiles.approx_foreign_key_discovery(spark, data_dir))}
+    found = {r[:2]: r[2] for r in rows_of(run.result)}
     assert {pair for pair, share in exact.items() if share >= 0.9} <= found.keys()
     for pair, estimate in found.items():
         assert exact[pair] >= 0.7 and estimate <= 1

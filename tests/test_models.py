@@ -5,7 +5,6 @@ from bisect import bisect_left, bisect_right
 from datetime import date
 from statistics import mean
 
-import pytest
 from pyspark.sql import functions as F
 
 from loadbay.models import outliers, prices
@@ -14,31 +13,26 @@ from loadbay.models.volume import forecast_daily_rows
 from loadbay.queries import learned
 from loadbay.sources.tables import read_table, read_tables
 from loadbay.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql, assert_rows, connect, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.runs import runs
 
 
-@pytest.fixture(params=["medium_dir", "large_dir"])
-def real_dir(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_every_trusted_sale_gets_a_positive_price(spark, data_dir):
-    estimates = learned.learned_price_imputation(spark, data_dir)
+@runs(learned.learned_price_imputation)
+def test_every_trusted_sale_gets_a_positive_price(run, database):
     assert_matches_sql(
-        estimates.drop("precio_estimado"),
-        connect(data_dir),
+        run.result.drop("precio_estimado"),
+        database,
         """SELECT idventa, fecha, idcanal, idproducto, precio FROM venta
            WHERE outlier = 1 AND precio > 0 AND idproducto IS NOT NULL AND fecha >= '2020-04-01'""",
     )
-    assert all(0 < row[-1] < math.inf for row in rows_of(estimates))
+    assert all(0 < price < math.inf for price in run.result.values("precio_estimado"))
 
 
-@pytest.mark.parametrize("size", ["small_dir", "medium_dir", "large_dir"])
-def test_estimated_prices_have_under_half_the_error_of_list_prices(spark, request, size):
-    folder = request.getfixturevalue(size)
-    catalogue = "SELECT idproducto, min(precio)::DOUBLE FROM producto GROUP BY 1 HAVING min(precio) > 0"
-    listed = dict(connect(folder).sql(catalogue).fetchall())
-    sales = [row for row in rows_of(learned.learned_price_imputation(spark, folder)) if row[3] in listed]
+@runs(learned.learned_price_imputation, on=["small", "medium", "large"])
+def test_estimated_prices_have_under_half_the_error_of_list_prices(run, database):
+    catalogue = "SELECT idproducto, min(precio)::DOUBLE AS p FROM producto GROUP BY 1 HAVING p > 0"
+    listed = dict(database.sql(catalogue).fetchall())
+    sales = [row for row in rows_of(run.result) if row[3] in listed]
     model_error = mean(abs(row[5] / float(row[4]) - 1) for row in sales)
     list_error = mean(abs(listed[row[3]] / float(row[4]) - 1) for row in sales)
     assert model_error <= list_error / 2
@@ -61,68 +55,75 @@ SELECT idlocalidad, avg(latitud), avg(longitud) FROM cliente
 WHERE latitud <> 0 AND longitud <> 0 AND idlocalidad <> 0 AND fecha_alta < '2019-01-01' GROUP BY 1
 """
 TO_PLACE = """
-FROM cliente WHERE latitud <> 0 AND longitud <> 0 AND (idlocalidad = 0 OR fecha_alta >= '2019-01-01')
+FROM cliente
+WHERE latitud <> 0 AND longitud <> 0 AND (idlocalidad = 0 OR fecha_alta >= '2019-01-01')
 """
 
 
-def test_every_located_customer_gets_a_known_town(spark, data_dir):
-    database, placed = connect(data_dir), learned.learned_locality_imputation(spark, data_dir)
-    assert_matches_sql(placed["idcliente", "idlocalidad"], database, f"SELECT idcliente, idlocalidad {TO_PLACE}")
+@runs(learned.learned_locality_imputation)
+def test_every_located_customer_gets_a_known_town(run, database):
+    copied = run.result.drop("idlocalidad_estimada")
+    assert_matches_sql(copied, database, f"SELECT idcliente, idlocalidad {TO_PLACE}")
     towns = {row[0] for row in database.sql(KNOWN_TOWNS).fetchall()}
-    assert {row[2] for row in rows_of(placed)} <= towns
+    assert set(run.result.values("idlocalidad_estimada")) <= towns
 
 
-def test_towns_are_estimated_as_well_as_by_the_nearest_mean_position(spark, real_dir):
-    database = connect(real_dir)
+@runs(learned.learned_locality_imputation, on=["medium", "large"])
+def test_towns_are_estimated_as_well_as_by_the_nearest_mean_position(run, database):
     centres = {town: position for town, *position in database.sql(KNOWN_TOWNS).fetchall()}
     positions = database.sql(f"SELECT idcliente, latitud::DOUBLE, longitud::DOUBLE {TO_PLACE}")
     nearest = {
         customer: min(centres, key=lambda town, at=position: math.dist(centres[town], at))
         for customer, *position in positions.fetchall()
     }
-    placed = [r for r in rows_of(learned.learned_locality_imputation(spark, real_dir)) if r[1] in centres]
+    placed = [row for row in rows_of(run.result) if row[1] in centres]
     accuracy = mean(town == estimate for _, town, estimate in placed)
     assert accuracy >= mean(town == nearest[customer] for customer, town, _ in placed) - 0.02
 
 
-def test_every_day_of_december_gets_a_forecast(spark, data_dir):
-    forecast = rows_of(learned.learned_daily_volume(spark, data_dir))
-    counts = dict(connect(data_dir).sql("SELECT fecha, count(*) FROM venta_novedades GROUP BY 1").fetchall())
+@runs(learned.learned_daily_volume)
+def test_every_day_of_december_gets_a_forecast(run, database):
+    forecast = rows_of(run.result)
+    counts = dict(database.sql("SELECT fecha, count(*) FROM venta_novedades GROUP BY 1").fetchall())
     days = [date(2020, 12, day) for day in range(1, 32)]
     assert [row[:2] for row in forecast] == [(day, counts.get(day, 0)) for day in days]
     assert all(0 <= row[2] < math.inf for row in forecast)
 
 
-def test_the_forecast_beats_the_overall_and_the_recent_mean(spark, real_dir):
-    means = connect(real_dir).sql(
+@runs(learned.learned_daily_volume, on=["medium", "large"])
+def test_the_forecast_beats_the_overall_and_the_recent_mean(run, database):
+    means = database.sql(
         """SELECT count(*) / (DATE '2020-12-01' - min(fecha)),
                count(*) FILTER (fecha >= '2020-11-03') / 28
            FROM venta_novedades WHERE fecha < '2020-12-01'"""
     )
-    forecast = rows_of(learned.learned_daily_volume(spark, real_dir))
+    forecast = rows_of(run.result)
     error = mean(abs(actual - expected) for _, actual, expected in forecast)
     for constant in means.fetchall()[0]:
         assert error < mean(abs(actual - constant) for _, actual, _ in forecast)
 
 
 def test_the_forecast_ignores_the_days_that_it_forecasts(spark, medium_dir):
-    feed, month = read_table(spark, medium_dir, "venta_novedades"), (date(2020, 12, 1), date(2020, 12, 31))
+    feed = read_table(spark, medium_dir, "venta_novedades")
+    month = date(2020, 12, 1), date(2020, 12, 31)
     blind = forecast_daily_rows(feed.where("fecha < '2020-12-01'"), "fecha", *month)
     assert_rows(forecast_daily_rows(feed, "fecha", *month), rows_of(blind))
 
 
-def test_every_later_sale_gets_a_score(spark, data_dir):
-    scored = learned.learned_outlier_score(spark, data_dir)
+@runs(learned.learned_outlier_score)
+def test_every_later_sale_gets_a_score(run, database):
     assert_matches_sql(
-        scored.drop("score"),
-        connect(data_dir),
-        "SELECT idventa, fecha, idproducto, precio, cantidad, outlier FROM venta WHERE year(fecha) > 2019",
+        run.result.drop("score"),
+        database,
+        """SELECT idventa, fecha, idproducto, precio, cantidad, outlier
+           FROM venta WHERE year(fecha) > 2019""",
     )
-    assert all(0 <= row[-1] <= 1 for row in rows_of(scored))
+    assert all(0 <= score <= 1 for score in run.result.values("score"))
 
 
-def test_outliers_score_above_other_sales(spark, real_dir):
-    scored = rows_of(learned.learned_outlier_score(spark, real_dir)["outlier", "score"])
+@runs(learned.learned_outlier_score, on=["medium", "large"])
+def test_outliers_score_above_other_sales(run):
+    scored = rows_of(run.result.select("outlier", "score"))
     normal = sorted(score for flag, score in scored if flag == 1)
     beaten = [bisect_left(normal, s) + bisect_right(normal, s) for flag, s in scored if flag == 0]
     assert mean(beaten) / (2 * len(normal)) >= 0.9
@@ -137,12 +138,12 @@ def test_a_stored_outlier_model_scores_a_sale_on_its_own(spark, warehouse, mediu
     assert set(rows_of(alone)) <= set(rows_of(outliers.score(reopened, unflagged, products)))
 
 
-def test_learned_screens_count_failures_on_both_feeds(spark, data_dir):
-    database = connect(data_dir)
-    results = learned.learned_quality_screens(spark, data_dir).collect()
+@runs(learned.learned_quality_screens)
+def test_learned_screens_count_failures_on_both_feeds(run, database):
+    results = rows_of(run.result.select("table_name", "n_rows", "n_failed"))
     assert bool(results) == bool(len(database.sql("FROM venta")))
-    for result in results:
-        assert 0 <= result.n_failed <= result.n_rows == len(database.table(result.table_name))
+    for table, n_rows, n_failed in results:
+        assert 0 <= n_failed <= n_rows == len(database.table(table))
 
 
 def test_learned_screens_pass_more_of_the_same_and_catch_each_kind_of_damage(spark):

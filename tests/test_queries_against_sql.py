@@ -1,33 +1,26 @@
 """Every query whose result SQL can state, compared with that SQL."""
 
-import inspect
-import pkgutil
 from importlib import import_module
+from importlib.util import find_spec
 
-import pytest
+from loadbay.queries import by_name, quality, quality_sql
+from tests.compare import assert_matches_sql
+from tests.runs import runs
 
-from loadbay import queries
-from loadbay.queries import quality, quality_sql
-from tests.compare import assert_matches_sql, connect
 
+def sql_of(query):
+    """The constant of the query's name in the SQL module beside it, if there is one."""
+    module = f"{query.__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
-def stated_queries():
-    """Pairs of a query and the constant of the same name in the SQL module beside it."""
-    for module in pkgutil.iter_modules(queries.__path__, "loadbay.queries."):
-        if module.name.endswith("_sql"):
-            statements = vars(import_module(module.name))
-            code = import_module(module.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(code, inspect.isfunction):
-                if name.upper() in statements:
-                    yield pytest.param(query, statements[name.upper()], id=name)
 
+@runs(*filter(sql_of, by_name().values()))
+def test_query_matches_its_sql(run, database):
+    assert_matches_sql(run.result, database, sql_of(run.query))
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), connect(data_dir), sql)
 
-
-def test_audit_dimension_has_one_key_per_outcome(spark, data_dir):
-    dimension = quality.audit_dimension(spark, data_dir)
-    assert_matches_sql(dimension.drop("audit_key"), connect(data_dir), quality_sql.AUDIT_OUTCOMES)
-    assert dimension.select("audit_key").dropna().distinct().count() == dimension.count()
+@runs(quality.audit_dimension)
+def test_audit_dimension_has_one_key_per_outcome(run, database):
+    assert_matches_sql(run.result.drop("audit_key"), database, quality_sql.AUDIT_OUTCOMES)
+    keys = run.result.values("audit_key")
+    assert len(set(keys) - {None}) == len(keys)

@@ -13,26 +13,29 @@ from loadbay.plans.combinations import random_sales
 from loadbay.queries import reports
 from loadbay.queries.facts_sql import REFRESH_FACT_FULL
 from loadbay.sources.tables import read_table, read_tables
-from tests.compare import assert_rows, connect, rows_of
+from tests.compare import assert_rows, rows_of
+from tests.runs import ALL_KINDS, runs
 
 
 def about(mean):
     return pytest.approx(mean, abs=5 + 5 * math.sqrt(mean))
 
 
-def test_preview_shows_ten_stored_rows(spark, data_dir):
-    stored = Counter(connect(data_dir).sql(REFRESH_FACT_FULL).fetchall())
-    shown = Counter(rows_of(reports.preview_sales(spark, data_dir)))
+@runs(reports.preview_sales)
+def test_preview_shows_ten_stored_rows(run, database):
+    stored = Counter(database.sql(REFRESH_FACT_FULL).fetchall())
+    shown = Counter(rows_of(run.result))
     assert shown <= stored and shown.total() == min(10, stored.total())
 
 
-def test_sales_are_sampled_at_the_rate_in_every_year_and_product(spark, large_dir):
-    stored = connect(large_dir).sql("FROM venta").fetchall()
-    kept = rows_of(reports.bernoulli_sample_sales(spark, large_dir))
+@runs(reports.bernoulli_sample_sales, on=[*ALL_KINDS, "large"])
+def test_sales_are_sampled_at_the_rate_in_every_year_and_product(run, database):
+    stored = database.sql("FROM venta").fetchall()
+    kept = rows_of(run.result)
     assert Counter(kept) <= Counter(stored)
     for group in (lambda _: "all", lambda row: row[1].year, lambda row: row[7]):
-        sampled = Counter(map(group, kept))
-        assert all(sampled[name] == about(0.003 * n) for name, n in Counter(map(group, stored)).items())
+        sampled, sizes = Counter(map(group, kept)), Counter(map(group, stored))
+        assert all(sampled[name] == about(0.003 * size) for name, size in sizes.items())
 
 
 def test_a_row_sample_follows_the_seed_and_not_the_split(spark, medium_dir):
@@ -48,26 +51,26 @@ def test_a_rate_outside_zero_to_one_is_refused(spark):
         bernoulli_sample(spark.range(1), 1.5, seed=1)
 
 
-def test_random_sales_draw_from_the_three_tables(spark, data_dir):
-    database = connect(data_dir)
+@runs(reports.sample_combinations)
+def test_random_sales_draw_from_the_three_tables(run, database):
     customers, products, employees = (
         database.sql(sql).fetchall()
         for sql in ("SELECT idcliente FROM cliente", "FROM producto", "FROM empleado")
     )
-    sales = rows_of(reports.sample_combinations(spark, data_dir))
+    sales = rows_of(run.result)
     assert len(sales) == about(0.0000007 * len(customers) * len(products) * len(employees))
     assert {row[3:4] for row in sales} <= set(customers)
     assert {row[4:6] for row in sales} <= set(employees)
     assert {row[6:8] for row in sales} <= set(products)
 
 
-def test_delivery_channel_and_quantity_are_independent_with_half_shares_at_the_ends(spark, medium_dir):
+def test_drawn_columns_are_independent_with_half_shares_at_the_ends(spark, medium_dir):
     sales = rows_of(reports.sample_combinations(spark, medium_dir, rate=0.0001))
     drawn = Counter(((row[1] - row[0]).days, row[2], row[8]) for row in sales)
     delays, thirds = {0: 0.1, 1: 0.2, 2: 0.2, 3: 0.2, 4: 0.2, 5: 0.1}, {1: 0.25, 2: 0.5, 3: 0.25}
     assert drawn == {
-        (delay, channel, quantity): about(len(sales) * delays[delay] * thirds[channel] * thirds[quantity])
-        for delay, channel, quantity in product(delays, thirds, thirds)
+        (delay, channel, units): about(len(sales) * delays[delay] * thirds[channel] * thirds[units])
+        for delay, channel, units in product(delays, thirds, thirds)
     }
 
 

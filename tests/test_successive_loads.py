@@ -2,14 +2,18 @@
 
 from collections import Counter
 
+import pytest
+
 from loadbay.queries import facts, loads, streams
 from loadbay.queries.customers_sql import merged_customers
 from loadbay.queries.loads_sql import SALE_COLUMNS, daily_batch, exception_entries, screened_sales
-from tests.compare import assert_matches_sql, assert_rows, connect, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.runs import runs
 
 
-def changeable(data_dir):
-    database = connect(data_dir)
+@pytest.fixture
+def database(database):
+    """The same DuckDB, with the warehouse's tables made changeable."""
     for table in ("venta", "cliente", "aux_venta"):
         database.execute(f"CREATE TABLE copied AS FROM {table}; DROP VIEW {table}")
         database.execute(f"ALTER TABLE copied RENAME TO {table}")
@@ -23,8 +27,9 @@ def deliveries(database, *feeds):
         yield day, *[f"(FROM {feed} WHERE fecha_archivo = DATE '{day}')" for feed in feeds]
 
 
-def test_backfill_equals_one_daily_load_after_another(spark, data_dir):
-    database, expected = changeable(data_dir), []
+@runs(loads.backfill_daily_loads)
+def test_backfill_equals_one_daily_load_after_another(run, database):
+    expected = []
     for day, customers, sales in deliveries(database, "cliente_novedades", "venta_novedades"):
         for part in ("master", "logged", "malformed", "orphaned", "appended"):
             database.execute(
@@ -44,35 +49,40 @@ def test_backfill_equals_one_daily_load_after_another(spark, data_dir):
             """CREATE OR REPLACE TABLE cliente AS SELECT * EXCLUDE (accion) FROM day_master;
             INSERT INTO venta FROM day_appended; INSERT INTO aux_venta FROM day_logged"""
         )
-    assert_rows(loads.backfill_daily_loads(spark, data_dir), expected)
+    assert_rows(run.result, expected)
 
 
-def test_streamed_sales_equal_one_load_after_another(spark, data_dir):
-    database, expected = changeable(data_dir), []
+@runs(streams.stream_sales_load)
+def test_streamed_sales_equal_one_load_after_another(run, database):
+    expected = []
     for day, sales in deliveries(database, "venta_novedades"):
         database.execute(f"CREATE OR REPLACE TABLE screened AS {screened_sales(sales)}")
         appended = f"SELECT {SALE_COLUMNS}, outlier FROM screened"
         expected += [(*row, day) for row in database.sql(appended).fetchall()]
         database.execute(f"INSERT INTO venta {appended}")
         database.execute(f"INSERT INTO aux_venta {exception_entries('screened')}")
-    assert_rows(streams.stream_sales_load(spark, data_dir), expected)
+    assert_rows(run.result, expected)
 
 
-def test_streamed_customers_equal_one_merge_after_another(spark, data_dir):
-    database, updates = changeable(data_dir), Counter()
+@runs(streams.stream_customer_upsert)
+def test_streamed_customers_equal_one_merge_after_another(run, database):
+    updates = Counter()
     for _, customers in deliveries(database, "cliente_novedades"):
-        database.execute(f"CREATE OR REPLACE TABLE merged AS {merged_customers('cliente', customers)}")
-        updates.update(row[0] for row in database.sql("FROM merged WHERE accion = 'updated'").fetchall())
+        merged = merged_customers("cliente", customers)
+        database.execute(f"CREATE OR REPLACE TABLE merged AS {merged}")
+        updated = database.sql("SELECT idcliente FROM merged WHERE accion = 'updated'").fetchall()
+        updates.update(customer for (customer,) in updated)
         database.execute("CREATE OR REPLACE TABLE cliente AS SELECT * EXCLUDE (accion) FROM merged")
     expected = [(*row, updates[row[0]]) for row in database.sql("FROM cliente").fetchall()]
-    assert_rows(streams.stream_customer_upsert(spark, data_dir), expected)
+    assert_rows(run.result, expected)
 
 
-def test_dated_facts_hold_each_sale_once_under_keys_that_identify_its_parts(spark, data_dir):
-    loaded = facts.load_fact_inicial(spark, data_dir)
+@runs(facts.load_fact_inicial)
+def test_dated_facts_hold_each_sale_once_under_keys_that_identify_its_parts(run, database):
+    loaded = run.result
     assert_matches_sql(
         loaded.select("idfecha", "fecha", "idsucursal", "idproducto", "carga"),
-        connect(data_dir),
+        database,
         """SELECT idfecha, fecha, idsucursal, idproducto, if(year(fecha) <= 2019, 1, 2) AS carga
            FROM venta JOIN calendario USING (fecha)""",
     )
