@@ -17,6 +17,7 @@ from loadbay.functions.dates import register_tenure_months
 from loadbay.operators.audit import Stamp
 from loadbay.plans import changes, corrections, daily, facts, maintenance, trails
 from loadbay.plans.sales import SALES_TABLE
+from loadbay.plans.staging import has_exports
 from loadbay.schemas import TABLES, WAREHOUSE_TABLES
 from loadbay.session import build_session
 from loadbay.sources.files import Files
@@ -64,6 +65,9 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse)
     batch = daily.DailyLoad(warehouse, options.date, options.fail_on_orphans)
     if options.inbox:
+        # A mistyped folder would otherwise finish the date with nothing loaded.
+        if not (batch.is_started() or has_exports(spark, options.inbox)):
+            raise LoadError(f"{options.inbox} holds no customer or sales files")
         batch.run_from_files(options.inbox)
     else:
         batch.run(*read_feeds(spark, options.feeds))

@@ -33,7 +33,9 @@ def new_rows(feed: DataFrame, target: DataFrame, on: str | Sequence[str]) -> Dat
 
 def loaded_rows(feed: DataFrame, target: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Feed rows whose key is in the target: all that ``new_rows`` leaves out."""
-    return mark_present(feed, on, _loaded=target).where("_loaded").drop("_loaded")
+    key = _PackedKey(feed, on)
+    marked = key.mark(feed, key.bitmaps({"_loaded": target}), how="inner")
+    return marked.where("_loaded").drop("_loaded")
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -92,7 +94,7 @@ class _PackedKey:
         words = union_all(bits, fill_missing=True).groupBy(*self._leading, "_word")
         return words.agg(*[united(name).alias(name) for name in tables])
 
-    def mark(self, rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    def mark(self, rows: DataFrame, bitmaps: DataFrame, how: str = "left") -> DataFrame:
         """Add each bitmap column to the rows, as a boolean that says if the row's bit is set."""
         picks = [*self._leading, "_word"]
         marks = {
@@ -100,5 +102,5 @@ class _PackedKey:
             for name in bitmaps.columns
             if name not in picks
         }
-        joined = lookup(rows.withColumn("_word", self._word), bitmaps, picks)
+        joined = lookup(rows.withColumn("_word", self._word), bitmaps, picks, how)
         return joined.withColumns(marks).drop("_word")

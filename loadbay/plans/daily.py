@@ -88,11 +88,15 @@ class DailyLoad:
 
     def finish(self) -> None:
         """Append the prepared sales, unless that was done before."""
-        if not self.warehouse.is_done(self._prepared_label):
+        if not self.is_started():
             raise UnfinishedBatch(f"the load of {self.batch_date} was never prepared")
         self.warehouse.once(self._finished_label, self._append_sales)
         log.info("the load of %s is finished", self.batch_date)
 
+    def is_started(self) -> bool:
+        """Whether the first step is published, after which the feeds are no longer needed."""
+        return self.warehouse.is_done(self._prepared_label)
+
     def is_finished(self) -> bool:
         """Whether the warehouse holds all of this batch."""
         return self.warehouse.is_done(self._finished_label)

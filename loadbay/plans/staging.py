@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
@@ -23,6 +23,7 @@ from loadbay.sources.delimited import (
     valid_rows,
     write_lines,
 )
+from loadbay.sources.files import Files
 from loadbay.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,6 +39,10 @@ class Source:
     layout: Layout
     table: str
 
+    def files_in(self, inbox: str) -> str:
+        """The glob pattern of this source's exports."""
+        return f"{inbox}/{self.name}*"
+
 
 SALES_FILES = Source(
     "ventas", Layout(SALES_FEED, ",", max_lengths=SALES_FEED_LENGTHS), "venta_novedades"
@@ -50,6 +55,11 @@ CUSTOMER_FILES = Source(
 SOURCES = (CUSTOMER_FILES, SALES_FILES)
 
 
+def has_exports(spark: SparkSession, inbox: str) -> bool:
+    """Whether any source has sent a file to an inbox."""
+    return any(Files(spark, inbox).any_match(source.files_in(inbox)) for source in SOURCES)
+
+
 def stage_files(
     transaction: Transaction, inbox: str, sources: Sequence[Source] = SOURCES
 ) -> list[DataFrame]:
@@ -83,7 +93,7 @@ def _lines_of(lines: DataFrame, source: Source) -> DataFrame:
 
 def _stage(transaction: Transaction, inbox: str, source: Source) -> tuple[DataFrame, DataFrame]:
     """Write one source's staging table, and return it and the invalid lines."""
-    parsed = read_delimited(transaction.spark, f"{inbox}/{source.name}*", source.layout)
+    parsed = read_delimited(transaction.spark, source.files_in(inbox), source.layout)
     staged = transaction.replace(source.table, valid_rows(parsed))
     log.info("staged %d rows of %s", staged.count(), source.name)
     return staged, rejected_lines(parsed)

@@ -44,6 +44,7 @@ PROVINCES = _null_or("|Córdela|CORDELA |Añil|Anil| Añil|Sur")
 TOWNS = _null_or(" |Peña Alta|pena alta|PEÑA ALTA  |Peña Altas|Peña Baja|Güira|guira|Gu|X|Río 😀")
 NAMES = _null_or('|  |José Paz|JOSE PAZ |Ana Peña|Ana Pena|Sin Dato|Li "Lo"; Wu|' + "N" * 81)
 STREETS = _null_or("|Calle 1|calle 1 |Calle 2|Calle 3|Sin Dato|Av. " + "larga " * 30)
+DAMAGE = ['"open', '"a"b', 'a"b', '""', " 1", "+1", "2021-02-30", "2021-1-1", "9" * 19, "300"]
 PHONES = [None, "", "s/n", "123456", "000-1111111", "0001111111", "000 2222222", "000-3333333"]
 
 
@@ -88,9 +89,7 @@ class _Tables:
                 {"idproducto": number, "precio": pick(LIST_PRICES)}
                 for number in [1, 1, 1, 2, 2, 3, 4, 5, 5, HUGE]
             ],
-            "empleado": self.with_copies(
-                [{"idsucursal": self.branch(), "codigoempleado": pick([1, 2, 3])} for _ in range(12)]
-            ),
+            "empleado": self.with_copies([self.employee() for _ in range(12)]),
             "aux_localidad": [
                 {
                     "provincia_original": pick([*PROVINCES, "Sin Dato"]),
@@ -100,8 +99,8 @@ class _Tables:
                 for _ in range(25)
             ],
             "localidad": [
-                {"idlocalidad": number, "latitud": self.degrees(None), "longitud": self.degrees(None)}
-                for number in range(4)
+                {"idlocalidad": town, "latitud": self.degrees(None), "longitud": self.degrees(None)}
+                for town in range(4)
             ],
             "calendario": [
                 {"idfecha": HUGE - number, "fecha": date(2019, 11, 1) + timedelta(number)}
@@ -124,6 +123,9 @@ class _Tables:
     def branch(self) -> int | None:
         return self.pick([1, 1, 2, 3001, None, HUGE])
 
+    def employee(self) -> dict:
+        return {"idsucursal": self.branch(), "codigoempleado": self.pick([1, 2, 3])}
+
     def degrees(self, *others) -> Decimal | None:
         return self.pick([*map(Decimal, ["0", "-34.6", "-58.4", "-0.00000001", "-55"]), *others])
 
@@ -244,8 +246,7 @@ class _Tables:
         fields = ["" if row[name] is None else str(row[name]).replace("\n", "") for name in names]
         if source == "clientes":
             fields = [pick([text, '"' + text.replace('"', '""') + '"']) for text in fields]
-        damage = ['"open', '"a"b', 'a"b', '""', " 1", "+1", "2021-02-30", "2021-1-1", "9" * 19, "300"]
         if self.random.random() < 0.25:
-            fields[self.random.randrange(len(fields))] = pick([*damage, "x" * 31, separator])
-        whole = separator.join(fields)
-        return pick([whole] * 15 + [whole + "\r"] * 10 + ["", "\r", whole[:20], separator.join(names)])
+            fields[self.random.randrange(len(fields))] = pick([*DAMAGE, "x" * 31, separator])
+        whole, header = separator.join(fields), separator.join(names)
+        return pick([whole] * 15 + [whole + "\r"] * 10 + ["", "\r", whole[:20], header])

@@ -94,9 +94,10 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def write_table(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one Parquet file with rows of a declared table to a folder."""
+    """Add a Parquet file with rows of a declared table to a folder, hidden until it is whole."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(_arrow(name, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def stock(warehouse: Warehouse, **tables: Iterable[Mapping]) -> Warehouse:

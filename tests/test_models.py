@@ -161,8 +161,9 @@ def test_learned_screens_pass_more_of_the_same_and_catch_each_kind_of_damage(spa
         "IF(id % 20 = 2, 'n/a', code) AS code",
         "IF(id % 20 = 3, -1, amount) AS amount",
     )
+    alerts = run_screens(damaged, screens).where("alert")
     assert_rows(
-        run_screens(damaged, screens).where("alert")["column_name", "screen", "n_failed", "example"],
+        alerts["column_name", "screen", "n_failed", "example"],
         [
             ("id", "null", 200, None),
             ("channel", "value", 200, "7"),
