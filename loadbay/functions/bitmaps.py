@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _POSITION_BITS = 6
-_POSITION_MASK = 2**_POSITION_BITS - 1
+IDS_PER_WORD = 2**_POSITION_BITS
 
 
 def word_of(column: str) -> Column:
@@ -21,7 +21,7 @@ def word_of(column: str) -> Column:
 
 def bit_of(column: str) -> Column:
     """The bitmap that holds just this id."""
-    return F.expr(f"shiftleft(1L, int(`{column}` & {_POSITION_MASK}))")
+    return F.expr(f"shiftleft(1L, int(`{column}` & {IDS_PER_WORD - 1}))")
 
 
 def united(bitmap: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Combinations of many conditions, with SQL's three-valued logic."""
+"""Putting expressions together: many conditions as one, and costly values computed once."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -17,3 +18,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """One or more conditions joined by AND."""
     return reduce(operator.and_, conditions)
+
+
+def computed_once(value: Column) -> Column:
+    """The same value, for a column that is costly and filtered on.
+
+    The optimizer copies an ordinary column's whole expression into every later filter. That doubles
+    the work and can make the generated code too long to be compiled. It never copies a generator.
+    """
+    return F.explode(F.array(value))

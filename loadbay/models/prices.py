@@ -31,6 +31,8 @@ CHANNEL_TERMS = "modelo_precio_canal"
 CHANNEL_PENALTY, LEVEL_PENALTY, GROWTH_PENALTY = 10, 2, 20
 # A log price further than this from the shared trend is taken for an error.
 MAX_RESIDUAL = 0.5
+# Log prices are counted in steps of this size, so a median has 35,000 values to hold at most.
+PRICE_STEP = 0.001
 
 
 def trusted_prices(sales: DataFrame) -> DataFrame:
@@ -40,10 +42,13 @@ def trusted_prices(sales: DataFrame) -> DataFrame:
 
 def train(warehouse: Warehouse, sales: DataFrame, products: DataFrame, before: date) -> None:
     """Fit the model on the sales before a date, which are read once, and store it."""
+    step = F.rint(F.ln("precio") / PRICE_STEP).alias("step")
     medians = (
         trusted_prices(sales.where(F.col("fecha") < before))
-        .groupBy("idproducto", "idcanal", _quarters_since(before).alias("t"))
-        .agg(F.percentile_approx(F.ln("precio"), 0.5, 200).alias("y"))
+        .groupBy("idproducto", "idcanal", _quarters_since(before).alias("t"), step)
+        .count()
+        .groupBy("idproducto", "idcanal", "t")
+        .agg((F.percentile("step", 0.5, F.col("count")) * PRICE_STEP).alias("y"))
     )
     cells = materialize(lookup(medians, _log_list_prices(products), "idproducto"))
     quarters = cells.groupBy("t").agg(_median("y - listed", "ratio"), _median("y", "typical"))

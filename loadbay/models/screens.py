@@ -8,14 +8,16 @@ a feed raises an alert only by failing clearly more often.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Iterator, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import as_text, shape_of
-from loadbay.operators.screens import Screen, null_screen, range_screen, value_screen
-from loadbay.operators.sketches import commonest
+from loadbay.operators.screens import Screen, failures, null_screen, range_screen, value_screen
+from loadbay.operators.sketches import commonest, quantiles, sketch_table, value_count
 from loadbay.sources.tables import empty_table, small_table
 
 SCREEN_COLUMNS = {
@@ -41,7 +43,8 @@ RESULT_COLUMNS = {
 
 MIN_ROWS = 30
 MAX_NULL_SHARE = 0.05
-MAX_LISTED = 64
+# A screen lists at most this many values or formats, found by a sketch with this many counters.
+MAX_LISTED, COUNTERS = 64, 4000
 # Values or formats must be this common to be allowed, and together cover this much of a column.
 MIN_VALUE_SHARE, MIN_PATTERN_SHARE, MIN_COVERAGE = 0.005, 0.01, 0.9
 # A range spans these quantiles, widened on each side by this part of its width.
@@ -52,14 +55,12 @@ ALERT_SIGMAS = 4
 
 def learn_screens(loaded: DataFrame, measures: Collection[str]) -> DataFrame:
     """A table of screens for all the columns, of which ``measures`` get ranges and not lists."""
-    types = dict(loaded.dtypes)
-    sketches = [_sketch(name, types[name], name in measures) for name in loaded.columns]
-    n_rows, *profiles = loaded.agg(F.count("*"), *sketches).first()
+    n_rows, profiles = _profile(loaded, measures)
     rules = [
         {**dict.fromkeys(SCREEN_COLUMNS), "column_name": name, "loaded_rows": n_rows, **rule}
-        for name, profile in zip(loaded.columns, profiles)
-        if profile.n_values >= MIN_ROWS
-        for rule in _rules(profile.asDict(), n_rows)
+        for name, profile in profiles.items()
+        if profile["n_values"] >= MIN_ROWS
+        for rule in _rules(profile, n_rows)
     ]
     if rules:
         failures = loaded.agg(*[F.count_if(_screen(rule).fails) for rule in rules]).first()
@@ -69,44 +70,62 @@ def learn_screens(loaded: DataFrame, measures: Collection[str]) -> DataFrame:
 
 def run_screens(feed: DataFrame, screens: DataFrame) -> DataFrame:
     """One row per learned screen: how often the feed fails it, an example, and whether to worry."""
-    results = []
-    for rule in (row.asDict() for row in screens.collect()):
-        screen = _screen(rule)
-        results.append(
-            F.struct(
-                F.lit(rule["column_name"]).alias("column_name"),
-                F.lit(rule["screen"]).alias("screen"),
-                F.lit(screen.name).alias("rule"),
-                F.lit(rule["loaded_rows"]).alias("loaded_rows"),
-                F.lit(rule["loaded_failures"]).alias("loaded_failures"),
-                F.count_if(screen.fails).alias("n_failed"),
-                F.min(F.when(screen.fails, as_text(screen.value))).alias("example"),
-            )
-        )
-    if not results:
+    rules = [row.asDict() for row in screens.collect()]
+    if not rules:
         return empty_table(feed.sparkSession, RESULT_COLUMNS)
-    counted = feed.agg(F.expr("count(*) AS n_rows"), F.array(*results).alias("results"))
-    shares = counted.select("n_rows", F.inline("results")).selectExpr(
-        "*",
-        "loaded_failures / loaded_rows AS loaded_share",
-        "try_divide(n_failed, n_rows) AS failed_share",
-        "(loaded_failures + n_failed) / (loaded_rows + n_rows) AS pooled",
-    )
-    error = "sqrt(pooled * (1 - pooled) * (1 / loaded_rows + try_divide(1, n_rows)))"
-    alert = f"coalesce(failed_share - loaded_share > {ALERT_SIGMAS} * {error}, false)"
-    return shares.withColumn("alert", F.expr(alert)).select(*RESULT_COLUMNS)
-
-
-def _sketch(name: str, data_type: str, is_measure: bool) -> Column:
-    """A struct of fixed size that holds all that the rules need to know about a column."""
-    parts = {"n_values": F.count(name)}
-    if is_measure:
-        parts["span"] = F.percentile_approx(F.col(name).cast("double"), list(RANGE_QUANTILES), 1000)
-    else:
-        parts["values"] = commonest(as_text(F.col(name)), MAX_LISTED + 1)
-    if data_type == "string":
-        parts["shapes"] = commonest(shape_of(name), MAX_LISTED + 1)
-    return F.struct(*[part.alias(label) for label, part in parts.items()])
+    numbered = [replace(_screen(rule), name=str(number)) for number, rule in enumerate(rules)]
+    tallies = failures(feed, numbered, []).groupBy("screen").agg(F.count("*"), F.min("bad_value"))
+    failed = {int(number): (count, example) for number, count, example in tallies.collect()}
+    n_rows = feed.count()
+    results = [
+        _result(rule, n_rows, *failed.get(number, (0, None))) for number, rule in enumerate(rules)
+    ]
+    return small_table(feed.sparkSession, results, RESULT_COLUMNS)
+
+
+def _result(rule: dict, n_rows: int, n_failed: int, example: str | None) -> dict:
+    """A screen's outcome. The alert is a one-sided test of two proportions."""
+    loaded_share = rule["loaded_failures"] / rule["loaded_rows"]
+    failed_share, alert = None, False
+    if n_rows:
+        failed_share = n_failed / n_rows
+        pooled = (rule["loaded_failures"] + n_failed) / (rule["loaded_rows"] + n_rows)
+        error = math.sqrt(pooled * (1 - pooled) * (1 / rule["loaded_rows"] + 1 / n_rows))
+        alert = failed_share - loaded_share > ALERT_SIGMAS * error
+    return {
+        "column_name": rule["column_name"],
+        "screen": rule["screen"],
+        "rule": _screen(rule).name,
+        "loaded_share": loaded_share,
+        "n_rows": n_rows,
+        "n_failed": n_failed,
+        "failed_share": failed_share,
+        "example": example,
+        "alert": alert,
+    }
+
+
+def _profile(loaded: DataFrame, measures: Collection[str]) -> tuple[int, dict[str, dict]]:
+    """The row count and, in a fixed size per column, all that the rules need to know."""
+    wanted = {}
+    for name, data_type in loaded.dtypes:
+        value = F.col(name)
+        wanted[name, "n_values"] = value_count(value)
+        if name in measures:
+            wanted[name, "span"] = quantiles(value, RANGE_QUANTILES)
+        else:
+            wanted[name, "values"] = commonest(value, MAX_LISTED + 1, COUNTERS)
+        if data_type == "string":
+            wanted[name, "shapes"] = commonest(shape_of(value), MAX_LISTED + 1, COUNTERS)
+    named = {f"{name}_{part}": sketch for (name, part), sketch in wanted.items()}
+    sketched = sketch_table(loaded, {"n_rows": value_count(F.lit(1)), **named}).first()
+    if sketched is None:
+        return 0, {}
+    n_rows, *estimates = sketched
+    profiles = {name: {} for name in loaded.columns}
+    for (name, part), estimate in zip(wanted, estimates):
+        profiles[name][part] = estimate
+    return n_rows, profiles
 
 
 def _rules(profile: dict, n_rows: int) -> Iterator[dict]:

@@ -24,9 +24,10 @@ def extract_after(source: DataFrame, column: str, watermark: date | None) -> Dat
     return source if watermark is None else source.where(F.col(column) > watermark)
 
 
-def extract_between(source: DataFrame, column: str, first: date, last: date) -> DataFrame:
-    """Rows dated in a range, both days included."""
-    return source.where(F.col(column).between(first, last))
+def extract_between(source: DataFrame, column: str, first: date | None, last: date) -> DataFrame:
+    """Rows dated in a range, both days included, or all up to ``last`` without a first day."""
+    through_last = source.where(F.col(column) <= last)
+    return through_last if first is None else through_last.where(F.col(column) >= first)
 
 
 def version_diff(old: DataFrame, new: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import latest_per_key, lookup
-from loadbay.operators.membership import mark_present, new_rows
-from loadbay.operators.ordering import with_previous_in_log
+from loadbay.operators.membership import mark_present
+from loadbay.operators.windows import with_previous_in_log
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
@@ -46,11 +46,6 @@ def new_images(changes: DataFrame, log: LogLayout) -> DataFrame:
     return changes.where(~log.deletes).select(log.key, *log.values)
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, log: LogLayout) -> DataFrame:
-    """The target after net changes: each changed key ends with one row or none."""
-    return new_rows(target, changes, log.key).unionByName(new_images(changes, log))
-
-
 def before_images(records: DataFrame, base: DataFrame, log: LogLayout) -> DataFrame:
     """Each update and delete once per row that it hit, with that row's values as struct ``old``.
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import permutations
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
 from loadbay.operators.counts import union_all
+from loadbay.operators.joins import lookup
+from loadbay.operators.membership import mark_present
+from loadbay.sources.scratch import materialize
 from loadbay.sources.tables import small_table
 
 
@@ -59,35 +62,84 @@ def foreign_key_candidates(child: DataFrame, parents: Mapping[str, DataFrame]) -
 def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ordered pair of columns, whether the first determines the second, and how nearly.
 
-    Each unordered pair of columns is counted once and serves both directions. A value's *strays*
-    are its rows outside its commonest partner: the fewest that must go for the dependency to hold.
+    For the dependency to hold, each value can keep only the rows of its commonest partner. That is
+    one row unless the two occur together twice, so only repeated values and pairs are followed up.
     """
-    number = {pair: index for index, pair in enumerate(permutations(columns, 2))}
     values = _in_one_type(rows, columns)
-    cells = [
-        cell
-        for (a, b), forth in number.items()
-        if forth < number[b, a]
-        for cell in (F.lit(forth), F.lit(number[b, a]), values[a], values[b])
+    counts = materialize(_repeated_values(values))
+    repeated = counts.where("count > 1").drop("n_values")
+    per_column = counts.groupBy("a").agg(
+        F.sum("n_values").alias("n_values"),
+        F.count("value").alias("n_repeated"),
+        F.sum(F.col("count") - 1).alias("n_repeats"),
+    )
+    totals = {row.a: row.asDict() for row in per_column.collect()}
+    most_varied = max(totals, key=lambda a: totals[a]["n_values"], default=0)
+    partners = _commonest_partners(values, repeated, most_varied)
+    kept = (
+        lookup(partners, repeated, ["a", "value"], "inner")
+        .groupBy("a", "b")
+        .agg(
+            F.count_if(F.col("together") == F.col("count")).alias("n_faithful"),
+            F.sum(F.col("together") - 1).alias("n_kept"),
+        )
+    )
+    nothing = dict.fromkeys(per_column.columns, 0)
+    pairs = [
+        {**totals.get(a, nothing), "a": a, "b": b, "determinant": one, "dependent": other}
+        for (a, one), (b, other) in permutations(enumerate(columns), 2)
     ]
-    measured = (
-        rows.select(F.stack(F.lit(len(number) // 2), *cells).alias("forth", "back", "a", "b"))
-        .groupBy("forth", "back", "a", "b")
-        .count()
-        .selectExpr("stack(2, forth, a, back, b) AS (pair, value)", "count")
+    return _for_every_pair(pairs, kept).selectExpr(
+        "determinant",
+        "dependent",
+        "n_values",
+        "n_repeated - n_faithful AS n_violating",
+        "n_repeats - n_kept AS rows_to_remove",
+        "n_repeated = n_faithful AS holds",
+    )
+
+
+def _repeated_values(values: DataFrame) -> DataFrame:
+    """The ``count`` of each repeated ``value`` of column ``a``.
+
+    A column's ``n_values`` single values share one row, with a null value and a count of 1.
+    """
+    return (
+        values.select(F.posexplode(F.array(*values.columns)).alias("a", "value"))
         .where("value IS NOT NULL")
-        .groupBy("pair", "value")
-        .agg((F.sum("count") - F.max("count")).alias("strays"))
-        .groupBy("pair")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.count_if(F.col("strays") > 0).alias("n_violating"),
-            F.sum("strays").alias("rows_to_remove"),
+        .groupBy("a", "value")
+        .count()
+        .groupBy("a", F.when(F.col("count") > 1, F.col("value")).alias("value"), "count")
+        .agg(F.count("*").alias("n_values"))
+    )
+
+
+def _commonest_partners(values: DataFrame, repeated: DataFrame, most_varied: int) -> DataFrame:
+    """How often a ``value`` of column ``a`` occurs ``together`` with one of column ``b``, if twice.
+
+    Each unordered pair of columns is counted once and serves both directions. The most varied
+    column is usually all but unique, so it is paired only on the rows where it repeats or is null.
+    """
+    names, varied = values.columns, values.columns[most_varied]
+    repeats = repeated.where(F.col("a") == most_varied).select(F.col("value").alias(varied))
+    unordered = list(combinations(range(len(names)), 2))
+    cells = ", ".join(f"{a}, {b}, `{names[a]}`, `{names[b]}`" for a, b in unordered)
+    return (
+        mark_present(values, varied, _repeats=repeats)
+        .selectExpr(
+            f"_repeats OR `{varied}` IS NULL AS paired",
+            f"stack({len(unordered)}, {cells}) AS (left, right, left_value, right_value)",
+        )
+        .where(f"paired OR {most_varied} NOT IN (left, right)")
+        .groupBy("left", "right", "left_value", "right_value")
+        .count()
+        .where("count > 1")
+        .selectExpr(
+            "stack(2, left, right, left_value, right, left, right_value) AS (a, b, value)", "count"
         )
+        .groupBy("a", "b", "value")
+        .agg(F.max("count").alias("together"))
     )
-    pairs = [{"pair": pair, "determinant": a, "dependent": b} for (a, b), pair in number.items()]
-    reported = _for_every_pair(pairs, measured).drop("pair")
-    return reported.withColumn("holds", F.col("n_violating") == 0)
 
 
 def _for_every_pair(pairs: Sequence[Mapping], measured: DataFrame) -> DataFrame:
@@ -101,12 +153,10 @@ def _as_map(values: Mapping[str, Column]) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
 
 
-def _in_one_type(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+def _in_one_type(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns as integers if that keeps their values apart, and else as text."""
-    kinds = {name: rows.schema[name].dataType for name in columns}
-    if not all(isinstance(kind, IntegralType | DateType) for kind in kinds.values()):
-        return {name: F.col(name).cast("string") for name in columns}
-    return {
-        name: (F.unix_date(name) if kind == DateType() else F.col(name)).cast("bigint")
-        for name, kind in kinds.items()
-    }
+    dates = [name for name in columns if rows.schema[name].dataType == DateType()]
+    values = rows.withColumns({name: F.unix_date(name) for name in dates}).select(*columns)
+    all_integers = all(isinstance(field.dataType, IntegralType) for field in values.schema)
+    shared_type = "bigint" if all_integers else "string"
+    return values.select(*[F.col(name).cast(shared_type) for name in columns])

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.changelog import LogLayout
 from loadbay.operators.joins import lookup
-from loadbay.operators.ordering import OrderedGroups
+from loadbay.operators.windows import OrderedGroups, following, previous, running_total
+from loadbay.sources.scratch import materialize
 
 
 def version_history(base: DataFrame, records: DataFrame, log: LogLayout) -> DataFrame:
@@ -31,10 +32,12 @@ def version_history(base: DataFrame, records: DataFrame, log: LogLayout) -> Data
     # A record read twice repeats the image before it, so this filter also drops the copies.
     changes = (
         OrderedGroups.of(events, [log.key], ["valid_from", log.position])
-        .with_previous("before", F.struct("image"))
+        .with_columns(before=previous(F.struct("image")))
         .where(~F.equal_null("image", "before.image"))
-        .with_next("after", F.struct("valid_from"))
-        .with_running_total("version_no", F.isnotnull("image").cast("int"))
+        .with_columns(
+            after=following(F.struct("valid_from")),
+            version_no=running_total(F.isnotnull("image").cast("int")),
+        )
     )
     return changes.rows.where("image IS NOT NULL").selectExpr(
         log.key, "CAST(version_no AS INT)", "image.*", "valid_from", "after.valid_from AS valid_to"
@@ -57,32 +60,37 @@ def attach_version(
 ) -> DataFrame:
     """Add the values of the key's version that was valid at the start of each row's day.
 
-    Rows are never paired with all versions of their key. The distinct days asked for are sorted in
-    among the versions that span a midnight, and each takes the version before it. A key has at most
-    one of either per calendar day, however many rows or changes it has.
+    Rows are never paired with all versions of their key. Only versions that span a midnight count,
+    so a key has at most one per calendar day, however often it changed. They are sorted into one
+    timeline per key, which a single many-to-one join hands to each row for a binary search.
     """
-
-    def before(end: str) -> Column:
-        return F.coalesce(F.col(day) < F.col(end), F.lit(True))
-
-    versions = history.select(
-        key,
-        _next_midnight("valid_from").alias(day),
-        F.struct(_next_midnight("valid_to").alias("_ends"), *values).alias("_version"),
-    ).where(before("_version._ends"))
-    asked = rows.select(key, day).dropna().distinct()
-    timeline = (
-        Window.partitionBy(key)
-        .orderBy(day, F.isnull("_version"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts, ends = _next_midnight("valid_from"), _next_midnight("valid_to")
+    version = F.struct(starts.alias("_starts"), ends.alias("_ends"), *values)
+    timelines = (
+        history.where(F.coalesce(starts < ends, F.lit(True)))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(version)).alias("_timeline"))
     )
-    answers = (
-        versions.unionByName(asked, allowMissingColumns=True)
-        .withColumn("_valid", F.last("_version", ignorenulls=True).over(timeline))
-        .where(F.isnull("_version") & F.isnotnull("_valid") & before("_valid._ends"))
-        .select(key, day, *[f"_valid.{name}" for name in values])
+    still_valid = F.coalesce(F.col(day) < F.col("_version._ends"), F.lit(True))
+    return (
+        lookup(rows, materialize(timelines), key)
+        .withColumn("_version", _last_started(F.col("_timeline"), F.col(day)))
+        .withColumns({name: F.when(still_valid, F.col(f"_version.{name}")) for name in values})
+        .drop("_timeline", "_version")
     )
-    return lookup(rows, answers, [key, day])
+
+
+def _last_started(timeline: Column, day: Column) -> Column:
+    """The last version that starts on or before a day, found in steps of falling powers of two."""
+
+    def step(n_started: Column, exponent: Column) -> Column:
+        further = n_started + F.pow(F.lit(2), exponent).cast("int")
+        # A null start is the first version, which has always been valid, or lies past the end.
+        started = F.coalesce(F.try_element_at(timeline, further)["_starts"] <= day, further == 1)
+        return F.when(started, further).otherwise(n_started)
+
+    exponents = F.sequence(F.ceil(F.log2(F.array_size(timeline))), F.lit(0))
+    return F.get(timeline, F.aggregate(exponents, F.lit(0), step) - 1)
 
 
 def _next_midnight(moment: str) -> Column:

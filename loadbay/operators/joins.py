@@ -23,16 +23,15 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of a table that has at most one row per key. A null key matches nothing.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
-    table that was just aggregated by the key would be joined in place and leave the hot key in one
-    task. So its key is restated as ``greatest(key, key)``, which gives it a shuffle of its own
-    unless it is broadcast.
+    Adaptive execution splits a hot key only if the join has its shuffles to itself, and Spark would
+    share them with an aggregation or join on the same key just before or after. So both sides are
+    joined on a copy of the key that the optimizer does not recognise: ``greatest(key, key)``.
     """
     keys = as_list(on)
-    restated = [f"greatest(`{key}`, `{key}`) AS `{key}`" for key in keys]
-    added = [f"`{name}`" for name in table.columns if name not in keys]
-    joined = rows.join(table.selectExpr(*restated, *added), keys, how)
-    return joined.selectExpr(*[f"`{name}`" for name in rows.columns], *added)
+    copies = [f"_on_{key}" for key in keys]
+    copied = [f"greatest(`{key}`, `{key}`) AS `{copy}`" for key, copy in zip(keys, copies)]
+    values = table.selectExpr("*", *copied).drop(*keys)
+    return rows.selectExpr("*", *copied).join(values, copies, how).drop(*copies)
 
 
 def lowest_per_key(table: DataFrame, on: str | Sequence[str], value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.logic import any_of
+from loadbay.functions.logic import any_of, computed_once
 from loadbay.functions.text import as_text, fold, names_where
 from loadbay.operators.membership import new_rows
 
@@ -51,32 +51,33 @@ def when_newer(modified: str) -> Column:
     return F.when(new > old, UPDATED).when(new < old, STALE)
 
 
-def compare(
-    target: DataFrame, feed: DataFrame, key: str, tracked: Collection[str], verdict: Column
-) -> DataFrame:
-    """Each feed row as the target would hold it, its ``_action``, and structs ``old`` and ``new``.
+def compare(target: DataFrame, feed: DataFrame, key: str, verdict: Column) -> DataFrame:
+    """Each key of the feed with its ``_action``, and its rows as structs ``old`` and ``new``.
 
-    An unseen key is inserted whole. An updated row takes the tracked columns from the feed and
-    keeps its others. Keys must be unique and non-null on both sides.
+    Keys must be unique and non-null on both sides.
     """
-
-    def merged(name: str) -> str:
-        takes_feed = f"'{INSERTED}', '{UPDATED}'" if name in tracked else f"'{INSERTED}'"
-        return f"IF({ACTION} IN ({takes_feed}), new.`{name}`, old.`{name}`) AS `{name}`"
-
     action = F.coalesce(F.when(F.isnull("old"), INSERTED), verdict, F.lit(UNCHANGED))
-    decided = _paired(target, feed, key, "right").withColumn(ACTION, action)
-    return decided.selectExpr(*map(merged, target.columns), ACTION, "old", "new")
+    return _paired(target, feed, key, "right").withColumn(ACTION, computed_once(action))
 
 
-def apply_comparison(target: DataFrame, compared: DataFrame, key: str) -> DataFrame:
+def apply_comparison(
+    target: DataFrame, compared: DataFrame, key: str, tracked: Collection[str]
+) -> DataFrame:
     """The next version of the target, with each row's ``_action``. Nothing is deleted.
 
-    ``compared`` is read twice, so store it first.
+    An unseen key is inserted whole. An updated row takes the tracked columns from the feed and
+    keeps its others. ``compared`` is read twice, so store it first.
     """
-    changes = compared.where(F.col(ACTION) != UNCHANGED).select(*target.columns, ACTION)
+
+    def merged(name: str) -> Column:
+        takes_feed = [INSERTED, UPDATED] if name in tracked else [INSERTED]
+        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        return F.when(action.isin(takes_feed), new).otherwise(old).alias(name)
+
+    action = F.col(ACTION)
+    changes = compared.where(action != UNCHANGED)
     untouched = new_rows(target, changes, key).withColumn(ACTION, F.lit(UNCHANGED))
-    return untouched.unionByName(changes)
+    return untouched.unionByName(changes.select(*map(merged, target.columns), ACTION))
 
 
 def changed_values(
@@ -114,10 +115,12 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         {name: ~F.equal_null(f"old.{name}", f"new.{name}") for name in old.columns if name != key}
     )
     kind = F.when(F.isnull("old"), INSERTED).when(F.isnull("new"), DELETED).otherwise(UPDATED)
-    compared = _paired(old, new, key, "full").select(
-        key, kind.alias("change_type"), F.when(kind == UPDATED, changed).alias("changed_columns")
+    columns = computed_once(F.when(kind == UPDATED, changed))
+    return (
+        _paired(old, new, key, "full")
+        .select(key, kind.alias("change_type"), columns.alias("changed_columns"))
+        .where("NOT changed_columns <=> ''")
     )
-    return compared.where("NOT changed_columns <=> ''")
 
 
 def _paired(old: DataFrame, new: DataFrame, key: str, how: str) -> DataFrame:

@@ -1,22 +1,20 @@
-"""Row numbers, running totals and neighbours, without giving one task a whole table or group.
+"""Row numbers and top rows, without giving one task a whole table.
 
-A window function sorts each of its groups in a single task. Here the order is first cut into
-slices, windows run within a slice, and one summary row per slice carries the result across.
+``row_number`` over a table sorts it in a single task. Here the order is cut into slices, and each
+slice learns from the sizes of those before it where its numbers start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.sources.scratch import materialize
 
 SLICE = "_slice"
 POSITION = "_position"
-BLOCK_BITS = 16
 
 
 def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -32,7 +30,10 @@ def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
 
 
 def number_slices(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Put consecutive numbers, as the first column, on the stored rows of ``sort_into_slices``."""
+    """Put consecutive numbers, as the first column, on the stored rows of ``sort_into_slices``.
+
+    One row per slice is collected.
+    """
     slices = stored.groupBy(SLICE).agg(F.min(POSITION), F.count("*")).collect()
     shifts = [0] * (max((row[SLICE] for row in slices), default=0) + 1)
     for index, first_position, size in sorted(slices):
@@ -53,102 +54,3 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: s
     """The first rows of an order with their places. Each task keeps ``count`` rows at most."""
     best = rows.orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
-
-
-def with_previous_in_log(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    value: Column,
-    name: str,
-    block_bits: int = BLOCK_BITS,
-) -> DataFrame:
-    """Add the non-null ``value`` of the key's previous row, by a unique integer log position.
-
-    Such positions need no sampled slices: a block of ``2 ** block_bits`` of them holds at most as
-    many rows. Rows look back within their block; then only the two ends of each block meet, so a
-    key that fills a third of the log sends two rows per block to one task.
-    """
-    block = F.shiftright(position, block_bits)
-    within = Window.partitionBy(*keys, block).orderBy(position)
-    inside = F.lag(position).over(within).isNotNull() & F.lead(position).over(within).isNotNull()
-    blocked = rows.withColumns({name: F.lag(value).over(within), "_inner": F.when(inside, block)})
-    across = Window.partitionBy(*keys, "_inner").orderBy(position)
-    return blocked.withColumn(name, F.coalesce(name, F.lag(value).over(across))).drop("_inner")
-
-
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Window functions over groups of any size, in any order.
-
-    The rows are sorted by group and order, so a group takes as many slices as its size asks for.
-    All windows share one shuffle by group and slice.
-    """
-
-    sliced: DataFrame
-    keys: Sequence[str]
-    split_groups: Sequence[int]
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-    ) -> OrderedGroups:
-        """Sort and store the rows, and find the hashes of the groups that span slices."""
-        sliced = materialize(sort_into_slices(rows, [*keys, *order]))
-        group = F.xxhash64(*keys)
-        ends = sliced.groupBy(SLICE).agg(
-            F.min_by(group, POSITION).alias("opens"), F.max_by(group, POSITION).alias("closes")
-        )
-        slices = sorted(ends.collect())
-        split = {one.closes for one, after in zip(slices, slices[1:]) if one.closes == after.opens}
-        return cls(sliced, keys, sorted(split))
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows with the columns added so far."""
-        return self.sliced.drop(SLICE, POSITION)
-
-    def where(self, condition: Column) -> OrderedGroups:
-        """Keep some rows; later windows see only those."""
-        return replace(self, sliced=self.sliced.where(condition))
-
-    def with_previous(self, name: str, value: Column) -> OrderedGroups:
-        """Add the non-null ``value`` of the group's previous row; null on its first row."""
-        carried = self._carry(F.max_by(value, POSITION), lambda last, w: F.lag(last).over(w))
-        return self._add(name, carried, F.coalesce(F.lag(value).over(self._window()), "_carried"))
-
-    def with_next(self, name: str, value: Column) -> OrderedGroups:
-        """Add the non-null ``value`` of the group's next row; null on its last row."""
-        carried = self._carry(F.min_by(value, POSITION), lambda first, w: F.lead(first).over(w))
-        return self._add(name, carried, F.coalesce(F.lead(value).over(self._window()), "_carried"))
-
-    def with_running_total(self, name: str, amount: Column) -> OrderedGroups:
-        """Add the sum of a non-null integer over the group's rows up to and including this one."""
-        carried = self._carry(
-            F.sum(amount),
-            lambda subtotal, w: F.sum(subtotal).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        so_far = F.sum(amount).over(self._window().rowsBetween(Window.unboundedPreceding, 0))
-        return self._add(name, carried, so_far + F.zeroifnull("_carried"))
-
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(POSITION)
-
-    def _add(self, name: str, carried: DataFrame, value: Column) -> OrderedGroups:
-        return replace(self, sliced=carried.withColumn(name, value).drop("_carried"))
-
-    def _carry(self, summary: Column, across: Callable[[Column, WindowSpec], Column]) -> DataFrame:
-        """Attach, as ``_carried``, what a row's group hands over from its other slices."""
-        if not self.split_groups:
-            return self.sliced.withColumn("_carried", F.lit(None))
-        group = F.struct(*self.keys)
-        summaries = (
-            self.sliced.where(F.xxhash64(*self.keys).isin(self.split_groups))
-            .groupBy(group.alias("_group"), F.col(SLICE).alias("_at"))
-            .agg(summary.alias("_carried"))
-        )
-        slices = Window.partitionBy("_group").orderBy("_at")
-        handed = summaries.withColumn("_carried", across(F.col("_carried"), slices))
-        # Only the first and last group of a slice can be split: two rows per shuffle partition.
-        meets = (group == F.col("_group")) & (F.col(SLICE) == F.col("_at"))
-        return self.sliced.join(F.broadcast(handed), meets, "left").drop("_group", "_at")

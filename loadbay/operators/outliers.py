@@ -128,10 +128,16 @@ def clip_until_stable(rows: DataFrame, by: str, measure: str, sigmas: int = SIGM
 
 
 def _spreads(rows: DataFrame, by: str, measures: Sequence[str]) -> DataFrame:
-    """Each group's ``n_rows``, and the array ``spreads`` with one element per measure."""
-    sums = F.array(*[exact_sums(_in_units(rows, measure)) for measure in measures])
-    return rows.groupBy(by).agg(
-        F.count("*").alias("n_rows"), F.transform(sums, spread).alias("spreads")
+    """Each group's ``n_rows``, and the array ``spreads`` with one element per measure.
+
+    Equal rows are counted first, since counting is several times cheaper than exact decimal sums.
+    """
+    sums = F.array(*[exact_sums(_in_units(rows, name), F.col("count")) for name in measures])
+    return (
+        rows.groupBy(by, *measures)
+        .count()
+        .groupBy(by)
+        .agg(F.sum("count").alias("n_rows"), F.transform(sums, spread).alias("spreads"))
     )
 
 

@@ -11,20 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import lookup
-from loadbay.operators.ordering import OrderedGroups
+from loadbay.operators.windows import OrderedGroups, group_total, running_total
 
 
 def ranked_values(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Rank a table that has the row count ``n`` of each group and distinct value.
 
     ``last_rank`` is the rank of the value's last row, from 1, among the group's ``n_values``
-    non-null values. A null value takes no ranks. The group columns must not be null.
+    non-null values. A null value takes no ranks.
     """
+    taken = F.when(F.isnull(value), 0).otherwise(F.col("n"))
     ordered = OrderedGroups.of(counts, by, [value])
-    ranks_taken = F.expr(f"IF(`{value}` IS NULL, 0, n)")
-    sizes = ordered.rows.groupBy(*by).agg(F.sum(ranks_taken).alias("n_values"))
-    return lookup(ordered.with_running_total("last_rank", ranks_taken).rows, sizes, by)
+    return ordered.with_columns(last_rank=running_total(taken), n_values=group_total(taken)).rows
 
 
 def value_at(value: str, rank: Column) -> Column:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.functions.numbers import total
 from loadbay.functions.randomness import uniform
 from loadbay.functions.text import as_text
 from loadbay.operators.counts import union_all
@@ -17,57 +19,111 @@ from loadbay.sources.scratch import materialize
 
 # 2**15 HyperLogLog registers give a standard error near 0.6% in at most 32 kB.
 DISTINCT_SKETCH_BITS = 15
-# A percentile's rank is off by at most the number of values divided by this.
-PERCENTILE_ACCURACY = 4000
+# A KLL sketch of this size misplaces a percentile by under 0.04% of the values, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 8192
 # With this many sampled values, a share has a standard error of 1.1% at most.
 CONTAINMENT_SAMPLE = 2000
+# The sketches of up to a million tasks meet in this many groups before they meet in one.
+MERGE_GROUPS = 1000
+
+
+@dataclass(frozen=True)
+class Sketch:
+    """An estimate as two aggregates: ``build`` sums up rows, and ``finish`` such summaries."""
+
+    build: Column
+    finish: Callable[[Column], Column]
+
+
+def value_count(value: Column) -> Sketch:
+    """The exact number of non-null values."""
+    return Sketch(F.count(value), total)
+
+
+def distinct_count(value: Column) -> Sketch:
+    """The estimated number of distinct non-null values."""
+    return Sketch(
+        F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS),
+        lambda parts: F.hll_sketch_estimate(F.hll_union_agg(parts)),
+    )
+
+
+def quantiles(value: Column, fractions: Sequence[float]) -> Sketch:
+    """An array of the values that stand near these fractions of the order; null without values."""
+
+    def finish(parts: Column) -> Column:
+        merged = F.kll_merge_agg_double(parts, QUANTILE_SKETCH_SIZE)
+        points = F.kll_sketch_get_quantile_double(merged, F.lit(list(fractions)))
+        return F.when(F.kll_sketch_get_n_double(merged) > 0, points)
+
+    return Sketch(F.kll_sketch_agg_double(value.cast("double"), QUANTILE_SKETCH_SIZE), finish)
+
+
+def commonest(value: Column, reported: int, counters: int) -> Sketch:
+    """An array of the commonest values, as text ``item`` and estimated ``count``.
+
+    A count is off by at most ``3.5 / counters`` of the rows, whatever their order.
+    """
+
+    def shown(top: Column) -> Column:
+        return F.struct(as_text(top["item"]).alias("item"), top["count"].alias("count"))
+
+    def finish(parts: Column) -> Column:
+        merged = F.call_function("approx_top_k_combine", parts, F.lit(counters))
+        return F.transform(F.call_function("approx_top_k_estimate", merged, F.lit(reported)), shown)
+
+    return Sketch(F.call_function("approx_top_k_accumulate", value, F.lit(counters)), finish)
+
+
+def sketch_table(rows: DataFrame, sketches: Mapping[str, Sketch]) -> DataFrame:
+    """One row with each named estimate, from one scan; no row if the table is empty.
+
+    Merging takes two steps, or a single task would have to read the sketches of all others.
+    """
+    groups = rows.groupBy(F.pmod(F.spark_partition_id(), MERGE_GROUPS))
+    parts = groups.agg(*[sketch.build.alias(name) for name, sketch in sketches.items()])
+    estimates = [sketch.finish(F.col(name)).alias(name) for name, sketch in sketches.items()]
+    # Without a group, idle tasks would hand on empty sketches, which approx_top_k_combine cannot.
+    return parts.groupBy(F.lit(True).alias("_all")).agg(*estimates).drop("_all")
 
 
 def approx_profile(
     rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Value counts, estimated distinct counts and percentiles of numeric columns, in one scan."""
-    fractions = [percent / 100 for percent in percentiles]
-
-    def profile(name: str) -> Column:
-        value = F.col(name)
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
-        points = F.percentile_approx(value.cast("double"), fractions, PERCENTILE_ACCURACY)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n_values"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-            *[points[index].alias(f"p{percent}") for index, percent in enumerate(percentiles)],
+    """Value counts, estimated distinct counts and percentiles of numeric columns."""
+    sketches, profiles = {}, []
+    for name in columns:
+        sketches[f"{name}_values"] = value_count(F.col(name))
+        sketches[f"{name}_distinct"] = distinct_count(F.col(name))
+        sketches[f"{name}_points"] = quantiles(F.col(name), [p / 100 for p in percentiles])
+        profiles.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.col(f"{name}_values").alias("n_values"),
+                F.col(f"{name}_distinct").alias("approx_distinct"),
+                *[F.col(f"{name}_points")[i].alias(f"p{p}") for i, p in enumerate(percentiles)],
+            )
         )
-
-    return rows.select(F.inline(F.array(*map(profile, columns))))
-
-
-def commonest(value: Column, reported: int, counters: int = 10_000) -> Column:
-    """An aggregate: the estimated ``item`` and ``count`` of a column's commonest values."""
-    return F.call_function("approx_top_k", value, F.lit(reported), F.lit(counters))
+    # A row of nulls changes no estimate, and gives an empty table a profile too.
+    blank = rows.sparkSession.range(1, numPartitions=1).select()
+    padded = rows.select(*columns).unionByName(blank, allowMissingColumns=True)
+    return sketch_table(padded, sketches).select(F.inline(F.array(*profiles)))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """Every non-null value that fills ``share`` of the rows, and none under half of that.
 
-    A frequent-items sketch with ``m`` counters miscounts by at most ``3.5 / m`` of the rows,
-    whatever their order. It is sized to miss by under a quarter of ``share``.
+    The sketch is sized to miss by under a quarter of ``share``, and the cut is made half way.
     """
     reported, counters = math.ceil(2 / share) + 1, math.ceil(40 / share)
-
-    def shown(top: Column) -> Column:
-        return F.struct(as_text(top["item"]).alias("value_text"), top["count"].alias("approx_rows"))
-
-    items = [F.transform(commonest(F.col(name), reported, counters), shown) for name in columns]
-    by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*items))
+    sketches = {name: commonest(F.col(name), reported, counters) for name in columns}
     return (
-        rows.agg(F.count("*").alias("n"), by_column.alias("by_column"))
-        .select("n", F.explode("by_column").alias("column_name", "items"))
-        .select("n", "column_name", F.inline("items"))
-        .where(F.isnotnull("value_text") & (F.col("approx_rows") >= 0.75 * share * F.col("n")))
-        .drop("n")
+        sketch_table(rows.select(*columns), {"_n_rows": value_count(F.lit(1)), **sketches})
+        .unpivot("_n_rows", list(columns), "column_name", "items")
+        .select("_n_rows", "column_name", F.inline("items").alias("value_text", "approx_rows"))
+        .where(F.isnotnull("value_text"))
+        .where(F.col("approx_rows") >= 0.75 * share * F.col("_n_rows"))
+        .drop("_n_rows")
     )
 
 

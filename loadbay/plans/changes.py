@@ -14,7 +14,7 @@ from loadbay.operators import changelog
 from loadbay.operators.changelog import LogLayout
 from loadbay.operators.counts import union_all
 from loadbay.operators.history import version_history
-from loadbay.operators.membership import loaded_rows
+from loadbay.operators.membership import loaded_rows, new_rows
 from loadbay.plans.customers import MASTER
 from loadbay.plans.facts import FACTS
 from loadbay.plans.summaries import MONTHLY_SUMMARY, adjust_monthly_summary
@@ -46,10 +46,10 @@ def merge_into_facts(transaction: Transaction, changes: DataFrame) -> DataFrame:
     warehouse = transaction.warehouse
     touched = warehouse.files_holding(FACTS, lambda facts: loaded_rows(facts, changes, "idventa"))
     replaced = loaded_rows(touched.rows, changes, "idventa")
-    merged = cluster_by_day(changelog.apply_changes(touched.rows, changes, FACT_LOG))
+    added = changelog.new_images(changes, FACT_LOG)
+    merged = new_rows(touched.rows, changes, "idventa").unionByName(cluster_by_day(added))
     writes = [lambda: transaction.append(FACTS, merged, instead_of=touched.paths)]
     if MONTHLY_SUMMARY in warehouse.tables():
-        added = changelog.new_images(changes, FACT_LOG)
         summary = adjust_monthly_summary(warehouse.read(MONTHLY_SUMMARY), replaced, added)
         writes.append(lambda: transaction.replace(MONTHLY_SUMMARY, summary))
     concurrently(transaction.spark, *writes)

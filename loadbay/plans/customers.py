@@ -114,11 +114,12 @@ def merge_customers(
         lambda: materialize(_findings(warehouse, master, feed, rules)),
         lambda: transaction.append(WITHOUT_ID, without_id),
     )
-    replaced = findings.where("replaced IS NOT NULL").select("replaced.*")
-    unresolved = findings.where("place IS NOT NULL").select("idcliente", "place.*")
+    next_master = apply_comparison(master, findings, "idcliente", TRACKED)
+    replaced = findings.where(F.col(ACTION) == UPDATED).select("old.*")
+    unresolved = findings.where(_without_town()).select("new.*").select("idcliente", *PLACE)
     merged, (changed, without_town) = concurrently(
         transaction.spark,
-        lambda: transaction.replace(MASTER, apply_comparison(master, findings, "idcliente")),
+        lambda: transaction.replace(MASTER, next_master),
         lambda: transaction.append_each({REPLACED: replaced, WITHOUT_TOWN: unresolved}),
     )
     counts = counts_side_by_side(
@@ -190,21 +191,16 @@ def compare_with_last_snapshot(warehouse: Warehouse, feed: DataFrame) -> DataFra
 def _findings(
     warehouse: Warehouse, master: DataFrame, feed: DataFrame, rules: MergeRules
 ) -> DataFrame:
-    """The compared customers that change the master or need a report: few of a daily snapshot.
-
-    ``replaced`` is the version that an update overwrites, and ``place`` an unknown town as sent.
-    """
+    """The compared customers that change the master or need a report: few of a daily snapshot."""
     cleaned = clean_customers(feed, warehouse.read(SPELLINGS))
     if rules.fill_coordinates:
         cleaned = impute_coordinates(cleaned, warehouse.read(LOCALITIES))
-    compared = compare(master, cleaned, "idcliente", TRACKED, rules.verdict())
+    compared = compare(master, cleaned, "idcliente", rules.verdict())
     action = F.col(ACTION)
     if not rules.insert_new:
         compared = compared.where(action != INSERTED)
-    place = F.struct(*[F.col(f"new.{name}").alias(name) for name in PLACE])
-    return compared.select(
-        *CUSTOMERS,
-        ACTION,
-        F.when(action == UPDATED, F.col("old")).alias("replaced"),
-        F.when(F.col("new.idlocalidad") == UNRESOLVED, place).alias("place"),
-    ).where((action != UNCHANGED) | F.isnotnull("place"))
+    return compared.where((action != UNCHANGED) | _without_town())
+
+
+def _without_town() -> Column:
+    return F.col("new.idlocalidad") == UNRESOLVED

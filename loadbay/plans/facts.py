@@ -121,7 +121,7 @@ def reprice_outliers(
             .transform(update_where, matches, {"precio": F.col("_list_price")})
             .select(*SALES_FACTS, "_entry")
         )
-        stored = transaction.append(FACTS, cluster_by_day(updated), instead_of=touched.paths)
+        stored = transaction.append(FACTS, updated, instead_of=touched.paths)
         entries = audit_entries(stored.where("_entry IS NOT NULL").select("_entry.*"), stamp)
         audit = transaction.append(REPRICE_AUDIT, entries)
         require_equal(matched=touched.n_matches, audited=audit.count())
@@ -139,8 +139,8 @@ def reload_dates(
     with warehouse.transaction() as transaction:
         touched = warehouse.files_holding(table, lambda rows: rows.where(in_range), years)
         outside = touched.rows.where(~in_range | F.isnull("fecha"))
-        reloaded = outside.unionByName(extract_between(source, "fecha", first, last))
-        transaction.append(table, cluster_by_day(reloaded), instead_of=touched.paths)
+        extracted = cluster_by_day(extract_between(source, "fecha", first, last))
+        transaction.append(table, outside.unionByName(extracted), instead_of=touched.paths)
 
 
 def load_dated_facts(warehouse: Warehouse, sales: DataFrame, calendar: DataFrame, run: int) -> None:

@@ -13,7 +13,8 @@ from loadbay.operators.membership import mark_present
 from loadbay.operators.screens import Screen
 from loadbay.plans.sequences import append_numbered
 from loadbay.schemas import CUSTOMER_FEED_LENGTHS, SALES_FEED_LENGTHS
-from loadbay.sources.warehouse import Warehouse
+from loadbay.sources.scratch import materialize
+from loadbay.sources.warehouse import Transaction, Warehouse
 
 ERROR_EVENTS = "eventos_error"
 AUDIT_DIMENSION = "dim_auditoria"
@@ -83,8 +84,13 @@ def broken_foreign_keys(
 def record_error_events(warehouse: Warehouse, feed: DataFrame, batch: str) -> DataFrame:
     """Append a numbered event per failed screen and row, once per batch name, and return them."""
     events = screens.failures(feed, sales_screens(), ["fecha_archivo", "idventa"])
+
+    def write(transaction: Transaction) -> None:
+        # Sorting reads its input twice, and the events are few beside the feed.
+        append_numbered(transaction, ERROR_EVENTS, materialize(events), "error_id", events.columns)
+
     label = f"errors/{batch}"
-    warehouse.once(label, append_numbered, ERROR_EVENTS, events, "error_id", events.columns)
+    warehouse.once(label, write)
     return warehouse.written(ERROR_EVENTS, label)
 
 

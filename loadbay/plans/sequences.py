@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.membership import new_rows, split_snapshot
+from loadbay.operators.membership import new_rows
 from loadbay.operators.ordering import number_rows
+from loadbay.operators.surrogates import number_new_ids
 from loadbay.sources.warehouse import Transaction, Warehouse
 
 SALE_KEYS = "venta_claves"
@@ -46,12 +47,7 @@ def assign_sale_keys(warehouse: Warehouse, sales: DataFrame) -> None:
     if "fecha_archivo" not in sales.columns:
         sales = sales.withColumn("fecha_archivo", F.lit(None).cast("date"))
     with warehouse.transaction() as transaction:
-        if SALE_KEYS in warehouse.tables():
-            sales, _ = split_snapshot(sales, warehouse.read(SALE_KEYS), "idventa")
-        first_seen = (
-            sales.where("idventa IS NOT NULL")
-            .groupBy("idventa")
-            .agg(F.min("fecha_archivo").alias("fecha_archivo"))
-        )
-        order = ["fecha_archivo", "idventa"]
-        append_numbered(transaction, SALE_KEYS, first_seen, "sale_key", order)
+        known = warehouse.read(SALE_KEYS, {"idventa": "bigint"})
+        start = warehouse.highest(SALE_KEYS, "sale_key", default=0) + 1
+        keys = number_new_ids(sales, known, "idventa", "fecha_archivo", "sale_key", start)
+        transaction.append(SALE_KEYS, keys)

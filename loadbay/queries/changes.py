@@ -33,8 +33,7 @@ def extract_date_range(
     Reading the last day again catches its later sales, so load the range by replacing it.
     """
     feed, sales = read_tables(spark, data_dir, "venta_novedades", "venta")
-    first = capture.watermark_of(sales, "fecha") or date.min
-    return capture.extract_between(feed, "fecha", first, last)
+    return capture.extract_between(feed, "fecha", capture.watermark_of(sales, "fecha"), last)
 
 
 def watermark_missed_sales(spark: SparkSession, data_dir: str) -> DataFrame:

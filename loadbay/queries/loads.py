@@ -131,7 +131,7 @@ def assign_sequence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     for rows in read_tables(spark, data_dir, "venta", "venta_novedades"):
         assign_sale_keys(warehouse, rows)
-    return warehouse.read(SALE_KEYS).select("idventa", "sale_key", "fecha_archivo")
+    return warehouse.read(SALE_KEYS)
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> sales.LoadedSales:

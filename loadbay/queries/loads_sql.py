@@ -120,7 +120,12 @@ JOIN ({_normal_range("quantity")}) q USING (idproducto)
 """
 
 RELEASE_ORPHAN_SALES = f"""
-SELECT DISTINCT * FROM ({LOAD_SALES}) ANTI JOIN cliente USING (idcliente)
+WITH prepared AS ({LOAD_SALES}),
+appended AS (
+    SELECT * FROM prepared WHERE idcliente IS NULL OR idcliente IN (SELECT idcliente FROM cliente)
+)
+SELECT DISTINCT * FROM prepared
+ANTI JOIN cliente USING (idcliente) ANTI JOIN appended USING (idventa)
 WHERE idcliente IN (SELECT id FROM cliente_novedades)
 """
 

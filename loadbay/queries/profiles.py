@@ -127,7 +127,7 @@ def discover_minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct counts and percentiles of the sales, from one scan and no shuffle."""
+    """Estimated distinct counts and percentiles of the sales, from sketches of one scan."""
     columns = ["idventa", "idcliente", "idempleado", "idproducto", "precio", "cantidad"]
     return sketches.approx_profile(read_table(spark, data_dir, "venta"), columns)
 

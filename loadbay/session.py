@@ -10,7 +10,6 @@ DEFAULT_SETTINGS = {
     # Adaptive execution sizes shuffles, picks broadcasts by measured size and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every delivery runs the same plans, and these two let it reuse the code generated for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -14,10 +14,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.logic import any_of
+from loadbay.functions.logic import any_of, computed_once
 from loadbay.functions.parsing import parse_date, parse_integer
 from loadbay.functions.text import strip_carriage_returns
-from loadbay.operators.joins import lookup
 from loadbay.sources.files import Files
 from loadbay.sources.scratch import materialize
 from loadbay.sources.tables import empty_table
@@ -49,7 +48,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     raw = {name: F.get("_fields", index) for index, name in enumerate(layout.columns)}
     values = {}
-    faults = {"fields": [F.isnull("_fields")], "date": [], "integer": [], "length": []}
+    miscut = ~F.array_size("_fields").eqNullSafe(len(layout.columns))
+    faults = {"fields": [miscut], "date": [], "integer": [], "length": []}
     for name, kind in layout.columns.items():
         if kind == "string":
             values[name] = raw[name]
@@ -61,14 +61,11 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
             faults["integer"].append(F.isnull(name) & (raw[name] != ""))
     faults["length"] = [F.length(name) > limit for name, limit in layout.max_lengths.items()]
     reason = F.coalesce(*[F.when(any_of(tests), name) for name, tests in faults.items() if tests])
-    # A generator cuts each line once; a projection would be copied into every later filter.
-    fields = F.explode(F.array(_split(strip_carriage_returns(TEXT), layout)))
     return (
-        lines.withColumn("_cut", fields)
-        .withColumn("_fields", F.expr(f"IF(size(_cut) = {len(layout.columns)}, _cut, NULL)"))
+        lines.withColumn("_fields", computed_once(_split(strip_carriage_returns(TEXT), layout)))
         .withColumns(values)
-        .withColumn(REASON, reason)
-        .drop("_cut", "_fields")
+        .withColumn(REASON, computed_once(reason))
+        .drop("_fields")
     )
 
 
@@ -99,7 +96,7 @@ def read_delimited(spark: SparkSession, pattern: str, layout: Layout) -> DataFra
     )
     parsed = parse_lines(lines, layout)
     parsed = materialize(parsed.withColumn(TEXT, F.when(F.isnotnull(REASON), F.col(TEXT))))
-    located = lookup(parsed, materialize(_splits(parsed)), ["_path", "_offset"], "inner")
+    located = parsed.join(materialize(_splits(parsed)), ["_path", "_offset"])
     numbered = located.selectExpr(
         FILE, f"_position + _shift AS {LINE}", TEXT, *layout.columns, REASON
     )

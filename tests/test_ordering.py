@@ -7,7 +7,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from loadbay.operators.ordering import SLICE, OrderedGroups, number_rows, with_previous_in_log
+from loadbay.operators import windows
+from loadbay.operators.ordering import SLICE, number_rows
+from loadbay.operators.windows import OrderedGroups, with_previous_in_log
 from tests.builders import frame
 from tests.compare import assert_rows, in_order
 
@@ -48,9 +50,11 @@ def test_windows_reach_across_the_slices_of_a_large_group(spark, events):
     groups = OrderedGroups.of(frame(spark, "key int, at bigint", events), ["key"], ["at"])
     assert groups.sliced.where("key = 0").select(SLICE).distinct().count() > 2
     at = F.col("at")
-    chained = groups.with_previous("before", at).with_next("after", at).with_running_total("n", at)
+    chained = groups.with_columns(before=windows.previous(at)).with_columns(
+        after=windows.following(at), so_far=windows.running_total(at), total=windows.group_total(at)
+    )
     expected = [
-        (key, *row)
+        (key, *row, sum(ats))
         for key, ats in positions_by_key(events)
         for row in zip(ats, [None, *ats], [*ats[1:], None], accumulate(ats))
     ]

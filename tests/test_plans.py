@@ -29,20 +29,23 @@ def by_aggregated_lookup(rows, keys):
     return lookup(rows, keys.groupBy("key").count(), "key")
 
 
+def by_two_lookups(rows, keys):
+    return lookup(by_aggregated_lookup(rows, keys), keys.withColumn("copy", keys.key), "key")
+
+
 def by_two_memberships(rows, keys):
     return mark_present(mark_present(rows, "key", one=keys), "key", other=keys)
 
 
-@pytest.mark.parametrize("join", [by_aggregated_lookup, by_two_memberships])
+@pytest.mark.parametrize("join", [by_aggregated_lookup, by_two_lookups, by_two_memberships])
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(
     spark, settings, as_on_a_cluster, join, hot_key
 ):
-    # Spark's default behaviour, with its sizes scaled down to those of the test.
+    # Spark's sizes, scaled down to those of the test.
     settings(
         {
             "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
