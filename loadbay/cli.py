@@ -55,9 +55,9 @@ def init(spark: SparkSession, options: Namespace) -> None:
             if files.exists(path := table_path(options.tables, table)):
                 require_columns(spark.read.parquet(path), TABLES[table], table)
                 transaction.adopt(table, path, TABLES[table])
-        if not transaction.versions:
+        if not transaction.writes:
             raise LoadError(f"{options.tables} holds none of {', '.join(WAREHOUSE_TABLES)}")
-    log.info("started with %s", ", ".join(transaction.versions))
+    log.info("started with %s", ", ".join(write.table for write in transaction.writes))
 
 
 def load(spark: SparkSession, options: Namespace) -> DataFrame:

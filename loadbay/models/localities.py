@@ -11,6 +11,8 @@ from loadbay.sources.warehouse import Warehouse
 
 TOWN_CENTRES = "modelo_localidad"
 POSITION = ("latitud", "longitud")
+# Positions are rounded to about 100 metres, which bounds the values that a median has to count.
+DECIMALS = 3
 
 
 def located(customers: DataFrame) -> DataFrame:
@@ -21,9 +23,7 @@ def located(customers: DataFrame) -> DataFrame:
 def train(warehouse: Warehouse, customers: DataFrame) -> None:
     """Store each town's centre: its customers' median position, which strays do not move."""
     towns = located(customers).where(F.col("idlocalidad") != UNRESOLVED).groupBy("idlocalidad")
-    medians = [
-        F.percentile_approx(F.col(axis).cast("double"), 0.5, 1000).alias(axis) for axis in POSITION
-    ]
+    medians = [F.median(F.round(axis, DECIMALS).cast("double")).alias(axis) for axis in POSITION]
     with warehouse.transaction() as transaction:
         transaction.replace(TOWN_CENTRES, towns.agg(*medians))
 

@@ -51,18 +51,21 @@ def train(warehouse: Warehouse, sales: DataFrame, products: DataFrame, before: d
         .agg((F.percentile("step", 0.5, F.col("count")) * PRICE_STEP).alias("y"))
     )
     cells = materialize(lookup(medians, _log_list_prices(products), "idproducto"))
-    quarters = cells.groupBy("t").agg(_median("y - listed", "ratio"), _median("y", "typical"))
+    y = F.col("y")
+    quarters = cells.groupBy("t").agg(
+        _median(y - F.col("listed")).alias("ratio"), _median(y).alias("typical")
+    )
     trend = quarters.selectExpr(
         "coalesce(regr_intercept(ratio, t), avg(ratio), 0) AS offset",
         "coalesce(regr_slope(ratio, t), 0) AS growth",
         "coalesce(max_by(typical, t), 0) AS fallback",
     ).first()
 
-    detrended = cells.withColumn("y", F.col("y") - F.col("t") * trend.growth)
-    anchor = F.coalesce(F.max("listed") + trend.offset, F.percentile_approx("y", 0.5))
+    detrended = cells.withColumn("y", y - F.col("t") * trend.growth)
+    anchor = F.coalesce(F.max("listed") + trend.offset, _median(y))
     anchors = detrended.groupBy("idproducto").agg(anchor.alias("anchor"))
     residuals = lookup(detrended, anchors, "idproducto").withColumn("e", F.expr("y - anchor"))
-    effect = F.percentile_approx("e", 0.5) * F.count("*") / (F.count("*") + CHANNEL_PENALTY)
+    effect = _median(F.col("e")) * F.count("*") / (F.count("*") + CHANNEL_PENALTY)
     effects = residuals.groupBy("idcanal").agg(effect.alias("effect"))
     shared = small_table(warehouse.spark, [{"origin": before, **trend.asDict()}])
     with warehouse.transaction() as transaction:
@@ -119,5 +122,5 @@ def _log_list_prices(products: DataFrame) -> DataFrame:
     return listed.withColumn("listed", F.ln("listed"))
 
 
-def _median(value: str, name: str) -> Column:
-    return F.expr(f"percentile_approx({value}, 0.5) AS {name}")
+def _median(log_price: Column) -> Column:
+    return F.median(F.rint(log_price / PRICE_STEP)) * PRICE_STEP

@@ -26,11 +26,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     order, and nodes with one name become one node (Łącki et al., "Connected Components at Scale via
     Local Contractions", 2018). The graph shrinks by a constant factor each time, so a chain of any
     length takes a logarithmic number of passes, and no pass lists a node's neighbours in one place.
+    Each order serves two passes, in which a star of any size collapses.
     """
     renamings = []
     edges = materialize(edges.where("a != b"))
     while not renamings or not edges.isEmpty():
-        names = _first_neighbours(edges, seed=len(renamings))
+        names = _first_neighbours(edges, seed=len(renamings) // 2)
         renamings.append(names)
         edges = materialize(_contract(edges, names))
     final = renamings.pop()

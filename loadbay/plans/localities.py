@@ -71,7 +71,7 @@ def register_localities(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         added, _ = transaction.append_each({SPELLINGS: registered, LOCALITIES: without_coordinates})
         if not unmatched_places(feed, spellings.unionByName(added.drop("_n_rows"))).isEmpty():
             raise CheckFailed("some towns still do not resolve after being registered")
-    return added.withColumnRenamed("_n_rows", "n_rows")
+    return added.select(*registered.columns).withColumnRenamed("_n_rows", "n_rows")
 
 
 def _filled(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from loadbay.schemas import PARTITIONED_TABLES
 from loadbay.sources.files import Files
 from loadbay.sources.partitions import cluster_by_day
-from loadbay.sources.warehouse import Warehouse
+from loadbay.sources.warehouse import TableVersion, Warehouse
 
 
 def compact(warehouse: Warehouse, table: str) -> None:
@@ -25,7 +25,8 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     files, unused = Files(warehouse.spark, warehouse.root), []
     for table in sorted(warehouse.tables()):
         home = f"{warehouse.root}/{table}/"
-        used = {path.removeprefix(home).split("/")[0] for path in warehouse.version(table).paths}
+        current = TableVersion.after(warehouse.history(table))
+        used = {path.removeprefix(home).split("/")[0] for path in current.paths}
         if files.exists(home):
             unused += [home + name for name in files.subfolders(home) if name not in used]
     return unused

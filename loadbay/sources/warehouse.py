@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder destroys the table if the write fails, and a load writes several tables
 that must agree. So every write goes to a new folder, and a job ends by adding one small file to the
-journal that says which folders now make up each table it changed::
+journal that says which folders it added to each table, and which it took out::
 
     <root>/cliente/<unique name>/part-*.parquet
     <root>/venta/<unique name>/anio=2020/part-*.parquet
@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Container, Iterator, Mapping
+from collections.abc import Callable, Collection, Container, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,22 +38,49 @@ from loadbay.sources.scratch import scratch_scope
 from loadbay.sources.tables import empty_table, read_paths, require_columns
 
 
+@dataclass(frozen=True)
+class Write:
+    """One write to a table.
+
+    Attributes:
+        table: The table's name.
+        columns: The names and types written, working columns included.
+        added: The paths of the rows written.
+        dropped: The paths that are no longer part of the table.
+        spared: The files within dropped folders that still are.
+    """
+
+    table: str
+    columns: dict[str, str]
+    added: list[str]
+    dropped: list[str]
+    spared: list[str] = field(default_factory=list)
+
+
 @dataclass(frozen=True)
 class TableVersion:
-    """A table after a write: its columns and paths, and the part of them that the write added."""
+    """A table's columns, and the files and folders that hold its rows."""
 
     columns: dict[str, str]
     paths: list[str]
-    added_columns: dict[str, str]
-    added_paths: list[str]
+
+    @classmethod
+    def after(cls, writes: Sequence[Write]) -> TableVersion | None:
+        """What a table's writes, oldest first, have left of it; None without any."""
+        paths: dict[str, None] = {}
+        for write in writes:
+            for path in write.dropped:
+                del paths[path]
+            paths |= dict.fromkeys(write.spared + write.added)
+        return cls(_table_columns(writes[-1].columns), list(paths)) if writes else None
 
 
 @dataclass(frozen=True)
 class JournalEntry:
-    """The tables that one transaction published."""
+    """The writes that one transaction published."""
 
     label: str | None
-    tables: dict[str, TableVersion]
+    writes: list[Write]
 
 
 @dataclass(frozen=True)
@@ -78,12 +106,12 @@ class Warehouse:
         """Catch up with what other jobs have published since this object last looked."""
         while self._files.exists(path := self._next_entry_path()):
             entry = json.loads(self._files.read_text(path))
-            tables = {name: TableVersion(**version) for name, version in entry["tables"].items()}
-            self._entries.append(JournalEntry(entry["label"], tables))
+            writes = [Write(**write) for write in entry["writes"]]
+            self._entries.append(JournalEntry(entry["label"], writes))
 
     def tables(self) -> set[str]:
         """The names of all tables."""
-        return {table for entry in self._entries for table in entry.tables}
+        return {write.table for entry in self._entries for write in entry.writes}
 
     def labels(self) -> list[str]:
         """The labels of the published transactions, oldest first."""
@@ -94,14 +122,10 @@ class Warehouse:
         """Whether a transaction with this label was published."""
         return label in self.labels()
 
-    def version(self, table: str, before: str | None = None) -> TableVersion | None:
-        """What a table consists of now, or did before the transaction with a label."""
-        version = None
-        for entry in self._entries:
-            if before and entry.label == before:
-                break
-            version = entry.tables.get(table, version)
-        return version
+    def history(self, table: str, before: str | None = None) -> list[Write]:
+        """A table's published writes: all, or those before the transaction with a label."""
+        entries = takewhile(lambda entry: before is None or entry.label != before, self._entries)
+        return _writes_to(table, entries)
 
     def read(
         self,
@@ -116,7 +140,7 @@ class Warehouse:
         A table that does not exist reads as empty if ``if_absent`` gives its columns. ``years``
         skips the folders of other years; it is no filter, as adopted files can hold any year.
         """
-        version = self.version(table, before)
+        version = TableVersion.after(self.history(table, before))
         if version is None:
             if if_absent is None:
                 raise LoadError(f"no table {table} in {self.root}")
@@ -126,12 +150,11 @@ class Warehouse:
 
     def written(self, table: str, *labels: str) -> DataFrame:
         """The rows that the transactions with these labels wrote to a table."""
-        entries = [entry for entry in self._entries if entry.label in labels]
-        versions = [entry.tables[table] for entry in entries if table in entry.tables]
-        if not versions:
+        writes = _writes_to(table, [entry for entry in self._entries if entry.label in labels])
+        if not writes:
             return empty_table(self.spark, dict(self.read(table).dtypes))
-        paths = [path for version in versions for path in version.added_paths]
-        return read_paths(self.spark, versions[-1].added_columns, paths)
+        paths = [path for write in writes for path in write.added]
+        return read_paths(self.spark, writes[-1].columns, paths)
 
     def row_count(self, table: str) -> int:
         """The number of rows in the table of this name."""
@@ -179,7 +202,7 @@ class Warehouse:
         transaction = Transaction(self)
         with scratch_scope(self.spark):
             yield transaction
-        entry = JournalEntry(label, transaction.versions)
+        entry = JournalEntry(label, transaction.writes)
         try:
             self._files.create_text(path, json.dumps(asdict(entry)))
         except FileExistsError as taken:
@@ -206,7 +229,7 @@ class Transaction:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.versions: dict[str, TableVersion] = {}
+        self.writes: list[Write] = []
 
     def adopt(self, table: str, path: str, columns: Mapping[str, str] | None = None) -> None:
         """Start a table from existing Parquet, which is never changed.
@@ -219,25 +242,27 @@ class Transaction:
         if any("=" in name for name in files.subfolders(path)):
             self.replace(table, read_paths(self.spark, columns, paths).select(*columns))
         else:
-            self.versions[table] = TableVersion(columns, paths, columns, paths)
+            self.writes.append(Write(table, columns, paths, dropped=self._paths_of(table)))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content."""
-        return self._store(table, rows, _table_columns(rows), kept=[])
+        return self._store(table, rows, dropped=self._paths_of(table), spared=[])
 
     def append(
         self, table: str, rows: DataFrame, *, by_name: bool = True, instead_of: Collection[str] = ()
     ) -> DataFrame:
         """Add rows, creating the table if needed, and drop the files named in ``instead_of``."""
-        current = self.versions.get(table) or self.warehouse.version(table)
+        current = self._version(table)
         if current is None:
             return self.replace(table, rows)
         if not by_name:
             rows = rows.toDF(*current.columns)
         require_columns(rows, current.columns, table)
-        if unknown := _table_columns(rows).keys() - current.columns.keys():
-            raise SchemaMismatch(f"{table} has no column {', '.join(sorted(unknown))}")
-        return self._store(table, rows, current.columns, self._paths_without(current, instead_of))
+        extra = {name: kind for name, kind in rows.dtypes if name not in current.columns}
+        if unknown := _table_columns(extra):
+            raise SchemaMismatch(f"{table} has no column {', '.join(unknown)}")
+        dropped, spared = self._paths_losing(current, instead_of)
+        return self._store(table, rows.select(*current.columns, *extra), dropped, spared)
 
     def append_each(self, rows_by_table: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Append to several tables at the same time."""
@@ -245,7 +270,7 @@ class Transaction:
         return concurrently(self.spark, *writes)
 
     def _store(
-        self, table: str, rows: DataFrame, columns: dict[str, str], kept: list[str]
+        self, table: str, rows: DataFrame, dropped: list[str], spared: list[str]
     ) -> DataFrame:
         folder = f"{self.warehouse.root}/{table}/{uuid.uuid4().hex}"
         if table in PARTITIONED_TABLES:
@@ -253,17 +278,30 @@ class Transaction:
         else:
             rows.write.parquet(folder)
             added = [folder]
-        self.versions[table] = TableVersion(columns, kept + added, dict(rows.dtypes), added)
+        self.writes.append(Write(table, dict(rows.dtypes), added, dropped, spared))
         return read_paths(self.spark, dict(rows.dtypes), added)
 
-    def _paths_without(self, version: TableVersion, files: Collection[str]) -> list[str]:
-        """A folder that loses a file is listed file by file; other folders stay as they are."""
-        touched = {file.rpartition("/")[0] for file in files}
-        whole = [path for path in version.paths if path not in touched]
-        broken = [path for path in version.paths if path in touched]
-        listed = read_paths(self.spark, version.columns, broken).inputFiles() if broken else []
-        return [path for path in whole + sorted(map(path_of, listed)) if path not in files]
+    def _version(self, table: str) -> TableVersion | None:
+        own = [write for write in self.writes if write.table == table]
+        return TableVersion.after(self.warehouse.history(table) + own)
+
+    def _paths_of(self, table: str) -> list[str]:
+        version = self._version(table)
+        return version.paths if version else []
+
+    def _paths_losing(
+        self, version: TableVersion, files: Collection[str]
+    ) -> tuple[list[str], list[str]]:
+        """The table's paths that are or hold any of these files, and the other files in them."""
+        touched = {*files, *[file.rpartition("/")[0] for file in files]}
+        dropped = [path for path in version.paths if path in touched]
+        listed = read_paths(self.spark, version.columns, dropped).inputFiles() if dropped else []
+        return dropped, sorted(path for path in map(path_of, listed) if path not in touched)
+
+
+def _writes_to(table: str, entries: Iterable[JournalEntry]) -> list[Write]:
+    return [write for entry in entries for write in entry.writes if write.table == table]
 
 
-def _table_columns(rows: DataFrame) -> dict[str, str]:
-    return {name: kind for name, kind in rows.dtypes if not name.startswith("_")}
+def _table_columns(written: Mapping[str, str]) -> dict[str, str]:
+    return {name: kind for name, kind in written.items() if not name.startswith("_")}
