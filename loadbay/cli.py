@@ -16,6 +16,7 @@ from loadbay.errors import LoadError
 from loadbay.functions.dates import register_tenure_months
 from loadbay.operators.audit import Stamp
 from loadbay.plans import changes, corrections, daily, facts, maintenance, trails
+from loadbay.plans.customers import close_missing_customers
 from loadbay.plans.sales import SALES_TABLE
 from loadbay.plans.staging import has_exports
 from loadbay.schemas import TABLES, WAREHOUSE_TABLES
@@ -117,6 +118,18 @@ def apply_log(spark: SparkSession, options: Namespace) -> None:
     changes.apply_log(Warehouse(spark, options.warehouse), records, options.cutoff)
 
 
+def apply_corrections(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Carry the edits and deletions of a full sales snapshot into the fact table."""
+    warehouse, (_, snapshot) = Warehouse(spark, options.warehouse), read_feeds(spark, options.feeds)
+    return corrections.apply_corrections(warehouse, snapshot, Stamp.now(spark), options.max_share)
+
+
+def close_missing(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Mark as closed the customers that a full snapshot no longer lists."""
+    warehouse, (snapshot, _) = Warehouse(spark, options.warehouse), read_feeds(spark, options.feeds)
+    return close_missing_customers(warehouse, snapshot, Stamp.now(spark), options.max_share)
+
+
 def log_sizes(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count the rows of tables and add them to the size log."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -189,6 +202,12 @@ def build_parser() -> ArgumentParser:
     applying.add_argument("feeds", help="a folder with the log as bitacora.parquet")
     applying.add_argument("cutoff", type=datetime.fromisoformat)
 
+    for removing in (add(apply_corrections), add(close_missing)):
+        removing.add_argument("feeds", help="a folder with both full snapshots as Parquet tables")
+        removing.add_argument(
+            "--max-share", type=float, default=0.05, help="refuse if more of the table is missing"
+        )
+
     add(log_sizes).add_argument("table", nargs="+")
     add(compact).add_argument("table")
     add(unused)

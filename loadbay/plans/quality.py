@@ -94,11 +94,21 @@ def record_error_events(warehouse: Warehouse, feed: DataFrame, batch: str) -> Da
     return warehouse.written(ERROR_EVENTS, label)
 
 
-def build_audit_dimension(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Store each feed row with the key of its outcome, and return the stored outcomes."""
+def extend_audit_dimension(warehouse: Warehouse, feed: DataFrame, batch: str) -> DataFrame:
+    """Append each feed row with its outcome's key, once per batch name; return all outcomes."""
     checks = sales_screens()
     keyed = feed.withColumn("audit_key", screens.audit_key(checks, "fecha_archivo"))
-    with warehouse.transaction() as transaction:
-        facts = transaction.replace(AUDITED_SALES, keyed)
-        outcomes = screens.audit_dimension(facts, checks, "audit_key", "fecha_archivo")
-        return transaction.replace(AUDIT_DIMENSION, outcomes)
+
+    def write(transaction: Transaction) -> None:
+        facts = transaction.append(AUDITED_SALES, keyed)
+        added = screens.audit_dimension(facts, checks, "audit_key", "fecha_archivo")
+        outcomes = (
+            warehouse.read(AUDIT_DIMENSION, dict(added.dtypes))
+            .unionByName(added)
+            .groupBy(*added.drop("n_facts").columns)
+            .agg(F.sum("n_facts").alias("n_facts"))
+        )
+        transaction.replace(AUDIT_DIMENSION, outcomes)
+
+    warehouse.once(f"audit/{batch}", write)
+    return warehouse.read(AUDIT_DIMENSION)

@@ -45,7 +45,7 @@ def audit_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports can so filter or group the sales by the quality of their load.
     """
     feed = read_table(spark, data_dir, "venta_novedades")
-    return quality.build_audit_dimension(trial_warehouse(spark, data_dir), feed)
+    return quality.extend_audit_dimension(trial_warehouse(spark, data_dir), feed, BATCH)
 
 
 def branch_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,8 +131,10 @@ def test_error_keys_continue_from_batch_to_batch(spark, warehouse):
 
 
 def test_every_audited_sale_carries_the_key_of_its_outcome(spark, warehouse):
-    sent = [{"idventa": 1}, {"idventa": 2}, {"idventa": 3, "idcanal": 9}]
-    outcomes = quality.build_audit_dimension(warehouse, table(spark, "venta_novedades", sent))
+    sent = {"morning": [{"idventa": 1}], "evening": [{"idventa": 2}, {"idventa": 3, "idcanal": 9}]}
+    for batch in ("morning", "evening", "evening"):
+        feed = table(spark, "venta_novedades", sent[batch])
+        outcomes = quality.extend_audit_dimension(warehouse, feed, batch)
     described = warehouse.read(quality.AUDITED_SALES).join(outcomes, "audit_key")
     expected = [(1, "", 2), (2, "", 2), (3, "idcanal_value", 1)]
     assert_rows(described["idventa", "failed_screens", "n_facts"], expected)
