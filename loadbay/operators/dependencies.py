@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
+from loadbay.functions.numbers import total
 from loadbay.operators.counts import union_all
 from loadbay.operators.joins import lookup
 from loadbay.operators.membership import mark_present
@@ -19,18 +20,23 @@ from loadbay.sources.tables import small_table
 def foreign_key_candidates(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """How much of each column of ``child`` is contained in each named one-column parent.
 
-    All pairs are measured with one shuffle, by value, instead of a join per pair. Values that occur
-    in the same columns are then added up, and only those few totals are listed pair by pair.
+    All pairs are measured by grouping the distinct values, instead of a join per pair. Values that
+    occur in the same parents are added up, and only those few totals are listed pair by pair.
     """
     children = child.columns
     number = {name: index for index, name in enumerate([*children, *parents])}
     sources = [child.select(F.posexplode(F.array(*children)).alias("source", "value"))]
     for name, parent in parents.items():
         sources.append(parent.toDF("value").withColumn("source", F.lit(number[name])))
-    rows_in = {name: F.count_if(F.col("source") == index) for name, index in number.items()}
+    rows_in = {
+        name: total(F.when(F.col("source") == index, F.col("count")))
+        for name, index in number.items()
+    }
     values = (
         union_all(sources)
         .where("value IS NOT NULL")
+        .groupBy("source", "value")
+        .count()
         .groupBy("value")
         .agg(
             _as_map({name: rows_in[name] for name in children}).alias("children"),

@@ -133,7 +133,7 @@ class SalesBatch:
         loaded = warehouse.read(SALES_TABLE, SALES)
         logged = warehouse.read(EXCEPTIONS, SALES_EXCEPTIONS)
         rows = prepare_sales(feed, loaded, warehouse.read(PRODUCTS), logged, customers)
-        prepared = transaction.replace(PREPARED, rows)
+        prepared = transaction.replace(PREPARED, cluster_by_day(rows))
         limits = sigma_limits(prepared.where("raw IS NULL"), "idproducto", ["precio", "cantidad"])
         return cls(prepared, transaction.replace(LIMITS, limits))
 
@@ -144,7 +144,7 @@ class SalesBatch:
 
     def sales(self) -> DataFrame:
         """The rows to append. Outliers are among them, flagged."""
-        return cluster_by_day(self._flagged.where("NOT orphan").select(*SALES))
+        return self._flagged.where("NOT orphan").select(*SALES)
 
     def orphans(self) -> DataFrame:
         """The rows that would be appended if their customer were known."""

@@ -16,14 +16,17 @@ from loadbay.schemas import PARTITION_DATE
 from loadbay.sources.files import Files
 
 YEAR = "anio"
+TASKS_PER_DAY = 16
 
 
 def cluster_by_day(rows: DataFrame) -> DataFrame:
-    """Bring each day's rows together again before a write, after a join has scattered them.
+    """Bring each day's rows together before a write, after a join or filter has scattered them.
 
-    Adaptive execution splits a large day over several files and packs small days into one.
+    A load is mostly one day, so each day is salted over a few tasks from the start. Adaptive
+    execution splits a large day further, and packs small days into one file.
     """
-    return rows.hint("rebalance", PARTITION_DATE)
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), TASKS_PER_DAY))
+    return salted.hint("rebalance", PARTITION_DATE, "_salt").drop("_salt")
 
 
 def write_by_year(rows: DataFrame, folder: str) -> list[str]:
