@@ -15,7 +15,7 @@ from loadbay import queries
 from loadbay.errors import LoadError
 from loadbay.functions.dates import register_tenure_months
 from loadbay.operators.audit import Stamp
-from loadbay.plans import changes, corrections, daily, facts, maintenance, trails
+from loadbay.plans import changes, corrections, daily, facts, maintenance, repairs, trails
 from loadbay.plans.customers import close_missing_customers
 from loadbay.plans.sales import SALES_TABLE
 from loadbay.plans.staging import has_exports
@@ -92,9 +92,14 @@ def watch(spark: SparkSession, options: Namespace) -> DataFrame:
     return job.result()
 
 
-def release_orphans(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Append the quarantined sales whose customer has arrived since."""
-    return corrections.release_orphans(Warehouse(spark, options.warehouse))
+def repair(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Release orphans whose customer has come, remove doubled sales, or restore outlier flags."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.fault == "orphans":
+        return repairs.release_orphans(warehouse)
+    if options.fault == "doubles":
+        return repairs.remove_doubles(warehouse, Stamp.now(spark))
+    return repairs.restore_outlier_flags(warehouse)
 
 
 def refresh_facts(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -191,7 +196,7 @@ def build_parser() -> ArgumentParser:
     watching.add_argument("inbox")
     watching.add_argument("--every", help="keep running at an interval such as '5 minutes'")
 
-    add(release_orphans)
+    add(repair).add_argument("fault", choices=["orphans", "doubles", "flags"])
     add(refresh_facts).add_argument("--year", type=int)
 
     pricing = add(set_price)

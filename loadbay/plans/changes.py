@@ -17,7 +17,7 @@ from loadbay.operators.history import version_history
 from loadbay.operators.membership import loaded_rows, new_rows
 from loadbay.plans.customers import MASTER
 from loadbay.plans.facts import FACTS
-from loadbay.plans.summaries import MONTHLY_SUMMARY, adjust_monthly_summary
+from loadbay.plans.summaries import adjust_monthly_summary
 from loadbay.schemas import LOGGED_CUSTOMER_VALUES, SALES_FACTS
 from loadbay.sources.partitions import cluster_by_day
 from loadbay.sources.scratch import materialize
@@ -48,11 +48,11 @@ def merge_into_facts(transaction: Transaction, changes: DataFrame) -> DataFrame:
     replaced = loaded_rows(touched.rows, changes, "idventa")
     added = changelog.new_images(changes, FACT_LOG)
     merged = new_rows(touched.rows, changes, "idventa").unionByName(cluster_by_day(added))
-    writes = [lambda: transaction.append(FACTS, merged, instead_of=touched.paths)]
-    if MONTHLY_SUMMARY in warehouse.tables():
-        summary = adjust_monthly_summary(warehouse.read(MONTHLY_SUMMARY), replaced, added)
-        writes.append(lambda: transaction.replace(MONTHLY_SUMMARY, summary))
-    concurrently(transaction.spark, *writes)
+    concurrently(
+        transaction.spark,
+        lambda: transaction.append(FACTS, merged, instead_of=touched.paths),
+        lambda: adjust_monthly_summary(transaction, replaced, added),
+    )
     return replaced
 
 

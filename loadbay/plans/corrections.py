@@ -1,32 +1,26 @@
-"""What an append-only load leaves behind, and putting it right: edits, late sales and orphans."""
+"""What a full sales snapshot shows that cheaper loads miss: edits, deletions and late sales."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.concurrency import concurrently
 from loadbay.errors import CheckFailed
 from loadbay.operators.audit import Stamp
 from loadbay.operators.capture import differing_groups, version_diff, watermark_of
 from loadbay.operators.changelog import DELETE, UPDATE
-from loadbay.operators.counts import counts_side_by_side
+from loadbay.operators.counts import count_both_sides, counts_side_by_side
 from loadbay.operators.joins import latest_per_key, lookup
-from loadbay.operators.membership import mark_present
 from loadbay.plans.changes import FACT_LOG, merge_into_facts
-from loadbay.plans.customers import MASTER
 from loadbay.plans.facts import AUDITED_ON_UPDATE, FACTS, audit_entries
 from loadbay.plans.sales import (
-    ORPHANS,
     PRODUCTS,
-    SALES_TABLE,
     employee_key,
     repair_measures,
     require_sales_feed,
     unseen_sales,
 )
-from loadbay.schemas import SALES, SALES_FEED
-from loadbay.sources.partitions import cluster_by_day
+from loadbay.schemas import SALES_FEED
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 
@@ -57,20 +51,37 @@ def days_to_reload(feed: DataFrame, sales: DataFrame, products: DataFrame) -> Da
 
 def late_sales(feed: DataFrame, sales: DataFrame) -> DataFrame:
     """The unloaded sales dated up to the watermark, which an extraction by date never picks up."""
-    watermark = F.lit(watermark_of(sales, "fecha")).cast("date")
-    behind = feed.where(F.isnotnull("idventa") & (F.col("fecha") <= watermark))
+    behind = _behind_watermark(feed, sales).where("idventa IS NOT NULL")
     return (
         unseen_sales(behind, sales)
         .groupBy("idventa")
         .agg(
             F.min("fecha").alias("fecha"),
             F.min("fecha_archivo").alias("fecha_archivo"),
-            F.datediff(watermark, F.min("fecha")).alias("days_behind"),
+            F.max("days_behind").alias("days_behind"),
             F.count("*").alias("n_copies"),
         )
     )
 
 
+def lookback_tradeoff(feed: DataFrame, sales: DataFrame) -> DataFrame:
+    """For an extraction that reads the last ``days`` loaded days again, its gain and its cost.
+
+    The running totals see one row per calendar day at most.
+    """
+    behind = _behind_watermark(feed, sales).withColumn("days", F.col("days_behind") + 1)
+    missed = unseen_sales(behind.where("idventa IS NOT NULL"), sales)
+    nearest = missed.groupBy("idventa").agg(F.min("days").alias("days"))
+    so_far = Window.orderBy("days")
+    further = so_far.rowsBetween(1, Window.unboundedFollowing)
+    return count_both_sides(nearest, behind, ["days"]).select(
+        "days",
+        F.sum("n_left").over(so_far).alias("sales_caught"),
+        F.zeroifnull(F.sum("n_left").over(further)).alias("sales_still_missed"),
+        F.sum("n_right").over(so_far).alias("rows_read_again"),
+    )
+
+
 def apply_corrections(
     warehouse: Warehouse, snapshot: DataFrame, stamp: Stamp, max_share: float = 1.0
 ) -> DataFrame:
@@ -94,26 +105,11 @@ def apply_corrections(
     return audit
 
 
-def release_orphans(warehouse: Warehouse) -> DataFrame:
-    """Append the quarantined sales whose customer has arrived since, and return them.
-
-    They leave the quarantine in the same transaction. A sale that was loaded meanwhile is not added
-    again, and one that several loads quarantined is added once, flagged if any of them flagged it.
-    """
-    with warehouse.transaction() as transaction:
-        waiting = warehouse.read(ORPHANS, SALES)
-        marked = materialize(mark_present(waiting, "idcliente", known=warehouse.read(MASTER)))
-        released = (
-            unseen_sales(marked.where("known"), warehouse.read(SALES_TABLE, SALES))
-            .groupBy(*SALES_FEED)
-            .agg(F.min("outlier").alias("outlier"))
-        )
-        appended, _ = concurrently(
-            warehouse.spark,
-            lambda: transaction.append(SALES_TABLE, cluster_by_day(released)),
-            lambda: transaction.replace(ORPHANS, marked.where("NOT known").select(*SALES)),
-        )
-    return appended
+def _behind_watermark(feed: DataFrame, sales: DataFrame) -> DataFrame:
+    """The feed rows dated up to the last loaded day, with their ``days_behind`` it."""
+    watermark = F.lit(watermark_of(sales, "fecha")).cast("date")
+    behind = feed.where(F.col("fecha") <= watermark)
+    return behind.withColumn("days_behind", F.datediff(watermark, "fecha"))
 
 
 def _corrections(facts: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -23,9 +23,10 @@ from loadbay.operators.membership import mark_present
 from loadbay.operators.merge import update_where
 from loadbay.plans.sales import PRICE_OUTLIER, list_prices
 from loadbay.plans.sequences import register_keys
+from loadbay.plans.summaries import MONTHLY_SUMMARY, adjust_monthly_summary, build_monthly_summary
 from loadbay.schemas import SALES_FACTS
 from loadbay.sources.partitions import cluster_by_day
-from loadbay.sources.warehouse import Warehouse
+from loadbay.sources.warehouse import TableFiles, Transaction, Warehouse
 
 FACTS = "fact_venta"
 INSERT_AUDIT = "fact_venta_auditoria"
@@ -71,6 +72,8 @@ def refresh_facts(
             lambda: transaction.replace(INSERT_AUDIT, entries),
         )
         require_equal(**counts_side_by_side(facts=facts, audit=audit).first().asDict())
+        if warehouse.has(MONTHLY_SUMMARY):
+            build_monthly_summary(transaction, facts)
 
 
 def reconcile_with_audit(warehouse: Warehouse) -> DataFrame:
@@ -94,7 +97,7 @@ def update_facts(
         updated = update_where(touched.rows, condition, assignments)
         concurrently(
             warehouse.spark,
-            lambda: transaction.append(FACTS, updated, instead_of=touched.paths),
+            lambda: _rewrite(transaction, FACTS, touched, updated),
             lambda: transaction.append(UPDATE_AUDIT, entries),
         )
     return touched.n_matches
@@ -121,7 +124,7 @@ def reprice_outliers(
             .transform(update_where, matches, {"precio": F.col("_list_price")})
             .select(*SALES_FACTS, "_entry")
         )
-        stored = transaction.append(FACTS, updated, instead_of=touched.paths)
+        stored = _rewrite(transaction, FACTS, touched, updated)
         entries = audit_entries(stored.where("_entry IS NOT NULL").select("_entry.*"), stamp)
         audit = transaction.append(REPRICE_AUDIT, entries)
         require_equal(matched=touched.n_matches, audited=audit.count())
@@ -140,7 +143,7 @@ def reload_dates(
         touched = warehouse.files_holding(table, lambda rows: rows.where(in_range), years)
         outside = touched.rows.where(~in_range | F.isnull("fecha"))
         extracted = cluster_by_day(extract_between(source, "fecha", first, last))
-        transaction.append(table, outside.unionByName(extracted), instead_of=touched.paths)
+        _rewrite(transaction, table, touched, outside.unionByName(extracted))
 
 
 def load_dated_facts(warehouse: Warehouse, sales: DataFrame, calendar: DataFrame, run: int) -> None:
@@ -170,6 +173,14 @@ def load_dated_facts(warehouse: Warehouse, sales: DataFrame, calendar: DataFrame
         transaction.append(DATED_FACTS, loaded)
 
 
+def _rewrite(transaction: Transaction, table: str, old: TableFiles, rows: DataFrame) -> DataFrame:
+    """Store rows in place of some of a table's files, and keep the facts' summary in step."""
+    stored = transaction.append(table, rows, instead_of=old.paths)
+    if table == FACTS:
+        adjust_monthly_summary(transaction, removed=old.rows, added=stored)
+    return stored
+
+
 def _member(ids: Sequence[str]) -> Column:
     """A product, a branch or a pair of both, as a struct in which the id left out is null."""
     return F.struct(*[F.when(F.lit(name in ids), F.col(name)).alias(name) for name in DATED_IDS])

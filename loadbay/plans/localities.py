@@ -55,6 +55,17 @@ def suggest_localities(feed: DataFrame, spellings: DataFrame) -> DataFrame:
     return nearest_spelling(places, lowest, PLACE, "idlocalidad", MAX_TYPOS)
 
 
+def accept_suggestions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Add each misspelt place to the lookup as a spelling of its suggested town; return them.
+
+    Run this before ``register_localities``, or every typo becomes a town of its own.
+    """
+    with warehouse.transaction() as transaction:
+        suggested = suggest_localities(feed, warehouse.read(SPELLINGS)).dropna()
+        spellings = [F.col(name).alias(f"{name}_original") for name in PLACE]
+        return transaction.append(SPELLINGS, suggested.select(*spellings, "idlocalidad"))
+
+
 def register_localities(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Give each unknown place the next free id, so that every feed row resolves; return them."""
     with warehouse.transaction() as transaction:

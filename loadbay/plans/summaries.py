@@ -10,7 +10,7 @@ from loadbay.operators.counts import union_all
 from loadbay.operators.sketches import distinct_sketches, estimate_distinct, merge_sketches
 from loadbay.plans.sales import OUTLIER
 from loadbay.schemas import REVENUE
-from loadbay.sources.warehouse import Warehouse
+from loadbay.sources.warehouse import Transaction, Warehouse
 
 MONTHLY_SUMMARY = "venta_mensual"
 CUSTOMER_SKETCHES = "clientes_por_sucursal"
@@ -19,16 +19,20 @@ _MONTH_AND_PRODUCT = ["mes", "idproducto"]
 _BRANCH_AND_YEAR = ["idsucursal", "anio"]
 
 
-def build_monthly_summary(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Store the sales, units and revenue of each month and product."""
-    with warehouse.transaction() as transaction:
-        transaction.replace(MONTHLY_SUMMARY, _added_up(_contributions(facts, sign=1)))
+def build_monthly_summary(transaction: Transaction, facts: DataFrame) -> None:
+    """Store the sales, units and revenue of each month and product.
+
+    From then on, every job that changes the facts adjusts the summary in the same transaction.
+    """
+    transaction.replace(MONTHLY_SUMMARY, _added_up(_contributions(facts, sign=1)))
 
 
-def adjust_monthly_summary(summary: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """The summary after some facts were removed and others added. An update is one of each."""
-    parts = [summary, _contributions(removed, sign=-1), _contributions(added, sign=1)]
-    return _added_up(union_all(parts)).where("n_sales > 0")
+def adjust_monthly_summary(transaction: Transaction, removed: DataFrame, added: DataFrame) -> None:
+    """Merge removed and added facts into the summary, if there is one. An update is one of each."""
+    if transaction.warehouse.has(MONTHLY_SUMMARY):
+        summary = transaction.warehouse.read(MONTHLY_SUMMARY)
+        parts = [summary, _contributions(removed, sign=-1), _contributions(added, sign=1)]
+        transaction.replace(MONTHLY_SUMMARY, _added_up(union_all(parts)).where("n_sales > 0"))
 
 
 def daily_totals(sales: DataFrame, exceptions: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from loadbay.functions.dates import wall_clock
 from loadbay.operators.audit import Stamp, message
 from loadbay.operators.changelog import INSERT, UPDATE, before_images
 from loadbay.operators.membership import new_rows
+from loadbay.operators.merge import INSERTED
 from loadbay.plans.changes import FACT_LOG, records_of
-from loadbay.plans.facts import AUDITED_ON_UPDATE, FACTS
+from loadbay.plans.facts import AUDITED_ON_UPDATE, FACTS, audit_entries
 from loadbay.plans.sequences import append_numbered, numbered_after
 from loadbay.sources.tables import small_table
 from loadbay.sources.warehouse import Transaction, Warehouse
@@ -24,6 +25,7 @@ COUNT_LOG = "fact_venta_registros"
 DAILY_COUNTS = "fact_venta_registros_diarios"
 SIZE_LOG = "registros_tablas"
 CHANGE_AUDIT = "fact_venta_cambios_bitacora"
+CUSTOMER_INSERTS = "cliente_altas"
 MESSAGE_LOG = "cliente_auditoria"
 REJECTED_MESSAGES = "cliente_auditoria_rechazos"
 
@@ -106,6 +108,20 @@ def reassignments(facts: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def log_inserted_customers(
+    warehouse: Warehouse, merged: DataFrame, stamp: Stamp, batch: str
+) -> DataFrame:
+    """Log a numbered copy of each customer that a load inserted, once per batch name.
+
+    The entries keep what the customer was first called, whatever later loads overwrite.
+    """
+    inserted = merged.where(F.col("accion") == INSERTED)
+    entries = audit_entries(inserted.select("idcliente", "nombre_y_apellido", "fecha_alta"), stamp)
+    label = f"inserted-customers/{batch}"
+    warehouse.once(label, append_numbered, CUSTOMER_INSERTS, entries, "idauditoria", ["idcliente"])
+    return warehouse.written(CUSTOMER_INSERTS, label)
+
+
 def log_insert_messages(
     warehouse: Warehouse, inserted: DataFrame, stamp: Stamp, batch: str
 ) -> DataFrame:

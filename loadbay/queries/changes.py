@@ -41,6 +41,14 @@ def watermark_missed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.late_sales(*read_tables(spark, data_dir, "venta_novedades", "venta"))
 
 
+def extraction_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late sales an extraction would catch by also reading the last loaded days again.
+
+    Each row sets that gain against the feed rows read again, for choosing how far to look back.
+    """
+    return corrections.lookback_tradeoff(*read_tables(spark, data_dir, "venta_novedades", "venta"))
+
+
 def snapshot_diff_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales added, edited or deleted at the source; an append-only load sees only the first.
 
@@ -91,7 +99,8 @@ def maintain_monthly_summary(
     The mart changes in the same transaction as the facts, so it always equals a summary of them.
     """
     warehouse = trial_warehouse(spark, data_dir, fact_venta="venta")
-    build_monthly_summary(warehouse, warehouse.read(FACTS))
+    with warehouse.transaction() as transaction:
+        build_monthly_summary(transaction, warehouse.read(FACTS))
     changes.apply_log(warehouse, read_table(spark, data_dir, "bitacora"), cutoff)
     return warehouse.read(MONTHLY_SUMMARY)
 

@@ -20,6 +20,22 @@ WHERE idventa IS NOT NULL AND f.fecha <= (SELECT max(v.fecha) FROM venta v)
 GROUP BY idventa
 """
 
+EXTRACTION_LOOKBACK = """
+WITH behind AS (
+    SELECT idventa, ((SELECT max(v.fecha) FROM venta v) - f.fecha + 1)::INT AS days
+    FROM venta_novedades f WHERE f.fecha <= (SELECT max(v.fecha) FROM venta v)
+),
+per_day AS (SELECT days, count(*) AS n FROM behind GROUP BY days),
+missed AS (SELECT DISTINCT * FROM behind ANTI JOIN venta USING (idventa))
+SELECT days, caught AS sales_caught,
+    (SELECT count(DISTINCT idventa) FROM missed) - caught AS sales_still_missed,
+    (SELECT sum(n) FROM per_day WHERE days <= d.days)::BIGINT AS rows_read_again
+FROM (
+    SELECT days, (SELECT count(DISTINCT idventa) FROM missed WHERE days <= p.days) AS caught
+    FROM per_day p
+) d
+"""
+
 SNAPSHOT_DIFF_SALES = f"""
 WITH loaded AS (SELECT * EXCLUDE (outlier) FROM venta WHERE idventa IS NOT NULL),
 fed AS (SELECT {SALE_COLUMNS} FROM ({repaired_sales("venta_novedades")}) WHERE idventa IS NOT NULL),

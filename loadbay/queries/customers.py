@@ -109,6 +109,12 @@ def suggest_localities(spark: SparkSession, data_dir: str) -> DataFrame:
     return localities.suggest_localities(*_feed_and_spellings(spark, data_dir))
 
 
+def accept_locality_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspellings added to the lookup under their suggested towns, so that they resolve."""
+    warehouse = trial_warehouse(spark, data_dir, "aux_localidad")
+    return localities.accept_suggestions(warehouse, _feed(spark, data_dir))
+
+
 def impute_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's coordinates, with missing ones taken from the centre of the town."""
     filled = cleaning.impute_coordinates(*read_tables(spark, data_dir, "cliente", "localidad"))

@@ -170,6 +170,11 @@ SELECT provincia, localidad, n_rows, idlocalidad, distance::INT AS distance
 FROM places LEFT JOIN nearest USING (provincia, localidad)
 """
 
+ACCEPT_LOCALITY_SUGGESTIONS = f"""
+SELECT provincia AS provincia_original, localidad AS localidad_original, idlocalidad
+FROM ({SUGGEST_LOCALITIES}) WHERE idlocalidad IS NOT NULL
+"""
+
 IMPUTE_COORDINATES = """
 SELECT idcliente, idlocalidad,
     if(c.latitud = 0, coalesce(l.latitud, c.latitud), c.latitud) AS latitud,

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators.joins import lookup
 from loadbay.operators.membership import split_snapshot
-from loadbay.plans import daily, sales
-from loadbay.plans.corrections import release_orphans
+from loadbay.plans import daily, repairs, sales
 from loadbay.plans.customers import load_customers
 from loadbay.plans.daily import DailyLoad
 from loadbay.plans.sequences import SALE_KEYS, assign_sale_keys
 from loadbay.plans.staging import restore_inbox
 from loadbay.plans.summaries import daily_totals
-from loadbay.queries.trial import BATCH, BATCH_DATE, DAILY_LOAD, SALES_LOAD, trial_warehouse
+from loadbay.queries.trial import BATCH, BATCH_DATE, DAILY_LOAD, SALES_LOAD, STAMP, trial_warehouse
 from loadbay.sources.scratch import scratch_folder
 from loadbay.sources.tables import read_feeds, read_table, read_tables
 from loadbay.sources.warehouse import Warehouse
@@ -120,7 +119,17 @@ def release_orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     customer_feed, sales_feed = read_feeds(spark, data_dir)
     sales.load_sales(warehouse, sales_feed, BATCH, customers=warehouse.read("cliente"))
     load_customers(warehouse, customer_feed, BATCH)
-    return release_orphans(warehouse)
+    return repairs.release_orphans(warehouse)
+
+
+def remove_doubled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that earlier loads stored more than once, with the ``n_extra`` copies removed."""
+    return repairs.remove_doubles(trial_warehouse(spark, data_dir, "venta"), STAMP)
+
+
+def restore_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that a stopped load logged as outliers but left unflagged, now flagged."""
+    return repairs.restore_outlier_flags(trial_warehouse(spark, data_dir, "venta", "aux_venta"))
 
 
 def assign_sequence_ids(spark: SparkSession, data_dir: str) -> DataFrame:

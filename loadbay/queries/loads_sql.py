@@ -129,6 +129,17 @@ ANTI JOIN cliente USING (idcliente) ANTI JOIN appended USING (idventa)
 WHERE idcliente IN (SELECT id FROM cliente_novedades)
 """
 
+REMOVE_DOUBLED_SALES = """
+SELECT * EXCLUDE (outlier), min(outlier) AS outlier, count(*) - 1 AS n_extra, 'etl' AS usuario,
+    TIMESTAMP '2021-01-02' AS fechamodificacion
+FROM venta WHERE idventa IS NOT NULL GROUP BY ALL HAVING n_extra > 0
+"""
+
+RESTORE_OUTLIER_FLAGS = """
+SELECT * REPLACE (0::TINYINT AS outlier) FROM venta v
+WHERE v.outlier <> 0 AND idventa IN (SELECT idventa FROM aux_venta WHERE motivo IN (2, 3))
+"""
+
 ALREADY_LOADED_SALES = "SELECT * FROM venta_novedades WHERE idventa IN (SELECT idventa FROM venta)"
 
 REVIEW_EXCEPTIONS = """

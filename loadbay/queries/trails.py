@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators.membership import new_rows
 from loadbay.plans import trails
-from loadbay.queries.trial import BATCH, STAMP, trial_warehouse
-from loadbay.sources.tables import read_tables
+from loadbay.plans.customers import load_customers
+from loadbay.queries.trial import BATCH, CUSTOMER_LOAD, STAMP, trial_warehouse
+from loadbay.sources.tables import read_table, read_tables
 from loadbay.sources.warehouse import Warehouse
 
 # The fact tables by their names in the size log: sales, expenses and purchases.
@@ -45,6 +46,13 @@ def audit_old_new(spark: SparkSession, data_dir: str) -> DataFrame:
     return trails.reassignments(*read_tables(spark, data_dir, "venta", "bitacora"))
 
 
+def audit_inserted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A numbered audit row, with user and time, for each customer that the load inserts."""
+    warehouse = trial_warehouse(spark, data_dir, *CUSTOMER_LOAD)
+    merged = load_customers(warehouse, read_table(spark, data_dir, "cliente_novedades"), BATCH)
+    return trails.log_inserted_customers(warehouse, merged, STAMP, BATCH)
+
+
 def audit_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """A numbered text message for each feed row that brings a person not in the master.
 

@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of ``trails``."""
 
+from loadbay.queries.customers_sql import CLEAN_CUSTOMERS
+
 RUNNING_ROW_COUNT = """
 SELECT row_number() OVER (ORDER BY secuencia) AS id_registro,
     (SELECT count(*) FROM venta) + row_number() OVER (ORDER BY secuencia) AS cantidadregistros,
@@ -53,6 +55,12 @@ SELECT secuencia, idventa, o.idcliente, o.idproducto,
 FROM records r JOIN old_rows o USING (secuencia) WHERE operacion = 'U'
 """
 
+AUDIT_INSERTED_CUSTOMERS = f"""
+SELECT row_number() OVER (ORDER BY idcliente) AS idauditoria, idcliente, nombre_y_apellido,
+    fecha_alta, 'etl' AS usuario, TIMESTAMP '2021-01-02' AS fechamodificacion
+FROM ({CLEAN_CUSTOMERS}) ANTI JOIN cliente USING (idcliente)
+"""
+
 AUDIT_MESSAGE = """
 SELECT row_number() OVER (ORDER BY linea) AS idauditoria, linea,
     'Nueva insersión: ' || id || f.nombre_y_apellido AS descripcion,

@@ -67,10 +67,11 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not yet taken."""
+        if not self.exists(target) and self._system.rename(self._path(source), self._path(target)):
+            return
         if self.exists(target):
             raise FileExistsError(target)
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
+        raise OSError(f"could not move {source} to {target}")
 
 
 def path_of(uri: str) -> str:

@@ -9,7 +9,7 @@ journal that says which folders it added to each table, and which it took out::
     <root>/_journal/00000007.json
 
 Until then readers see the old tables. A journal entry carries a label, by which a restarted job
-recognises work that is already done. No table's file is ever deleted. One job writes at a time.
+recognises work that is already done. No table's file is ever deleted.
 
 Columns whose names start with an underscore are a job's working columns: they are stored, and
 ``written`` returns them, but they are not part of the table.
@@ -17,11 +17,10 @@ Columns whose names start with an underscore are a job's working columns: they a
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Collection, Container, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Container, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from itertools import takewhile
 from typing import Any
@@ -30,59 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
-from loadbay.errors import ConcurrentWrite, LoadError, SchemaMismatch
+from loadbay.errors import LoadError, SchemaMismatch
 from loadbay.schemas import PARTITIONED_TABLES
 from loadbay.sources.files import Files, path_of
+from loadbay.sources.journal import Entry, Journal, TableVersion, Write, table_columns, writes_to
 from loadbay.sources.partitions import may_hold_years, write_by_year
 from loadbay.sources.scratch import scratch_scope
 from loadbay.sources.tables import empty_table, read_paths, require_columns
 
 
-@dataclass(frozen=True)
-class Write:
-    """One write to a table.
-
-    Attributes:
-        table: The table's name.
-        columns: The names and types written, working columns included.
-        added: The paths of the rows written.
-        dropped: The paths that are no longer part of the table.
-        spared: The files within dropped folders that still are.
-    """
-
-    table: str
-    columns: dict[str, str]
-    added: list[str]
-    dropped: list[str]
-    spared: list[str] = field(default_factory=list)
-
-
-@dataclass(frozen=True)
-class TableVersion:
-    """A table's columns, and the files and folders that hold its rows."""
-
-    columns: dict[str, str]
-    paths: list[str]
-
-    @classmethod
-    def after(cls, writes: Sequence[Write]) -> TableVersion | None:
-        """What a table's writes, oldest first, have left of it; None without any."""
-        paths: dict[str, None] = {}
-        for write in writes:
-            for path in write.dropped:
-                del paths[path]
-            paths |= dict.fromkeys(write.spared + write.added)
-        return cls(_table_columns(writes[-1].columns), list(paths)) if writes else None
-
-
-@dataclass(frozen=True)
-class JournalEntry:
-    """The writes that one transaction published."""
-
-    label: str | None
-    writes: list[Write]
-
-
 @dataclass(frozen=True)
 class TableFiles:
     """The files that hold the rows sought, all rows of those files, and how many were sought."""
@@ -93,30 +48,31 @@ class TableFiles:
 
 
 class Warehouse:
-    """Named tables under one root folder."""
+    """Named tables under one root folder.
+
+    Jobs that run at the same time each open their own. One is refused if another has meanwhile
+    changed a table that it read or wrote.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._files = Files(spark, root)
-        self.root = self._files.qualify(root)
-        self._entries: list[JournalEntry] = []
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Catch up with what other jobs have published since this object last looked."""
-        while self._files.exists(path := self._next_entry_path()):
-            entry = json.loads(self._files.read_text(path))
-            writes = [Write(**write) for write in entry["writes"]]
-            self._entries.append(JournalEntry(entry["label"], writes))
+        files = Files(spark, root)
+        self.root = files.qualify(root)
+        self._journal = Journal(files, f"{self.root}/_journal")
+        self._tables_used: set[str] = set()
 
     def tables(self) -> set[str]:
         """The names of all tables."""
-        return {write.table for entry in self._entries for write in entry.writes}
+        return {write.table for entry in self._journal.entries for write in entry.writes}
+
+    def has(self, table: str) -> bool:
+        """Whether a table exists."""
+        return bool(self.history(table))
 
     def labels(self) -> list[str]:
         """The labels of the published transactions, oldest first."""
-        self.refresh()
-        return [entry.label for entry in self._entries if entry.label]
+        self._journal.refresh()
+        return [entry.label for entry in self._journal.entries if entry.label]
 
     def is_done(self, label: str) -> bool:
         """Whether a transaction with this label was published."""
@@ -124,8 +80,11 @@ class Warehouse:
 
     def history(self, table: str, before: str | None = None) -> list[Write]:
         """A table's published writes: all, or those before the transaction with a label."""
-        entries = takewhile(lambda entry: before is None or entry.label != before, self._entries)
-        return _writes_to(table, entries)
+        self._tables_used.add(table)
+        entries = self._journal.entries
+        if before is not None:
+            entries = takewhile(lambda entry: entry.label != before, entries)
+        return writes_to(table, entries)
 
     def read(
         self,
@@ -150,7 +109,8 @@ class Warehouse:
 
     def written(self, table: str, *labels: str) -> DataFrame:
         """The rows that the transactions with these labels wrote to a table."""
-        writes = _writes_to(table, [entry for entry in self._entries if entry.label in labels])
+        labelled = [entry for entry in self._journal.entries if entry.label in labels]
+        writes = writes_to(table, labelled)
         if not writes:
             return empty_table(self.spark, dict(self.read(table).dtypes))
         paths = [path for write in writes for path in write.added]
@@ -162,7 +122,7 @@ class Warehouse:
 
     def highest(self, table: str, column: str, default: Any = None) -> Any:
         """The greatest value of a column, or the default if the table is absent or has none."""
-        if table not in self.tables():
+        if not self.has(table):
             return default
         value = self.read(table).agg(F.max(column)).first()[0]
         return default if value is None else value
@@ -195,19 +155,14 @@ class Warehouse:
 
         Scratch space is released at the end, so only stored rows can be used after the block.
         """
-        self.refresh()
+        self._journal.refresh()
+        since = len(self._journal.entries)
         if label and self.is_done(label):
             raise LoadError(f"{label} was already published")
-        path = self._next_entry_path()
         transaction = Transaction(self)
         with scratch_scope(self.spark):
             yield transaction
-        entry = JournalEntry(label, transaction.writes)
-        try:
-            self._files.create_text(path, json.dumps(asdict(entry)))
-        except FileExistsError as taken:
-            raise ConcurrentWrite(f"another job changed {self.root}; run this one again") from taken
-        self._entries.append(entry)
+        self._journal.publish(Entry(label, transaction.writes), since, self._tables_used)
 
     def once(self, label: str, job: Callable[..., object], *arguments: Any) -> None:
         """Run ``job(transaction, *arguments)``, unless a run with this label was published."""
@@ -215,9 +170,6 @@ class Warehouse:
             with self.transaction(label) as transaction:
                 job(transaction, *arguments)
 
-    def _next_entry_path(self) -> str:
-        return f"{self.root}/_journal/{len(self._entries):08d}.json"
-
 
 class Transaction:
     """Writes that are stored at once but published only when the transaction ends.
@@ -259,7 +211,7 @@ class Transaction:
             rows = rows.toDF(*current.columns)
         require_columns(rows, current.columns, table)
         extra = {name: kind for name, kind in rows.dtypes if name not in current.columns}
-        if unknown := _table_columns(extra):
+        if unknown := table_columns(extra):
             raise SchemaMismatch(f"{table} has no column {', '.join(unknown)}")
         dropped, spared = self._paths_losing(current, instead_of)
         return self._store(table, rows.select(*current.columns, *extra), dropped, spared)
@@ -297,11 +249,3 @@ class Transaction:
         dropped = [path for path in version.paths if path in touched]
         listed = read_paths(self.spark, version.columns, dropped).inputFiles() if dropped else []
         return dropped, sorted(path for path in map(path_of, listed) if path not in touched)
-
-
-def _writes_to(table: str, entries: Iterable[JournalEntry]) -> list[Write]:
-    return [write for entry in entries for write in entry.writes if write.table == table]
-
-
-def _table_columns(written: Mapping[str, str]) -> dict[str, str]:
-    return {name: kind for name, kind in written.items() if not name.startswith("_")}

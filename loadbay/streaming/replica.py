@@ -54,7 +54,7 @@ class ReplicaJob(StreamJob):
         transaction.append(REPLICA, merged, instead_of=replaced_files)
 
     def _is_started(self) -> bool:
-        return REPLICA in self.warehouse.tables()
+        return self.warehouse.has(REPLICA)
 
     def _initial(self) -> DataFrame:
         """The master, as records that are older than any position."""

@@ -5,9 +5,9 @@ from datetime import timedelta
 import pytest
 
 from loadbay.errors import OrphanSales, SchemaMismatch, UnfinishedBatch
-from loadbay.plans.corrections import release_orphans
 from loadbay.plans.customers import load_customers
 from loadbay.plans.daily import DailyLoad, backfill, run_log
+from loadbay.plans.repairs import release_orphans
 from loadbay.sources.files import Files
 from loadbay.sources.warehouse import Warehouse
 from tests.builders import DAY, stock, table

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.errors import CheckFailed, LoadError
-from loadbay.plans import changes, facts, quality, summaries, trails
+from loadbay.plans import changes, facts, quality, repairs, summaries, trails
 from loadbay.plans.corrections import apply_corrections
 from loadbay.plans.facts import FACTS
 from loadbay.plans.localities import register_localities
@@ -20,8 +20,13 @@ SALES = [{"idventa": 1, "fecha": OLD_DAY}, {"idventa": 2}, {"idventa": 3}, {"idv
 
 @pytest.fixture
 def with_facts(spark, warehouse):
+    """A warehouse with facts and their summary, which must still agree when the test ends."""
     facts.refresh_facts(warehouse, table(spark, "venta", SALES).coalesce(1), STAMP)
-    return warehouse
+    warehouse.once("summary", summaries.build_monthly_summary, warehouse.read(FACTS))
+    yield warehouse
+    maintained = rows_of(warehouse.read(summaries.MONTHLY_SUMMARY))
+    warehouse.once("rebuild", summaries.build_monthly_summary, warehouse.read(FACTS))
+    assert_rows(warehouse.read(summaries.MONTHLY_SUMMARY), maintained)
 
 
 def files_of_2019(warehouse):
@@ -70,7 +75,6 @@ def test_the_log_never_counts_twice_in_the_facts_or_their_summary(spark, with_fa
         {"secuencia": 3, "idventa": 2, "operacion": "D", "fecha_hora": datetime(2020, 8, 1)},
     ]
     log = table(spark, "bitacora", records)
-    summaries.build_monthly_summary(with_facts, with_facts.read(FACTS))
     for month, totals in [(8, (4, 8, 800)), (9, (3, 7, 700)), (9, (3, 7, 700))]:
         changes.apply_log(with_facts, log, datetime(2020, month, 1))
         assert_rows(with_facts.read(summaries.MONTHLY_SUMMARY), [(DAY, 10, *totals)])
@@ -95,6 +99,22 @@ def test_corrections_make_the_facts_agree_with_the_snapshot(spark, with_facts):
     assert_rows(apply_corrections(warehouse, snapshot, STAMP), [])
 
 
+def test_only_equal_rows_with_an_id_are_removed_as_doubles(warehouse):
+    copies = [{"idventa": 1}, {"idventa": 1, "outlier": 0}, {"idventa": 1, "cantidad": 2}, {}, {}]
+    stock(warehouse, venta=[*copies, {"idventa": 2}])
+    assert_rows(repairs.remove_doubles(warehouse, STAMP)["idventa", "n_extra"], [(1, 1)])
+    assert_rows(
+        warehouse.read("venta")["idventa", "cantidad", "outlier"],
+        [(1, 1, 0), (1, 2, 1), (None, 1, 1), (None, 1, 1), (2, 1, 1)],
+    )
+
+
+def test_restoring_flags_leaves_other_sales_as_they_are(warehouse):
+    logged = [{"idventa": 1, "motivo": 1}, {"idventa": 2, "motivo": 2}, {"motivo": 3}]
+    repairs.restore_outlier_flags(stock(warehouse, venta=SALES, aux_venta=logged))
+    assert_rows(warehouse.read("venta")["idventa", "outlier"], [(1, 1), (2, 0), (3, 1), (None, 1)])
+
+
 def test_the_count_log_continues_and_its_days_are_replaced(spark, warehouse):
     inserts = table(spark, "bitacora", [{"secuencia": n, "operacion": "I"} for n in (4, 9, 9, 30)])
     for log in (inserts.where("secuencia < 10"), inserts):

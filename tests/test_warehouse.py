@@ -42,10 +42,23 @@ def test_a_labelled_job_runs_once_and_the_state_before_it_stays_readable(spark,
     assert_rows(warehouse.written("t", "b"), [(1,)])
 
 
-def test_the_second_of_two_overlapping_jobs_is_refused(warehouse):
-    with pytest.raises(ConcurrentWrite), warehouse.transaction("slow"):
-        reopened(warehouse).once("quick", lambda _: None)
-    assert warehouse.labels() == ["quick"]
+@pytest.mark.parametrize("clash", ["label", "read", "write"])
+def test_a_job_is_refused_if_another_got_in_its_way(spark, warehouse, clash):
+    label = "quick" if clash == "label" else "slow"
+    with pytest.raises(ConcurrentWrite), warehouse.transaction(label) as transaction:
+        if clash == "read":
+            warehouse.highest("t", "id")
+        if clash == "write":
+            transaction.append("t", spark.range(5))
+        reopened(warehouse).once("quick", Transaction.append, "t", spark.range(1))
+    assert (warehouse.labels(), warehouse.row_count("t")) == (["quick"], 1)
+
+
+def test_jobs_on_different_tables_can_overlap(spark, warehouse):
+    with warehouse.transaction("slow") as transaction:
+        transaction.append("t", spark.range(1))
+        reopened(warehouse).once("quick", Transaction.append, "u", spark.range(1))
+    assert reopened(warehouse).labels() == ["quick", "slow"]
 
 
 def test_rows_are_appended_by_name_or_position_and_only_with_the_right_columns(spark, warehouse):
