@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import as_text, shape_of
 from loadbay.operators.screens import Screen, failures, null_screen, range_screen, value_screen
 from loadbay.operators.sketches import commonest, quantiles, sketch_table, value_count
-from loadbay.sources.tables import empty_table, small_table
+from loadbay.sources.tables import small_table
 
-SCREEN_COLUMNS = {
+RULE_COLUMNS = {
     "column_name": "string",
-    "screen": "string",
+    "kind": "string",
     "allowed": "array<string>",
     "low": "double",
     "high": "double",
@@ -53,117 +53,136 @@ RANGE_QUANTILES, RANGE_MARGIN = (0.01, 0.99), 0.25
 ALERT_SIGMAS = 4
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A learned screen as it is stored, with how the loaded rows fared against it."""
+
+    column_name: str
+    kind: str
+    allowed: list[str] | None = None
+    low: float | None = None
+    high: float | None = None
+    loaded_rows: int = 0
+    loaded_failures: int = 0
+
+    def screen(self) -> Screen:
+        """The test itself, named by what it demands."""
+        value = F.col(self.column_name)
+        match self.kind:
+            case "null":
+                return null_screen("not null", value)
+            case "value":
+                return value_screen(f"one of {self.allowed}", as_text(value), self.allowed)
+            case "pattern":
+                misshapen = ~shape_of(value).isin(self.allowed)
+                return Screen(f"shaped as one of {self.allowed}", misshapen, value)
+            case _:
+                return range_screen(f"{self.low:g} to {self.high:g}", value, self.low, self.high)
+
+    def is_alarmed_by(self, n_failed: int, n_rows: int) -> bool:
+        """Whether a feed fails clearly more often than the loaded rows: a test of two shares."""
+        if n_rows == 0:
+            return False
+        pooled = (self.loaded_failures + n_failed) / (self.loaded_rows + n_rows)
+        error = math.sqrt(pooled * (1 - pooled) * (1 / self.loaded_rows + 1 / n_rows))
+        return n_failed / n_rows - self.loaded_failures / self.loaded_rows > ALERT_SIGMAS * error
+
+
+@dataclass(frozen=True)
+class Profile:
+    """What the sketches say of a column: its commonest values and shapes, or a measure's span."""
+
+    name: str
+    n_values: int
+    values: Sequence[Row] = ()
+    shapes: Sequence[Row] = ()
+    span: Sequence[float] | None = None
+
+    def rules(self, n_rows: int) -> Iterator[Rule]:
+        """The screens that the column supports; none if it has too few values to tell."""
+        if self.n_values < MIN_ROWS:
+            return
+        if n_rows - self.n_values <= MAX_NULL_SHARE * n_rows:
+            yield Rule(self.name, "null")
+        if self.span:
+            yield self._range_rule()
+        elif len(self.values) <= min(MAX_LISTED, self.n_values / MIN_ROWS):
+            if allowed := self._usual(self.values, MIN_VALUE_SHARE):
+                yield Rule(self.name, "value", allowed)
+        elif allowed := self._usual(self.shapes, MIN_PATTERN_SHARE):
+            yield Rule(self.name, "pattern", allowed)
+
+    def _range_rule(self) -> Rule:
+        # Two digits are all that a sketched quantile is good for.
+        first, last = (float(f"{end:.2g}") for end in self.span)
+        margin = RANGE_MARGIN * (last - first)
+        # The margin never lets a measure that has one sign take the other.
+        low = max(first - margin, 0.0) if first >= 0 else first - margin
+        high = min(last + margin, 0.0) if last <= 0 else last + margin
+        return Rule(self.name, "range", low=low, high=high)
+
+    def _usual(self, counts: Sequence[Row], min_share: float) -> list[str]:
+        """The common items, or none if they leave too much of the column unexplained."""
+        enough = min_share * self.n_values
+        common = {item: count for item, count in counts if item is not None and count >= enough}
+        return sorted(common) if sum(common.values()) >= MIN_COVERAGE * self.n_values else []
+
+
 def learn_screens(loaded: DataFrame, measures: Collection[str]) -> DataFrame:
-    """A table of screens for all the columns, of which ``measures`` get ranges and not lists."""
-    n_rows, profiles = _profile(loaded, measures)
-    rules = [
-        {**dict.fromkeys(SCREEN_COLUMNS), "column_name": name, "loaded_rows": n_rows, **rule}
-        for name, profile in profiles.items()
-        if profile["n_values"] >= MIN_ROWS
-        for rule in _rules(profile, n_rows)
+    """A table of rules for all the columns, of which ``measures`` get ranges and not lists."""
+    n_rows = loaded.count()
+    rules = [rule for profile in _profiles(loaded, measures) for rule in profile.rules(n_rows)]
+    tested = [
+        asdict(replace(rule, loaded_rows=n_rows, loaded_failures=n_failed))
+        for rule, n_failed, _ in _tallies(loaded, rules)
     ]
-    if rules:
-        failures = loaded.agg(*[F.count_if(_screen(rule).fails) for rule in rules]).first()
-        rules = [{**rule, "loaded_failures": count} for rule, count in zip(rules, failures)]
-    return small_table(loaded.sparkSession, rules, SCREEN_COLUMNS)
+    return small_table(loaded.sparkSession, tested, RULE_COLUMNS)
 
 
-def run_screens(feed: DataFrame, screens: DataFrame) -> DataFrame:
-    """One row per learned screen: how often the feed fails it, an example, and whether to worry."""
-    rules = [row.asDict() for row in screens.collect()]
-    if not rules:
-        return empty_table(feed.sparkSession, RESULT_COLUMNS)
-    numbered = [replace(_screen(rule), name=str(number)) for number, rule in enumerate(rules)]
-    tallies = failures(feed, numbered, []).groupBy("screen").agg(F.count("*"), F.min("bad_value"))
-    failed = {int(number): (count, example) for number, count, example in tallies.collect()}
+def run_screens(feed: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per learned rule: how often the feed fails it, an example, and whether to worry."""
     n_rows = feed.count()
     results = [
-        _result(rule, n_rows, *failed.get(number, (0, None))) for number, rule in enumerate(rules)
+        {
+            "column_name": rule.column_name,
+            "screen": rule.kind,
+            "rule": rule.screen().name,
+            "loaded_share": rule.loaded_failures / rule.loaded_rows,
+            "n_rows": n_rows,
+            "n_failed": n_failed,
+            "failed_share": n_failed / n_rows if n_rows else None,
+            "example": example,
+            "alert": rule.is_alarmed_by(n_failed, n_rows),
+        }
+        for rule, n_failed, example in _tallies(feed, [Rule(*row) for row in rules.collect()])
     ]
     return small_table(feed.sparkSession, results, RESULT_COLUMNS)
 
 
-def _result(rule: dict, n_rows: int, n_failed: int, example: str | None) -> dict:
-    """A screen's outcome. The alert is a one-sided test of two proportions."""
-    loaded_share = rule["loaded_failures"] / rule["loaded_rows"]
-    failed_share, alert = None, False
-    if n_rows:
-        failed_share = n_failed / n_rows
-        pooled = (rule["loaded_failures"] + n_failed) / (rule["loaded_rows"] + n_rows)
-        error = math.sqrt(pooled * (1 - pooled) * (1 / rule["loaded_rows"] + 1 / n_rows))
-        alert = failed_share - loaded_share > ALERT_SIGMAS * error
-    return {
-        "column_name": rule["column_name"],
-        "screen": rule["screen"],
-        "rule": _screen(rule).name,
-        "loaded_share": loaded_share,
-        "n_rows": n_rows,
-        "n_failed": n_failed,
-        "failed_share": failed_share,
-        "example": example,
-        "alert": alert,
-    }
-
-
-def _profile(loaded: DataFrame, measures: Collection[str]) -> tuple[int, dict[str, dict]]:
-    """The row count and, in a fixed size per column, all that the rules need to know."""
+def _profiles(loaded: DataFrame, measures: Collection[str]) -> list[Profile]:
     wanted = {}
     for name, data_type in loaded.dtypes:
         value = F.col(name)
-        wanted[name, "n_values"] = value_count(value)
+        parts = wanted[name] = {"n_values": value_count(value)}
         if name in measures:
-            wanted[name, "span"] = quantiles(value, RANGE_QUANTILES)
+            parts["span"] = quantiles(value, RANGE_QUANTILES)
         else:
-            wanted[name, "values"] = commonest(value, MAX_LISTED + 1, COUNTERS)
+            parts["values"] = commonest(value, MAX_LISTED + 1, COUNTERS)
         if data_type == "string":
-            wanted[name, "shapes"] = commonest(shape_of(value), MAX_LISTED + 1, COUNTERS)
-    named = {f"{name}_{part}": sketch for (name, part), sketch in wanted.items()}
-    sketched = sketch_table(loaded, {"n_rows": value_count(F.lit(1)), **named}).first()
-    if sketched is None:
-        return 0, {}
-    n_rows, *estimates = sketched
-    profiles = {name: {} for name in loaded.columns}
-    for (name, part), estimate in zip(wanted, estimates):
-        profiles[name][part] = estimate
-    return n_rows, profiles
-
-
-def _rules(profile: dict, n_rows: int) -> Iterator[dict]:
-    n_values = profile["n_values"]
-    if n_rows - n_values <= MAX_NULL_SHARE * n_rows:
-        yield {"screen": "null"}
-    if "span" in profile:
-        low, high = profile["span"]
-        margin = RANGE_MARGIN * (high - low)
-        # A margin never lets a measure that has one sign take the other.
-        yield {
-            "screen": "range",
-            "low": max(low - margin, 0.0) if low >= 0 else low - margin,
-            "high": min(high + margin, 0.0) if high <= 0 else high + margin,
-        }
-    elif len(profile["values"]) <= min(MAX_LISTED, n_values / MIN_ROWS):
-        if allowed := _usual(profile["values"], n_values, MIN_VALUE_SHARE):
-            yield {"screen": "value", "allowed": allowed}
-    elif allowed := _usual(profile.get("shapes", []), n_values, MIN_PATTERN_SHARE):
-        yield {"screen": "pattern", "allowed": allowed}
-
-
-def _usual(counts: Sequence[Row], n_values: int, min_share: float) -> list[str]:
-    """The common items, or none if they leave too much of the column unexplained."""
-    common = {item: n for item, n in counts if item is not None and n >= min_share * n_values}
-    return sorted(common) if sum(common.values()) >= MIN_COVERAGE * n_values else []
-
-
-def _screen(rule: dict) -> Screen:
-    """A stored rule as a screen, named by what it demands."""
-    value, allowed = F.col(rule["column_name"]), rule["allowed"]
-    match rule["screen"]:
-        case "null":
-            return null_screen("not null", value)
-        case "value":
-            return value_screen(f"one of {allowed}", as_text(value), allowed)
-        case "pattern":
-            return Screen(f"shaped as one of {allowed}", ~shape_of(value).isin(allowed), value)
-        case _:
-            low, high = rule["low"], rule["high"]
-            return range_screen(f"from {low:g} to {high:g}", value, low, high)
+            parts["shapes"] = commonest(shape_of(value), MAX_LISTED + 1, COUNTERS)
+    sketches = {f"{name}_{part}": wanted[name][part] for name in wanted for part in wanted[name]}
+    return [
+        Profile(name, **{part: estimates[f"{name}_{part}"] for part in parts})
+        for estimates in sketch_table(loaded, sketches).collect()
+        for name, parts in wanted.items()
+    ]
+
+
+def _tallies(rows: DataFrame, rules: Sequence[Rule]) -> list[tuple[Rule, int, str | None]]:
+    """Each rule with the number of rows that fail it and the lowest failing value, in one scan."""
+    if not rules:
+        return []
+    numbered = [replace(rule.screen(), name=str(number)) for number, rule in enumerate(rules)]
+    failed = failures(rows, numbered, []).groupBy("screen").agg(F.count("*"), F.min("bad_value"))
+    found = {int(number): (count, example) for number, count, example in failed.collect()}
+    return [(rule, *found.get(number, (0, None))) for number, rule in enumerate(rules)]

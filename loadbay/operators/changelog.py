@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import latest_per_key, lookup
+from loadbay.operators.joins import latest_per_key
 from loadbay.operators.membership import mark_present
+from loadbay.operators.skew import salted_lookup
 from loadbay.operators.windows import with_previous_in_log
+from loadbay.sources.scratch import materialize
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
@@ -58,10 +60,11 @@ def before_images(records: DataFrame, base: DataFrame, log: LogLayout) -> DataFr
         log.position,
         F.struct(log.deletes.alias("deleted"), F.struct(*log.values).alias("image")),
         "_previous",
-    ).where(F.col(log.operation).isin(UPDATE, DELETE))
-    later = chained.where("NOT _previous.deleted").withColumn("old", F.col("_previous.image"))
+    )
+    changes = materialize(chained.where(F.col(log.operation).isin(UPDATE, DELETE)))
+    later = changes.where("NOT _previous.deleted").withColumn("old", F.col("_previous.image"))
     stored = base.select(log.key, F.struct(*log.values).alias("old"))
-    first = lookup(stored, chained.where("_previous IS NULL"), log.key, "inner")
+    first = salted_lookup(stored, changes.where("_previous IS NULL"), log.key, "inner")
     return later.unionByName(first).drop("_previous")
 
 

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
+from loadbay.operators.skew import salted_lookup, salts_for
 from loadbay.sources.scratch import materialize
 
 
 def links_by_shared_value(values: DataFrame, key: str, value: str) -> DataFrame:
     """Edges ``a``, ``b`` that connect all keys with the same non-null value.
 
-    Each key is linked to the lowest of its group, so a group of n gives n - 1 edges, not all pairs.
+    A group is salted into parts. Each key is linked to the lowest of its part, and those leaders to
+    the lowest of them. So n keys give n - 1 edges, and no task or node gets a large group whole.
     """
-    groups = values.groupBy(value).agg(F.min(key).alias("b"), F.count("*").alias("_n"))
-    hubs = groups.where("_n > 1").drop("_n")
-    return lookup(values, hubs, value, "inner").select(F.col(key).alias("a"), "b").where("a != b")
+    salt = F.pmod(F.xxhash64(key), salts_for(values))
+    leader = F.min(key).over(Window.partitionBy(value, salt))
+    # In the second window the leaders meet, and everyone else stays in their part.
+    part = F.when(F.col(key) != F.col("_leader"), salt)
+    linked_to = F.min("_leader").over(Window.partitionBy(value, part))
+    return (
+        values.where(F.isnotnull(value))
+        .withColumn("_leader", leader)
+        .select(F.col(key).alias("a"), linked_to.alias("b"))
+        .where("a != b")
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     clusters = final.groupBy("name").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return lookup(final, clusters, "name", "inner").drop("name")
+    return salted_lookup(final, clusters, "name", "inner").drop("name")
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:

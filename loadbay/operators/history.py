@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.changelog import LogLayout
 from loadbay.operators.joins import lookup
+from loadbay.operators.skew import salted_lookup
 from loadbay.operators.windows import OrderedGroups, following, previous, running_total
 from loadbay.sources.scratch import materialize
 
@@ -66,31 +67,36 @@ def attach_version(
     """
     starts, ends = _next_midnight("valid_from"), _next_midnight("valid_to")
     version = F.struct(starts.alias("_starts"), ends.alias("_ends"), *values)
-    timelines = (
+    timelines = materialize(
         history.where(F.coalesce(starts < ends, F.lit(True)))
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(version)).alias("_timeline"))
+        .agg(F.sort_array(F.collect_list(version)).alias("_timeline"), F.count("*").alias("_size"))
     )
+    longest = timelines.agg(F.max("_size")).first()[0] or 0
     still_valid = F.coalesce(F.col(day) < F.col("_version._ends"), F.lit(True))
     return (
-        lookup(rows, materialize(timelines), key)
-        .withColumn("_version", _last_started(F.col("_timeline"), F.col(day)))
+        salted_lookup(rows, timelines.drop("_size"), key)
+        .transform(_with_last_started, day, longest)
         .withColumns({name: F.when(still_valid, F.col(f"_version.{name}")) for name in values})
         .drop("_timeline", "_version")
     )
 
 
-def _last_started(timeline: Column, day: Column) -> Column:
-    """The last version that starts on or before a day, found in steps of falling powers of two."""
+def _with_last_started(rows: DataFrame, day: str, longest: int) -> DataFrame:
+    """Add the last ``_version`` of each row's timeline that starts on or before the row's day.
 
-    def step(n_started: Column, exponent: Column) -> Column:
-        further = n_started + F.pow(F.lit(2), exponent).cast("int")
+    Each step of the search is a projection. An array function would leave Spark's generated code,
+    and every row would get a copy of its whole timeline.
+    """
+    n_started = F.col("_n_started")
+    rows = rows.withColumn("_n_started", F.lit(0))
+    for exponent in reversed(range(longest.bit_length())):
+        further = n_started + 2**exponent
+        starts = F.try_element_at("_timeline", further)["_starts"]
         # A null start is the first version, which has always been valid, or lies past the end.
-        started = F.coalesce(F.try_element_at(timeline, further)["_starts"] <= day, further == 1)
-        return F.when(started, further).otherwise(n_started)
-
-    exponents = F.sequence(F.ceil(F.log2(F.array_size(timeline))), F.lit(0))
-    return F.get(timeline, F.aggregate(exponents, F.lit(0), step) - 1)
+        started = F.coalesce(starts <= F.col(day), further == 1)
+        rows = rows.withColumn("_n_started", F.when(started, further).otherwise(n_started))
+    return rows.withColumn("_version", F.get("_timeline", n_started - 1)).drop("_n_started")
 
 
 def _next_midnight(moment: str) -> Column:

@@ -26,6 +26,18 @@ def mark_present(rows: DataFrame, on: str | Sequence[str], **tables: DataFrame)
     return key.mark(rows, key.bitmaps(tables))
 
 
+def mark_in_dimension(
+    facts: DataFrame, on: str | Sequence[str], **dimensions: DataFrame
+) -> DataFrame:
+    """``mark_present`` for a dimension that grows, but is far smaller than the facts.
+
+    Spark cannot foresee how small the bitmaps get, and would start by shuffling the facts. Once the
+    bitmaps are stored it decides by their true size.
+    """
+    key = _PackedKey(facts, on)
+    return key.mark(facts, materialize(key.bitmaps(dimensions)))
+
+
 def new_rows(feed: DataFrame, target: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Feed rows whose key is null or not in the target. Repeats within the feed stay."""
     return mark_present(feed, on, _loaded=target).where("NOT _loaded").drop("_loaded")
@@ -38,11 +50,6 @@ def loaded_rows(feed: DataFrame, target: DataFrame, on: str | Sequence[str]) ->
     return marked.where("_loaded").drop("_loaded")
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Child rows that break a foreign key. A key with a null in it points nowhere, so is sound."""
-    return new_rows(child.dropna(subset=as_list(on)), parent, on)
-
-
 def split_snapshot(
     snapshot: DataFrame, target: DataFrame, on: str, **tables: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

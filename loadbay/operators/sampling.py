@@ -16,9 +16,11 @@ from loadbay.operators.joins import lookup
 from loadbay.operators.ordering import number_rows
 
 COMBINATION = "_combination"
+# A lead row's combinations are drawn in blocks, each as wide as is expected to take this many hits.
 HITS_PER_BLOCK = 4
 # With four hits expected, the chance of more than this is too small for a double to express.
 MOST_HITS = 40
+# The width of a block when every combination is chosen.
 FULL_BLOCK = 1024
 
 
@@ -48,7 +50,7 @@ def sample_combinations(
         chosen = chosen.withColumn("_row", F.expr(f"try_mod(_index div {stride}, {size})"))
         chosen = lookup(chosen, table, "_row", "inner")
         stride *= max(size, 1)
-    return chosen.drop("_block", "_index", "_row")
+    return chosen.drop("_index", "_row")
 
 
 def all_combinations(lead: DataFrame, key: str, others: Sequence[DataFrame]) -> DataFrame:
@@ -72,15 +74,18 @@ def _chosen_indexes(lead: DataFrame, key: str, size: int, rate: float, seed: int
         return lead.withColumn("_index", F.lit(0).cast("bigint")).limit(0)
     if rate == 1:
         width = min(size, FULL_BLOCK)
-        offsets = F.expr(f"sequence(0, {width - 1})")
+        offsets = F.sequence(F.lit(0), F.lit(width - 1))
     else:
         hits_per_index = -math.log1p(-rate)
         width = min(size, max(1, int(HITS_PER_BLOCK / hits_per_index)))
         offsets = _scattered_offsets(F.xxhash64(key, "_block"), width, hits_per_index * width, seed)
-    blocks = lead.withColumn("_block", F.expr(f"explode(sequence(0L, {(size - 1) // width}L))"))
-    indexes = blocks.withColumn("_index", F.explode(offsets))
-    return indexes.withColumn("_index", F.expr(f"_block * {width} + _index")).where(
-        f"_index < {size}"
+    blocks = F.sequence(F.lit(0).cast("bigint"), F.lit((size - 1) // width))
+    return (
+        lead.withColumn("_block", F.explode(blocks))
+        .withColumn("_offset", F.explode(offsets))
+        .withColumn("_index", F.col("_block") * width + F.col("_offset"))
+        .where(F.col("_index") < size)
+        .drop("_block", "_offset")
     )
 
 
@@ -91,7 +96,7 @@ def _scattered_offsets(block: Column, width: int, mean_hits: float, seed: int) -
     a Bernoulli trial, at the cost of the hits alone.
     """
     chances = [math.exp(-mean_hits) * mean_hits**k / math.factorial(k) for k in range(MOST_HITS)]
-    at_most = F.expr(f"array({', '.join(f'{p!r}D' for p in accumulate(chances))})")
+    at_most = F.lit(list(accumulate(chances)))
     draw = uniform(f"{seed}/hits", block)
     throws = F.filter(at_most, lambda chance: draw >= chance)
     offsets = F.transform(throws, lambda _, k: F.floor(uniform(f"{seed}/offset", block, k) * width))

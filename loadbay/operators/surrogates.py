@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.bitmaps import IDS_PER_WORD, bit_of, united, without, word_of
 from loadbay.operators.windows import OrderedGroups, running_total
+from loadbay.session import shuffle_partitions
 
 
 def number_new_ids(
@@ -24,9 +25,8 @@ def number_new_ids(
     number = F.col("n") - F.expr("bit_count(shiftrightunsigned(ids, position))") + start
     positions = F.sequence(F.lit(0), F.lit(IDS_PER_WORD - 1))
     # Left to itself, Spark would size the tasks by the bitmaps and not by the ids in them.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        counted.rows.repartition(n_tasks, "word")
+        counted.rows.repartition(shuffle_partitions(rows.sparkSession), "word")
         .withColumn("position", F.explode(positions))
         .where(F.getbit("ids", F.col("position")) == 1)
         .withColumns({key: F.col("word") * IDS_PER_WORD + F.col("position"), name: number})

@@ -15,7 +15,6 @@ from loadbay.operators.merge import update_where
 from loadbay.plans.localities import NO_DATA, PLACE, UNRESOLVED, resolve_localities
 from loadbay.schemas import COORDINATE, CUSTOMER_FEED, CUSTOMERS
 from loadbay.sources.delimited import FILE, LINE
-from loadbay.sources.scratch import materialize
 
 # The labels of the age bands, by the highest age that each includes.
 AGE_BANDS = {
@@ -108,7 +107,7 @@ def duplicate_clusters(customers: DataFrame) -> DataFrame:
         F.concat_ws(":", F.length(name), name, address),
     )
     shared = traits.select("idcliente", F.explode(F.array("phone", household)).alias("trait"))
-    links = links_by_shared_value(materialize(shared.dropna()), "idcliente", "trait")
+    links = links_by_shared_value(shared, "idcliente", "trait")
     clusters = connected_components(links).withColumnRenamed("node", "idcliente")
     return lookup(customers.select("idcliente"), clusters, "idcliente").select(
         "idcliente",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.randomness import rounded_uniform
 from loadbay.operators.joins import lookup
-from loadbay.operators.membership import loaded_rows
+from loadbay.operators.membership import loaded_rows, mark_in_dimension
 from loadbay.operators.sampling import COMBINATION, all_combinations, sample_combinations
 from loadbay.plans.sales import employee_key
 
@@ -61,7 +61,8 @@ def coverage(
     keyed_staff = staff.withColumn("idempleado", employee_key(code="codigoempleado"))
     by_staff = loaded_rows(sales, keyed_staff, ["idsucursal", "idempleado"])
     sold = (
-        loaded_rows(by_staff, customers, "idcliente")
+        mark_in_dimension(by_staff, "idcliente", known=customers)
+        .where("known")
         .groupBy("idsucursal", "idproducto")
         .agg(F.count_distinct("idcliente", "idempleado").alias("n_sold"))
     )

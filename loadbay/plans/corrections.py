@@ -11,6 +11,7 @@ from loadbay.operators.capture import differing_groups, version_diff, watermark_
 from loadbay.operators.changelog import DELETE, UPDATE
 from loadbay.operators.counts import count_both_sides, counts_side_by_side
 from loadbay.operators.joins import latest_per_key, lookup
+from loadbay.operators.skew import salted_lookup
 from loadbay.plans.changes import FACT_LOG, merge_into_facts
 from loadbay.plans.facts import AUDITED_ON_UPDATE, FACTS, audit_entries
 from loadbay.plans.sales import (
@@ -126,7 +127,7 @@ def _corrections(facts: DataFrame, snapshot: DataFrame) -> DataFrame:
     edited = F.col("readable") & (F.col("sent") != F.col("stored"))
     operation = F.when(F.isnull("sent"), DELETE).when(edited, UPDATE)
     return (
-        lookup(stored, last_sent, "idventa")
+        salted_lookup(stored, last_sent, "idventa")
         .select("idventa", "sent.*", operation.alias(FACT_LOG.operation))
         .dropna(subset=[FACT_LOG.operation])
         .distinct()

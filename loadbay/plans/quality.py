@@ -9,7 +9,7 @@ from loadbay.functions.logic import all_of
 from loadbay.functions.text import strip_carriage_returns
 from loadbay.operators import screens
 from loadbay.operators.counts import union_all
-from loadbay.operators.membership import mark_present
+from loadbay.operators.membership import mark_in_dimension, mark_present
 from loadbay.operators.screens import Screen
 from loadbay.plans.sequences import append_numbered
 from loadbay.schemas import CUSTOMER_FEED_LENGTHS, SALES_FEED_LENGTHS
@@ -22,6 +22,12 @@ AUDITED_SALES = "venta_auditada"
 
 CHANNELS = (1, 2, 3)
 MAX_DELIVERY_DAYS = 30
+# The tables that a sale refers to, and the columns by which it does.
+FOREIGN_KEYS = {
+    "cliente": ["idcliente"],
+    "producto": ["idproducto"],
+    "empleado": ["idsucursal", "idempleado"],
+}
 
 
 def delivery_days() -> Column:
@@ -67,18 +73,17 @@ def broken_foreign_keys(
 ) -> DataFrame:
     """Each feed sale once per table that lacks its customer, product or employee; in one scan."""
     staff = employees.withColumnRenamed("codigoempleado", "idempleado")
-    foreign_keys = {
-        "producto": (products, ["idproducto"]),
-        "empleado": (staff, ["idsucursal", "idempleado"]),
-        "cliente": (customers, ["idcliente"]),
-    }
-    marked, broken = feed, []
-    for table, (parent, key) in foreign_keys.items():
-        marked = mark_present(marked, key, **{table: parent})
-        complete = all_of(F.isnotnull(name) for name in key)
-        broken.append(F.when(complete & ~F.col(table), table))
-    listed = marked.select(F.explode(F.array(*broken)).alias("missing_from"), *feed.columns)
-    return listed.where("missing_from IS NOT NULL")
+    broken = [
+        F.when(all_of(map(F.isnotnull, key)) & ~F.col(table), table)
+        for table, key in FOREIGN_KEYS.items()
+    ]
+    return (
+        feed.transform(mark_present, FOREIGN_KEYS["producto"], producto=products)
+        .transform(mark_present, FOREIGN_KEYS["empleado"], empleado=staff)
+        .transform(mark_in_dimension, FOREIGN_KEYS["cliente"], cliente=customers)
+        .select(F.explode(F.array(*broken)).alias("missing_from"), *feed.columns)
+        .where("missing_from IS NOT NULL")
+    )
 
 
 def record_error_events(warehouse: Warehouse, feed: DataFrame, batch: str) -> DataFrame:

@@ -12,7 +12,7 @@ from loadbay.functions.numbers import composite_key
 from loadbay.functions.parsing import parse_decimal, parse_integer
 from loadbay.functions.text import is_blank, strip_carriage_returns
 from loadbay.operators.joins import lookup, lowest_per_key
-from loadbay.operators.membership import mark_present, split_snapshot
+from loadbay.operators.membership import mark_in_dimension, mark_present, split_snapshot
 from loadbay.operators.outliers import outside_limits, sigma_limits
 from loadbay.schemas import MONEY, SALES, SALES_EXCEPTIONS, SALES_FEED
 from loadbay.sources.partitions import cluster_by_day
@@ -108,7 +108,7 @@ def prepare_sales(
     repaired = repair_measures(unseen, products)
     if customers is None:
         return repaired.withColumn("orphan", F.lit(False))
-    checked = mark_present(repaired, "idcliente", _known=customers)
+    checked = mark_in_dimension(repaired, "idcliente", _known=customers)
     return checked.withColumn("orphan", F.isnotnull("idcliente") & ~F.col("_known")).drop("_known")
 
 

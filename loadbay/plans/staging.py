@@ -57,7 +57,7 @@ SOURCES = (CUSTOMER_FILES, SALES_FILES)
 
 def has_exports(spark: SparkSession, inbox: str) -> bool:
     """Whether any source has sent a file to an inbox."""
-    return any(Files(spark, inbox).any_match(source.files_in(inbox)) for source in SOURCES)
+    return any(Files(spark, inbox).matching(source.files_in(inbox)) for source in SOURCES)
 
 
 def stage_files(

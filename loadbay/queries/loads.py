@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.operators.joins import lookup
 from loadbay.operators.membership import split_snapshot
+from loadbay.operators.skew import salted_lookup
 from loadbay.plans import daily, repairs, sales
 from loadbay.plans.customers import load_customers
 from loadbay.plans.daily import DailyLoad
@@ -86,7 +86,7 @@ def daily_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     load = DailyLoad(trial_warehouse(spark, data_dir, *DAILY_LOAD), BATCH_DATE)
     load.run_from_files(inbox)
     master = load.warehouse.read("cliente").select("idcliente", "rango_etario", "idlocalidad")
-    return lookup(load.written("venta"), master, "idcliente")
+    return salted_lookup(load.written("venta"), master, "idcliente")
 
 
 def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,6 @@ DEFAULT_SETTINGS = {
     # Every delivery runs the same plans, and these two let it reuse the code generated for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # A task that writes a few years keeps a file open for each, instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,3 +31,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of parts into which the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -85,16 +85,18 @@ def read_delimited(spark: SparkSession, pattern: str, layout: Layout) -> DataFra
     An export is a file, or a folder ``archivo=<name>`` of consecutive parts. The files are read
     once, in parallel; line numbers come from adding up the lines of the splits before.
     """
-    if not Files(spark, pattern).any_match(pattern):
+    paths = Files(spark, pattern).matching(pattern)
+    if not paths:
         no_lines = empty_table(spark, {FILE: "string", LINE: "bigint", TEXT: "string"})
         return parse_lines(no_lines, layout)
-    lines = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS _path",
         "_metadata.file_block_start AS _offset",
         "monotonically_increasing_id() AS _position",
         f"value AS {TEXT}",
     )
     parsed = parse_lines(lines, layout)
+    # Positions follow how the files were split, so they are stored before anything builds on them.
     parsed = materialize(parsed.withColumn(TEXT, F.when(F.isnotnull(REASON), F.col(TEXT))))
     located = parsed.join(materialize(_splits(parsed)), ["_path", "_offset"])
     numbered = located.selectExpr(
@@ -141,6 +143,7 @@ def _splits(parsed: DataFrame) -> DataFrame:
         F.min("_position").alias("first_position"), F.count("*").alias("n_lines")
     )
     export = F.regexp_replace("_path", f"(/{FILE}=[^/]*)/[^/]*$", "$1")
+    # Shorter paths first, since a part's number can outgrow its five digits.
     earlier = (
         Window.partitionBy(export)
         .orderBy(F.length("_path"), "_path", "_offset")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,9 +26,10 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
-    def any_match(self, pattern: str) -> bool:
-        """Whether a glob pattern matches anything."""
-        return bool(self._system.globStatus(self._path(pattern)))
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that a glob pattern matches, escaped so that Spark takes them literally."""
+        found = self._system.globStatus(self._path(pattern)) or []
+        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", entry.getPath().toString()) for entry in found]
 
     def subfolders(self, path: str) -> list[str]:
         """The names of the folders directly in a folder, sorted."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
 from loadbay.operators.joins import lookup
-from loadbay.operators.membership import orphan_rows
+from loadbay.operators.membership import mark_in_dimension
 from loadbay.plans.customers import MASTER
 from loadbay.plans.daily import DELIVERY
 from loadbay.schemas import CUSTOMERS, TABLES
@@ -52,7 +52,8 @@ class AwaitCustomersJob(StreamJob):
     def _release(self, transaction: Transaction, batch: DataFrame) -> None:
         master = self.warehouse.read(MASTER, CUSTOMERS)
         earlier = self.warehouse.read(ARRIVALS, _ARRIVAL)
-        unknown = materialize(orphan_rows(batch, master, "idcliente"))
+        marked = mark_in_dimension(batch.where("idcliente IS NOT NULL"), "idcliente", known=master)
+        unknown = materialize(marked.where("NOT known"))
         announced = unknown.where("arrived_on IS NOT NULL").select(*_ARRIVAL)
         first = F.min("arrived_on").alias("arrived_on")
         arrivals = transaction.replace(

@@ -85,12 +85,12 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFr
     """Tuples as a table with a schema such as ``"id bigint, name string"``."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), columns)
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """Rows of a declared table, with the usual values in the columns that they leave out."""
-    return spark.createDataFrame(_arrow(name, rows))
+    return spark.createDataFrame(_arrow(name, rows), ddl(TABLES[name]))
 
 
 def write_table(folder: Path, name: str, rows: Iterable[Mapping]) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
@@ -31,6 +32,9 @@ class Result:
     def drop(self, dropped: str) -> Result:
         return self.select(*[name for name in self.types if name != dropped])
 
+    def rows(self) -> list[tuple]:
+        return list(zip(*(column.to_pylist() for column in self.table.columns)))
+
     def values(self, name: str) -> list:
         return self.table[name].to_pylist()
 
@@ -51,7 +55,7 @@ def plan_of(frame: DataFrame) -> str:
 
 def rows_of(rows: DataFrame | Result) -> list[tuple]:
     """A result as tuples, in a fixed order."""
-    return in_order(zip(*(column.to_pylist() for column in Result.of(rows).table.columns)))
+    return in_order(Result.of(rows).rows())
 
 
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
@@ -66,8 +70,10 @@ def in_order(rows: Iterable[Iterable]) -> list[tuple]:
 
 def assert_rows(rows: DataFrame | Result, expected: Iterable[Iterable]) -> None:
     """The same rows, as often each, in any order. Only doubles may differ, in their last digits."""
-    found, wanted = rows_of(rows), in_order(expected)
-    for got, want in zip(found, wanted):
+    found, wanted = Result.of(rows).rows(), list(map(tuple, expected))
+    if Counter(found) == Counter(wanted):
+        return
+    for got, want in zip(in_order(found), in_order(wanted)):
         assert len(got) == len(want) and all(map(_same, got, want)), f"got {got}, expected {want}"
     assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
 

@@ -14,6 +14,8 @@ from tests.compare import connect
 from tests.runs import CLUSTER_SETTINGS, Run
 
 RUNS_AT_ONCE = 5
+# Thousands of short queries never repay the JVM's optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 
 
 def pytest_collection_modifyitems(items):
@@ -29,7 +31,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

@@ -31,11 +31,11 @@ def test_every_line_is_a_header_a_row_or_a_reject(spark, tmp_path):
         "10;much too long;2021-01-02": "length",
     }
     content = "\n".join(["0;a header;2021-01-02", *outcomes]).encode()
-    (tmp_path / "plain a+b.csv").write_bytes(content)
+    (tmp_path / "plain a+b [2].csv").write_bytes(content)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
     lines = [
         (name, number, text, outcome)
-        for name in ("plain a+b.csv", "packed.csv.gz")
+        for name in ("plain a+b [2].csv", "packed.csv.gz")
         for number, (text, outcome) in enumerate(outcomes.items(), start=2)
     ]
     parsed = read_delimited(spark, str(tmp_path), LAYOUT)

@@ -36,9 +36,11 @@ def test_new_and_loaded_rows_split_a_feed_exactly(spark):
 
 
 @pytest.mark.parametrize("on", [["name", "number"], ["number", "name"]])
-def test_a_key_of_several_columns_with_a_null_is_new_but_no_orphan(spark, on):
+def test_a_key_of_several_columns_with_a_null_is_in_no_table(spark, on):
     columns = "name string, number int"
     child = frame(spark, columns, [("a", 1), ("a", 2), ("b", 1), (None, 1), ("a", None)])
     parent = frame(spark, columns, [("a", 1), ("a", 1), (None, 1), ("a", None)])
-    assert_rows(membership.orphan_rows(child, parent, on), [("a", 2), ("b", 1)])
-    assert membership.new_rows(child, parent, on).count() == 4
+    absent = [("a", 2), ("b", 1), (None, 1), ("a", None)]
+    assert_rows(membership.new_rows(child, parent, on), absent)
+    marked = membership.mark_in_dimension(child, on, known=parent)
+    assert_rows(marked, [("a", 1, True), *[(*key, False) for key in absent]])

@@ -1,12 +1,14 @@
 """The shapes of plans that decide whether a job still works on a thousand times the rows."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
 from loadbay.operators.membership import mark_present, split_snapshot
+from loadbay.operators.skew import salted_lookup
 from loadbay.queries import by_name, changes, reports
 from loadbay.sources.scratch import materialize
 from tests.compare import plan_of, rows_of
@@ -25,6 +27,17 @@ def test_filters_reach_the_parquet_scan(run):
     assert re.search(r"PushedFilters: \[.*(GreaterThan|EqualTo)", run.plan)
 
 
+def assert_evenly_joined(spark, join, hot_key):
+    rows = spark.range(60_000, numPartitions=16).selectExpr(
+        f"IF(id % 3 = 0, {hot_key}, id) AS key", "md5(string(id)) AS payload"
+    )
+    joined = join(rows, spark.range(30_000).toDF("key"))
+    by_task = joined.select(F.spark_partition_id().alias("task"), F.hash("*").alias("row"))
+    sizes = [row[1] for row in rows_of(by_task.groupBy("task").agg(F.count("*"), F.max("row")))]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 6_000
+
+
 def by_aggregated_lookup(rows, keys):
     return lookup(rows, keys.groupBy("key").count(), "key")
 
@@ -50,14 +63,15 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
-    rows = spark.range(60_000, numPartitions=16).selectExpr(
-        f"IF(id % 3 = 0, {hot_key}, id) AS key", "md5(string(id)) AS payload"
-    )
-    joined = join(rows, spark.range(30_000).toDF("key"))
-    by_task = joined.select(F.spark_partition_id().alias("task"), F.hash("*").alias("row"))
-    sizes = [row[1] for row in rows_of(by_task.groupBy("task").agg(F.count("*"), F.max("row")))]
-    assert sum(sizes) == 60_000
-    assert max(sizes) < 6_000
+    assert_evenly_joined(spark, join, hot_key)
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_salting_spreads_a_key_that_is_too_small_for_spark_to_split(
+    spark, settings, as_on_a_cluster, hot_key
+):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    assert_evenly_joined(spark, partial(salted_lookup, on="key"), hot_key)
 
 
 def test_a_snapshot_is_not_shuffled_while_its_increment_is_small(spark, settings):
