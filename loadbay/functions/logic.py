@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -27,3 +27,11 @@ def computed_once(value: Column) -> Column:
     the work and can make the generated code too long to be compiled. It never copies a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, formula: Callable[[Column], Column]) -> Column:
+    """A long formula of one value, which stays out of the optimizer's and the compiler's way.
+
+    The formula is interpreted. That suits one row per group, where compiling would take longer.
+    """
+    return F.transform(F.array(value), formula)[0]

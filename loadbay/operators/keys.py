@@ -60,20 +60,26 @@ def _hash_sets(
     rows: DataFrame, columns: Sequence[str], column_sets: Sequence[ColumnSet], seed: int
 ) -> DataFrame:
     """Each ``row`` once per set, with the set's ``number`` and a hash in two 64-bit halves."""
-    halves = {"hash": 2 * seed, "rest": 2 * seed + 1}
-    digests = rows.select(
-        F.struct(*columns).alias("row"),
-        *[
-            F.xxhash64(F.lit(salt), name).alias(f"{half}_{name}")
-            for half, salt in halves.items()
-            for name in columns
-        ],
+
+    def set_hash(names: ColumnSet, half: int) -> str:
+        parts = ", ".join(f"`{name}_{half}`" for name in sorted(names))
+        return f"xxhash64({parts})"
+
+    # Each column is hashed once for all sets. That also keeps its nulls from being skipped.
+    digests = [
+        f"xxhash64({seed}, {half}, `{name}`) AS `{name}_{half}`"
+        for name in columns
+        for half in (0, 1)
+    ]
+    cells = ", ".join(
+        f"{number}, {set_hash(names, 0)}, {set_hash(names, 1)}"
+        for number, names in enumerate(column_sets)
+    )
+    return (
+        rows.select(*columns)
+        .selectExpr("struct(*) AS row", *digests)
+        .selectExpr("row", f"stack({len(column_sets)}, {cells}) AS (number, hash, rest)")
     )
-    cells = []
-    for number, names in enumerate(column_sets):
-        cells.append(F.lit(number))
-        cells += [F.xxhash64(*[f"{half}_{name}" for name in sorted(names)]) for half in halves]
-    return digests.select("row", F.stack(F.lit(len(column_sets)), *cells).alias("number", *halves))
 
 
 def _some_clashes(hashed: DataFrame) -> list[tuple[int, int]]:

@@ -69,15 +69,13 @@ def apply_comparison(
     keeps its others. ``compared`` is read twice, so store it first.
     """
 
-    def merged(name: str) -> Column:
-        takes_feed = [INSERTED, UPDATED] if name in tracked else [INSERTED]
-        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
-        return F.when(action.isin(takes_feed), new).otherwise(old).alias(name)
+    def merged(name: str) -> str:
+        takes_feed = f"{ACTION} != '{STALE}'" if name in tracked else "old IS NULL"
+        return f"IF({takes_feed}, new.`{name}`, old.`{name}`) AS `{name}`"
 
-    action = F.col(ACTION)
-    changes = compared.where(action != UNCHANGED)
+    changes = compared.where(F.col(ACTION) != UNCHANGED)
     untouched = new_rows(target, changes, key).withColumn(ACTION, F.lit(UNCHANGED))
-    return untouched.unionByName(changes.select(*map(merged, target.columns), ACTION))
+    return untouched.unionByName(changes.selectExpr(*map(merged, target.columns), ACTION))
 
 
 def changed_values(

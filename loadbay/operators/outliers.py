@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
+from loadbay.functions.logic import let
 from loadbay.functions.spread import bounds, exact_sums, spread
 from loadbay.operators.counts import union_all
 from loadbay.operators.joins import lookup
@@ -54,8 +55,7 @@ def sigma_limits(
 
 def outside_limits(measure: str) -> Column:
     """On rows joined to their ``sigma_limits``, whether a measure is an outlier; never null."""
-    normal = F.col(measure).between(F.col(f"{measure}_low"), F.col(f"{measure}_high"))
-    return F.coalesce(~normal, F.lit(False))
+    return F.expr(f"(`{measure}` BETWEEN `{measure}_low` AND `{measure}_high`) IS FALSE")
 
 
 def quartile_outliers(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
@@ -83,18 +83,17 @@ def clip_until_stable(rows: DataFrame, by: str, measure: str, sigmas: int = SIGM
     """
     values = rows.select(by, _in_units(rows, measure).alias("value")).dropna()
     counts = materialize(values.groupBy(by, "value").count())
-    totals = [
-        exact_sums(F.col("value"), weight=F.col("count")).alias("sums"),
+    statistics = [
+        let(exact_sums(F.col("value"), weight=F.col("count")), spread).alias("spread"),
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
     ]
-    statistics, normal = spread(F.col("sums")), bounds(F.col("spread"), sigmas)
+    normal = let(F.col("spread"), lambda each: bounds(each, sigmas))
 
     def examined(remaining: DataFrame) -> DataFrame:
         ranges = (
             remaining.groupBy(by)
-            .agg(*totals)
-            .withColumn("spread", statistics)
+            .agg(*statistics)
             .withColumn("normal", normal)
             .selectExpr(
                 by,

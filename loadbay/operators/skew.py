@@ -33,10 +33,11 @@ def salted_lookup(
     """``lookup``, with each hot key's rows spread over tasks in proportion to their number.
 
     The table's row for a hot key is repeated once per salt. Finding the keys takes one more scan of
-    the rows' key columns, whose types must be the same on both sides.
+    the rows' key columns.
     """
     keys = as_list(on)
-    key = F.xxhash64(*keys)
+    # Equal keys must hash alike on both sides, even where their types differ.
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
     all_salts = salts_for(rows)
     salts = {hot: math.ceil(share * all_salts) for hot, share in _hot_shares(rows, key).items()}
     if not salts:

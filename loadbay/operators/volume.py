@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.functions.logic import let
 from loadbay.functions.spread import bounds, exact_sums, spread
 from loadbay.operators.counts import count_both_sides
 
@@ -53,8 +54,8 @@ def weekday_anomalies(rows: DataFrame, day: str, weeks: int = 8, sigmas: int = 3
         daily_counts(rows, day)
         .withColumn("sums", exact_sums(n_rows, window=before))
         .where(F.col("sums.n") == weeks)
-        .withColumn("usual", spread(F.col("sums")))
-        .withColumn("normal", bounds(F.col("usual"), sigmas))
+        .withColumn("usual", let(F.col("sums"), spread))
+        .withColumn("normal", let(F.col("usual"), lambda usual: bounds(usual, sigmas)))
         .select(
             day,
             n_rows,

@@ -74,6 +74,14 @@ def test_salting_spreads_a_key_that_is_too_small_for_spark_to_split(
     assert_evenly_joined(spark, partial(salted_lookup, on="key"), hot_key)
 
 
+def test_salting_neither_loses_nor_multiplies_rows(spark, as_on_a_cluster):
+    rows = spark.range(900).selectExpr("int(IF(id % 3 = 0, 7, nullif(id, 5))) AS key", "id")
+    table = spark.range(500).selectExpr("id AS key", "-id AS found")
+    for how in ("left", "inner"):
+        salted, plain = (join(rows, table, "key", how) for join in (salted_lookup, lookup))
+        assert rows_of(salted) == rows_of(plain)
+
+
 def test_a_snapshot_is_not_shuffled_while_its_increment_is_small(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     scattered = spark.range(100_000).selectExpr("xxhash64(id) AS id", "id AS number")

@@ -12,7 +12,7 @@ from loadbay.streaming.loads import CustomersJob, SalesJob
 from loadbay.streaming.replica import ReplicaJob
 from loadbay.streaming.waiting import AwaitCustomersJob
 from tests.builders import DAY, stock, write_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 NEXT_DAY = DAY + timedelta(days=1)
 
@@ -58,6 +58,18 @@ def test_deliveries_that_come_together_load_in_turn_and_a_replay_adds_nothing(wa
     )
 
 
+def test_a_micro_batch_is_planned_adaptively_so_that_its_hot_keys_can_split(warehouse, inbox):
+    plans = []
+
+    class Inspecting(SalesJob):
+        def process(self, batch, batch_id):
+            plans.append(plan_of(batch.groupBy("idventa").count()))
+
+    deliver(inbox, venta_novedades=[{"idventa": 1}])
+    Inspecting(warehouse, inbox).catch_up()
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_a_replayed_customer_batch_is_not_applied_twice(warehouse, inbox):
     stock(warehouse, cliente=[{"idcliente": 1}], aux_localidad=[{}])
     versions = [{"id": 1, "telefono": "2"}, {"id": 1, "telefono": "3", "fecha_archivo": NEXT_DAY}]
