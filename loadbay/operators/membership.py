@@ -7,7 +7,8 @@ smaller than a list of the keys.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,15 @@ from loadbay.functions.bitmaps import bit_of, united, without, word_of
 from loadbay.functions.numbers import total
 from loadbay.operators.counts import union_all
 from loadbay.operators.joins import as_list, lookup
+from loadbay.operators.skew import salted_lookup
 from loadbay.sources.scratch import materialize
 
+# Stored bitmaps are broadcast up to this number: some 100 MB in memory, for up to 128 million ids.
+BROADCAST_SETTING = "spark.loadbay.maxBroadcastBitmaps"
+DEFAULT_BROADCAST_BITMAPS = 2_000_000
+
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def mark_present(rows: DataFrame, on: str | Sequence[str], **tables: DataFrame) -> DataFrame:
     """Add a boolean per named table, never null, that says whether it holds the row's key."""
@@ -31,11 +39,11 @@ def mark_in_dimension(
 ) -> DataFrame:
     """``mark_present`` for a dimension that grows, but is far smaller than the facts.
 
-    Spark cannot foresee how small the bitmaps get, and would start by shuffling the facts. Once the
-    bitmaps are stored it decides by their true size.
+    Spark cannot foresee how small the bitmaps get, and would start by shuffling the facts. So the
+    bitmaps are stored and counted first.
     """
     key = _PackedKey(facts, on)
-    return key.mark(facts, materialize(key.bitmaps(dimensions)))
+    return key.mark_by_size(facts, key.bitmaps(dimensions), otherwise=lookup)
 
 
 def new_rows(feed: DataFrame, target: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -46,7 +54,7 @@ def new_rows(feed: DataFrame, target: DataFrame, on: str | Sequence[str]) -> Dat
 def loaded_rows(feed: DataFrame, target: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Feed rows whose key is in the target: all that ``new_rows`` leaves out."""
     key = _PackedKey(feed, on)
-    marked = key.mark(feed, key.bitmaps({"_loaded": target}), how="inner")
+    marked = key.mark(feed, key.bitmaps({"_loaded": target}), partial(lookup, how="inner"))
     return marked.where("_loaded").drop("_loaded")
 
 
@@ -57,7 +65,7 @@ def split_snapshot(
 
     The keys are compared first, without their rows, and only those that the target lacks are stored
     and joined back. That side grows with the day's increment and not with the history, so while it
-    fits Spark's broadcast threshold the snapshot is filtered where it lies, with no shuffle.
+    can be broadcast the snapshot is filtered where it lies. Beyond that, hot keys are salted.
 
     In the same join, the new rows are marked as by ``mark_present`` for the named tables.
     """
@@ -68,7 +76,7 @@ def split_snapshot(
         .where("_new != 0")
         .drop("_sent", "_held")
     )
-    marked = key.mark(snapshot, materialize(increment))
+    marked = key.mark_by_size(snapshot, increment, otherwise=salted_lookup)
     is_new = F.col("_new") | F.isnull(on)
     return marked.where(is_new).drop("_new"), marked.where(~is_new).drop("_new", *tables)
 
@@ -89,6 +97,7 @@ class _PackedKey:
         *leading, last = as_list(on)
         is_integer = isinstance(rows.schema[last].dataType, IntegralType)
         self._leading = leading
+        self._has_fixed_width = is_integer and not leading
         self._word: Column = word_of(last) if is_integer else F.col(last)
         self._bit: Column = bit_of(last) if is_integer else F.lit(1)
 
@@ -101,7 +110,7 @@ class _PackedKey:
         words = union_all(bits, fill_missing=True).groupBy(*self._leading, "_word")
         return words.agg(*[united(name).alias(name) for name in tables])
 
-    def mark(self, rows: DataFrame, bitmaps: DataFrame, how: str = "left") -> DataFrame:
+    def mark(self, rows: DataFrame, bitmaps: DataFrame, join: Join = lookup) -> DataFrame:
         """Add each bitmap column to the rows, as a boolean that says if the row's bit is set."""
         picks = [*self._leading, "_word"]
         marks = {
@@ -109,5 +118,13 @@ class _PackedKey:
             for name in bitmaps.columns
             if name not in picks
         }
-        joined = lookup(rows.withColumn("_word", self._word), bitmaps, picks, how)
+        joined = join(rows.withColumn("_word", self._word), bitmaps, picks)
         return joined.withColumns(marks).drop("_word")
+
+    def mark_by_size(self, rows: DataFrame, bitmaps: DataFrame, otherwise: Join) -> DataFrame:
+        """``mark`` from stored bitmaps: broadcast if their count proves them small, else joined."""
+        stored = materialize(bitmaps)
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BITMAPS)))
+        if self._has_fixed_width and stored.count() <= limit:
+            return self.mark(rows, F.broadcast(stored))
+        return self.mark(rows, stored, otherwise)

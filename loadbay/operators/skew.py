@@ -1,6 +1,6 @@
 """Salting the hot keys of a join between two large tables.
 
-Adaptive execution judges skew by compressed bytes, and the rows of one key compress so well that
+Adaptive execution measures skew in compressed bytes, and the rows of one key compress so well that
 tens of millions of them can pass for an ordinary partition. Here hot keys are found by their rows.
 """
 
@@ -46,9 +46,8 @@ def salted_lookup(
         F.lit(list(salts)).cast("array<bigint>"), F.lit(list(salts.values()))
     )
     n_salts = F.coalesce(F.try_element_at(salts_by_key, key), F.lit(1))
-    # A row's place in its task may differ when the task is run again; its values and task do not.
-    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = rows.withColumn("_salt", F.when(n_salts > 1, F.pmod(draw, n_salts)).otherwise(0))
+    # Unlike a random salt, a row's task is the same when that task has to run again.
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 

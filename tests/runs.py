@@ -12,12 +12,14 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import SparkSession
 
+from loadbay.operators.membership import BROADCAST_SETTING
 from loadbay.queries import Query
 from tests.compare import Result, plan_of
 
 # Small tables are then treated like large ones: no broadcasts, and shuffles in many parts.
 CLUSTER_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_SETTING: "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 ALL_KINDS = ("medium", "awkward", "empty")

@@ -62,7 +62,7 @@ def test_a_long_export_is_written_in_parts_and_read_back_whole(spark, tmp_path,
     assert_rows(rows.select("archivo", "linea", "id"), [(name, n, n) for name, n, _ in lines[:-1]])
 
 
-def test_a_very_long_quoted_line_is_judged_whole(spark, tmp_path):
+def test_a_very_long_quoted_line_is_checked_whole(spark, tmp_path):
     (tmp_path / "a.csv").write_text('header\n1;"' + 'a;""' * 50_000 + '";2021-01-02\n')
     rejected = rejected_lines(read_delimited(spark, str(tmp_path), LAYOUT))
     assert_rows(rejected.select("linea", "reason"), [(2, "length")])

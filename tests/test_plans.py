@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
-from loadbay.operators.membership import mark_present, split_snapshot
+from loadbay.operators.membership import BROADCAST_SETTING, mark_present, split_snapshot
 from loadbay.operators.skew import salted_lookup
 from loadbay.queries import by_name, changes, reports
 from loadbay.sources.scratch import materialize
@@ -82,10 +82,17 @@ def test_salting_neither_loses_nor_multiplies_rows(spark, as_on_a_cluster):
         assert rows_of(salted) == rows_of(plain)
 
 
-def test_a_snapshot_is_not_shuffled_while_its_increment_is_small(spark, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+def test_a_salted_join_reads_only_the_columns_that_are_used(spark):
+    rows = materialize(spark.range(100).selectExpr("7L AS key", "id AS used", "-id AS unused"))
+    plan = plan_of(salted_lookup(rows, spark.range(9).toDF("key"), "key", "inner").select("used"))
+    assert "_salt" in plan and "unused" not in plan
+
+
+@pytest.mark.parametrize(("limit", "shuffled"), [("100", False), ("99", True)])
+def test_a_snapshot_is_not_shuffled_while_its_increment_is_small(spark, settings, limit, shuffled):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: limit})
     scattered = spark.range(100_000).selectExpr("xxhash64(id) AS id", "id AS number")
     snapshot = materialize(scattered)
     new, _ = split_snapshot(snapshot, snapshot.where("number >= 100"), "id")
-    assert "Exchange hashpartitioning" not in plan_of(new)
+    assert ("Exchange hashpartitioning" in plan_of(new)) == shuffled
     assert new.count() == 100
