@@ -67,7 +67,8 @@ def split_snapshot(
     and joined back. That side grows with the day's increment and not with the history, so while it
     can be broadcast the snapshot is filtered where it lies. Beyond that, hot keys are salted.
 
-    In the same join, the new rows are marked as by ``mark_present`` for the named tables.
+    In the same join, the new rows are marked as by ``mark_present`` for the named tables. The
+    snapshot is read twice, so it must give the same rows each time, as stored files do.
     """
     key = _PackedKey(snapshot, on)
     bitmaps = key.bitmaps({"_sent": snapshot, "_held": target, **tables})

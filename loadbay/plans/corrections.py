@@ -74,11 +74,12 @@ def lookback_tradeoff(feed: DataFrame, sales: DataFrame) -> DataFrame:
     missed = unseen_sales(behind.where("idventa IS NOT NULL"), sales)
     nearest = missed.groupBy("idventa").agg(F.min("days").alias("days"))
     so_far = Window.orderBy("days")
-    further = so_far.rowsBetween(1, Window.unboundedFollowing)
+    all_days = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    caught = F.sum("n_left").over(so_far)
     return count_both_sides(nearest, behind, ["days"]).select(
         "days",
-        F.sum("n_left").over(so_far).alias("sales_caught"),
-        F.zeroifnull(F.sum("n_left").over(further)).alias("sales_still_missed"),
+        caught.alias("sales_caught"),
+        (F.sum("n_left").over(all_days) - caught).alias("sales_still_missed"),
         F.sum("n_right").over(so_far).alias("rows_read_again"),
     )
 
