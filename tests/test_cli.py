@@ -48,6 +48,41 @@ def test_from_csv_files_to_an_audited_correction(spark, root, tmp_path, capsys):
     assert "|Paz; Ana         |99.500|" in capsys.readouterr().out
 
 
+def test_from_parquet_feeds_to_a_corrected_and_compacted_fact_table(spark, root, tmp_path, capsys):
+    feeds = tmp_path / "feeds"
+    sent = {
+        "cliente_novedades": [{"id": 1}],
+        "venta_novedades": [{"idventa": 2}],
+        "bitacora": [{"secuencia": 1, "idventa": 3, "operacion": "I"}],
+    }
+    for name, rows in sent.items():
+        write_table(feeds / f"{name}.parquet", name, rows)
+    assert loadbay("backfill", root, feeds) == 0
+    assert loadbay("close-missing", root, feeds) == 0
+    assert loadbay("repair", root, "flags") == 0
+    assert loadbay("refresh-facts", root) == 0
+    # The snapshot lacks sale 1, which is half of the facts.
+    assert loadbay("apply-corrections", root, feeds) == 1
+    assert loadbay("apply-corrections", root, feeds, "--max-share", 0.5) == 0
+    assert loadbay("apply-log", root, feeds, "2020-12-01") == 0
+    assert loadbay("compact", root, "fact_venta") == 0
+    facts = Warehouse(spark, str(root)).read("fact_venta")
+    assert_rows(facts.select("idventa"), [(2,), (3,)])
+
+    capsys.readouterr()
+    assert loadbay("unused", root) == 0
+    unused = [folder.rpartition("/")[2] for folder in capsys.readouterr().out.split()]
+    assert unused and not any(name in uri for name in unused for uri in facts.inputFiles())
+
+
+def test_watching_catches_up_on_an_inbox(root, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "counts"
+    write_table(inbox / "venta_novedades", "venta_novedades", [{"idventa": 1}] * 2)
+    assert loadbay("--output", output, "watch", root, "daily-counts", inbox) == 0
+    counts = pq.read_table(output, columns=["n_rows", "n_sales"])
+    assert counts.to_pylist() == [{"n_rows": 2, "n_sales": 1}]
+
+
 def test_a_warehouse_is_started_only_once(root, tmp_path):
     assert loadbay("init", root, tmp_path / "tables") == 1
 
