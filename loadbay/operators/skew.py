@@ -12,15 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.numbers import total
 from loadbay.operators.joins import as_list, lookup
 from loadbay.operators.sketches import commonest, sketch_table, value_count
 from loadbay.session import shuffle_partitions
+from loadbay.sources.scratch import materialize
 
 # A key is hot from this share of the rows, so there are 50 at most.
 HOT_SHARE = 0.02
 # Salts land on partitions at random, so it takes several per partition to spread a key evenly.
 SALTS_PER_PARTITION = 16
 
+BROADCAST_BYTES_SETTING = "spark.loadbay.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+# What a row takes in a hash table besides its values.
+ROW_OVERHEAD_BYTES = 64
+
 
 def salts_for(rows: DataFrame) -> int:
     """How many salts would spread these rows evenly if all had one key."""
@@ -52,6 +59,22 @@ def salted_lookup(
     return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def sized_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` of a table whose size cannot be foreseen. The table is stored and measured.
+
+    Up to ``spark.loadbay.maxBroadcastBytes`` it is broadcast, and the rows stay where they are.
+    Beyond that they are shuffled with their hot keys salted. The result is the same either way.
+    """
+    stored = materialize(table)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
+    if stored.agg(total(row_bytes)).first()[0] <= limit:
+        return lookup(rows, F.broadcast(stored), on, how)
+    return salted_lookup(rows, stored, on, how)
+
+
 def _hot_shares(rows: DataFrame, key: Column) -> dict[int, float]:
     """The estimated share of the rows that each hot key has."""
     most = round(1 / HOT_SHARE)

@@ -58,11 +58,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file so that readers see all of it or nothing."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a small file so that readers see all of it or nothing."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, path)
