@@ -168,7 +168,7 @@ class _Splitter:
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
+        if tag == "p" or (tag in BLOCK_TAGS and self._open_tags[tag]):
             self.end_block()
         while self._open_tags[tag]:
             element, _ = self._open.pop()
