@@ -85,6 +85,8 @@ class Lattice:
         ends, backs = self.spans(nodes)
         backwards = np.maximum(self._tokens[nodes, None] - np.arange(MAX_TOKENS), 0)
         outlines = [self._outlines(by, backwards)[ends, backs] for by in (self._shape, self._kind)]
+        flags = 1 << (self._shape[backwards] & 63)
+        outlines.append(np.bitwise_or.accumulate(flags, axis=1)[ends, backs])
         characters = self.ends[nodes[ends]] - self.starts[nodes[ends] - backs]
         features = self._features(backwards[ends, backs], backwards[ends, 0], *outlines, characters)
         slots = [_slots(number, values) for number, values in enumerate(features)]
@@ -104,6 +106,7 @@ class Lattice:
         last: np.ndarray,
         shapes: np.ndarray,
         kinds: np.ndarray,
+        set_of_shapes: np.ndarray,
         characters: np.ndarray,
     ) -> list[tuple[np.ndarray, ...]]:
         """Each feature as the values that together make it."""
@@ -114,6 +117,8 @@ class Lattice:
         return [
             (shapes,),
             (kinds,),
+            (set_of_shapes,),
+            (set_of_shapes, word[last]),
             (last - first,),
             (words, gaps),
             (np.minimum(digits, 30), words > 0),

@@ -16,9 +16,9 @@ from loadbay.llm.pii.patterns import Span, luhn_sum
 
 # How each kind is written. # is a digit, % a digit but 0, ^ a capital, and {...} names a filler.
 FORMATS = {
-    "email": """{word}@{word}.{tld}; {word}.{word}##@{word}#.{word}.{tld}; {word} @ {word}.{tld};
-        {word} [at] {word} [dot] {tld}; {word}.{word}(at){word}.{tld}; {word} at {word} dot {tld};
-        {word}##[at]{word}[dot]{tld}; {word}.{word} (at) {word} (dot) {tld}""",
+    "email": """{mailbox}@{word}#.{word}.{tld}; {mailbox}{at}{word}.{tld};
+        {mailbox}{at}{word}{dot}{tld}; {mailbox}{at}{word}{dot}{word}{dot}{tld};
+        {mailbox} at {word} dot {tld}""",
     "ip": "{byte}.{byte}.{byte}.{byte}; {ipv6}; 2001:{hex}::{hex}; fe80::{hex}:{hex}:{hex}:{hex}",
     "card": "{card}; %###############; %### #### #### ####; %###-####-####-####; 3### ###### #####",
     "phone": """+% (%##) ###-####; +%# %## ### ###; (%##) ###-####; %##-###-####; %##.###.####;
@@ -52,6 +52,8 @@ _DRAWN = {
     "#": (string.digits, 1),
     "%": (string.digits[1:], 1),
     "^": (string.ascii_uppercase, 1),
+    "at": (["@", " @ ", "[at]", " [at] ", "(at)", " (at) "], 1),
+    "dot": ([" dot ", "[dot]", " [dot] ", "(dot)", " (dot) "], 1),
     "tld": ("com de edu es fr net org".split(), 1),
     "given": (gazetteer.GIVEN_NAMES, 1),
     "suffix": (gazetteer.STREET_SUFFIXES, 1),
@@ -81,7 +83,7 @@ class Surrogates:
 
     def lines(self, count: int) -> Iterator[Example]:
         """Lines with one or two planted values each, and the spans of the personal ones."""
-        kinds = [*FORMATS, "name", None, None, None, None]
+        kinds = [*FORMATS, "email", "name", None, None, None, None]
         for _ in range(count):
             line, spans = "", []
             for kind in self._random.choices(kinds, k=self._random.choice((1, 1, 2))):
@@ -109,6 +111,9 @@ class Surrogates:
         match placeholder:
             case "word":
                 return choice(self._words)
+            case "mailbox":
+                words = self._random.choices(self._words, k=randint(1, 2))
+                return choice("..._").join(words) + choice(["", "", str(randint(1, 99))])
             case "name":
                 return choice(self._words).title()
             case "repeat":
