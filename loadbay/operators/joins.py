@@ -18,6 +18,14 @@ def as_list(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
+def spare_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that the rows do not use, in any case of letters."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -28,7 +36,7 @@ def lookup(
     joined on a copy of the key that the optimizer does not recognise: ``greatest(key, key)``.
     """
     keys = as_list(on)
-    copies = [f"_on_{key}" for key in keys]
+    copies = [spare_name(rows, f"_on_{key}") for key in keys]
     copied = [f"greatest(`{key}`, `{key}`) AS `{copy}`" for key, copy in zip(keys, copies)]
     values = table.selectExpr("*", *copied).drop(*keys)
     return rows.selectExpr("*", *copied).join(values, copies, how).drop(*copies)

@@ -6,6 +6,7 @@ tens of millions of them can pass for an ordinary partition. Here hot keys are f
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -13,13 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import total
-from loadbay.operators.joins import as_list, lookup
+from loadbay.operators.joins import as_list, lookup, spare_name
 from loadbay.operators.sketches import commonest, sketch_table, value_count
 from loadbay.session import shuffle_partitions
 from loadbay.sources.scratch import materialize
 
-# A key is hot from this share of the rows, so there are 50 at most.
-HOT_SHARE = 0.02
+# A key is hot from this many times a partition's fair share of the rows, and at the latest from 2%.
+HOT_FAIR_SHARES = 2
+MAX_HOT_SHARE = 0.02
+# Spark's frequency sketch has a million counters at most, and each possible hot key needs twenty.
+COUNTERS_PER_KEY, MAX_COUNTERS = 20, 1_000_000
 # Salts land on partitions at random, so it takes several per partition to spread a key evenly.
 SALTS_PER_PARTITION = 16
 
@@ -49,14 +53,20 @@ def salted_lookup(
     salts = {hot: math.ceil(share * all_salts) for hot, share in _hot_shares(rows, key).items()}
     if not salts:
         return lookup(rows, table, keys, how)
-    salts_by_key = F.map_from_arrays(
-        F.lit(list(salts)).cast("array<bigint>"), F.lit(list(salts.values()))
-    )
-    n_salts = F.coalesce(F.try_element_at(salts_by_key, key), F.lit(1))
+    salt, hashed, wanted = (spare_name(rows, name) for name in ("_salt", "_hot", "_n_salts"))
+    listed = rows.sparkSession.tvf.explode(F.from_json(F.lit(json.dumps(salts)), "map<string,int>"))
+    hot = listed.selectExpr("bigint(key)", "value").toDF(hashed, wanted)
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        # There are no more hot keys than fifty or the number of partitions.
+        counted = side.join(F.broadcast(hot), key == F.col(hashed), "left")
+        return counted.withColumn(salt, value).drop(hashed, wanted)
+
+    n_salts = F.coalesce(wanted, F.lit(1))
     # Unlike a random salt, a row's task is the same when that task has to run again.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    salted = with_salt(rows, F.pmod(F.spark_partition_id(), n_salts))
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return lookup(salted, repeated, [*keys, salt], how).drop(salt)
 
 
 def sized_lookup(
@@ -77,12 +87,14 @@ def sized_lookup(
 
 def _hot_shares(rows: DataFrame, key: Column) -> dict[int, float]:
     """The estimated share of the rows that each hot key has."""
-    most = round(1 / HOT_SHARE)
+    share = min(HOT_FAIR_SHARES / shuffle_partitions(rows.sparkSession), MAX_HOT_SHARE)
+    most = min(math.ceil(1 / share), MAX_COUNTERS // COUNTERS_PER_KEY)
     hashes = rows.select(key.alias("key"))
-    sketches = {"n_rows": value_count(hashes.key), "top": commonest(hashes.key, most, 20 * most)}
+    top = commonest(hashes.key, most, COUNTERS_PER_KEY * most)
+    sketches = {"n_rows": value_count(hashes.key), "top": top}
     return {
         hot: count / n_rows
         for n_rows, top in sketch_table(hashes, sketches).collect()
         for hot, count in top
-        if count >= HOT_SHARE * n_rows
+        if count * most >= n_rows
     }
