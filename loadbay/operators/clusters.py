@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
 from loadbay.operators.skew import salted_lookup, salts_for
-from loadbay.sources.scratch import materialize
+from loadbay.sources.scratch import materialize, materialize_result
 
 
 def links_by_shared_value(values: DataFrame, key: str, value: str) -> DataFrame:
@@ -38,6 +38,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     length takes a logarithmic number of passes, and no pass lists a node's neighbours in one place.
     Each order serves two passes, in which a star of any size collapses.
     """
+    final = materialize_result(edges.sparkSession, lambda: _final_names(edges))
+    clusters = final.groupBy("name").agg(
+        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
+    return salted_lookup(final, clusters, "name", "inner").drop("name")
+
+
+def _final_names(edges: DataFrame) -> DataFrame:
+    """Each linked ``node`` with a ``name`` that exactly the members of its cluster share."""
     renamings = []
     edges = materialize(edges.where("a != b"))
     while not renamings or not edges.isEmpty():
@@ -48,11 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(renamings):
         followed = lookup(earlier, final.toDF("name", "later_name"), "name")
         final = followed.selectExpr("node", "coalesce(later_name, name) AS name")
-    final = materialize(final)
-    clusters = final.groupBy("name").agg(
-        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
-    return salted_lookup(final, clusters, "name", "inner").drop("name")
+    return final
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -18,7 +18,7 @@ from loadbay.functions.spread import bounds, exact_sums, spread
 from loadbay.operators.counts import union_all
 from loadbay.operators.joins import lookup
 from loadbay.operators.quantiles import ranked_values, value_at
-from loadbay.sources.scratch import materialize
+from loadbay.sources.scratch import materialize, materialize_result
 
 SIGMAS = 3
 QUARTILE_RANGES = Decimal("1.5")
@@ -81,6 +81,10 @@ def clip_until_stable(rows: DataFrame, by: str, measure: str, sigmas: int = SIGM
     The table is read once, into a count per group and value. What remains of a group is always a
     range of its values, so a pass stores one row per group and the next one skips settled groups.
     """
+    return materialize_result(rows.sparkSession, lambda: _clipped(rows, by, measure, sigmas))
+
+
+def _clipped(rows: DataFrame, by: str, measure: str, sigmas: int) -> DataFrame:
     values = rows.select(by, _in_units(rows, measure).alias("value")).dropna()
     counts = materialize(values.groupBy(by, "value").count())
     statistics = [

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -20,14 +21,19 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset.
+
+    It then gets a temporary folder, which is removed when the process ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise LoadError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loadbay-"))
+    temporary = tempfile.TemporaryDirectory(prefix="loadbay-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
@@ -58,7 +64,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps see the same rows even if executors are lost, read only the columns they need, and
     know the true size, which is what lets Spark broadcast a small result.
     """
-    spark = rows.sparkSession
+    return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of many passes, and release the scratch space of the passes."""
     folder = scratch_folder(spark, "rows")
+    with scratch_scope(spark):
+        return _stored_in(folder, compute())
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
