@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.workers import whole_text
+from loadbay.operators.joins import spare_name
 from loadbay.operators.skew import sized_lookup
 
 
@@ -20,13 +21,6 @@ def document_key() -> Column:
     )
 
 
-def spare_name(rows: DataFrame, wanted: str) -> str:
-    """A name for a working column that is no part of any name the rows already use."""
-    while any(wanted in name.lower() for name in rows.columns):
-        wanted += "_"
-    return wanted
-
-
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose ``document_key`` is not among the distinct keys."""
     return _filtered(docs, keys, "left_anti")

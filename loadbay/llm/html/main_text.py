@@ -158,7 +158,8 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> I
     gaps = [0, *(block.shared_depth for block in blocks[1:]), 0]
     before = _nearest_decided(labels, gaps, edge)
     after = reversed(_nearest_decided(labels[::-1], gaps[::-1], edge))
-    for block, label, (left, left_depth), (right, right_depth) in zip(blocks, labels, before, after):
+    for block, label, *neighbours in zip(blocks, labels, before, after):
+        (left, left_depth), (right, right_depth) = neighbours
         tag = block.element.tag
         if label in (Label.GOOD, Label.BAD):
             yield label

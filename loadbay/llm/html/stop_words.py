@@ -11,7 +11,7 @@ _BY_LANGUAGE = {
         que se sin sobre son su sus un una y ya""",
     "fr": """au aux avec ce cette comme dans de des du elle en est et il ils je la le les mais ne
         nous on ou par pas plus pour que qui sa se son sont sur un une vous à""",
-    "it": "alla anche che con da dei del della di e gli il in la le ma nel non per si sono un una è",
+    "it": "alla anche che con da dei del della di e gli il in la le ma nel non per si sono un è",
     "nl": "aan als bij dat de die een en het in is maar met niet ook op te van voor zijn",
     "pt": "ao as com da das de do dos e em foi mais na no não o os para por que se um uma é",
 }

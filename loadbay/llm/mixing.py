@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import total
-from loadbay.llm.documents import spare_name
 from loadbay.operators.counts import union_all
+from loadbay.operators.joins import spare_name
 from loadbay.operators.ordering import number_rows
 from loadbay.operators.skew import sized_lookup
 from loadbay.operators.windows import OrderedGroups, group_total, running_total

@@ -73,7 +73,7 @@ class Lattice:
         self.starts, self.ends = starts[self._tokens], ends[self._tokens]
 
     def spans(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each candidate that ends at one of some nodes: at which, and how far back it begins."""
+        """For each candidate that ends at one of some nodes: at which, and how far back it goes."""
         ends = self._tokens[nodes, None] + 1
         firsts = ends - 1 - np.arange(MAX_TOKENS)
         has_cue = self._cues[ends] > self._cues.take(firsts, mode="clip")
@@ -111,7 +111,8 @@ class Lattice:
     ) -> list[tuple[np.ndarray, ...]]:
         """Each feature as the values that together make it."""
         word, shape, kind, glued = self._word, self._shape, self._kind, self._glued
-        digits, words, gaps = (n[last + 1] - n[first] for n in (self._digits, self._words, self._gaps))
+        running = (self._digits, self._words, self._gaps)
+        digits, words, gaps = (totals[last + 1] - totals[first] for totals in running)
         parity = self._digits[last + 1] % 2
         passes_luhn = (self._luhn[parity, last + 1] - self._luhn[parity, first]) % 10 == 0
         return [
@@ -154,7 +155,8 @@ def _describe(token: str) -> tuple[int, ...]:
     elif token.isalpha():
         kind = "lower" if token.islower() else "upper" if token.isupper() else "capital"
         is_street = token.istitle() and token.endswith(gazetteer.STREET_ENDINGS)
-        shape = _WORD_CLASSES.get(token, "named street" if is_street else f"{kind}{len(token) > 19}")
+        unlisted = "named street" if is_street else f"long {kind}" if len(token) > 19 else kind
+        shape = _WORD_CLASSES.get(token, unlisted)
     elif token.isalnum():
         kind = "long code" if len(token) > 14 else "code"
         shape = f"{kind} {token[:2].isalpha() and token[2:4].isdecimal() and token.isupper()}"

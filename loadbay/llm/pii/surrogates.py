@@ -65,7 +65,7 @@ _DRAWN = {
 }
 _CLOSERS = {'"': '"', "<": ">"}
 _TRAILERS = [""] * 8 + [".", ".", ",", ",", "!!", "###", ")"]
-_NEUTRAL_PROSE = "This is what we were told, and the rest of it can be found in the letter. See below."
+_NEUTRAL_PROSE = "This is what we were told, and the rest of it is in the letter. See below."
 _PERSONAL_LOOKING = re.compile(r"[0-9@]")
 _PLACEHOLDER = re.compile(r"[#%^]|\{\w+\}")
 

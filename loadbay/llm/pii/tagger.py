@@ -44,7 +44,7 @@ class Tagger:
 
     @classmethod
     def train(cls, examples: Iterable[Example], epochs: int = EPOCHS) -> Tagger:
-        """Learn from annotated lines. A span that is no candidate of the lattice teaches nothing."""
+        """Learn from annotated lines. A span that is no candidate teaches nothing."""
         examples = list(examples)
         named = sorted({span.kind for _, spans in examples for span in spans})
         kinds = tuple(dict.fromkeys([*PATTERN_KINDS, *named]))

@@ -134,7 +134,7 @@ class ImpactIndex:
     def _not_beaten(
         self, sums: np.ndarray, norms: np.ndarray, doubt: np.ndarray, query_ids: np.ndarray, k: int
     ) -> np.ndarray:
-        """Per query and row: can the row at its best still reach what k rows have at their worst?"""
+        """Per query and row: can the row at its best reach what k rows have at their worst?"""
         estimates = np.ascontiguousarray(sums.T, np.float32)
         is_other = query_ids[:, None] != self.ids
         estimates[~is_other] = -np.inf

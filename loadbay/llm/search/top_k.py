@@ -95,7 +95,7 @@ class VectorIndex:
 
 
 def _deal(vectors: DataFrame, part: str, part_size: int) -> tuple[DataFrame, int]:
-    """The usable rows, each with a hash as its ``variant`` and its part; and the number of parts."""
+    """The usable rows, each with a hash as its ``variant`` and its part; and how many parts."""
     is_whole = F.isnotnull("vec_id") & F.forall("vector", F.isnotnull)
     rows = materialize(
         vectors.where(is_whole)

@@ -139,7 +139,7 @@ def close_links(
 
 
 def _in_tiles(visits: DataFrame, side: int) -> DataFrame:
-    """Add a ``tile``. A crowded anchor becomes a grid, where each pair meets in one of the tiles."""
+    """Add a ``tile``. A crowded anchor becomes a grid, where each pair meets in some tile."""
     crowded = materialize(
         visits.groupBy("anchor")
         .agg(

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from loadbay.llm.arrays import bounds_of, group_of
-from loadbay.llm.documents import document_key, only_documents, spare_name, without_documents
+from loadbay.llm.documents import document_key, only_documents, without_documents
 from loadbay.llm.simhash.anchors import close_links
 from loadbay.llm.words import AT_WHITE_SPACE, Words
 from loadbay.llm.workers import per_text
 from loadbay.operators.clusters import connected_components
+from loadbay.operators.joins import spare_name
 from loadbay.operators.skew import sized_lookup
 from loadbay.sources.scratch import materialize
 

@@ -35,7 +35,7 @@ class Guess(NamedTuple):
 
 
 class Merging(NamedTuple):
-    """A state: the ``last`` token and the count ``owed`` if the piece ends here, and the guesses."""
+    """A state: the ``last`` token and the count ``owed`` should the piece end, and the guesses."""
 
     last: bytes = b""
     owed: int = 0
@@ -90,7 +90,7 @@ class MergeTransducer:
         return first, end - first
 
     def _edge(self, token: bytes, side: int) -> Iterator[tuple[bytes, float]]:
-        """What stands at one end of a token while it is built, and until the merge of which rank."""
+        """What stands at one end of a token while it is built, and until which rank."""
         until = math.inf
         while token in self._parts:
             yield token, until
@@ -100,7 +100,8 @@ class MergeTransducer:
     def _crossing(self, token: bytes, byte: int) -> Iterator[tuple[int, bytes]]:
         """The rank and right part of each merge that could take a token's end for what follows."""
         for part, until in self._edge(token, _RIGHT):
-            yield from (each for each in self._merges_after.get((part, byte), ()) if each[0] < until)
+            merges = self._merges_after.get((part, byte), ())
+            yield from ((rank, right) for rank, right in merges if rank < until)
 
     def _preempted(self, left: bytes, right: bytes) -> bool:
         """Whether a merge known so far fires across two tokens before both are complete."""

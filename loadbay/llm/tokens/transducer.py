@@ -64,7 +64,7 @@ class TokenTransducer:
         if any(one in other for one, other in permutations(self.specials, 2)):
             raise ValueError("one special token is part of another")
         pairs = (m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"])
-        self.merges = MergeTransducer([(_bytes_of(left), _bytes_of(right)) for left, right in pairs])
+        self.merges = MergeTransducer([tuple(map(_bytes_of, pair)) for pair in pairs])
 
     def step(self, state: State, byte: int) -> tuple[State, int]:
         """The next state, and the number of tokens that the transition emits."""

@@ -113,7 +113,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def with_weights(examples: DataFrame) -> DataFrame:
-    """Store rows of ``text`` and ``toxic``, and give the members of each family a shared ``weight``.
+    """Store rows of ``text`` and ``toxic``, and let each family's members share one ``weight``.
 
     A family has the same label and the same smallest hash of three consecutive words, as near
     copies mostly do. Unweighted, one much-copied toxic document would taint all its rare words.

@@ -22,12 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import total
-from loadbay.llm.documents import spare_name
 from loadbay.llm.toxicity import lexicon as lexicons
 from loadbay.llm.toxicity.lexicon import Lexicon, LexiconRules
 from loadbay.llm.toxicity.segments import maximal_segments
 from loadbay.llm.workers import per_text, whole_text
 from loadbay.operators.counts import union_all
+from loadbay.operators.joins import spare_name
 from loadbay.operators.skew import sized_lookup
 from loadbay.sources.scratch import materialize
 

@@ -28,7 +28,8 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     totals = np.append(0, np.cumsum(scores))
     rises = np.flatnonzero(scores > 0)
     found: list[_Segment] = []
-    for start, before, after in zip(*(v.tolist() for v in (rises, totals[rises], totals[rises + 1]))):
+    steps = zip(rises.tolist(), totals[rises].tolist(), totals[rises + 1].tolist())
+    for start, before, after in steps:
         end, lower = start + 1, len(found) - 1
         while True:
             while lower >= 0 and found[lower].before >= before:

@@ -28,7 +28,8 @@ def capture_members(records: DataFrame) -> DataFrame:
     """
     typed = records.where(F.col("type").isin(*MAIN_TYPES, *COMPANION_TYPES))
     is_main = F.col("type").isin(*MAIN_TYPES)
-    naming = typed.select("record_id", is_main.alias("main"), F.explode("concurrent_to").alias("to"))
+    targets = F.explode("concurrent_to").alias("to")
+    naming = typed.select("record_id", is_main.alias("main"), targets)
     named = typed.select(F.col("record_id").alias("to"), is_main.alias("to_main")).distinct()
     links = materialize(
         lookup(naming, named, "to", "inner")
@@ -52,9 +53,9 @@ def capture_members(records: DataFrame) -> DataFrame:
 def assemble_captures(records: DataFrame, max_records: int = MAX_RECORDS_PER_CAPTURE) -> DataFrame:
     """One nested row per capture, from the rows of ``read_warc``.
 
-    A row has the ``capture_id``, the ``main`` record, and its ``requests`` and ``metadata`` in order
-    of id. For a revisit, ``original`` holds the same for the capture that it refers to, or null if
-    the archives lack it.
+    A row has the ``capture_id``, the ``main`` record, and its ``requests`` and ``metadata`` in
+    order of id. For a revisit, ``original`` holds the same for the capture that it refers to, or
+    null if the archives lack it.
 
     A companion without a main record is a capture by itself, as is a record without an id. A record
     stored twice counts once. Other types, such as ``warcinfo``, belong to no capture.
