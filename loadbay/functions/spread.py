@@ -2,7 +2,11 @@
 
 Nine equal values and one other put that one exactly on the three-sigma bound, where floating point
 decides by row order. So values are summed in exact decimals and each bound is settled in integers.
-Doubles decide alone only where those integers outgrow 38 digits.
+
+Squares of 64-bit values would soon outgrow 38 digits. So each value is split into a high and a low
+half, whose products can be summed over any number of rows, and the sums are moved to the mean
+before the halves are put together. What is then still too large for a decimal is far from 0, and
+exact to the precision of a double.
 
 ``exact_sums`` aggregates the values, ``spread`` turns the sums into statistics, and ``bounds``
 turns those into limits. The last two run once per group, not per row.
@@ -13,22 +17,25 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from loadbay.functions.logic import let
+
 EXACT = "decimal(38,0)"
 
+_HALF_BITS = 32
+_HALVES = ("high", "low")
+_PRODUCTS = (("high", "high"), ("high", "low"), ("low", "low"))
+
 
 def exact_sums(
     value: Column, weight: Column | None = None, window: WindowSpec | None = None
 ) -> Column:
-    """The count, sum and sum of squares of a group or window, a value counting ``weight`` times."""
-    terms = {
-        "n": F.when(value.isNotNull(), 1),
-        "total": value.cast(EXACT),
-        "squares": value.cast(EXACT) * value,
-        "rough_squares": value.cast("double") * value,
-    }
+    """The count and sums of a group or window, a value counting ``weight`` times."""
+    halves = _halves(value.cast("bigint"))
+    terms = {"n": F.when(value.isNotNull(), 1), **halves}
+    terms |= {f"{one}_{other}": halves[one] * halves[other] for one, other in _PRODUCTS}
 
     def added_up(term: Column) -> Column:
-        total = F.try_sum(term if weight is None else F.try_multiply(term, weight))
+        total = F.sum(term if weight is None else term * weight)
         return total if window is None else total.over(window)
 
     return F.struct(*[added_up(term).alias(name) for name, term in terms.items()])
@@ -40,23 +47,32 @@ def spread(sums: Column) -> Column:
     The sums are first moved to ``centre``, the integer nearest the mean: ``excess`` adds up the
     distances from it and ``scatter`` their squares. Equal values so have a deviation of exactly 0.
     """
-    n, total = sums["n"], sums["total"]
+    n, total = sums["n"], sums["high"] * 2**_HALF_BITS + sums["low"]
     mean = total.cast("double") / n
-    centre = F.rint(mean).cast("bigint")
-    excess = (total - centre.cast(EXACT) * n).cast("bigint")
-    scatter = F.try_subtract(sums["squares"], F.try_multiply(total + excess, centre))
-    variance = F.coalesce(
-        scatter.cast("double") / n - F.pow(excess / n, 2),
-        F.abs(sums["rough_squares"] / n - F.pow(mean, 2)),
-    )
-    return F.struct(
-        n.alias("n"),
-        mean.alias("mean"),
-        F.sqrt(variance).alias("stddev"),
-        centre.alias("centre"),
-        excess.alias("excess"),
-        scatter.alias("scatter"),
-    )
+
+    def moved_to(centre: Column) -> Column:
+        at = _halves(centre)
+        excesses = {half: sums[half] - at[half] * n for half in _HALVES}
+        products = [
+            sums[f"{one}_{other}"] - at[one] * sums[other] - at[other] * excesses[one]
+            for one, other in _PRODUCTS
+        ]
+        excess = (total - centre.cast(EXACT) * n).cast("bigint").alias("excess")
+        return F.struct(centre.alias("centre"), excess, F.array(*products).alias("products"))
+
+    def described(moved: Column) -> Column:
+        scatter, rough = (_joined(moved["products"], kind) for kind in (EXACT, "double"))
+        variance = F.coalesce(scatter.cast("double"), rough) / n - F.pow(moved["excess"] / n, 2)
+        return F.struct(
+            n.alias("n"),
+            mean.alias("mean"),
+            F.sqrt(variance).alias("stddev"),
+            moved["centre"].alias("centre"),
+            moved["excess"].alias("excess"),
+            scatter.alias("scatter"),
+        )
+
+    return let(let(F.rint(mean).cast("bigint"), moved_to), described)
 
 
 def bounds(statistics: Column, sigmas: int) -> Column:
@@ -74,3 +90,15 @@ def bounds(statistics: Column, sigmas: int) -> Column:
         return statistics["centre"] + nearest - beyond.cast("int") * direction
 
     return F.struct(last_within(-1).alias("low"), last_within(1).alias("high"))
+
+
+def _halves(value: Column) -> dict[str, Column]:
+    parts = F.shiftright(value, _HALF_BITS), value.bitwiseAND(2**_HALF_BITS - 1)
+    return {half: part.cast(EXACT) for half, part in zip(_HALVES, parts)}
+
+
+def _joined(products: Column, kind: str) -> Column:
+    """The sum of squares from those of the halves' products; null if it outgrows a decimal."""
+    high, mixed, low = (products[index].cast(kind) for index in range(len(_PRODUCTS)))
+    radix = F.lit(2**_HALF_BITS)
+    return F.try_add(F.try_multiply(F.try_add(F.try_multiply(high, radix), mixed * 2), radix), low)

@@ -6,7 +6,9 @@ from decimal import Decimal
 from statistics import fmean, pstdev
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadbay.functions.spread import exact_sums, spread
 from loadbay.operators.outliers import clip_until_stable, group_mean_stddev, sigma_limits
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
@@ -57,7 +59,16 @@ def test_equal_values_have_no_deviation_however_large(spark):
     assert {row[-1] for row in rows_of(group_mean_stddev(rows, "key", ["value"]))} == {0.0}
 
 
-def test_squares_beyond_38_digits_fall_back_on_doubles(spark):
+@pytest.mark.parametrize("count", [7 * 10**8, 10**15])
+def test_the_deviation_stays_exact_at_any_count(spark, count):
+    price = 987_654_321_987_653
+    rows = grouped(spark, [[price], [price, price + 2], [-price], [2**32 - 1, 2**32 + 1]], "bigint")
+    sums = rows.groupBy("key").agg(exact_sums(F.col("value"), F.lit(count)).alias("sums"))
+    deviations = rows_of(sums.select("key", spread(F.col("sums")).stddev))
+    assert deviations == [(None, 0.0), (0, 0.0), (1, 1.0), (2, 0.0), (3, 1.0)]
+
+
+def test_a_scatter_beyond_38_digits_keeps_the_precision_of_a_double(spark):
     values = [0, 10**18] * 200
     (limits,) = rows_of(sigma_limits(grouped(spark, [values], "bigint"), "key", ["value"]))
     assert limits[2:] == pytest.approx(normal_range(values), rel=1e-12)
