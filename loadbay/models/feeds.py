@@ -8,28 +8,17 @@ from pyspark.sql import functions as F
 from loadbay.concurrency import concurrently
 from loadbay.functions.parsing import parse_decimal, parse_decimal_comma, parse_integer
 from loadbay.functions.text import strip_carriage_returns
-from loadbay.models.screens import learn_screens, run_screens
+from loadbay.models.screens import LearnedScreens, learn_screens, run_screens
 from loadbay.operators.counts import union_all
+from loadbay.plans.cleaning import age_band
 from loadbay.plans.customers import MASTER
+from loadbay.plans.localities import SPELLINGS, resolve_localities
 from loadbay.plans.quality import delivery_days
-from loadbay.plans.sales import SALES_TABLE
-from loadbay.schemas import COORDINATE, MONEY
+from loadbay.plans.sales import SALES_TABLE, employee_key
+from loadbay.schemas import COORDINATE, CUSTOMERS, MONEY, SALES_FEED
 from loadbay.sources.warehouse import Transaction, Warehouse
 
 MEASURES = ("precio", "cantidad", "dias_entrega", "latitud", "longitud")
-SALE_COLUMNS = ["idventa", "idcanal", "idcliente", "idsucursal", "idproducto", "precio", "cantidad"]
-CUSTOMER_COLUMNS = [
-    "idcliente",
-    "nombre_y_apellido",
-    "domicilio",
-    "telefono",
-    "edad",
-    "latitud",
-    "longitud",
-    "usuario_alta",
-    "usuario_ultima_modificacion",
-    "marca_baja",
-]
 
 
 def screen_feeds(
@@ -37,32 +26,39 @@ def screen_feeds(
 ) -> DataFrame:
     """Learn and store screens from the loaded sales and customers, and run them on both feeds.
 
-    Feed values are read but not repaired, so an unreadable number shows up as a null.
+    Every column that a feed fills is covered. Feed values are read but not repaired, so an
+    unreadable number or an unknown town shows up as a null.
     """
     sales = sales_feed.withColumns(
         {
+            "idempleado": employee_key(),
             "precio": parse_decimal(F.trim("precio"), MONEY),
             "cantidad": parse_integer(F.trim(strip_carriage_returns("cantidad")), "int"),
         }
     )
-    customers = customer_feed.withColumns(
+    customers = resolve_localities(customer_feed, warehouse.read(SPELLINGS)).withColumns(
         {
             "idcliente": F.col("id"),
+            "rango_etario": age_band(F.col("edad")),
             "latitud": parse_decimal_comma("y", COORDINATE),
             "longitud": parse_decimal_comma("x", COORDINATE),
         }
     )
-    with_days = [*SALE_COLUMNS, delivery_days().alias("dias_entrega")]
+    with_days = [*SALES_FEED, delivery_days().alias("dias_entrega")]
     with warehouse.transaction() as transaction:
         results = concurrently(
             warehouse.spark,
             lambda: _screened(transaction, SALES_TABLE, sales, with_days),
-            lambda: _screened(transaction, MASTER, customers, CUSTOMER_COLUMNS),
+            lambda: _screened(transaction, MASTER, customers, list(CUSTOMERS)),
         )
     return union_all(results)
 
 
 def _screened(transaction: Transaction, table: str, feed: DataFrame, columns: list) -> DataFrame:
     learned = learn_screens(transaction.warehouse.read(table).select(*columns), MEASURES)
-    results = run_screens(feed.select(*columns), transaction.replace(f"{table}_reglas", learned))
+    stored = LearnedScreens(
+        transaction.replace(f"{table}_reglas", learned.rules),
+        transaction.replace(f"{table}_permitidos", learned.allowed),
+    )
+    results = run_screens(feed.select(*columns), stored)
     return results.select(F.lit(f"{table}_novedades").alias("table_name"), "*")

@@ -1,9 +1,10 @@
 """Estimate what a product cost on a given day, which today's list price overstates.
 
 In logarithms, a price is its product's level, plus the product's growth per quarter, plus a channel
-effect. All products share a trend measured against the list prices. Each product's own sales pull
-it away from that trend only as far as their number justifies, so rare and unseen products fall back
-on the catalogue. Medians keep prices that earlier loads filled in, or missed, out of the fit.
+effect. All products share a trend measured against the list prices. A product's level is the median
+of its own sales, among which its list price counts as one more. So rare and unseen products fall
+back on the catalogue, and a wrong list price is outvoted. Medians and weights that fall with the
+residual limit the pull of prices that earlier loads filled in, or missed; no sale is left out.
 
 In the fit, ``t`` counts quarters from the end of training, ``y`` is a log price, and ``e`` is the
 part of ``y`` that is not yet explained.
@@ -29,8 +30,8 @@ CHANNEL_TERMS = "modelo_precio_canal"
 
 # Ridge penalties, in observations, on a channel's effect and a product's own level and growth.
 CHANNEL_PENALTY, LEVEL_PENALTY, GROWTH_PENALTY = 10, 2, 20
-# A log price further than this from the shared trend is taken for an error.
-MAX_RESIDUAL = 0.5
+# A log price this far from its expected value has half the weight in a product's own fit.
+HALF_WEIGHT_RESIDUAL = 0.15
 # Log prices are counted in steps of this size, so a median has 35,000 values to hold at most.
 PRICE_STEP = 0.001
 
@@ -48,7 +49,10 @@ def train(warehouse: Warehouse, sales: DataFrame, products: DataFrame, before: d
         .groupBy("idproducto", "idcanal", _quarters_since(before).alias("t"), step)
         .count()
         .groupBy("idproducto", "idcanal", "t")
-        .agg((F.percentile("step", 0.5, F.col("count")) * PRICE_STEP).alias("y"))
+        .agg(
+            (F.percentile("step", 0.5, F.col("count")) * PRICE_STEP).alias("y"),
+            F.sum("count").alias("n_sales"),
+        )
     )
     cells = materialize(lookup(medians, _log_list_prices(products), "idproducto"))
     y = F.col("y")
@@ -62,8 +66,11 @@ def train(warehouse: Warehouse, sales: DataFrame, products: DataFrame, before: d
     ).first()
 
     detrended = cells.withColumn("y", y - F.col("t") * trend.growth)
-    anchor = F.coalesce(F.max("listed") + trend.offset, _median(y))
-    anchors = detrended.groupBy("idproducto").agg(anchor.alias("anchor"))
+    catalogue = _log_list_prices(products).select(
+        "idproducto", F.col("listed") + trend.offset, F.lit(1)
+    )
+    votes = detrended.select("idproducto", "y", "n_sales").union(catalogue)
+    anchors = votes.groupBy("idproducto").agg(_median(y, F.col("n_sales")).alias("anchor"))
     residuals = lookup(detrended, anchors, "idproducto").withColumn("e", F.expr("y - anchor"))
     effect = _median(F.col("e")) * F.count("*") / (F.count("*") + CHANNEL_PENALTY)
     effects = residuals.groupBy("idcanal").agg(effect.alias("effect"))
@@ -74,11 +81,8 @@ def train(warehouse: Warehouse, sales: DataFrame, products: DataFrame, before: d
             lambda: transaction.replace(CHANNEL_TERMS, effects),
             lambda: transaction.replace(TREND, shared),
         )
-        rest = (
-            lookup(residuals, channels, "idcanal")
-            .withColumn("e", F.col("e") - F.zeroifnull("effect"))
-            .where(F.abs("e") < MAX_RESIDUAL)
-        )
+        unexplained = F.col("e") - F.zeroifnull("effect")
+        rest = lookup(residuals, channels, "idcanal").withColumn("e", unexplained)
         transaction.replace(PRODUCT_TERMS, _product_terms(rest))
 
 
@@ -96,14 +100,15 @@ def estimate(warehouse: Warehouse, sales: DataFrame, products: DataFrame) -> Dat
 
 
 def _product_terms(residuals: DataFrame) -> DataFrame:
-    """Each product's ridge regression of its residuals on time, from the normal equations."""
+    """Each product's weighted ridge regression of its residuals on time."""
     time, residual = F.col("t"), F.col("e")
+    weight = 1 / (1 + F.pow(residual / HALF_WEIGHT_RESIDUAL, 2))
     sums = residuals.groupBy("idproducto", "anchor").agg(
-        (F.count("*") + LEVEL_PENALTY).alias("n"),
-        F.sum(time).alias("t"),
-        (F.sum(time * time) + GROWTH_PENALTY).alias("tt"),
-        F.sum(residual).alias("e"),
-        F.sum(time * residual).alias("te"),
+        (F.sum(weight) + LEVEL_PENALTY).alias("n"),
+        F.sum(weight * time).alias("t"),
+        (F.sum(weight * time * time) + GROWTH_PENALTY).alias("tt"),
+        F.sum(weight * residual).alias("e"),
+        F.sum(weight * time * residual).alias("te"),
     )
     return sums.selectExpr(
         "idproducto",
@@ -122,5 +127,5 @@ def _log_list_prices(products: DataFrame) -> DataFrame:
     return listed.withColumn("listed", F.ln("listed"))
 
 
-def _median(log_price: Column) -> Column:
-    return F.median(F.rint(log_price / PRICE_STEP)) * PRICE_STEP
+def _median(log_price: Column, frequency: Column | int = 1) -> Column:
+    return F.percentile(F.rint(log_price / PRICE_STEP), 0.5, frequency) * PRICE_STEP

@@ -1,9 +1,10 @@
 """Derive quality screens from what the warehouse already holds, and run them on new feeds.
 
-One scan sketches every column. A column that is almost never null gets a null screen; one with few
-values, a value screen; other text with few formats, a pattern screen; and a measure, a range
-screen. Loaded data is not spotless, so each screen keeps the share of loaded rows that fail it, and
-a feed raises an alert only by failing clearly more often.
+A column that is almost never null gets a null screen. A measure or a date gets a range screen. Any
+other column gets a value screen if new rows are unlikely to bring new values, however many values
+that takes, and failing that, text gets a pattern screen if the same holds for its formats. Loaded
+data is not spotless, so each screen keeps the share of loaded rows that fail it, and a feed raises
+an alert only by failing clearly more often.
 """
 
 from __future__ import annotations
@@ -11,19 +12,27 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.concurrency import concurrently
 from loadbay.functions.text import as_text, shape_of
-from loadbay.operators.screens import Screen, failures, null_screen, range_screen, value_screen
-from loadbay.operators.sketches import commonest, quantiles, sketch_table, value_count
-from loadbay.sources.tables import small_table
+from loadbay.operators.counts import union_all
+from loadbay.operators.joins import lookup
+from loadbay.operators.quantiles import ranked_values, value_at
+from loadbay.operators.screens import Screen, failures, null_screen, range_screen
+from loadbay.operators.sketches import distinct_count, sketch_table, value_count
+from loadbay.sources.scratch import materialize
+from loadbay.sources.tables import empty_table, small_table
+
+NULL, VALUE, PATTERN, RANGE, NONE = "null", "value", "pattern", "range", "none"
 
 RULE_COLUMNS = {
     "column_name": "string",
     "kind": "string",
-    "allowed": "array<string>",
+    "demand": "string",
     "low": "double",
     "high": "double",
     "loaded_rows": "bigint",
@@ -41,47 +50,51 @@ RESULT_COLUMNS = {
     "alert": "boolean",
 }
 
-MIN_ROWS = 30
+# A column with fewer loaded values is reported as not learned.
+MIN_VALUES = 30
 MAX_NULL_SHARE = 0.05
-# A screen lists at most this many values or formats, found by a sketch with this many counters.
-MAX_LISTED, COUNTERS = 64, 4000
-# Values or formats must be this common to be allowed, and together cover this much of a column.
-MIN_VALUE_SHARE, MIN_PATTERN_SHARE, MIN_COVERAGE = 0.005, 0.01, 0.9
-# A range spans these quantiles, widened on each side by this part of its width.
-RANGE_QUANTILES, RANGE_MARGIN = (0.01, 0.99), 0.25
+# A list is learned if the items seen only once make up no more than this share of the values. That
+# share estimates how often a sound new row brings an unseen item (Good, 1953).
+MAX_UNSEEN_SHARE = 0.02
+# An item is taken for an error if it has less than this part of the count of an average one.
+MIN_RELATIVE_COUNT = 0.02
+# A range spans these percentiles, widened on each side by this part of its width.
+RANGE_PERCENTILES, RANGE_MARGIN = (1, 99), 0.25
 # An alert takes a failure share this many standard errors above the loaded one.
 ALERT_SIGMAS = 4
 
+_RULE = ["column_name", "kind"]
+_ITEMS = dict.fromkeys([*_RULE, "item", "example"], "string")
+_EPOCH = date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A learned screen as it is stored, with how the loaded rows fared against it."""
+    """A learned screen as it is stored, with how the loaded rows fared against it.
+
+    A range without ``high`` is one of dates, which may lie any time after day number ``low``.
+    """
 
     column_name: str
     kind: str
-    allowed: list[str] | None = None
+    demand: str
     low: float | None = None
     high: float | None = None
     loaded_rows: int = 0
     loaded_failures: int = 0
 
-    def screen(self) -> Screen:
-        """The test itself, named by what it demands."""
+    def screen(self, name: str) -> Screen:
+        """The test of a null or range rule."""
         value = F.col(self.column_name)
-        match self.kind:
-            case "null":
-                return null_screen("not null", value)
-            case "value":
-                return value_screen(f"one of {self.allowed}", as_text(value), self.allowed)
-            case "pattern":
-                misshapen = ~shape_of(value).isin(self.allowed)
-                return Screen(f"shaped as one of {self.allowed}", misshapen, value)
-            case _:
-                return range_screen(f"{self.low:g} to {self.high:g}", value, self.low, self.high)
+        if self.kind == NULL:
+            return null_screen(name, value)
+        if self.high is None:
+            return Screen(name, F.unix_date(value) < self.low, value)
+        return range_screen(name, value, self.low, self.high)
 
     def is_alarmed_by(self, n_failed: int, n_rows: int) -> bool:
         """Whether a feed fails clearly more often than the loaded rows: a test of two shares."""
-        if n_rows == 0:
+        if n_rows == 0 or self.loaded_rows == 0:
             return False
         pooled = (self.loaded_failures + n_failed) / (self.loaded_rows + n_rows)
         error = math.sqrt(pooled * (1 - pooled) * (1 / self.loaded_rows + 1 / n_rows))
@@ -89,100 +102,160 @@ class Rule:
 
 
 @dataclass(frozen=True)
-class Profile:
-    """What the sketches say of a column: its commonest values and shapes, or a measure's span."""
-
-    name: str
-    n_values: int
-    values: Sequence[Row] = ()
-    shapes: Sequence[Row] = ()
-    span: Sequence[float] | None = None
-
-    def rules(self, n_rows: int) -> Iterator[Rule]:
-        """The screens that the column supports; none if it has too few values to tell."""
-        if self.n_values < MIN_ROWS:
-            return
-        if n_rows - self.n_values <= MAX_NULL_SHARE * n_rows:
-            yield Rule(self.name, "null")
-        if self.span:
-            yield self._range_rule()
-        elif len(self.values) <= min(MAX_LISTED, self.n_values / MIN_ROWS):
-            if allowed := self._usual(self.values, MIN_VALUE_SHARE):
-                yield Rule(self.name, "value", allowed)
-        elif allowed := self._usual(self.shapes, MIN_PATTERN_SHARE):
-            yield Rule(self.name, "pattern", allowed)
-
-    def _range_rule(self) -> Rule:
-        # Two digits are all that a sketched quantile is good for.
-        first, last = (float(f"{end:.2g}") for end in self.span)
-        margin = RANGE_MARGIN * (last - first)
-        # The margin never lets a measure that has one sign take the other.
-        low = max(first - margin, 0.0) if first >= 0 else first - margin
-        high = min(last + margin, 0.0) if last <= 0 else last + margin
-        return Rule(self.name, "range", low=low, high=high)
-
-    def _usual(self, counts: Sequence[Row], min_share: float) -> list[str]:
-        """The common items, or none if they leave too much of the column unexplained."""
-        enough = min_share * self.n_values
-        common = {item: count for item, count in counts if item is not None and count >= enough}
-        return sorted(common) if sum(common.values()) >= MIN_COVERAGE * self.n_values else []
-
-
-def learn_screens(loaded: DataFrame, measures: Collection[str]) -> DataFrame:
-    """A table of rules for all the columns, of which ``measures`` get ranges and not lists."""
-    n_rows = loaded.count()
-    rules = [rule for profile in _profiles(loaded, measures) for rule in profile.rules(n_rows)]
-    tested = [
-        asdict(replace(rule, loaded_rows=n_rows, loaded_failures=n_failed))
-        for rule, n_failed, _ in _tallies(loaded, rules)
-    ]
-    return small_table(loaded.sparkSession, tested, RULE_COLUMNS)
+class LearnedScreens:
+    """A table of a few rules per column, and a table of the values and formats that they allow."""
 
+    rules: DataFrame
+    allowed: DataFrame
 
-def run_screens(feed: DataFrame, rules: DataFrame) -> DataFrame:
+
+def learn_screens(loaded: DataFrame, measures: Collection[str]) -> LearnedScreens:
+    """Screens for all columns. One that supports none gets a rule of kind 'none' that says why."""
+    types = dict(loaded.dtypes)
+    n_rows, n_values, n_distinct = _column_sizes(loaded)
+    learnable = [name for name in types if n_values[name] >= MIN_VALUES]
+    ranged = [name for name in learnable if name in measures or types[name] == "date"]
+    others = [name for name in learnable if name not in ranged]
+    # Where two thirds of the values are distinct, a third are seen once; no need to count them.
+    lists = [(name, VALUE) for name in others if 3 * n_distinct[name] < 2 * n_values[name]]
+    lists += [(name, PATTERN) for name in others if types[name] == "string"]
+    (rules, allowed), ranges = concurrently(
+        loaded.sparkSession,
+        lambda: _list_rules(loaded, lists),
+        lambda: _with_failures(loaded, list(_range_rules(loaded, ranged))),
+    )
+    rules += ranges
+    for name in learnable:
+        if (n_nulls := n_rows - n_values[name]) <= MAX_NULL_SHARE * n_rows:
+            rules.append(Rule(name, NULL, "not null", loaded_failures=n_nulls))
+    for name in types.keys() - {rule.column_name for rule in rules}:
+        reason = "no regularity" if name in learnable else f"only {n_values[name]} loaded values"
+        rules.append(Rule(name, NONE, f"not learned: {reason}"))
+    stored = [asdict(replace(rule, loaded_rows=n_rows)) for rule in rules]
+    return LearnedScreens(small_table(loaded.sparkSession, stored, RULE_COLUMNS), allowed)
+
+
+def run_screens(feed: DataFrame, screens: LearnedScreens) -> DataFrame:
     """One row per learned rule: how often the feed fails it, an example, and whether to worry."""
-    n_rows = feed.count()
+    n_rows, rules = feed.count(), [Rule(*row) for row in screens.rules.collect()]
     results = [
         {
             "column_name": rule.column_name,
             "screen": rule.kind,
-            "rule": rule.screen().name,
-            "loaded_share": rule.loaded_failures / rule.loaded_rows,
+            "rule": rule.demand,
+            "loaded_share": rule.loaded_failures / rule.loaded_rows if rule.loaded_rows else None,
             "n_rows": n_rows,
             "n_failed": n_failed,
             "failed_share": n_failed / n_rows if n_rows else None,
             "example": example,
             "alert": rule.is_alarmed_by(n_failed, n_rows),
         }
-        for rule, n_failed, example in _tallies(feed, [Rule(*row) for row in rules.collect()])
+        for rule, n_failed, example in _tallies(feed, rules, screens.allowed)
     ]
     return small_table(feed.sparkSession, results, RESULT_COLUMNS)
 
 
-def _profiles(loaded: DataFrame, measures: Collection[str]) -> list[Profile]:
-    wanted = {}
-    for name, data_type in loaded.dtypes:
-        value = F.col(name)
-        parts = wanted[name] = {"n_values": value_count(value)}
-        if name in measures:
-            parts["span"] = quantiles(value, RANGE_QUANTILES)
-        else:
-            parts["values"] = commonest(value, MAX_LISTED + 1, COUNTERS)
-        if data_type == "string":
-            parts["shapes"] = commonest(shape_of(value), MAX_LISTED + 1, COUNTERS)
-    sketches = {f"{name}_{part}": wanted[name][part] for name in wanted for part in wanted[name]}
-    return [
-        Profile(name, **{part: estimates[f"{name}_{part}"] for part in parts})
-        for estimates in sketch_table(loaded, sketches).collect()
-        for name, parts in wanted.items()
-    ]
+def _column_sizes(rows: DataFrame) -> tuple[int, dict[str, int], dict[str, int]]:
+    """The number of rows, and of each column's values and, roughly, distinct values."""
+    sketches = {"rows": value_count(F.lit(1))}
+    for name in rows.columns:
+        sketches[f"values {name}"] = value_count(F.col(name))
+        sketches[f"distinct {name}"] = distinct_count(F.col(name))
+    sizes = sketch_table(rows, sketches).first() or dict.fromkeys(sketches, 0)
+    values, distinct = (
+        {name: sizes[f"{size} {name}"] for name in rows.columns} for size in ("values", "distinct")
+    )
+    return sizes["rows"], values, distinct
+
+
+def _items(rows: DataFrame, lists: Sequence[tuple[str, str]]) -> DataFrame:
+    """The non-null values of some columns, each as ``example`` and as the ``item`` to be listed."""
+    if not lists:
+        return empty_table(rows.sparkSession, _ITEMS)
+
+    def item(name: str, kind: str) -> Column:
+        text = as_text(F.col(name))
+        parts = [F.lit(name), F.lit(kind), text if kind == VALUE else shape_of(text), text]
+        return F.struct(*[part.alias(column) for part, column in zip(parts, _ITEMS)])
+
+    return rows.select(F.inline(F.array(*[item(*each) for each in lists]))).dropna()
+
+
+def _list_rules(
+    loaded: DataFrame, lists: Sequence[tuple[str, str]]
+) -> tuple[list[Rule], DataFrame]:
+    """The value and pattern rules, and the items that they allow.
+
+    A loaded row counts as failing if its item is not allowed, or would not be without that row.
+    """
+    counts, n = materialize(_items(loaded, lists).groupBy(*_RULE, "item").count()), F.col("count")
+    means = counts.groupBy(*_RULE).agg(F.avg(n).alias("mean"))
+    is_usual = n >= MIN_RELATIVE_COUNT * F.col("mean")
+    # There is one mean per column and kind.
+    compared = lookup(counts, F.broadcast(means), _RULE)
+    closed = (
+        compared.groupBy(*_RULE)
+        .agg(
+            F.count_if(is_usual).alias("n_allowed"),
+            F.sum(F.when(is_usual & (n > 1), 0).otherwise(n)).alias("n_failing"),
+            (F.count_if(n == 1) / F.sum(n)).alias("unseen"),
+        )
+        .where(F.col("unseen") <= MAX_UNSEEN_SHARE)
+    )
+    # Known values imply known formats, so a value rule takes the place of a pattern rule.
+    rules = {
+        name: Rule(name, kind, f"one of {n_allowed} loaded {kind}s", loaded_failures=n_failing)
+        for name, kind, n_allowed, n_failing, _ in sorted(closed.collect())
+    }
+    chosen = F.concat_ws(" ", *_RULE).isin([_name_of(rule) for rule in rules.values()])
+    return list(rules.values()), compared.where(is_usual & chosen).select(*_RULE, "item")
+
+
+def _range_rules(loaded: DataFrame, columns: Sequence[str]) -> Iterator[Rule]:
+    """Ranges from exact percentiles, so that a range always admits what it was learned from."""
+    if not columns:
+        return
+    dates = {name for name, kind in loaded.dtypes if kind == "date"}
+    numbers = [(F.unix_date if name in dates else F.col)(name).cast("double") for name in columns]
+    values = loaded.select(*numbers).toDF(*columns).unpivot([], columns, "column_name", "value")
+    counts = values.dropna().groupBy(*values.columns).agg(F.count("*").alias("n"))
+    ends = [value_at("value", F.expr(f"(n_values * {p} + 99) div 100")) for p in RANGE_PERCENTILES]
+    spans = ranked_values(counts, ["column_name"], "value").groupBy("column_name").agg(*ends)
+    for name, first, last in spans.collect():
+        margin = RANGE_MARGIN * (last - first)
+        if name in dates:
+            since = max(math.floor(first - margin), (date.min - _EPOCH).days)
+            yield Rule(name, RANGE, f"from {_EPOCH + timedelta(since)}", float(since))
+            continue
+        # The margin never lets a measure that has one sign take the other.
+        low = max(first - margin, 0.0) if first >= 0 else first - margin
+        high = min(last + margin, 0.0) if last <= 0 else last + margin
+        yield Rule(name, RANGE, f"{low:.12g} to {high:.12g}", low, high)
+
+
+def _with_failures(loaded: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    nothing = empty_table(loaded.sparkSession, _ITEMS)
+    return [replace(rule, loaded_failures=n) for rule, n, _ in _tallies(loaded, rules, nothing)]
+
+
+def _tallies(
+    rows: DataFrame, rules: Sequence[Rule], allowed: DataFrame
+) -> list[tuple[Rule, int, str | None]]:
+    """Each rule with the number of rows that fail it and the lowest failing value."""
+    lists = [(rule.column_name, rule.kind) for rule in rules if rule.kind in (VALUE, PATTERN)]
+    counts = (
+        _items(rows, lists)
+        .groupBy(*_RULE, "item")
+        .agg(F.min("example").alias("bad_value"), F.count("*").alias("n"))
+    )
+    unlisted = counts.join(allowed, [*_RULE, "item"], "left_anti")
+    failed = [unlisted.select(F.concat_ws(" ", *_RULE).alias("screen"), "bad_value", "n")]
+    if tests := [rule.screen(_name_of(rule)) for rule in rules if rule.kind in (NULL, RANGE)]:
+        failed.append(failures(rows, tests, []).withColumn("n", F.lit(1)))
+    totals = union_all(failed).groupBy("screen").agg(F.sum("n"), F.min("bad_value"))
+    found = {name: (count, example) for name, count, example in totals.collect()}
+    return [(rule, *found.get(_name_of(rule), (0, None))) for rule in rules]
 
 
-def _tallies(rows: DataFrame, rules: Sequence[Rule]) -> list[tuple[Rule, int, str | None]]:
-    """Each rule with the number of rows that fail it and the lowest failing value, in one scan."""
-    if not rules:
-        return []
-    numbered = [replace(rule.screen(), name=str(number)) for number, rule in enumerate(rules)]
-    failed = failures(rows, numbered, []).groupBy("screen").agg(F.count("*"), F.min("bad_value"))
-    found = {int(number): (count, example) for number, count, example in failed.collect()}
-    return [(rule, *found.get(number, (0, None))) for number, rule in enumerate(rules)]
+def _name_of(rule: Rule) -> str:
+    return f"{rule.column_name} {rule.kind}"

@@ -16,11 +16,24 @@ from loadbay.operators.volume import daily_counts
 from loadbay.sources.scratch import materialize
 
 LEVEL_DAYS = 28
-TREND_DAYS = 730
-
-
-def forecast_daily_rows(rows: DataFrame, day: str, first: date, last: date) -> DataFrame:
-    """``expected_rows`` for each day from ``first`` to ``last``, learned from the rows before."""
+HALF_LIFE_DAYS = 365
+
+
+def forecast_daily_rows(
+    rows: DataFrame,
+    day: str,
+    first: date,
+    last: date,
+    level_days: int = LEVEL_DAYS,
+    half_life_days: int = HALF_LIFE_DAYS,
+) -> DataFrame:
+    """``expected_rows`` for each day from ``first`` to ``last``, learned from all rows before.
+
+    Args:
+        level_days: The recent level is the median of so many days before ``first``.
+        half_life_days: The trend is fitted on every day, with weights that halve over this many.
+            It counts in full once there are two half-lives of history to measure it on.
+    """
     eve = F.lit(first - timedelta(days=1))
     features = {"t": F.datediff(day, F.lit(first)), "weekday": F.weekday(day)}
     history = daily_counts(rows.where(F.col(day) < first), day, through=eve).withColumns(features)
@@ -29,12 +42,13 @@ def forecast_daily_rows(rows: DataFrame, day: str, first: date, last: date) -> D
     factor = F.median(F.try_divide("n_rows", "week_mean"))
     factors = history.groupBy("weekday").agg(factor.alias("factor"))
     adjusted = lookup(history, factors, "weekday").withColumn("n", F.try_divide("n_rows", "factor"))
-    fit = adjusted.selectExpr(
-        f"zeroifnull(median(n) FILTER (WHERE t >= -{LEVEL_DAYS})) AS level",
-        f"zeroifnull(avg(t) FILTER (WHERE t >= -{LEVEL_DAYS})) AS level_at",
-        # The trend counts only as far as there is history to measure it on.
-        f"""zeroifnull(regr_slope(ln(n), t) FILTER (WHERE t >= -{TREND_DAYS}))
-            * least(1, count_if(n > 0) / {TREND_DAYS}) AS growth""",
+    weighted = adjusted.withColumn("w", F.expr(f"IF(n > 0, pow(2, t / {half_life_days}), NULL)"))
+    covariance = "sum(w) * sum(w * t * {0}) - sum(w * t) * sum(w * {0})".format
+    fit = weighted.selectExpr(
+        f"zeroifnull(median(n) FILTER (WHERE t >= -{level_days})) AS level",
+        f"zeroifnull(avg(t) FILTER (WHERE t >= -{level_days})) AS level_at",
+        f"""IF(count(w) > 1, zeroifnull(try_divide({covariance("ln(n)")}, {covariance("t")})), 0)
+            * least(1, count(w) / {2 * half_life_days}) AS growth""",
     ).first()
     horizon = rows.sparkSession.tvf.explode(F.sequence(F.lit(first), F.lit(last))).toDF(day)
     grown = F.exp((F.col("t") - fit.level_at) * fit.growth) * fit.level

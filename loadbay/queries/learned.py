@@ -78,8 +78,9 @@ def learned_outlier_score(
 def learned_quality_screens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screens derived from the loaded sales and customers, and how often each feed fails them.
 
-    ``alert`` marks a screen that a feed fails clearly more often than the loaded rows do.
+    ``alert`` marks a screen that a feed fails clearly more often than the loaded rows do. A column
+    that supports no screen is listed with ``screen`` 'none' and the reason.
     """
-    warehouse = trial_warehouse(spark, data_dir, "venta", "cliente")
+    warehouse = trial_warehouse(spark, data_dir, "venta", "cliente", "aux_localidad")
     feeds = read_tables(spark, data_dir, "venta_novedades", "cliente_novedades")
     return screen_feeds(warehouse, *feeds)

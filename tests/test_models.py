@@ -3,16 +3,20 @@
 import math
 from bisect import bisect_left, bisect_right
 from datetime import date
+from decimal import Decimal
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadbay.models import outliers, prices
 from loadbay.models.screens import learn_screens, run_screens
 from loadbay.models.volume import forecast_daily_rows
 from loadbay.queries import learned
+from loadbay.schemas import CUSTOMERS, SALES_FEED
 from loadbay.sources.tables import read_table, read_tables
 from loadbay.sources.warehouse import Warehouse
+from tests.builders import table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.runs import runs
 
@@ -50,6 +54,16 @@ def test_a_stored_price_model_ignores_prices_from_the_cutoff_on(spark, tmp_path,
     assert_rows(estimates[0], rows_of(estimates[1]))
 
 
+def test_a_wrong_list_price_is_outvoted_by_sales_and_trusted_without_any(spark, warehouse):
+    listed = [{"idproducto": key, "precio": Decimal(100 if key < 8 else 200)} for key in range(11)]
+    products = table(spark, "producto", listed)
+    sales = table(spark, "venta", [{"idproducto": key} for key in range(11)] * 3)
+    prices.train(warehouse, sales.where("idproducto < 10"), products, date(2021, 2, 1))
+    estimated = prices.estimate(warehouse, sales, products)
+    estimates = dict(rows_of(estimated["idproducto", "precio_estimado"]))
+    assert estimates == pytest.approx({**dict.fromkeys(range(10), 100), 10: 200}, rel=0.01)
+
+
 KNOWN_TOWNS = """
 SELECT idlocalidad, avg(latitud), avg(longitud) FROM cliente
 WHERE latitud <> 0 AND longitud <> 0 AND idlocalidad <> 0 AND fecha_alta < '2019-01-01' GROUP BY 1
@@ -110,6 +124,17 @@ def test_the_forecast_ignores_the_days_that_it_forecasts(spark, medium_dir):
     assert_rows(forecast_daily_rows(feed, "fecha", *month), rows_of(blind))
 
 
+def test_the_earliest_days_count_in_the_trend(spark):
+    first = date(2021, 1, 4)
+    days = spark.range(1, 1051).selectExpr(f"date_sub(DATE '{first}', int(id)) AS day")
+    busier_at_first = days.union(days.where(F.datediff(F.lit(first), "day") > 840))
+    flat, falling = (
+        forecast_daily_rows(rows, "day", first, first).first().expected_rows
+        for rows in (days, busier_at_first)
+    )
+    assert flat == pytest.approx(1) and falling < 0.999
+
+
 @runs(learned.learned_outlier_score)
 def test_every_later_sale_gets_a_score(run, database):
     assert_matches_sql(
@@ -139,11 +164,44 @@ def test_a_stored_outlier_model_scores_a_sale_on_its_own(spark, warehouse, mediu
 
 
 @runs(learned.learned_quality_screens)
-def test_learned_screens_count_failures_on_both_feeds(run, database):
-    results = rows_of(run.result.select("table_name", "n_rows", "n_failed"))
-    assert bool(results) == bool(len(database.sql("FROM venta")))
-    for table, n_rows, n_failed in results:
-        assert 0 <= n_failed <= n_rows == len(database.table(table))
+def test_every_column_is_screened_or_reported_and_nulls_are_counted_exactly(run, database):
+    results = run.result.table.to_pylist()
+    assert {(row["table_name"], row["column_name"]) for row in results} == {
+        *[("venta_novedades", name) for name in [*SALES_FEED, "dias_entrega"]],
+        *[("cliente_novedades", name) for name in CUSTOMERS],
+    }
+    for row in results:
+        feed = database.table(row["table_name"])
+        assert row["n_rows"] == len(feed)
+        assert row["rule"].startswith("not learned") == (row["screen"] == "none")
+        if row["screen"] == "null" and row["column_name"] in ("idventa", "idcanal", "telefono"):
+            assert row["n_failed"] == len(feed.filter(f"{row['column_name']} IS NULL"))
+
+
+@runs(learned.learned_quality_screens, on=["medium"])
+def test_products_that_were_never_loaded_fail_their_value_screen(run, database):
+    unusual = """FROM venta_novedades WHERE idproducto NOT IN (
+        SELECT idproducto FROM venta WHERE idproducto IS NOT NULL GROUP BY 1
+        QUALIFY count(*) >= 0.02 * avg(count(*)) OVER ())"""
+    failures = run.result.select("column_name", "screen", "n_failed").rows()
+    assert ("idproducto", "value", len(database.sql(unusual))) in failures
+
+
+def test_many_values_a_narrow_range_and_a_sparse_column_each_get_their_rule(spark):
+    rows = spark.range(13_000).selectExpr(
+        "id % 800 AS product",
+        "-34.69 + id % 15 / 100 AS latitude",
+        "IF(id < 5, id, NULL) AS sparse",
+    )
+    results = run_screens(rows, learn_screens(rows, ["latitude"])).where("screen != 'null'")
+    assert_rows(
+        results["column_name", "rule", "n_failed"],
+        [
+            ("product", "one of 800 loaded values", 0),
+            ("latitude", "-34.725 to -34.515", 0),
+            ("sparse", "not learned: only 5 loaded values", 0),
+        ],
+    )
 
 
 def test_learned_screens_pass_more_of_the_same_and_catch_each_kind_of_damage(spark):
