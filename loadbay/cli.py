@@ -17,9 +17,8 @@ from loadbay.functions.dates import register_tenure_months
 from loadbay.operators.audit import Stamp
 from loadbay.plans import changes, corrections, daily, facts, maintenance, repairs, trails
 from loadbay.plans.customers import close_missing_customers
-from loadbay.plans.sales import SALES_TABLE
-from loadbay.plans.staging import has_exports
-from loadbay.schemas import TABLES, WAREHOUSE_TABLES
+from loadbay.plans.sales import ORPHANS, SALES_TABLE
+from loadbay.schemas import SALES, TABLES, WAREHOUSE_TABLES
 from loadbay.session import build_session
 from loadbay.sources.files import Files
 from loadbay.sources.tables import read_feeds, read_table, require_columns, table_path
@@ -64,11 +63,15 @@ def init(spark: SparkSession, options: Namespace) -> None:
 def load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load one date's customers and sales, or finish that load if it was stopped."""
     warehouse = Warehouse(spark, options.warehouse)
-    batch = daily.DailyLoad(warehouse, options.date, options.fail_on_orphans)
+    batch = daily.DailyLoad(
+        warehouse,
+        options.date,
+        fail_on_orphans=options.fail_on_orphans,
+        register_towns=options.register_towns,
+        screen_sales=options.screen_sales,
+        whole_snapshots=not options.delivery,
+    )
     if options.inbox:
-        # A mistyped folder would otherwise finish the date with nothing loaded.
-        if not (batch.is_started() or has_exports(spark, options.inbox)):
-            raise LoadError(f"{options.inbox} holds no customer or sales files")
         batch.run_from_files(options.inbox)
     else:
         batch.run(*read_feeds(spark, options.feeds))
@@ -110,6 +113,13 @@ def refresh_facts(spark: SparkSession, options: Namespace) -> DataFrame:
     return facts.reconcile_with_audit(warehouse)
 
 
+def append_facts(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Carry the sales loaded since the last refresh or append into the fact table, audited."""
+    warehouse = Warehouse(spark, options.warehouse)
+    facts.append_facts(warehouse, Stamp.now(spark))
+    return facts.reconcile_with_audit(warehouse)
+
+
 def set_price(spark: SparkSession, options: Namespace) -> None:
     """Correct a sale's price in the fact table, and log its old values."""
     sale, price = F.col("idventa") == options.sale, {"precio": F.lit(options.price)}
@@ -129,6 +139,13 @@ def apply_corrections(spark: SparkSession, options: Namespace) -> DataFrame:
     return corrections.apply_corrections(warehouse, snapshot, Stamp.now(spark), options.max_share)
 
 
+def days_to_reload(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the days on which a full sales snapshot holds something that a load would mend."""
+    warehouse, (_, snapshot) = Warehouse(spark, options.warehouse), read_feeds(spark, options.feeds)
+    sales, held = (warehouse.read(table, SALES) for table in (SALES_TABLE, ORPHANS))
+    return corrections.days_to_reload(snapshot, sales, held)
+
+
 def close_missing(spark: SparkSession, options: Namespace) -> DataFrame:
     """Mark as closed the customers that a full snapshot no longer lists."""
     warehouse, (snapshot, _) = Warehouse(spark, options.warehouse), read_feeds(spark, options.feeds)
@@ -188,8 +205,12 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--inbox", help="a folder with the files clientes*.csv and ventas*.csv")
     source.add_argument("--feeds", help="a folder with both feeds as Parquet tables")
     loading.add_argument("--fail-on-orphans", action="store_true", help="stop, not quarantine")
+    loading.add_argument("--register-towns", action="store_true", help="give new towns ids first")
+    loading.add_argument("--screen-sales", action="store_true", help="log errors, store audit keys")
+    loading.add_argument("--delivery", action="store_true", help="the feeds are no full snapshots")
 
-    add(backfill).add_argument("feeds", help="a folder with both feeds as Parquet tables")
+    for comparing in (add(backfill), add(days_to_reload)):
+        comparing.add_argument("feeds", help="a folder with both feeds as Parquet tables")
 
     watching = add(watch)
     watching.add_argument("job", choices=STREAM_JOBS)
@@ -198,6 +219,7 @@ def build_parser() -> ArgumentParser:
 
     add(repair).add_argument("fault", choices=["orphans", "doubles", "flags"])
     add(refresh_facts).add_argument("--year", type=int)
+    add(append_facts)
 
     pricing = add(set_price)
     pricing.add_argument("sale", type=int)

@@ -17,6 +17,10 @@ class OrphanSales(LoadError):
     """Sales name customers that the master does not hold."""
 
 
+class MissingDelivery(LoadError):
+    """An inbox holds no files for a batch."""
+
+
 class UnfinishedBatch(LoadError):
     """An earlier batch stopped half way and must be finished first."""
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.bitmaps import bit_of, united, without, word_of
-from loadbay.functions.randomness import row_hash
 from loadbay.operators.counts import count_both_sides
+from loadbay.operators.membership import mark_present
 from loadbay.operators.merge import DELETED, INSERTED, UPDATED
 
 
@@ -30,19 +30,32 @@ def extract_between(source: DataFrame, column: str, first: date | None, last: da
     return through_last if first is None else through_last.where(F.col(column) >= first)
 
 
-def version_diff(old: DataFrame, new: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Keys whose sets of distinct versions differ between two snapshots that may repeat keys."""
+def unmatched_versions(
+    old: DataFrame, new: DataFrame, key: str, values: Sequence[str]
+) -> DataFrame:
+    """The distinct rows with a key that only one snapshot has, with ``n_left`` and ``n_right``."""
     keyed = F.isnotnull(key)
-    kind = F.when(F.sum("n_left") == 0, INSERTED).when(F.sum("n_right") == 0, DELETED)
-    return (
-        count_both_sides(old.where(keyed), new.where(keyed), [key, *values])
+    versions = count_both_sides(old.where(keyed), new.where(keyed), [key, *values])
+    return versions.where("n_left = 0 OR n_right = 0")
+
+
+def version_diff(old: DataFrame, new: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Keys whose sets of distinct versions differ between two snapshots that may repeat keys.
+
+    The snapshots are shuffled once. Only the versions that differ go on, and bitmaps of the keys
+    then tell an insert or a delete from an update.
+    """
+    changed = (
+        unmatched_versions(old, new, key, values)
         .groupBy(key)
         .agg(
-            kind.otherwise(UPDATED).alias("change_type"),
             F.count_if(F.col("n_right") == 0).alias("versions_gone"),
             F.count_if(F.col("n_left") == 0).alias("versions_new"),
         )
-        .where("versions_gone + versions_new > 0")
+    )
+    kind = F.when(~F.col("in_old"), INSERTED).when(~F.col("in_new"), DELETED).otherwise(UPDATED)
+    return mark_present(changed, key, in_old=old, in_new=new).select(
+        key, kind.alias("change_type"), "versions_gone", "versions_new"
     )
 
 
@@ -79,32 +92,3 @@ def reconcile(feed: DataFrame, warehouse: DataFrame, by: str, key: str) -> DataF
             F.expr("feed_rows = warehouse_rows AND ids_only_in_feed + ids_only_in_warehouse = 0"),
         )
     )
-
-
-def differing_groups(
-    feed: DataFrame, warehouse: DataFrame, by: str, values: Sequence[str]
-) -> DataFrame:
-    """The ``by`` values whose rows differ, with ``feed_rows`` and ``warehouse_rows``.
-
-    Each side adds up the 64-bit hashes of its rows, so one row per group and task is shuffled where
-    ``version_diff`` shuffles them all. A difference escapes with a chance of about 1 in 2⁶⁴. The
-    compared columns must have the same types on both sides.
-    """
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        digest = row_hash(values).cast("decimal(20,0)")
-        return rows.select(by, F.lit(sign).alias("sign"), digest.alias("digest"))
-
-    sign = F.col("sign")
-    return (
-        signed(feed, 1)
-        .unionByName(signed(warehouse, -1))
-        .groupBy(by)
-        .agg(
-            F.count_if(sign > 0).alias("feed_rows"),
-            F.count_if(sign < 0).alias("warehouse_rows"),
-            F.sum(sign * F.col("digest")).alias("balance"),
-        )
-        .where("balance != 0 OR feed_rows != warehouse_rows")
-        .drop("balance")
-    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadbay.operators.joins import latest_per_key
 from loadbay.operators.membership import mark_present
 from loadbay.operators.skew import salted_lookup
-from loadbay.operators.windows import with_previous_in_log
+from loadbay.operators.windows import OrderedGroups, previous, with_previous_in_log
 from loadbay.sources.scratch import materialize
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -37,17 +37,12 @@ class LogLayout:
         return F.col(self.operation) == DELETE
 
 
-def net_changes(records: DataFrame, log: LogLayout) -> DataFrame:
+def net_changes(records: DataFrame, log: LogLayout, keep: Sequence[str] = ()) -> DataFrame:
     """The record with the highest position of each key, which alone decides the key's fate."""
-    needed = records.select(log.key, *log.values, log.position, log.operation)
+    needed = records.select(log.key, *log.values, log.position, log.operation, *keep)
     return latest_per_key(needed, log.key, log.position)
 
 
-def new_images(changes: DataFrame, log: LogLayout) -> DataFrame:
-    """The rows that net changes leave in the table."""
-    return changes.where(~log.deletes).select(log.key, *log.values)
-
-
 def before_images(records: DataFrame, base: DataFrame, log: LogLayout) -> DataFrame:
     """Each update and delete once per row that it hit, with that row's values as struct ``old``.
 
@@ -92,7 +87,8 @@ def conflicts(records: DataFrame, base: DataFrame, log: LogLayout) -> DataFrame:
 def gaps(records: DataFrame, position: str, time: str) -> DataFrame:
     """Each run of positions that no record has, with the times of the records around it."""
     points = records.selectExpr(f"`{position}` AS position", f"`{time}` AS time").distinct()
-    chained = with_previous_in_log(points, [], "position", F.struct("position", "time"), "below")
+    ordered = OrderedGroups.of(points, [], ["position"])
+    chained = ordered.with_columns(below=previous(F.struct("position", "time"))).rows
     return chained.where("below.position + 1 < position").selectExpr(
         "below.position + 1 AS first_missing",
         "position - 1 AS last_missing",

@@ -28,6 +28,12 @@ def require_equal(**counts: int) -> None:
         raise CheckFailed(f"row counts differ: {counts}")
 
 
+def require_full_snapshot(snapshot: DataFrame, missing: int, stored: int, max_share: float) -> None:
+    """Raise if a snapshot looks cut short: it lacks too many of the stored rows, or has no row."""
+    if missing > max_share * stored or (missing and snapshot.isEmpty()):
+        raise CheckFailed(f"the snapshot lacks {missing} of {stored} stored rows")
+
+
 def count_both_sides(left: DataFrame, right: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """``n_left`` and ``n_right`` for every combination on either side; null is a value.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from loadbay.functions.bitmaps import bit_of, united, without, word_of
+from loadbay.functions.bitmaps import IDS_PER_WORD, bit_of, united, without, word_of
 from loadbay.functions.numbers import total
 from loadbay.operators.counts import union_all
 from loadbay.operators.joins import as_list, lookup
@@ -43,7 +43,7 @@ def mark_in_dimension(
     bitmaps are stored and counted first.
     """
     key = _PackedKey(facts, on)
-    return key.mark_by_size(facts, key.bitmaps(dimensions), otherwise=lookup)
+    return key.mark_by_size(facts, key.bitmaps(dimensions))
 
 
 def new_rows(feed: DataFrame, target: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -77,7 +77,7 @@ def split_snapshot(
         .where("_new != 0")
         .drop("_sent", "_held")
     )
-    marked = key.mark_by_size(snapshot, increment, otherwise=salted_lookup)
+    marked = key.mark_by_size(snapshot, increment)
     is_new = F.col("_new") | F.isnull(on)
     return marked.where(is_new).drop("_new"), marked.where(~is_new).drop("_new", *tables)
 
@@ -88,6 +88,39 @@ def count_keys(rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
     return bitmaps.agg(total(F.bit_count("keys")).alias("n_keys"))
 
 
+class KeySet:
+    """The integer keys of a delivery or a change, for picking its rows out of far larger tables.
+
+    The keys are stored and counted once. While they can be broadcast, no table is shuffled, and
+    Parquet skips the files outside their range. Beyond that, hot keys are salted.
+    """
+
+    def __init__(self, rows: DataFrame, on: str):
+        self._key, self._on = _PackedKey(rows, on), on
+        self._bitmaps = materialize(self._key.bitmaps({"_in_set": rows}))
+        count, low, high = self._bitmaps.selectExpr("count(*)", "min(_word)", "max(_word)").first()
+        self._is_small = count <= _broadcast_limit(rows)
+        self._range = (low or 0) * IDS_PER_WORD, ((high or 0) + 1) * IDS_PER_WORD - 1
+
+    def select(self, table: DataFrame) -> DataFrame:
+        """The table's rows whose key is in the set."""
+        in_range = table.where(F.col(self._on).between(*self._range))
+        return self._marked(in_range).where("_in_set").select(*table.columns)
+
+    def reject(self, table: DataFrame) -> DataFrame:
+        """The table's other rows, among them those with a null key."""
+        return self._marked(table).where("NOT _in_set").select(*table.columns)
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """``select`` if that takes no shuffle, else the whole table: a saving before a join."""
+        return self.select(table) if self._is_small else table
+
+    def _marked(self, table: DataFrame) -> DataFrame:
+        if self._is_small:
+            return self._key.mark(table, F.broadcast(self._bitmaps))
+        return self._key.mark(table, self._bitmaps, salted_lookup)
+
+
 class _PackedKey:
     """A key as the columns that pick a bitmap, and the key's bit in that bitmap.
 
@@ -122,10 +155,13 @@ class _PackedKey:
         joined = join(rows.withColumn("_word", self._word), bitmaps, picks)
         return joined.withColumns(marks).drop("_word")
 
-    def mark_by_size(self, rows: DataFrame, bitmaps: DataFrame, otherwise: Join) -> DataFrame:
-        """``mark`` from stored bitmaps: broadcast if their count proves them small, else joined."""
+    def mark_by_size(self, rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+        """``mark`` from stored bitmaps: broadcast if their count proves them small, else salted."""
         stored = materialize(bitmaps)
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BITMAPS)))
-        if self._has_fixed_width and stored.count() <= limit:
+        if self._has_fixed_width and stored.count() <= _broadcast_limit(rows):
             return self.mark(rows, F.broadcast(stored))
-        return self.mark(rows, stored, otherwise)
+        return self.mark(rows, stored, salted_lookup)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BITMAPS)))

@@ -53,11 +53,6 @@ def sample_combinations(
     return chosen.drop("_index", "_row")
 
 
-def all_combinations(lead: DataFrame, key: str, others: Sequence[DataFrame]) -> DataFrame:
-    """Every combination of one row per table, for a report that must list them all."""
-    return sample_combinations(lead, key, others, rate=1, seed=0).drop(COMBINATION)
-
-
 def _check_rate(rate: float) -> None:
     if not 0 <= rate <= 1:
         raise ValueError(f"a sampling rate lies between 0 and 1, not at {rate}")

@@ -49,8 +49,8 @@ def range_screen(name: str, value: Column, low, high) -> Screen:
     return Screen(name, ~value.between(low, high), value)
 
 
-def failures(rows: DataFrame, screens: Sequence[Screen], keep: Sequence[str]) -> DataFrame:
-    """One row per row and failed screen: the kept columns, ``screen`` and ``bad_value``."""
+def verdicts(screens: Sequence[Screen]) -> Column:
+    """An array with an element per screen: null, or the failed ``screen`` and its ``bad_value``."""
     events = [
         F.when(
             screen.fails,
@@ -58,7 +58,12 @@ def failures(rows: DataFrame, screens: Sequence[Screen], keep: Sequence[str]) ->
         )
         for screen in screens
     ]
-    return rows.select(*keep, F.inline(F.array(*events))).where("screen IS NOT NULL")
+    return F.array(*events)
+
+
+def failures(rows: DataFrame, screens: Sequence[Screen], keep: Sequence[str]) -> DataFrame:
+    """One row per row and failed screen: the kept columns, ``screen`` and ``bad_value``."""
+    return rows.select(*keep, F.inline(verdicts(screens))).where("screen IS NOT NULL")
 
 
 def audit_key(screens: Sequence[Screen], batch_date: str) -> Column:

@@ -14,16 +14,16 @@ from loadbay.operators import changelog
 from loadbay.operators.changelog import LogLayout
 from loadbay.operators.counts import union_all
 from loadbay.operators.history import version_history
-from loadbay.operators.membership import loaded_rows, new_rows
+from loadbay.operators.joins import lookup
+from loadbay.operators.membership import KeySet, split_snapshot
+from loadbay.operators.skew import salted_lookup
 from loadbay.plans.customers import MASTER
-from loadbay.plans.facts import FACTS
-from loadbay.plans.summaries import adjust_monthly_summary
+from loadbay.plans.fact_writes import FACTS, LOG, fact_row, rewrite_facts
+from loadbay.plans.facts import APPLIED_RECORDS, CUTOFFS
 from loadbay.schemas import LOGGED_CUSTOMER_VALUES, SALES_FACTS
-from loadbay.sources.partitions import cluster_by_day
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Transaction, Warehouse
 
-CUTOFFS = "fact_venta_cortes"
 CUSTOMER_HISTORY = "cliente_historial"
 
 _LOG_COLUMNS = {"position": "secuencia", "operation": "operacion", "time": "fecha_hora"}
@@ -37,43 +37,33 @@ def records_of(log: DataFrame, table: str) -> DataFrame:
     return log.where((F.col("tabla") == table) & F.isnotnull(LOGGED_TABLES[table].key))
 
 
-def merge_into_facts(transaction: Transaction, changes: DataFrame) -> DataFrame:
-    """Apply stored net changes to the fact table and its monthly summary; return the rows replaced.
-
-    Only files that hold a changed sale are rewritten. The summary, if there is one, takes just the
-    difference between the rows removed and added, so the same changes can never count twice.
-    """
-    warehouse = transaction.warehouse
-    touched = warehouse.files_holding(FACTS, lambda facts: loaded_rows(facts, changes, "idventa"))
-    replaced = loaded_rows(touched.rows, changes, "idventa")
-    added = changelog.new_images(changes, FACT_LOG)
-    merged = new_rows(touched.rows, changes, "idventa").unionByName(cluster_by_day(added))
-    concurrently(
-        transaction.spark,
-        lambda: transaction.append(FACTS, merged, instead_of=touched.paths),
-        lambda: adjust_monthly_summary(transaction, replaced, added),
-    )
-    return replaced
-
-
 def apply_log(warehouse: Warehouse, log: DataFrame, cutoff: datetime) -> None:
     """Bring the fact table to its state at a cutoff, and record that cutoff with it.
 
-    Applying the same log again changes nothing. An earlier cutoff than the last one is refused,
-    since it would undo some of the later changes and not others.
+    Each record is applied once, and only if no applied record of its sale has a higher position.
+    So applying the same log again rewrites nothing and spares corrections made since, while a
+    record that was scraped late is still taken in. An earlier cutoff than the last is refused.
     """
     moment = wall_clock(cutoff)
-    due = records_of(log, FACTS).where(F.col(FACT_LOG.time) < moment)
+    fresh = records_of(log, FACTS).where(F.col(FACT_LOG.time) < moment)
     note = warehouse.spark.range(1, numPartitions=1).select(moment.alias("corte"))
     with warehouse.transaction() as transaction:
-        if cutoff < (applied := warehouse.highest(CUTOFFS, "corte", default=cutoff)):
-            raise LoadError(f"the log is already applied up to {applied}")
-        changes, _ = concurrently(
+        last_cutoff = warehouse.highest(CUTOFFS, "corte")
+        if last_cutoff and cutoff < last_cutoff:
+            raise LoadError(f"the log is already applied up to {last_cutoff}")
+        notes = {} if cutoff == last_cutoff else {CUTOFFS: note}
+        if last_cutoff:
+            fresh, _ = split_snapshot(fresh, warehouse.read(APPLIED_RECORDS), FACT_LOG.position)
+            fresh = materialize(fresh)
+            if fresh.isEmpty():
+                transaction.append_each(notes)
+                return
+        notes[APPLIED_RECORDS] = fresh.select("secuencia", "idventa")
+        concurrently(
             warehouse.spark,
-            lambda: materialize(changelog.net_changes(due, FACT_LOG)),
-            lambda: transaction.append(CUTOFFS, note),
+            lambda: _merge(transaction, fresh),
+            lambda: transaction.append_each(notes),
         )
-        merge_into_facts(transaction, changes)
 
 
 def log_conflicts(log: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -99,3 +89,40 @@ def store_customer_history(warehouse: Warehouse, customers: DataFrame, log: Data
     """Rebuild the stored history of the customers, and return it."""
     with warehouse.transaction() as transaction:
         return transaction.replace(CUSTOMER_HISTORY, customer_versions(customers, log))
+
+
+def _merge(transaction: Transaction, records: DataFrame) -> None:
+    """Let each sale's winning record act, under that record's user and time.
+
+    An image updates a sale that is stored exactly once. Otherwise the sale's rows are deleted, and
+    the image, if there is one, is inserted. Only files that hold a changed sale are rewritten.
+    """
+    warehouse = transaction.warehouse
+    winners = materialize(_winners(warehouse, records))
+    sales = KeySet(winners, "idventa")
+    touched = warehouse.files_holding(FACTS, sales.select)
+    replaced = sales.select(touched.rows).select("idventa", fact_row().alias("old"))
+    is_update = ~FACT_LOG.deletes & F.col("count").eqNullSafe(1)
+    actions = materialize(
+        lookup(winners, replaced.groupBy("idventa").count(), "idventa").select(
+            "idventa",
+            F.when(is_update, fact_row()).alias("new"),
+            F.when(~FACT_LOG.deletes & ~is_update, fact_row()).alias("inserted"),
+            "secuencia",
+            "usuario",
+            F.col("fecha_hora").alias("fechamodificacion"),
+        )
+    )
+    changed = materialize(salted_lookup(replaced, actions.drop("inserted"), "idventa", "inner"))
+    inserted = actions.where("inserted IS NOT NULL").drop("idventa").select("*", "inserted.*")
+    rewrite_facts(transaction, LOG, touched, sales.reject(touched.rows), changed, inserted)
+
+
+def _winners(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """The last of each sale's new records, unless a later one was applied before."""
+    latest = changelog.net_changes(records, FACT_LOG, keep=["usuario", "fecha_hora"])
+    if not warehouse.has(APPLIED_RECORDS):
+        return latest
+    applied = KeySet(records, "idventa").narrow(warehouse.read(APPLIED_RECORDS))
+    reached = applied.groupBy("idventa").agg(F.max("secuencia").alias("reached"))
+    return lookup(latest, reached, "idventa").where("reached IS NULL OR secuencia > reached")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.randomness import rounded_uniform
 from loadbay.operators.joins import lookup
 from loadbay.operators.membership import loaded_rows, mark_in_dimension
-from loadbay.operators.sampling import COMBINATION, all_combinations, sample_combinations
+from loadbay.operators.sampling import COMBINATION, sample_combinations
 from loadbay.plans.sales import employee_key
 
 # The lowest and highest value of each drawn column.
@@ -66,7 +66,8 @@ def coverage(
         .groupBy("idsucursal", "idproducto")
         .agg(F.count_distinct("idcliente", "idempleado").alias("n_sold"))
     )
-    report = all_combinations(products.select("idproducto").distinct(), "idproducto", [branches])
+    # The report lists every pair of two lookups, neither of which grows with the sales.
+    report = products.select("idproducto").distinct().crossJoin(branches)
     return lookup(report, sold, ["idsucursal", "idproducto"]).selectExpr(
         "idsucursal", "idproducto", "n_possible", "coalesce(n_sold, 0) AS n_sold"
     )

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.errors import CheckFailed
+from loadbay.functions.logic import all_of
+from loadbay.functions.numbers import total
 from loadbay.operators.audit import Stamp
-from loadbay.operators.capture import differing_groups, version_diff, watermark_of
-from loadbay.operators.changelog import DELETE, UPDATE
-from loadbay.operators.counts import count_both_sides, counts_side_by_side
-from loadbay.operators.joins import latest_per_key, lookup
+from loadbay.operators.capture import unmatched_versions, version_diff, watermark_of
+from loadbay.operators.counts import count_both_sides, counts_side_by_side, require_full_snapshot
+from loadbay.operators.joins import latest_per_key
+from loadbay.operators.membership import KeySet, new_rows
 from loadbay.operators.skew import salted_lookup
-from loadbay.plans.changes import FACT_LOG, merge_into_facts
-from loadbay.plans.facts import AUDITED_ON_UPDATE, FACTS, audit_entries
+from loadbay.plans.fact_writes import CORRECTION, FACTS, audit_entries, fact_row, rewrite_facts
 from loadbay.plans.sales import (
-    PRODUCTS,
     employee_key,
+    read_measures,
     repair_measures,
     require_sales_feed,
     unseen_sales,
@@ -25,7 +25,9 @@ from loadbay.schemas import SALES_FEED
 from loadbay.sources.scratch import materialize
 from loadbay.sources.warehouse import Warehouse
 
-CORRECTION_AUDIT = "fact_venta_correcciones"
+MEASURES = ("precio", "cantidad")
+
+_VALUES = [name for name in SALES_FEED if name != "idventa"]
 
 
 def as_loaded(feed: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,21 +35,51 @@ def as_loaded(feed: DataFrame, products: DataFrame) -> DataFrame:
     return repair_measures(feed, products).withColumn("idempleado", employee_key())
 
 
+def as_stated(feed: DataFrame) -> DataFrame:
+    """Every feed row with what it says of its sale, and whether it is ``readable``.
+
+    A blank or unreadable measure, or a price of 0, says nothing and is null. What a load once put
+    in its place came from that day's catalogue, and is no edit when the catalogue moves on.
+    """
+    return read_measures(feed).withColumns(
+        {
+            "idempleado": employee_key(),
+            "precio": F.nullifzero("precio"),
+            "cantidad": F.when(~F.col("quantity_missing"), F.col("cantidad")),
+            "readable": F.isnull("raw"),
+        }
+    )
+
+
 def sales_differences(feed: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
     """The sales that the source has added, edited or deleted since they were loaded."""
-    values = [name for name in SALES_FEED if name != "idventa"]
-    return version_diff(sales, as_loaded(feed, products), "idventa", values)
+    return version_diff(sales, as_loaded(feed, products), "idventa", _VALUES)
 
 
-def days_to_reload(feed: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The days on which snapshot and warehouse differ, and the ``action`` that mends each."""
-    action = (
-        F.when(F.col("warehouse_rows") == 0, "append")
-        .when(F.col("feed_rows") == 0, "remove")
-        .otherwise("reload")
+def days_to_reload(feed: DataFrame, sales: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """The days that a load would mend, and the ``action`` that each needs.
+
+    ``sales_missing`` counts the readable sales that are neither stored nor ``held`` in quarantine;
+    an 'append' brings them. ``rows_stale`` counts the stored rows that agree with no version of
+    their sale in the snapshot; those take a 'reload'. Repeats make no difference, and rows without
+    an id cannot be compared. So straight after a load of an unedited snapshot, no day is listed.
+    """
+    stored = sales.withColumn("readable", F.lit(True))
+    unmatched = unmatched_versions(stored, as_stated(feed), "idventa", [*_VALUES, "readable"])
+    others = F.struct(*[name for name in SALES_FEED if name not in MEASURES])
+    unmatched = materialize(unmatched).withColumn("others", others)
+    only_stored, only_sent = unmatched.where("n_right = 0"), unmatched.where("n_left = 0")
+    for stated in (["precio"], ["cantidad"], []):
+        vague = only_sent.where(all_of(F.isnotnull(name) == (name in stated) for name in MEASURES))
+        only_stored = only_stored.join(vague, ["others", *stated], "left_anti")
+    known = sales.select("idventa") if held is None else sales[["idventa"]].union(held[["idventa"]])
+    missing = new_rows(only_sent.where("readable")["fecha", "idventa"].distinct(), known, "idventa")
+    return (
+        missing.unionByName(only_stored["fecha", "n_left"], allowMissingColumns=True)
+        .groupBy("fecha")
+        .agg(F.count("idventa").alias("sales_missing"), total("n_left").alias("rows_stale"))
+        .withColumn("action", F.when(F.col("rows_stale") > 0, "reload").otherwise("append"))
     )
-    days = differing_groups(as_loaded(feed, products), sales, "fecha", list(SALES_FEED))
-    return days.withColumn("action", action)
 
 
 def late_sales(feed: DataFrame, sales: DataFrame) -> DataFrame:
@@ -85,26 +117,28 @@ def lookback_tradeoff(feed: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def apply_corrections(
-    warehouse: Warehouse, snapshot: DataFrame, stamp: Stamp, max_share: float = 1.0
+    warehouse: Warehouse, snapshot: DataFrame, stamp: Stamp, max_share: float
 ) -> DataFrame:
     """Carry a full snapshot's edits and deletions into the fact table; return the audit entries.
 
-    A stored sale that differs from its last readable delivery is replaced by that, and one that the
-    snapshot no longer lists is deleted. New sales are left to the load. If more than ``max_share``
-    of the facts would be deleted, the snapshot is taken to be cut short and refused.
+    Each stored row that differs from its sale's last readable delivery is updated to that, but
+    keeps any measure on which the delivery is silent. A sale that the snapshot no longer lists is
+    deleted, and new sales are left to the load. A snapshot that is empty, or would delete more than
+    ``max_share`` of the facts, is taken to be cut short and refused.
     """
     require_sales_feed(snapshot)
     with warehouse.transaction() as transaction:
         facts = warehouse.read(FACTS)
-        changes = materialize(_corrections(facts, as_loaded(snapshot, warehouse.read(PRODUCTS))))
-        replaced = merge_into_facts(transaction, changes).select("idventa", *AUDITED_ON_UPDATE)
-        entries = lookup(replaced, changes.select("idventa", FACT_LOG.operation), "idventa")
-        audit = transaction.append(CORRECTION_AUDIT, audit_entries(entries, stamp))
-        deleted = audit.where(FACT_LOG.deletes)
-        n_deleted, n_facts = counts_side_by_side(deleted=deleted, facts=facts).first()
-        if n_deleted > max_share * n_facts:
-            raise CheckFailed(f"the snapshot would delete {n_deleted} of {n_facts} facts")
-    return audit
+        changed = materialize(_corrections(facts, as_stated(snapshot)))
+        counts = counts_side_by_side(missing=changed.where("new IS NULL"), stored=facts).first()
+        require_full_snapshot(snapshot, counts.missing, counts.stored, max_share)
+        sales = KeySet(changed.select("old.idventa"), "idventa")
+        touched = warehouse.files_holding(FACTS, sales.select)
+        # A sale that is stored several times can have rows that are right already.
+        related = sales.select(touched.rows).withColumn("old", fact_row())
+        right = salted_lookup(related, changed.select("old").distinct(), "old", "left_anti")
+        kept = sales.reject(touched.rows).union(right.drop("old"))
+        return rewrite_facts(transaction, CORRECTION, touched, kept, audit_entries(changed, stamp))
 
 
 def _behind_watermark(feed: DataFrame, sales: DataFrame) -> DataFrame:
@@ -114,22 +148,25 @@ def _behind_watermark(feed: DataFrame, sales: DataFrame) -> DataFrame:
     return behind.withColumn("days_behind", F.datediff(watermark, "fecha"))
 
 
-def _corrections(facts: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The net changes, shaped like the log's, that make the facts agree with a repaired snapshot.
+def _corrections(facts: DataFrame, stated: DataFrame) -> DataFrame:
+    """Each fact that the snapshot changes, as ``old`` and ``new``; ``new`` is null for a delete.
 
     Of a sale's versions in one delivery, the greatest counts, so that row order decides nothing.
     """
-    image = F.struct(*FACT_LOG.values)
-    versions = snapshot.where("idventa IS NOT NULL").select(
-        "idventa", F.isnull("raw").alias("readable"), "fecha_archivo", image.alias("sent")
+
+    def filled(row: Column) -> Column:
+        for name in MEASURES:
+            row = row.withField(name, F.coalesce(f"sent.{name}", f"old.{name}"))
+        return row
+
+    versions = stated.where("idventa IS NOT NULL").select(
+        "idventa", "readable", "fecha_archivo", fact_row().alias("sent")
     )
     last_sent = latest_per_key(versions, "idventa", ["readable", "fecha_archivo", "sent"])
-    stored = facts.where("idventa IS NOT NULL").select("idventa", image.alias("stored"))
-    edited = F.col("readable") & (F.col("sent") != F.col("stored"))
-    operation = F.when(F.isnull("sent"), DELETE).when(edited, UPDATE)
+    stored = facts.where("idventa IS NOT NULL").select("idventa", fact_row().alias("old"))
     return (
         salted_lookup(stored, last_sent, "idventa")
-        .select("idventa", "sent.*", operation.alias(FACT_LOG.operation))
-        .dropna(subset=[FACT_LOG.operation])
-        .distinct()
+        .withColumn("new", filled(F.col("sent")))
+        .where("sent IS NULL OR (readable AND new != old)")
+        .select("old", "new")
     )

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
-from loadbay.errors import CheckFailed
 from loadbay.operators.audit import Stamp
-from loadbay.operators.counts import counts_side_by_side, require_equal
-from loadbay.operators.membership import mark_present
+from loadbay.operators.counts import counts_side_by_side, require_equal, require_full_snapshot
+from loadbay.operators.membership import KeySet, mark_present
 from loadbay.operators.merge import (
     ACTION,
     INSERTED,
@@ -97,44 +97,58 @@ def known_customers(master: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def merge_customers(
-    transaction: Transaction, feed: DataFrame, rules: MergeRules = DAILY_RULES
+    transaction: Transaction,
+    feed: DataFrame,
+    rules: MergeRules = DAILY_RULES,
+    whole_snapshot: bool = True,
 ) -> MergeCounts:
     """Write the next master, with ``_action``, and set aside what the feed gets wrong.
 
     Rows without an id are quarantined. Customers of an unknown town are loaded and also reported.
     The old version of each changed customer is kept, and the transaction fails unless those are as
     many as the customers updated.
+
+    A whole snapshot replaces the master. A smaller delivery is compared with its own customers
+    only, and rewrites only the files that hold a changed one.
     """
     require_customer_feed(feed)
     warehouse = transaction.warehouse
     master = warehouse.read(MASTER, CUSTOMERS)
+    in_place = not whole_snapshot and warehouse.has(MASTER)
+    if in_place:
+        master = KeySet(feed.selectExpr("id AS idcliente"), "idcliente").narrow(master)
     without_id = feed.where("id IS NULL").select(LINE, *CUSTOMER_FEED)
     findings, _ = concurrently(
         transaction.spark,
-        lambda: materialize(_findings(warehouse, master, feed, rules)),
+        lambda: materialize(_findings(transaction, master, feed, rules)),
         lambda: transaction.append(WITHOUT_ID, without_id),
     )
-    next_master = apply_comparison(master, findings, "idcliente", TRACKED)
+    store = transaction.replace
+    if in_place:
+        known = findings.where(~F.col(ACTION).isin(INSERTED, UNCHANGED))
+        touched = warehouse.files_holding(MASTER, KeySet(known, "idcliente").select)
+        master, store = touched.rows, partial(transaction.append, instead_of=touched.paths)
+    written = Observation()
+    next_master = apply_comparison(master, findings, "idcliente", TRACKED).observe(
+        written,
+        F.count("*").alias("all"),
+        *[F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, UPDATED)],
+    )
     replaced = findings.where(F.col(ACTION) == UPDATED).select("old.*")
     unresolved = findings.where(_without_town()).select("new.*").select("idcliente", *PLACE)
-    merged, (changed, without_town) = concurrently(
+    _, n_before, n_changed, n_without_town = concurrently(
         transaction.spark,
-        lambda: transaction.replace(MASTER, next_master),
-        lambda: transaction.append_each({REPLACED: replaced, WITHOUT_TOWN: unresolved}),
+        lambda: store(MASTER, next_master),
+        master.count,
+        lambda: transaction.append(REPLACED, replaced).count(),
+        lambda: transaction.append(WITHOUT_TOWN, unresolved).count(),
     )
-    counts = counts_side_by_side(
-        before=master,
-        after=merged,
-        inserted=merged.where(F.col(ACTION) == INSERTED),
-        updated=merged.where(F.col(ACTION) == UPDATED),
-        changed=changed,
-        without_town=without_town,
-    ).first()
-    require_equal(found_changed=counts.changed, updated=counts.updated)
-    require_equal(old_and_inserted=counts.before + counts.inserted, next_master=counts.after)
-    if counts.without_town:
-        log.info("%d customers are of no known town; see %s", counts.without_town, WITHOUT_TOWN)
-    return MergeCounts(counts.inserted, counts.updated, counts.without_town)
+    counts = written.get
+    require_equal(found_changed=n_changed, updated=counts[UPDATED])
+    require_equal(old_and_inserted=n_before + counts[INSERTED], next_master=counts["all"])
+    if n_without_town:
+        log.info("%d customers are of no known town; see %s", n_without_town, WITHOUT_TOWN)
+    return MergeCounts(counts[INSERTED], counts[UPDATED], n_without_town)
 
 
 def load_customers(
@@ -147,12 +161,12 @@ def load_customers(
 
 
 def close_missing_customers(
-    warehouse: Warehouse, snapshot: DataFrame, stamp: Stamp, max_share: float = 1.0
+    warehouse: Warehouse, snapshot: DataFrame, stamp: Stamp, max_share: float
 ) -> DataFrame:
     """Mark as closed the open customers that a full snapshot no longer lists, and return them.
 
-    A load never deletes, so this is how a deletion at the source reaches the master. If more than
-    ``max_share`` of the master would close, the snapshot is taken to be cut short and refused.
+    A load never deletes, so this is how a deletion at the source reaches the master. A snapshot
+    that is empty, or would close more than ``max_share`` of the master, is refused as cut short.
     """
     require_customer_feed(snapshot)
     closing = {
@@ -174,8 +188,7 @@ def close_missing_customers(
             lambda: transaction.append(REPLACED, master.where("_closes").drop("_closes")),
         )
         n_closed, n_all = counts_side_by_side(closed=replaced, master=stored).first()
-        if n_closed > max_share * n_all:
-            raise CheckFailed(f"the snapshot would close {n_closed} of {n_all} customers")
+        require_full_snapshot(snapshot, n_closed, n_all, max_share)
     return stored.where("_closes").drop("_closes")
 
 
@@ -189,12 +202,12 @@ def compare_with_last_snapshot(warehouse: Warehouse, feed: DataFrame) -> DataFra
 
 
 def _findings(
-    warehouse: Warehouse, master: DataFrame, feed: DataFrame, rules: MergeRules
+    transaction: Transaction, master: DataFrame, feed: DataFrame, rules: MergeRules
 ) -> DataFrame:
     """The compared customers that change the master or need a report: few of a daily snapshot."""
-    cleaned = clean_customers(feed, warehouse.read(SPELLINGS))
+    cleaned = clean_customers(feed, transaction.read(SPELLINGS))
     if rules.fill_coordinates:
-        cleaned = impute_coordinates(cleaned, warehouse.read(LOCALITIES))
+        cleaned = impute_coordinates(cleaned, transaction.read(LOCALITIES))
     compared = compare(master, cleaned, "idcliente", rules.verdict())
     action = F.col(ACTION)
     if not rules.insert_new:

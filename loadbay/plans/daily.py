@@ -1,8 +1,8 @@
 """The daily load: customers first, then sales, safe to stop and start again at any point.
 
 A batch is published in two steps. The first holds the next customer master, the prepared sales,
-their exception entries and the quarantines. The second appends the sales and records the batch as
-finished; it needs nothing but what the first one stored.
+their exception entries and the quarantines, and any new towns and error events. The second appends
+the sales and records the batch as finished; it needs nothing but what the first one stored.
 """
 
 from __future__ import annotations
@@ -16,10 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
-from loadbay.errors import OrphanSales, UnfinishedBatch
+from loadbay.errors import MissingDelivery, OrphanSales, UnfinishedBatch
 from loadbay.operators.counts import counts_side_by_side, union_all
 from loadbay.operators.merge import ACTION, INSERTED, UPDATED
-from loadbay.plans.customers import MASTER, known_customers, merge_customers, require_customer_feed
+from loadbay.plans.customers import (
+    MASTER,
+    MergeCounts,
+    known_customers,
+    merge_customers,
+    require_customer_feed,
+)
+from loadbay.plans.localities import add_localities
+from loadbay.plans.quality import count_outcomes, log_failures
 from loadbay.plans.sales import (
     EXCEPTIONS,
     MALFORMED,
@@ -28,7 +36,7 @@ from loadbay.plans.sales import (
     SalesBatch,
     require_sales_feed,
 )
-from loadbay.plans.staging import stage_files
+from loadbay.plans.staging import has_exports, stage_files
 from loadbay.schemas import CUSTOMERS
 from loadbay.sources.warehouse import Transaction, Warehouse
 
@@ -55,13 +63,22 @@ _PREPARED, _FINISHED = "daily/prepared/", "daily/finished/"
 class DailyLoad:
     """The load of one date's feeds into a warehouse.
 
-    A sale whose customer is not in the next master is quarantined. With ``fail_on_orphans`` nothing
-    at all is published instead, so the date can be loaded again from corrected feeds.
+    Attributes:
+        fail_on_orphans: A sale whose customer is not in the next master is normally quarantined.
+            With this, nothing at all is published, so the date can be loaded from corrected feeds.
+        register_towns: Give the towns that the lookup lacks new ids before loading any customer.
+        screen_sales: Run the quality screens on the new sales. Each failure becomes an error event,
+            and each appended sale is stored with the key of its outcome in the audit dimension.
+        whole_snapshots: False if the feeds hold only the day's delivery. That changes no result,
+            but lets the load cost what the delivery brings and not what the warehouse holds.
     """
 
     warehouse: Warehouse
     batch_date: date
     fail_on_orphans: bool = False
+    register_towns: bool = False
+    screen_sales: bool = False
+    whole_snapshots: bool = True
 
     def run(self, customers: DataFrame, sales: DataFrame) -> None:
         """Do whatever is left of this batch. Running a finished batch changes nothing."""
@@ -71,10 +88,13 @@ class DailyLoad:
     def run_from_files(self, inbox: str) -> None:
         """Like ``run``, with all CSV files of an inbox as the feeds.
 
-        They are staged within the first step, so a batch that failed reads its files anew.
+        They are staged within the first step, so a batch that failed reads its files anew. An inbox
+        without files is refused, since that would finish the date with nothing loaded.
         """
 
         def stage_and_prepare(transaction: Transaction) -> None:
+            if not has_exports(transaction.spark, inbox):
+                raise MissingDelivery(f"{inbox} holds no customer or sales files")
             self._prepare(transaction, *stage_files(transaction, inbox))
 
         self.warehouse.once(self._prepared_label, stage_and_prepare)
@@ -109,20 +129,17 @@ class DailyLoad:
         """Each table's rows before and after this batch, counted from what is stored."""
 
         def counted(table: str) -> DataFrame:
-            written = self.written(table)
-            before = self.warehouse.read(table, dict(written.dtypes), before=self._prepared_label)
-            # The master is written whole, and the other tables are only added to.
-            action = F.col(ACTION) if table == MASTER else F.lit(INSERTED)
-            stored = written.select(action.alias("action")).union(before.select(F.lit(None)))
-            return stored.agg(
-                F.lit(table).alias("tabla"),
-                F.count_if(F.isnull("action")).alias("rows_before"),
-                F.count_if(F.col("action") == INSERTED).alias("rows_added"),
-                F.count_if(F.col("action") == UPDATED).alias("rows_updated"),
-            )
-
-        tables = union_all(map(counted, REPORTED_TABLES))
-        return tables.withColumn("rows_after", F.col("rows_before") + F.col("rows_added"))
+            written, read = self.written(table), self.warehouse.read
+            # The master's files are written anew, and the other tables are only added to.
+            actions = written if table == MASTER else written.withColumn(ACTION, F.lit(INSERTED))
+            return counts_side_by_side(
+                rows_before=read(table, dict(written.dtypes), before=self._prepared_label),
+                rows_added=actions.where(F.col(ACTION) == INSERTED),
+                rows_updated=actions.where(F.col(ACTION) == UPDATED),
+                rows_after=read(table, after=self._finished_label),
+            ).select(F.lit(table).alias("tabla"), "*")
+
+        return union_all(map(counted, REPORTED_TABLES))
 
     @property
     def _prepared_label(self) -> str:
@@ -137,13 +154,10 @@ class DailyLoad:
             raise UnfinishedBatch(f"finish the load of {stopped.batch_date} first")
         # The next master's ids are known beforehand, so the two feeds are worked on side by side.
         known = known_customers(self.warehouse.read(MASTER, CUSTOMERS), customers)
-        merged, batch = concurrently(
+        merged, (batch, exceptions, orphans, malformed) = concurrently(
             transaction.spark,
-            lambda: merge_customers(transaction, customers),
-            lambda: SalesBatch.stage(transaction, sales, known),
-        )
-        exceptions, orphans, malformed = transaction.append_each(
-            {EXCEPTIONS: batch.exceptions(), ORPHANS: batch.orphans(), MALFORMED: batch.malformed()}
+            lambda: self._write_customers(transaction, customers),
+            lambda: self._stage_sales(transaction, sales, known),
         )
         if self.fail_on_orphans and (n_orphans := orphans.count()):
             raise OrphanSales(f"{n_orphans} sales of {self.batch_date} have no known customer")
@@ -164,9 +178,33 @@ class DailyLoad:
         )
         transaction.append(RUN_LOG, counts.select(*RUN_LOG_COLUMNS))
 
+    def _write_customers(self, transaction: Transaction, customers: DataFrame) -> MergeCounts:
+        if self.register_towns:
+            add_localities(transaction, customers)
+        return merge_customers(transaction, customers, whole_snapshot=self.whole_snapshots)
+
+    def _stage_sales(
+        self, transaction: Transaction, sales: DataFrame, known: DataFrame
+    ) -> tuple[SalesBatch, DataFrame, DataFrame, DataFrame]:
+        """Write all but the sales; return the batch and its exceptions, orphans and bad rows."""
+        if DELIVERY not in sales.columns:
+            sales = sales.withColumn(DELIVERY, F.lit(self.batch_date))
+        options = {"whole_snapshot": self.whole_snapshots, "screened": self.screen_sales}
+        batch = SalesBatch.stage(transaction, sales, known, **options)
+        if batch.is_screened:
+            log_failures(transaction, batch.prepared)
+        set_aside = {
+            EXCEPTIONS: batch.exceptions(),
+            ORPHANS: batch.orphans(self.warehouse),
+            MALFORMED: batch.malformed(),
+        }
+        return batch, *transaction.append_each(set_aside)
+
     def _append_sales(self, transaction: Transaction) -> None:
         batch = SalesBatch.published_as(self.warehouse, self._prepared_label)
         transaction.append(SALES_TABLE, batch.sales())
+        if batch.is_screened:
+            count_outcomes(transaction, batch.accepted())
 
 
 def started_loads(warehouse: Warehouse) -> list[DailyLoad]:
@@ -201,4 +239,5 @@ def backfill(warehouse: Warehouse, customers: DataFrame, sales: DataFrame) -> No
         stopped.finish()
     for day in delivery_dates([customers, sales]):
         delivered = F.col(DELIVERY) == day
-        DailyLoad(warehouse, day).run(customers.where(delivered), sales.where(delivered))
+        load = DailyLoad(warehouse, day, whole_snapshots=False)
+        load.run(customers.where(delivered), sales.where(delivered))

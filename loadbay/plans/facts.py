@@ -1,7 +1,4 @@
-"""Fact tables: full and dated loads, and updates that leave an audit trail.
-
-A change and its audit entries are published in one transaction, as a trigger's would be.
-"""
+"""Fact tables: full, incremental and dated loads, and updates that leave an audit trail."""
 
 from __future__ import annotations
 
@@ -12,32 +9,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
+from loadbay.errors import LoadError
 from loadbay.functions.dates import in_year
 from loadbay.functions.logic import all_of
 from loadbay.functions.numbers import composite_key
 from loadbay.operators.audit import Stamp
 from loadbay.operators.capture import extract_after, extract_between
+from loadbay.operators.changelog import DELETE
 from loadbay.operators.counts import counts_side_by_side, require_equal
 from loadbay.operators.joins import lookup
-from loadbay.operators.membership import mark_present
-from loadbay.operators.merge import update_where
-from loadbay.plans.sales import PRICE_OUTLIER, list_prices
+from loadbay.operators.membership import KeySet
+from loadbay.plans import fact_writes
+from loadbay.plans.fact_writes import (
+    CHANGE_AUDIT,
+    FACTS,
+    INSERT_AUDIT,
+    audit_entries,
+    fact_row,
+    rewrite_facts,
+)
+from loadbay.plans.sales import PRICE_OUTLIER, SALES_TABLE, list_prices
 from loadbay.plans.sequences import register_keys
-from loadbay.plans.summaries import MONTHLY_SUMMARY, adjust_monthly_summary, build_monthly_summary
+from loadbay.plans.summaries import MONTHLY_SUMMARY, build_monthly_summary
 from loadbay.schemas import SALES_FACTS
 from loadbay.sources.partitions import cluster_by_day
-from loadbay.sources.warehouse import TableFiles, Transaction, Warehouse
+from loadbay.sources.scratch import materialize
+from loadbay.sources.tables import small_table
+from loadbay.sources.warehouse import Transaction, Warehouse
 
-FACTS = "fact_venta"
-INSERT_AUDIT = "fact_venta_auditoria"
-UPDATE_AUDIT = "fact_venta_cambios"
-REPRICE_AUDIT = "fact_venta_cambios_precio"
 DATED_FACTS = "fact_inicial"
 DATED_FACT_MEMBERS = "fact_inicial_claves"
-
-# The columns that the audit keeps of an inserted row, and of a row before its update.
-AUDITED_ON_INSERT = ["fecha", "fecha_entrega", "idcanal", "idcliente", "idempleado", "idproducto"]
-AUDITED_ON_UPDATE = ["fecha", "idcliente", "idproducto", "precio", "cantidad"]
+# How many writes to the sales the facts have taken in, and the deletes logged before the refresh.
+PROGRESS = "fact_venta_avance"
+# What has been applied of the transaction log. A refresh undoes that, and so empties both.
+CUTOFFS, APPLIED_RECORDS = "fact_venta_cortes", "fact_venta_bitacora"
 
 # The dated fact's combined keys, and the ids that each combines with the date.
 DATED_IDS = ["idsucursal", "idproducto"]
@@ -50,11 +55,6 @@ DATED_KEYS = {
 DAYS_PER_MEMBER = 10_000_000
 
 
-def audit_entries(rows: DataFrame, stamp: Stamp) -> DataFrame:
-    """Rows with the user and time of a change, under the names that the audit tables use."""
-    return stamp.on(rows, "usuario", "fechamodificacion")
-
-
 def refresh_facts(
     warehouse: Warehouse, sales: DataFrame, stamp: Stamp, year: int | None = None
 ) -> None:
@@ -64,24 +64,56 @@ def refresh_facts(
     """
     if year is not None:
         sales = sales.where(in_year(F.col("fecha"), year))
-    entries = audit_entries(sales.select(*AUDITED_ON_INSERT), stamp)
+    entries = fact_writes.insert_entries(audit_entries(sales, stamp), fact_writes.REFRESH)
+    sales_writes = len(warehouse.history(SALES_TABLE))
     with warehouse.transaction() as transaction:
-        facts, audit = concurrently(
+        facts, audit, _ = concurrently(
             warehouse.spark,
             lambda: transaction.replace(FACTS, sales.select(*SALES_FACTS)),
             lambda: transaction.replace(INSERT_AUDIT, entries),
+            lambda: _record_progress(transaction, sales_writes, _logged_deletes(warehouse)),
         )
         require_equal(**counts_side_by_side(facts=facts, audit=audit).first().asDict())
+        for table in filter(warehouse.has, [CUTOFFS, APPLIED_RECORDS]):
+            transaction.replace(table, warehouse.read(table).limit(0))
         if warehouse.has(MONTHLY_SUMMARY):
             build_monthly_summary(transaction, facts)
 
 
+def append_facts(warehouse: Warehouse, stamp: Stamp) -> None:
+    """Give the facts each row that the stored sales have gained since the last refresh or append.
+
+    Only the files of those loads are read. Rows are not matched by id or date, so late sales,
+    repeats and sales without an id arrive exactly once.
+    """
+    with warehouse.transaction() as transaction:
+        if not warehouse.has(PROGRESS):
+            raise LoadError(f"refresh {FACTS} once before appending to it")
+        taken_in, earlier_deletes = warehouse.read(PROGRESS).first()
+        sales_writes = len(warehouse.history(SALES_TABLE))
+        if sales_writes > taken_in:
+            gained = audit_entries(warehouse.gained(SALES_TABLE, since=taken_in), stamp)
+            concurrently(
+                warehouse.spark,
+                lambda: fact_writes.insert_facts(transaction, fact_writes.APPEND, gained),
+                lambda: _record_progress(transaction, sales_writes, earlier_deletes),
+            )
+
+
 def reconcile_with_audit(warehouse: Warehouse) -> DataFrame:
-    """The row counts of the fact table and its insert audit, which an unaudited change parts."""
+    """The facts' rows beside the inserts and deletes audited since the refresh.
+
+    They agree unless something has written to the table past the audits.
+    """
+    deleted = _logged_deletes(warehouse) - warehouse.highest(PROGRESS, "earlier_deletes", default=0)
     counts = counts_side_by_side(
-        fact_rows=warehouse.read(FACTS), audit_rows=warehouse.read(INSERT_AUDIT)
+        fact_rows=warehouse.read(FACTS), inserts_audited=warehouse.read(INSERT_AUDIT, SALES_FACTS)
+    )
+    return counts.selectExpr(
+        "*",
+        f"{deleted}L AS deletes_audited",
+        "fact_rows = inserts_audited - deletes_audited AS agrees",
     )
-    return counts.withColumn("agrees", F.col("fact_rows") == F.col("audit_rows"))
 
 
 def update_facts(
@@ -91,15 +123,12 @@ def update_facts(
 
     Only the files that hold a match are rewritten. Returns the number of rows matched.
     """
+    versions = fact_row().alias("old"), fact_row(**assignments).alias("new")
     with warehouse.transaction() as transaction:
         touched = warehouse.files_holding(FACTS, lambda facts: facts.where(condition))
-        entries = audit_entries(touched.rows.where(condition).select(*AUDITED_ON_UPDATE), stamp)
-        updated = update_where(touched.rows, condition, assignments)
-        concurrently(
-            warehouse.spark,
-            lambda: _rewrite(transaction, FACTS, touched, updated),
-            lambda: transaction.append(UPDATE_AUDIT, entries),
-        )
+        changed = audit_entries(touched.rows.where(condition).select(*versions), stamp)
+        kept = touched.rows.where(~condition.eqNullSafe(True))
+        rewrite_facts(transaction, fact_writes.MANUAL, touched, kept, changed)
     return touched.n_matches
 
 
@@ -107,43 +136,44 @@ def reprice_outliers(
     warehouse: Warehouse, exceptions: DataFrame, products: DataFrame, stamp: Stamp
 ) -> DataFrame:
     """Set every sale logged as a price outlier to its list price; return the new audit entries."""
-    logged = exceptions.where(F.col("motivo") == PRICE_OUTLIER)
-    prices = list_prices(products, "_list_price")
-    matches = F.col("_logged") & F.isnotnull("_list_price")
+    prices, matches = list_prices(products, "list_price"), F.isnotnull("list_price")
+    versions = fact_row().alias("old"), fact_row(precio=F.col("list_price")).alias("new")
+    with warehouse.transaction() as transaction:
+        logged = KeySet(exceptions.where(F.col("motivo") == PRICE_OUTLIER), "idventa")
 
-    def priced(facts: DataFrame) -> DataFrame:
-        return lookup(mark_present(facts, "idventa", _logged=logged), prices, "idproducto")
+        def priced(facts: DataFrame) -> DataFrame:
+            return lookup(logged.select(facts), prices, "idproducto")
 
-    entry = F.struct("idventa", *AUDITED_ON_UPDATE, F.col("_list_price").alias("precio_nuevo"))
-    with warehouse.transaction() as transaction:
         touched = warehouse.files_holding(FACTS, lambda facts: priced(facts).where(matches))
-        # A matched row takes its audit entry along, so that the joins are not run again for it.
-        updated = (
-            priced(touched.rows)
-            .withColumn("_entry", F.when(matches, entry))
-            .transform(update_where, matches, {"precio": F.col("_list_price")})
-            .select(*SALES_FACTS, "_entry")
-        )
-        stored = _rewrite(transaction, FACTS, touched, updated)
-        entries = audit_entries(stored.where("_entry IS NOT NULL").select("_entry.*"), stamp)
-        audit = transaction.append(REPRICE_AUDIT, entries)
-        require_equal(matched=touched.n_matches, audited=audit.count())
-    return audit
+        outliers = materialize(priced(touched.rows))
+        kept = logged.reject(touched.rows).union(outliers.where(~matches).drop("list_price"))
+        changed = audit_entries(outliers.where(matches).select(*versions), stamp)
+        entries = rewrite_facts(transaction, fact_writes.REPRICE, touched, kept, changed)
+        require_equal(matched=touched.n_matches, audited=entries.count())
+    return entries
 
 
 def reload_dates(
-    warehouse: Warehouse, table: str, source: DataFrame, first: date, last: date
+    warehouse: Warehouse, table: str, source: DataFrame, first: date, last: date, stamp: Stamp
 ) -> None:
     """Replace an inclusive range of a table's ``fecha`` with the source's rows of that range.
 
     Days for which the source has nothing end up empty, and files outside the range stay untouched.
+    In the sales facts, the old rows are audited as deleted and the new ones as inserted.
     """
     in_range, years = F.col("fecha").between(first, last), range(first.year, last.year + 1)
+    extracted = extract_between(source, "fecha", first, last)
     with warehouse.transaction() as transaction:
         touched = warehouse.files_holding(table, lambda rows: rows.where(in_range), years)
         outside = touched.rows.where(~in_range | F.isnull("fecha"))
-        extracted = cluster_by_day(extract_between(source, "fecha", first, last))
-        _rewrite(transaction, table, touched, outside.unionByName(extracted))
+        if table == FACTS:
+            versions = fact_row().alias("old"), F.when(F.lit(False), fact_row()).alias("new")
+            deleted = audit_entries(touched.rows.where(in_range).select(*versions), stamp)
+            inserted = audit_entries(extracted, stamp)
+            rewrite_facts(transaction, fact_writes.RELOAD, touched, outside, deleted, inserted)
+        else:
+            rows = outside.unionByName(cluster_by_day(extracted))
+            transaction.append(table, rows, instead_of=touched.paths)
 
 
 def load_dated_facts(warehouse: Warehouse, sales: DataFrame, calendar: DataFrame, run: int) -> None:
@@ -173,12 +203,17 @@ def load_dated_facts(warehouse: Warehouse, sales: DataFrame, calendar: DataFrame
         transaction.append(DATED_FACTS, loaded)
 
 
-def _rewrite(transaction: Transaction, table: str, old: TableFiles, rows: DataFrame) -> DataFrame:
-    """Store rows in place of some of a table's files, and keep the facts' summary in step."""
-    stored = transaction.append(table, rows, instead_of=old.paths)
-    if table == FACTS:
-        adjust_monthly_summary(transaction, removed=old.rows, added=stored)
-    return stored
+def _record_progress(transaction: Transaction, sales_writes: int, earlier_deletes: int) -> None:
+    progress = {"sales_writes": sales_writes, "earlier_deletes": earlier_deletes}
+    transaction.replace(PROGRESS, small_table(transaction.spark, [progress]))
+
+
+def _logged_deletes(warehouse: Warehouse) -> int:
+    """How many facts the change audit has ever seen deleted."""
+    if not warehouse.has(CHANGE_AUDIT):
+        return 0
+    is_delete = (F.col("operacion") == DELETE) & (F.col("origen") != fact_writes.REPLAY)
+    return warehouse.read(CHANGE_AUDIT).where(is_delete).count()
 
 
 def _member(ids: Sequence[str]) -> Column:

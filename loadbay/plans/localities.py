@@ -11,7 +11,7 @@ from loadbay.operators.joins import lookup, lowest_per_key
 from loadbay.operators.matching import nearest_spelling
 from loadbay.operators.membership import new_rows
 from loadbay.operators.ordering import number_rows
-from loadbay.sources.warehouse import Warehouse
+from loadbay.sources.warehouse import Transaction, Warehouse
 
 SPELLINGS = "aux_localidad"
 LOCALITIES = "localidad"
@@ -67,21 +67,26 @@ def accept_suggestions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def register_localities(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Give each unknown place the next free id, so that every feed row resolves; return them."""
+    """``add_localities`` as a job of its own."""
     with warehouse.transaction() as transaction:
-        spellings, localities = warehouse.read(SPELLINGS), warehouse.read(LOCALITIES)
-        ids = spellings.select("idlocalidad").union(localities.select("idlocalidad"))
-        first_id = ids.selectExpr("coalesce(max(idlocalidad), 0) + 1").first()[0]
-        numbered = number_rows(unmatched_places(feed, spellings), PLACE, "idlocalidad", first_id)
-        registered = numbered.withColumnsRenamed(
-            {"n_rows": "_n_rows", **{name: f"{name}_original" for name in PLACE}}
-        )
-        without_coordinates = localities.limit(0).unionByName(
-            registered.select("idlocalidad"), allowMissingColumns=True
-        )
-        added, _ = transaction.append_each({SPELLINGS: registered, LOCALITIES: without_coordinates})
-        if not unmatched_places(feed, spellings.unionByName(added.drop("_n_rows"))).isEmpty():
-            raise CheckFailed("some towns still do not resolve after being registered")
+        return add_localities(transaction, feed)
+
+
+def add_localities(transaction: Transaction, feed: DataFrame) -> DataFrame:
+    """Give each unknown place the next free id, so that every feed row resolves; return them."""
+    spellings, localities = transaction.read(SPELLINGS), transaction.read(LOCALITIES)
+    ids = spellings.select("idlocalidad").union(localities.select("idlocalidad"))
+    first_id = ids.selectExpr("coalesce(max(idlocalidad), 0) + 1").first()[0]
+    numbered = number_rows(unmatched_places(feed, spellings), PLACE, "idlocalidad", first_id)
+    registered = numbered.withColumnsRenamed(
+        {"n_rows": "_n_rows", **{name: f"{name}_original" for name in PLACE}}
+    )
+    without_coordinates = localities.limit(0).unionByName(
+        registered.select("idlocalidad"), allowMissingColumns=True
+    )
+    added, _ = transaction.append_each({SPELLINGS: registered, LOCALITIES: without_coordinates})
+    if not unmatched_places(feed, transaction.read(SPELLINGS)).isEmpty():
+        raise CheckFailed("some towns still do not resolve after being registered")
     return added.select(*registered.columns).withColumnRenamed("_n_rows", "n_rows")
 
 

@@ -19,6 +19,7 @@ from loadbay.sources.warehouse import Transaction, Warehouse
 ERROR_EVENTS = "eventos_error"
 AUDIT_DIMENSION = "dim_auditoria"
 AUDITED_SALES = "venta_auditada"
+AUDIT_KEY = "audit_key"
 
 CHANNELS = (1, 2, 3)
 MAX_DELIVERY_DAYS = 30
@@ -86,34 +87,53 @@ def broken_foreign_keys(
     )
 
 
+def with_outcomes(feed: DataFrame) -> DataFrame:
+    """Add each raw feed row's ``audit_key`` and the array of its ``failures``."""
+    checks = sales_screens()
+    return feed.withColumns(
+        {
+            AUDIT_KEY: screens.audit_key(checks, "fecha_archivo"),
+            "failures": F.array_compact(screens.verdicts(checks)),
+        }
+    )
+
+
+def log_failures(transaction: Transaction, judged: DataFrame) -> None:
+    """Append a numbered error event for each of the failures of stored ``with_outcomes`` rows."""
+    _append_events(transaction, judged.select("fecha_archivo", "idventa", F.inline("failures")))
+
+
+def count_outcomes(transaction: Transaction, facts: DataFrame) -> None:
+    """Add facts, each with its ``audit_key`` and delivery date, to the audit dimension."""
+    added = screens.audit_dimension(facts, sales_screens(), AUDIT_KEY, "fecha_archivo")
+    outcomes = (
+        transaction.warehouse.read(AUDIT_DIMENSION, dict(added.dtypes))
+        .unionByName(added)
+        .groupBy(*added.drop("n_facts").columns)
+        .agg(F.sum("n_facts").alias("n_facts"))
+    )
+    transaction.replace(AUDIT_DIMENSION, outcomes)
+
+
 def record_error_events(warehouse: Warehouse, feed: DataFrame, batch: str) -> DataFrame:
     """Append a numbered event per failed screen and row, once per batch name, and return them."""
     events = screens.failures(feed, sales_screens(), ["fecha_archivo", "idventa"])
-
-    def write(transaction: Transaction) -> None:
-        # Sorting reads its input twice, and the events are few beside the feed.
-        append_numbered(transaction, ERROR_EVENTS, materialize(events), "error_id", events.columns)
-
     label = f"errors/{batch}"
-    warehouse.once(label, write)
+    # Sorting reads its input twice, and the events are few beside the feed.
+    warehouse.once(label, lambda transaction: _append_events(transaction, materialize(events)))
     return warehouse.written(ERROR_EVENTS, label)
 
 
 def extend_audit_dimension(warehouse: Warehouse, feed: DataFrame, batch: str) -> DataFrame:
     """Append each feed row with its outcome's key, once per batch name; return all outcomes."""
-    checks = sales_screens()
-    keyed = feed.withColumn("audit_key", screens.audit_key(checks, "fecha_archivo"))
+    keyed = with_outcomes(feed).drop("failures")
 
     def write(transaction: Transaction) -> None:
-        facts = transaction.append(AUDITED_SALES, keyed)
-        added = screens.audit_dimension(facts, checks, "audit_key", "fecha_archivo")
-        outcomes = (
-            warehouse.read(AUDIT_DIMENSION, dict(added.dtypes))
-            .unionByName(added)
-            .groupBy(*added.drop("n_facts").columns)
-            .agg(F.sum("n_facts").alias("n_facts"))
-        )
-        transaction.replace(AUDIT_DIMENSION, outcomes)
+        count_outcomes(transaction, transaction.append(AUDITED_SALES, keyed))
 
     warehouse.once(f"audit/{batch}", write)
     return warehouse.read(AUDIT_DIMENSION)
+
+
+def _append_events(transaction: Transaction, events: DataFrame) -> None:
+    append_numbered(transaction, ERROR_EVENTS, events, "error_id", events.columns)

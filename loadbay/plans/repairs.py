@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
 from loadbay.operators.audit import Stamp
-from loadbay.operators.membership import loaded_rows, mark_present, new_rows
+from loadbay.operators.membership import KeySet, mark_in_dimension, mark_present
 from loadbay.operators.merge import update_where
+from loadbay.operators.skew import salted_lookup
 from loadbay.plans.customers import MASTER
-from loadbay.plans.facts import audit_entries
+from loadbay.plans.fact_writes import audit_entries
 from loadbay.plans.sales import (
     EXCEPTIONS,
+    ORPHAN_COLUMNS,
     ORPHANS,
     OUTLIER,
     SALES_TABLE,
     logged_outliers,
-    unseen_sales,
 )
 from loadbay.schemas import SALES, SALES_EXCEPTIONS, SALES_FEED
 from loadbay.sources.partitions import cluster_by_day
@@ -30,18 +31,31 @@ DOUBLES = "venta_duplicada"
 def release_orphans(warehouse: Warehouse) -> DataFrame:
     """Append the quarantined sales whose customer has arrived since, and return them.
 
-    They leave the quarantine in the same transaction. A sale that was loaded meanwhile is not added
-    again, and one that several loads quarantined is added once.
+    The warehouse then holds the sales that it would hold had the customers come first. Rows without
+    an id may be different sales, so all are released. Of a sale that several loads quarantined, the
+    rows of the earliest batch are released, repeats included, and later copies are discarded as a
+    load would skip them. So is a sale that another batch has loaded meanwhile.
     """
     with warehouse.transaction() as transaction:
-        waiting = warehouse.read(ORPHANS, SALES)
-        marked = materialize(mark_present(waiting, "idcliente", known=warehouse.read(MASTER)))
-        unseen = unseen_sales(marked.where("known"), warehouse.read(SALES_TABLE, SALES))
-        released = cluster_by_day(_copies_as_one(unseen).select(*SALES))
+        waiting = warehouse.read(ORPHANS, ORPHAN_COLUMNS)
+        stored = KeySet(waiting, "idventa").narrow(warehouse.read(SALES_TABLE, SALES))
+        pending = materialize(
+            mark_in_dimension(waiting, "idcliente", known=warehouse.read(MASTER))
+            .transform(mark_in_dimension, "idventa", loaded=stored)
+            .where("cargada_en_parte OR NOT loaded")
+        )
+        earliest = pending.where("known").groupBy("idventa").agg(F.min("lote").alias("released"))
+        current = (
+            salted_lookup(pending, earliest, "idventa")
+            .where("released IS NULL OR released = lote")
+            .withColumn("cargada_en_parte", F.col("cargada_en_parte") | F.isnotnull("released"))
+        )
+        released = cluster_by_day(current.where("known").select(*SALES))
+        still_held = current.where("NOT known").select(*ORPHAN_COLUMNS)
         appended, _ = concurrently(
             warehouse.spark,
             lambda: transaction.append(SALES_TABLE, released),
-            lambda: transaction.replace(ORPHANS, marked.where("NOT known").select(*SALES)),
+            lambda: transaction.replace(ORPHANS, still_held),
         )
     return appended
 
@@ -53,13 +67,11 @@ def remove_doubles(warehouse: Warehouse, stamp: Stamp) -> DataFrame:
     """
     with warehouse.transaction() as transaction:
         ids = warehouse.read(SALES_TABLE).groupBy("idventa").count()
-        repeated = materialize(ids.where("count > 1").select("idventa"))
-        touched = warehouse.files_holding(
-            SALES_TABLE, lambda sales: loaded_rows(sales, repeated, "idventa")
-        )
-        versions = materialize(_copies_as_one(loaded_rows(touched.rows, repeated, "idventa")))
-        kept = new_rows(touched.rows, repeated, "idventa").unionByName(versions.select(*SALES))
-        entries = audit_entries(versions.where("n_extra > 0"), stamp)
+        repeated = KeySet(ids.where("count > 1"), "idventa")
+        touched = warehouse.files_holding(SALES_TABLE, repeated.select)
+        versions = materialize(_copies_as_one(repeated.select(touched.rows)))
+        kept = repeated.reject(touched.rows).unionByName(versions.drop("n_extra"))
+        entries = audit_entries(versions.where("n_extra > 0").select(*SALES, "n_extra"), stamp)
         _, logged = concurrently(
             warehouse.spark,
             lambda: transaction.append(SALES_TABLE, kept, instead_of=touched.paths),
@@ -86,6 +98,5 @@ def restore_outlier_flags(warehouse: Warehouse) -> DataFrame:
 
 def _copies_as_one(sales: DataFrame) -> DataFrame:
     """Equal sales as one row with its ``n_extra`` copies, flagged if any of them was."""
-    return sales.groupBy(*SALES_FEED).agg(
-        F.min("outlier").alias("outlier"), (F.count("*") - 1).alias("n_extra")
-    )
+    lowest = [F.min(name).alias(name) for name in sales.columns if name not in SALES_FEED]
+    return sales.groupBy(*SALES_FEED).agg(*lowest, (F.count("*") - 1).alias("n_extra"))

@@ -12,8 +12,9 @@ from loadbay.functions.numbers import composite_key
 from loadbay.functions.parsing import parse_decimal, parse_integer
 from loadbay.functions.text import is_blank, strip_carriage_returns
 from loadbay.operators.joins import lookup, lowest_per_key
-from loadbay.operators.membership import mark_in_dimension, mark_present, split_snapshot
+from loadbay.operators.membership import KeySet, mark_in_dimension, mark_present, split_snapshot
 from loadbay.operators.outliers import outside_limits, sigma_limits
+from loadbay.plans.quality import AUDIT_KEY, with_outcomes
 from loadbay.schemas import MONEY, SALES, SALES_EXCEPTIONS, SALES_FEED
 from loadbay.sources.partitions import cluster_by_day
 from loadbay.sources.tables import require_columns
@@ -27,6 +28,9 @@ LIMITS = "venta_limites"
 MALFORMED = "venta_malformada"
 ORPHANS = "venta_huerfana"
 
+# An orphan keeps the number of its batch, and whether that batch loaded other rows of its sale.
+ORPHAN_COLUMNS = {**SALES, "lote": "bigint", "cargada_en_parte": "boolean"}
+
 # The codes of the exception log's ``motivo`` column.
 MISSING_QUANTITY, QUANTITY_OUTLIER, PRICE_OUTLIER = 1, 2, 3
 # The values of the ``outlier`` column, which is 0 for an outlier so that it can weight a measure.
@@ -62,12 +66,11 @@ def unseen_sales(feed: DataFrame, loaded: DataFrame) -> DataFrame:
     return unseen
 
 
-def repair_measures(feed: DataFrame, products: DataFrame) -> DataFrame:
-    """Turn the price and quantity text into numbers, filling what is missing.
+def read_measures(feed: DataFrame) -> DataFrame:
+    """Turn the price and quantity text into numbers.
 
-    A blank or zero price becomes the list price, or 0 without one. A blank quantity becomes 1, and
-    ``quantity_missing`` says so. Text that is no number ends as null, and ``raw`` then holds both
-    measures as they came.
+    A blank price becomes 0. A blank quantity becomes 1, and ``quantity_missing`` says so. Text that
+    is no number ends as null, and ``raw`` then holds both measures as they came.
     """
     price_text, quantity_text = F.trim("precio"), F.trim(strip_carriage_returns("cantidad"))
     read = feed.withColumns(
@@ -80,32 +83,45 @@ def repair_measures(feed: DataFrame, products: DataFrame) -> DataFrame:
         }
     )
     price, quantity = F.col("_price"), F.col("_quantity")
-    repaired = lookup(read, list_prices(products, "_list_price"), "idproducto").withColumns(
-        {
-            "raw": F.when(price.isNull() | quantity.isNull(), F.struct("precio", "cantidad")),
-            "precio": F.coalesce(F.when(price == 0, F.col("_list_price")), price),
-            "cantidad": quantity,
-        }
-    )
-    return repaired.drop("_price", "_quantity", "_list_price")
+    raw = F.when(price.isNull() | quantity.isNull(), F.struct("precio", "cantidad"))
+    typed = read.withColumns({"raw": raw, "precio": price, "cantidad": quantity})
+    return typed.drop("_price", "_quantity")
+
+
+def repair_measures(feed: DataFrame, products: DataFrame) -> DataFrame:
+    """``read_measures``, with any list price in place of a blank or zero price."""
+    listed = lookup(read_measures(feed), list_prices(products, "_list_price"), "idproducto")
+    price = F.coalesce(F.when(F.col("precio") == 0, F.col("_list_price")), "precio")
+    return listed.withColumn("precio", price).drop("_list_price")
 
 
 def prepare_sales(
+    warehouse: Warehouse,
     feed: DataFrame,
-    loaded: DataFrame,
-    products: DataFrame,
-    exceptions: DataFrame,
     customers: DataFrame | None = None,
+    whole_snapshot: bool = True,
+    screened: bool = False,
 ) -> DataFrame:
     """The feed's new sales, repaired, with all that the warehouse has to say about them.
 
     ``logged_before`` marks sales that an earlier run logged as outliers. ``orphan`` marks those
     whose customer is not among ``customers``, if these are given.
+
+    Args:
+        whole_snapshot: False for a delivery that is small beside the warehouse. The history is then
+            cut down to the delivery's ids before any shuffle. The result is the same.
+        screened: Add each row's outcome under the quality screens, which judge its raw values.
     """
-    unseen, _ = split_snapshot(
-        feed.select(*SALES_FEED), loaded, "idventa", logged_before=logged_outliers(exceptions)
-    )
-    repaired = repair_measures(unseen, products)
+    loaded = warehouse.read(SALES_TABLE, SALES)
+    logged = logged_outliers(warehouse.read(EXCEPTIONS, SALES_EXCEPTIONS))
+    if not whole_snapshot:
+        loaded, logged = map(KeySet(feed, "idventa").narrow, (loaded, logged))
+        if customers is not None:
+            customers = KeySet(feed, "idcliente").narrow(customers)
+    sent = feed.select(*SALES_FEED, "fecha_archivo") if screened else feed.select(*SALES_FEED)
+    unseen, _ = split_snapshot(sent, loaded, "idventa", logged_before=logged)
+    judged = with_outcomes(unseen) if screened else unseen
+    repaired = repair_measures(judged, warehouse.read(PRODUCTS))
     if customers is None:
         return repaired.withColumn("orphan", F.lit(False))
     checked = mark_in_dimension(repaired, "idcliente", _known=customers)
@@ -125,14 +141,11 @@ class SalesBatch:
 
     @classmethod
     def stage(
-        cls, transaction: Transaction, feed: DataFrame, customers: DataFrame | None = None
+        cls, transaction: Transaction, feed: DataFrame, customers: DataFrame | None, **options: bool
     ) -> SalesBatch:
-        """Prepare a feed against the warehouse, and set the limits from its new sales alone."""
+        """Store ``prepare_sales`` of a feed, and set the limits from its new sales alone."""
         require_sales_feed(feed)
-        warehouse = transaction.warehouse
-        loaded = warehouse.read(SALES_TABLE, SALES)
-        logged = warehouse.read(EXCEPTIONS, SALES_EXCEPTIONS)
-        rows = prepare_sales(feed, loaded, warehouse.read(PRODUCTS), logged, customers)
+        rows = prepare_sales(transaction.warehouse, feed, customers, **options)
         prepared = transaction.replace(PREPARED, cluster_by_day(rows))
         limits = sigma_limits(prepared.where("raw IS NULL"), "idproducto", ["precio", "cantidad"])
         return cls(prepared, transaction.replace(LIMITS, limits))
@@ -142,13 +155,26 @@ class SalesBatch:
         """The batch that the transaction with this label staged."""
         return cls(warehouse.written(PREPARED, label), warehouse.written(LIMITS, label))
 
+    @property
+    def is_screened(self) -> bool:
+        """Whether the rows carry their outcome under the quality screens."""
+        return AUDIT_KEY in self.prepared.columns
+
+    def accepted(self) -> DataFrame:
+        """The prepared rows that become sales."""
+        return self.prepared.where("raw IS NULL AND NOT orphan")
+
     def sales(self) -> DataFrame:
-        """The rows to append. Outliers are among them, flagged."""
-        return self._flagged.where("NOT orphan").select(*SALES)
+        """The rows to append, with any audit key. Outliers are among them, flagged."""
+        audit_key = [AUDIT_KEY] if self.is_screened else []
+        return self._flagged.where("NOT orphan").select(*SALES, *audit_key)
 
-    def orphans(self) -> DataFrame:
-        """The rows that would be appended if their customer were known."""
-        return self._flagged.where("orphan").select(*SALES)
+    def orphans(self, warehouse: Warehouse) -> DataFrame:
+        """The rows that would be appended if their customer were known, as the next batch held."""
+        held = self._flagged.where("orphan")
+        number = F.lit(len(warehouse.history(ORPHANS))).cast("bigint")
+        marked = mark_present(held, "idventa", cargada_en_parte=self.accepted())
+        return marked.withColumn("lote", number).select(*ORPHAN_COLUMNS)
 
     def malformed(self) -> DataFrame:
         """The rows with an unreadable measure, as they came."""
@@ -198,20 +224,21 @@ def append_sales(
     transaction: Transaction,
     feed: DataFrame,
     customers: DataFrame | None = None,
+    whole_snapshot: bool = True,
     **working_columns: Column,
 ) -> None:
     """Write a feed's new sales, their exception entries and its malformed rows.
 
     If ``customers`` are given, the sales of any other customer are quarantined as orphans.
     """
-    batch = SalesBatch.stage(transaction, feed, customers)
+    batch = SalesBatch.stage(transaction, feed, customers, whole_snapshot=whole_snapshot)
     outputs = {
         SALES_TABLE: batch.sales().withColumns(working_columns),
         EXCEPTIONS: batch.exceptions(),
         MALFORMED: batch.malformed(),
     }
     if customers is not None:
-        outputs[ORPHANS] = batch.orphans()
+        outputs[ORPHANS] = batch.orphans(transaction.warehouse)
     transaction.append_each(outputs)
 
 

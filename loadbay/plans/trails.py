@@ -16,15 +16,21 @@ from loadbay.operators.changelog import INSERT, UPDATE, before_images
 from loadbay.operators.membership import new_rows
 from loadbay.operators.merge import INSERTED
 from loadbay.plans.changes import FACT_LOG, records_of
-from loadbay.plans.facts import AUDITED_ON_UPDATE, FACTS, audit_entries
+from loadbay.plans.fact_writes import (
+    AUDITED_ON_UPDATE,
+    CHANGE_AUDIT,
+    COUNT_LOG,
+    FACTS,
+    REPLAY,
+    audit_entries,
+    change_entries,
+)
 from loadbay.plans.sequences import append_numbered, numbered_after
 from loadbay.sources.tables import small_table
 from loadbay.sources.warehouse import Transaction, Warehouse
 
-COUNT_LOG = "fact_venta_registros"
 DAILY_COUNTS = "fact_venta_registros_diarios"
 SIZE_LOG = "registros_tablas"
-CHANGE_AUDIT = "fact_venta_cambios_bitacora"
 CUSTOMER_INSERTS = "cliente_altas"
 MESSAGE_LOG = "cliente_auditoria"
 REJECTED_MESSAGES = "cliente_auditoria_rechazos"
@@ -83,11 +89,17 @@ def log_table_sizes(warehouse: Warehouse, tables: Sequence[str], stamp: Stamp) -
 def log_before_images(warehouse: Warehouse, facts: DataFrame, log: DataFrame) -> DataFrame:
     """Audit the old values of each row that the log updates or deletes; return the new entries.
 
-    ``facts`` is the table as it was before the log. Records that are already audited are skipped.
+    Applying the log audits only each sale's last record. This replays all of them on ``facts``, the
+    table as it was before the log, and skips those that the change audit already holds.
     """
-    entries = _fact_before_images(facts, log, AUDITED_ON_UPDATE).selectExpr(
-        "secuencia", "operacion", "idventa", "old.*", "usuario", "fecha_hora AS fechamodificacion"
+    changed = _fact_before_images(facts, log, AUDITED_ON_UPDATE).withColumns(
+        {
+            "old": F.col("old").withField("idventa", F.col("idventa")),
+            "new": F.when(F.col("operacion") == UPDATE, F.struct("precio")),
+            "fechamodificacion": F.col("fecha_hora"),
+        }
     )
+    entries = change_entries(changed, REPLAY)
     with warehouse.transaction() as transaction:
         audited = warehouse.read(CHANGE_AUDIT, dict(entries.dtypes))
         return transaction.append(CHANGE_AUDIT, new_rows(entries, audited, "secuencia"))

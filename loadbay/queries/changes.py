@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.operators import capture, changelog, history
 from loadbay.plans import changes, corrections
-from loadbay.plans.facts import FACTS
+from loadbay.plans.fact_writes import AUDITED_ON_UPDATE, FACTS, SIGNATURE
 from loadbay.plans.summaries import MONTHLY_SUMMARY, build_monthly_summary
-from loadbay.queries.trial import STAMP, trial_warehouse
+from loadbay.queries.trial import CUTOFF, MAX_MISSING_SHARE, STAMP, trial_warehouse
 from loadbay.sources.tables import read_table, read_tables
 
-CUTOFF = datetime(2020, 12, 1)
-
 
 def extract_after_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows dated after the last day that the warehouse holds.
@@ -58,18 +56,19 @@ def snapshot_diff_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def days_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which snapshot and warehouse differ, and whether to append, reload or remove.
+    """The days with sales that the warehouse lacks or holds out of date, and how to mend each.
 
-    It compares checksums, so it tells how much a full reload would mend without shuffling a row.
+    Unreadable rows, repeats and prices that a load filled in are no reason to reload a day.
     """
-    return corrections.days_to_reload(*_snapshot_and_sales(spark, data_dir))
+    return corrections.days_to_reload(*read_tables(spark, data_dir, "venta_novedades", "venta"))
 
 
 def apply_sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old values of the facts that are updated or deleted to match the full snapshot."""
-    warehouse = trial_warehouse(spark, data_dir, "producto", fact_venta="venta")
+    warehouse = trial_warehouse(spark, data_dir, fact_venta="venta")
     snapshot = read_table(spark, data_dir, "venta_novedades")
-    return corrections.apply_corrections(warehouse, snapshot, STAMP)
+    entries = corrections.apply_corrections(warehouse, snapshot, STAMP, MAX_MISSING_SHARE)
+    return entries.select("idventa", *AUDITED_ON_UPDATE, "operacion", *SIGNATURE)
 
 
 def reconcile_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

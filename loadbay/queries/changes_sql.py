@@ -1,8 +1,46 @@
 """DuckDB SQL for the results of ``changes``."""
 
-from loadbay.queries.facts_sql import FACT_COLUMNS
 from loadbay.queries.loads_sql import SALE_COLUMNS, repaired_sales
 
+FACT_COLUMNS = (
+    "idventa, fecha, fecha_entrega, idcanal, idcliente, idempleado, idproducto, precio, cantidad"
+)
+SIGNED = "'etl' AS usuario, TIMESTAMP '2021-01-02' AS fechamodificacion"
+
+# The feed's rows with null for a measure on which they say nothing.
+_STATED = f"""
+SELECT idventa, fecha, fecha_entrega, idcanal, idcliente, idsucursal, employee AS idempleado,
+    idproducto, nullif(read_price, 0) AS precio, if(quantity_text = '', NULL, quantity) AS cantidad,
+    fecha_archivo, price IS NOT NULL AND quantity IS NOT NULL AS readable
+FROM ({repaired_sales("venta_novedades")}) WHERE idventa IS NOT NULL
+"""
+
+LOG_WINNERS = """
+SELECT * FROM bitacora
+WHERE tabla = 'fact_venta' AND idventa IS NOT NULL AND fecha_hora < TIMESTAMP '2020-12-01'
+QUALIFY row_number() OVER (PARTITION BY idventa ORDER BY secuencia DESC) = 1
+"""
+
+
+def corrected_facts(facts: str) -> str:
+    """Each row of a fact table as ``was``, with what the snapshot makes of it as ``becomes``."""
+    return f"""
+    SELECT was, CASE
+        WHEN was.idventa NOT IN (SELECT idventa FROM ({_STATED})) AND was.idventa IS NOT NULL
+        THEN NULL
+        WHEN sent IS NULL THEN was
+        ELSE struct_update(sent, precio := coalesce(sent.precio, was.precio),
+            cantidad := coalesce(sent.cantidad, was.cantidad)) END AS becomes
+    FROM (SELECT struct_pack({FACT_COLUMNS}) AS was FROM {facts})
+    LEFT JOIN (
+        SELECT struct_pack({FACT_COLUMNS}) AS sent FROM ({_STATED}) WHERE readable
+        QUALIFY row_number() OVER (PARTITION BY idventa ORDER BY fecha_archivo DESC, fecha DESC,
+            fecha_entrega DESC, idcanal DESC, idcliente DESC, idempleado DESC, idproducto DESC,
+            precio DESC, cantidad DESC) = 1
+    ) ON was.idventa = sent.idventa
+    """
+
+
 EXTRACT_AFTER_WATERMARK = """
 SELECT * FROM venta_novedades WHERE coalesce(fecha > (SELECT max(fecha) FROM venta), true)
 """
@@ -50,34 +88,30 @@ FROM gone FULL JOIN come USING (idventa)
 """
 
 DAYS_TO_RELOAD = f"""
-WITH loaded AS (SELECT * EXCLUDE (outlier) FROM venta),
-fed AS (SELECT {SALE_COLUMNS} FROM ({repaired_sales("venta_novedades")})),
-unequal AS ((FROM loaded EXCEPT ALL FROM fed) UNION ALL (FROM fed EXCEPT ALL FROM loaded))
-SELECT *, if(warehouse_rows = 0, 'append', if(feed_rows = 0, 'remove', 'reload')) AS action
-FROM (
-    SELECT fecha, (SELECT count(*) FROM fed WHERE fecha = d.fecha) AS feed_rows,
-        (SELECT count(*) FROM loaded WHERE fecha = d.fecha) AS warehouse_rows
-    FROM (SELECT DISTINCT fecha FROM unequal) d
+WITH stated AS ({_STATED}),
+missing AS (
+    SELECT fecha, count(DISTINCT idventa) AS n FROM stated ANTI JOIN venta USING (idventa)
+    WHERE readable GROUP BY fecha
+),
+stale AS (
+    SELECT fecha, count(*) AS n FROM venta v
+    WHERE idventa IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM stated s
+        WHERE s.idventa = v.idventa AND s.fecha = v.fecha AND s.fecha_entrega = v.fecha_entrega
+            AND [s.idcanal, s.idcliente, s.idsucursal, s.idempleado, s.idproducto]
+                = [v.idcanal, v.idcliente, v.idsucursal, v.idempleado, v.idproducto]
+            AND coalesce(s.precio = v.precio, true) AND coalesce(s.cantidad = v.cantidad, true))
+    GROUP BY fecha
 )
+SELECT fecha, coalesce(missing.n, 0) AS sales_missing, coalesce(stale.n, 0) AS rows_stale,
+    if(stale.n > 0, 'reload', 'append') AS action
+FROM missing FULL JOIN stale USING (fecha)
 """
 
 APPLY_SALES_CORRECTIONS = f"""
-WITH last_sent AS (
-    SELECT {SALE_COLUMNS} FROM ({repaired_sales("venta_novedades")})
-    WHERE price IS NOT NULL AND quantity IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY idventa ORDER BY fecha_archivo DESC, fecha DESC,
-        fecha_entrega DESC, idcanal DESC, idcliente DESC, employee DESC, idproducto DESC,
-        price DESC, quantity DESC) = 1
-),
-unlike AS (SELECT {FACT_COLUMNS} FROM venta EXCEPT SELECT {FACT_COLUMNS} FROM last_sent),
-corrected AS (
-    SELECT idventa, 'U' AS operacion FROM unlike SEMI JOIN last_sent USING (idventa)
-    UNION
-    SELECT idventa, 'D' FROM venta ANTI JOIN venta_novedades USING (idventa)
-)
-SELECT idventa, fecha, idcliente, idproducto, precio, cantidad, operacion, 'etl' AS usuario,
-    TIMESTAMP '2021-01-02' AS fechamodificacion
-FROM venta JOIN corrected USING (idventa)
+SELECT was.idventa, was.fecha, was.idcliente, was.idproducto, was.precio, was.cantidad,
+    if(becomes IS NULL, 'D', 'U') AS operacion, {SIGNED}
+FROM ({corrected_facts("venta")}) WHERE becomes IS DISTINCT FROM was
 """
 
 RECONCILE_COUNTS_BY_DAY = """
@@ -98,11 +132,7 @@ FROM (
 """
 
 APPLY_CHANGE_LOG = f"""
-WITH winners AS (
-    SELECT * FROM bitacora
-    WHERE tabla = 'fact_venta' AND idventa IS NOT NULL AND fecha_hora < TIMESTAMP '2020-12-01'
-    QUALIFY row_number() OVER (PARTITION BY idventa ORDER BY secuencia DESC) = 1
-)
+WITH winners AS ({LOG_WINNERS})
 SELECT {FACT_COLUMNS} FROM venta ANTI JOIN winners USING (idventa)
 UNION ALL
 SELECT {FACT_COLUMNS} FROM winners WHERE operacion <> 'D'

@@ -11,7 +11,7 @@ from loadbay.functions.dates import register_tenure_months
 from loadbay.operators.merge import changed_values
 from loadbay.plans import cleaning, customers, localities
 from loadbay.plans.customers import MergeRules
-from loadbay.queries.trial import BATCH, CUSTOMER_LOAD, STAMP, trial_warehouse
+from loadbay.queries.trial import BATCH, CUSTOMER_LOAD, MAX_MISSING_SHARE, STAMP, trial_warehouse
 from loadbay.schemas import CUSTOMERS
 from loadbay.sources.tables import read_table, read_tables
 
@@ -63,8 +63,8 @@ def close_missing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They stay in the master, since their sales refer to them.
     """
-    warehouse = trial_warehouse(spark, data_dir, "cliente")
-    return customers.close_missing_customers(warehouse, _feed(spark, data_dir), STAMP)
+    warehouse, snapshot = trial_warehouse(spark, data_dir, "cliente"), _feed(spark, data_dir)
+    return customers.close_missing_customers(warehouse, snapshot, STAMP, MAX_MISSING_SHARE)
 
 
 def changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:

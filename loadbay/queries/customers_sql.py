@@ -26,7 +26,7 @@ _SAME_PLACE = f"""{_folded("a.provincia_original")} = {_folded(_filled("f.provin
     AND {_folded("a.localidad_original")} = {_folded(_filled("f.localidad"))}"""
 
 
-def cleaned_customers(feed: str) -> str:
+def cleaned_customers(feed: str, spellings: str = "aux_localidad") -> str:
     """The cleaned customers of a feed table."""
     return f"""
     SELECT id AS idcliente, {_filled("nombre_y_apellido")} AS nombre_y_apellido,
@@ -34,7 +34,7 @@ def cleaned_customers(feed: str) -> str:
         CASE WHEN edad IS NULL THEN '-' WHEN age <= 30 THEN '1_Hasta 30 años'
              WHEN age <= 40 THEN '2_De 31 a 40 años' WHEN age <= 50 THEN '3_De 41 a 50 años'
              WHEN age <= 60 THEN '4_De 51 a 60 años' ELSE '5_Desde 60 años' END AS rango_etario,
-        coalesce((SELECT min(idlocalidad) FROM aux_localidad a WHERE {_SAME_PLACE}), 0)
+        coalesce((SELECT min(idlocalidad) FROM {spellings} a WHERE {_SAME_PLACE}), 0)
             AS idlocalidad,
         (-abs(if(lat < -55, lon, lat)))::DECIMAL(13,10) AS latitud,
         (-abs(if(lat < -55, lat, lon)))::DECIMAL(13,10) AS longitud,
@@ -49,7 +49,7 @@ def cleaned_customers(feed: str) -> str:
     """
 
 
-def _merged(master: str, feed: str, verdicts: str) -> str:
+def _merged(master: str, feed: str, verdicts: str, spellings: str = "aux_localidad") -> str:
     values = ", ".join(
         f"if(accion = 'inserted' OR (accion = 'updated' AND {name in _TRACKED}),"
         f" n.{name}, o.{name}) AS {name}"
@@ -60,15 +60,16 @@ def _merged(master: str, feed: str, verdicts: str) -> str:
     FROM (
         SELECT o, n, CASE WHEN o.idcliente IS NULL THEN 'inserted' {verdicts}
             ELSE 'unchanged' END AS accion
-        FROM {master} o FULL JOIN ({cleaned_customers(feed)}) n ON o.idcliente = n.idcliente
+        FROM {master} o
+        FULL JOIN ({cleaned_customers(feed, spellings)}) n ON o.idcliente = n.idcliente
     )
     """
 
 
-def merged_customers(master: str, feed: str) -> str:
+def merged_customers(master: str, feed: str, spellings: str = "aux_localidad") -> str:
     """A master table after the load of a feed table."""
     changed = " OR ".join(f"{_compared('o', name)} <> {_compared('n', name)}" for name in _TRACKED)
-    return _merged(master, feed, f"WHEN {changed} THEN 'updated'")
+    return _merged(master, feed, f"WHEN {changed} THEN 'updated'", spellings)
 
 
 CLEAN_CUSTOMERS = cleaned_customers("cliente_novedades")

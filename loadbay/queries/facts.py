@@ -1,19 +1,46 @@
-"""Reloading and correcting fact tables."""
+"""Reloading, extending and correcting fact tables."""
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.plans import facts
-from loadbay.plans.facts import AUDITED_ON_UPDATE, DATED_FACTS, FACTS, INSERT_AUDIT, UPDATE_AUDIT
-from loadbay.queries.trial import STAMP, trial_warehouse
+from loadbay.errors import CheckFailed
+from loadbay.operators.changelog import INSERT
+from loadbay.operators.counts import union_all
+from loadbay.plans import fact_writes, facts
+from loadbay.plans.changes import apply_log
+from loadbay.plans.corrections import apply_corrections
+from loadbay.plans.fact_writes import (
+    AUDITED_ON_UPDATE,
+    CHANGE_AUDIT,
+    COUNT_LOG,
+    FACTS,
+    INSERT_AUDIT,
+    SIGNATURE,
+)
+from loadbay.plans.facts import DATED_FACTS
+from loadbay.plans.sales import SALES_TABLE, load_sales
+from loadbay.queries.trial import BATCH, CUTOFF, SALES_LOAD, STAMP, trial_warehouse
+from loadbay.schemas import SALES_FACTS
 from loadbay.sources.tables import read_table, read_tables
 from loadbay.sources.warehouse import Warehouse
 
 EXTRACT = "venta_extracto"
+DAY_BEFORE = replace(STAMP, at=datetime(2021, 1, 1))
+CORRECTED_SALE, CORRECTED_PRICE = 10, 450
+# The jobs of the audit trail, in the order in which they write.
+TRAIL_ORIGINS = [
+    fact_writes.REFRESH,
+    fact_writes.APPEND,
+    fact_writes.CORRECTION,
+    fact_writes.LOG,
+    fact_writes.REPRICE,
+    fact_writes.MANUAL,
+]
 
 
 def refresh_fact_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,35 +53,77 @@ def refresh_fact_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_fact_year_audited(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """The insert audit, with user and time, after the fact table is reloaded with one year."""
-    return _refreshed(spark, data_dir, year).read(INSERT_AUDIT)
+    return _refreshed(spark, data_dir, year).read(INSERT_AUDIT).drop("origen")
+
+
+def append_fact_audited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts, their insert audit and the count log, after a day's new sales are appended.
+
+    The facts are refreshed, the sales feed is loaded, and the append runs twice; the second finds
+    nothing. ``tabla`` tells the three tables apart, and the columns that one lacks are null.
+    """
+    warehouse = _refreshed_and_appended(spark, data_dir)
+    facts.append_facts(warehouse, STAMP)
+    tables = [_named(warehouse, table) for table in (FACTS, INSERT_AUDIT, COUNT_LOG)]
+    signed = (table.withColumnRenamed("fecha_hora", "fechamodificacion") for table in tables)
+    counts = ["id_registro", "cantidadregistros"]
+    return union_all(signed, fill_missing=True).select("tabla", *SALES_FACTS, *counts, *SIGNATURE)
+
+
+def fact_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every audit entry that six kinds of write leave on one fact table, and its final rows.
+
+    ``write_no`` is 1 for the refresh, 2 for the append, 3 for the snapshot's corrections, 4 for the
+    transaction log, 5 for the repricing of outliers and 6 for one price set by hand. Applying the
+    log once more at the end changes nothing. ``operacion`` 'I' shows an inserted row, 'U' and 'D'
+    a row's old values, and 'F' a final row. The audits must account for every final row.
+    """
+    warehouse = _refreshed_and_appended(spark, data_dir)
+    snapshot, log = read_tables(spark, data_dir, "venta_novedades", "bitacora")
+    apply_corrections(warehouse, snapshot, STAMP, max_share=1)
+    apply_log(warehouse, log, CUTOFF)
+    facts.reprice_outliers(warehouse, *map(warehouse.read, ["aux_venta", "producto"]), STAMP)
+    _set_price(warehouse, CORRECTED_SALE, CORRECTED_PRICE)
+    apply_log(warehouse, log, CUTOFF)
+    if not (counts := facts.reconcile_with_audit(warehouse).first()).agrees:
+        raise CheckFailed(f"the audits do not account for the facts: {counts.asDict()}")
+    stored = [
+        warehouse.read(INSERT_AUDIT).withColumn("operacion", F.lit(INSERT)),
+        warehouse.read(CHANGE_AUDIT),
+        warehouse.read(FACTS).withColumn("operacion", F.lit("F")),
+    ]
+    write_no = F.array_position(F.lit(TRAIL_ORIGINS), F.col("origen")).cast("int").alias("write_no")
+    shown = [write_no, "operacion", "idventa", *AUDITED_ON_UPDATE, *SIGNATURE]
+    return union_all(stored, fill_missing=True).select(*shown)
 
 
 def reconcile_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts of the reloaded fact table and of its insert audit, side by side."""
-    return facts.reconcile_with_audit(_refreshed(spark, data_dir))
+    """The facts' rows beside their audited inserts and deletes, after a refresh and the log."""
+    warehouse = _refreshed(spark, data_dir)
+    apply_log(warehouse, read_table(spark, data_dir, "bitacora"), CUTOFF)
+    return facts.reconcile_with_audit(warehouse)
 
 
 def audited_price_update(
-    spark: SparkSession, data_dir: str, sale: int = 10, price: int = 450
+    spark: SparkSession, data_dir: str, sale: int = CORRECTED_SALE, price: int = CORRECTED_PRICE
 ) -> DataFrame:
     """The fact table and the log of old values, after one sale's price is corrected.
 
     ``tabla`` tells the two apart. Only the files that hold the sale are rewritten.
     """
     warehouse = trial_warehouse(spark, data_dir, fact_venta="venta")
-    facts.update_facts(warehouse, F.col("idventa") == sale, {"precio": F.lit(price)}, STAMP)
-    updated, logged = (
-        warehouse.read(table).withColumn("tabla", F.lit(table)) for table in (FACTS, UPDATE_AUDIT)
-    )
-    shown = updated.select("tabla", "idventa", *AUDITED_ON_UPDATE)
-    return shown.unionByName(logged, allowMissingColumns=True)
+    _set_price(warehouse, sale, price)
+    updated = _named(warehouse, FACTS).select("tabla", "idventa", *AUDITED_ON_UPDATE)
+    logged = _named(warehouse, CHANGE_AUDIT).select("tabla", *AUDITED_ON_UPDATE, *SIGNATURE)
+    return updated.unionByName(logged, allowMissingColumns=True)
 
 
 def bulk_reprice_audited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old values of all logged price outliers, after one update sets them to the list price."""
     warehouse = trial_warehouse(spark, data_dir, fact_venta="venta")
     exceptions, products = read_tables(spark, data_dir, "aux_venta", "producto")
-    return facts.reprice_outliers(warehouse, exceptions, products, STAMP)
+    entries = facts.reprice_outliers(warehouse, exceptions, products, STAMP)
+    return entries.select("idventa", *AUDITED_ON_UPDATE, "precio_nuevo", *SIGNATURE)
 
 
 def load_fact_inicial(
@@ -90,7 +159,7 @@ def reload_date_range(
     warehouse = trial_warehouse(spark, data_dir)
     with warehouse.transaction() as transaction:
         transaction.replace(EXTRACT, extract("venta"))
-    facts.reload_dates(warehouse, EXTRACT, extract("venta_novedades"), first, last)
+    facts.reload_dates(warehouse, EXTRACT, extract("venta_novedades"), first, last, STAMP)
     return warehouse.read(EXTRACT)
 
 
@@ -98,3 +167,19 @@ def _refreshed(spark: SparkSession, data_dir: str, year: int | None = None) -> W
     warehouse = trial_warehouse(spark, data_dir, fact_venta="venta")
     facts.refresh_facts(warehouse, read_table(spark, data_dir, "venta"), STAMP, year)
     return warehouse
+
+
+def _refreshed_and_appended(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = trial_warehouse(spark, data_dir, *SALES_LOAD, fact_venta="venta")
+    facts.refresh_facts(warehouse, warehouse.read(SALES_TABLE), DAY_BEFORE)
+    load_sales(warehouse, read_table(spark, data_dir, "venta_novedades"), BATCH)
+    facts.append_facts(warehouse, STAMP)
+    return warehouse
+
+
+def _set_price(warehouse: Warehouse, sale: int, price: int) -> None:
+    facts.update_facts(warehouse, F.col("idventa") == sale, {"precio": F.lit(price)}, STAMP)
+
+
+def _named(warehouse: Warehouse, table: str) -> DataFrame:
+    return warehouse.read(table).withColumn("tabla", F.lit(table))

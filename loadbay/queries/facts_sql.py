@@ -1,24 +1,91 @@
 """DuckDB SQL for the results of ``facts``."""
 
-FACT_COLUMNS = (
-    "idventa, fecha, fecha_entrega, idcanal, idcliente, idempleado, idproducto, precio, cantidad"
-)
-_STAMP = "'etl' AS usuario, TIMESTAMP '2021-01-02' AS fechamodificacion"
+from loadbay.queries.changes_sql import FACT_COLUMNS, LOG_WINNERS, SIGNED, corrected_facts
+from loadbay.queries.loads_sql import LOAD_SALES, LOG_SALES_EXCEPTIONS
+
+_SHOWN = "idventa, fecha, idcliente, idproducto, precio, cantidad"
+_SHOWN_OF_INSERT = "NULL, fecha, idcliente, idproducto, NULL, NULL"
+
+# The facts after the refresh, which is write 1, and the append, which is write 2.
+_INSERTED = f"""
+SELECT {FACT_COLUMNS}, 'etl' AS usuario, TIMESTAMP '2021-01-01' AS fechamodificacion, 1 AS write_no
+FROM venta
+UNION ALL SELECT {FACT_COLUMNS}, {SIGNED}, 2 FROM ({LOAD_SALES})
+"""
+
+
+def _acting_records(facts: str) -> str:
+    """The log's winning records, each with whether it ``updates`` a row of a fact table."""
+    return f"""
+    SELECT *, operacion <> 'D' AND (SELECT count(*) FROM {facts} f WHERE f.idventa = w.idventa) = 1
+        AS updates
+    FROM ({LOG_WINNERS}) w
+    """
+
 
 REFRESH_FACT_FULL = f"SELECT {FACT_COLUMNS} FROM venta"
 
 REFRESH_FACT_YEAR_AUDITED = f"""
-SELECT fecha, fecha_entrega, idcanal, idcliente, idempleado, idproducto, {_STAMP}
+SELECT fecha, fecha_entrega, idcanal, idcliente, idempleado, idproducto, {SIGNED}
 FROM venta WHERE year(fecha) = 2020
 """
 
-RECONCILE_FACT_AUDIT = """
-SELECT count(*) AS fact_rows, count(*) AS audit_rows, true AS agrees FROM venta
+APPEND_FACT_AUDITED = f"""
+WITH inserted AS MATERIALIZED ({_INSERTED})
+SELECT 'fact_venta' AS tabla, {FACT_COLUMNS} FROM inserted
+UNION ALL BY NAME
+SELECT 'fact_venta_registros' AS tabla, row_number() OVER () AS id_registro,
+    id_registro + (SELECT count(*) FROM venta) AS cantidadregistros, usuario, fechamodificacion
+FROM inserted WHERE write_no = 2
+UNION ALL BY NAME
+SELECT 'fact_venta_auditoria' AS tabla, * EXCLUDE (idventa, precio, cantidad, write_no)
+FROM inserted
+"""
+
+FACT_AUDIT_TRAIL = f"""
+WITH inserted AS MATERIALIZED ({_INSERTED}),
+corrections AS MATERIALIZED ({corrected_facts("inserted")}),
+corrected AS (SELECT becomes.* FROM corrections WHERE becomes IS NOT NULL),
+records AS MATERIALIZED ({_acting_records("corrected")}),
+logged AS (
+    FROM corrected ANTI JOIN records USING (idventa)
+    UNION ALL SELECT {FACT_COLUMNS} FROM records WHERE operacion <> 'D'
+),
+outliers AS (FROM (FROM aux_venta UNION ALL {LOG_SALES_EXCEPTIONS}) WHERE motivo = 3),
+listed AS (
+    SELECT *, CASE WHEN idventa IN (SELECT idventa FROM outliers)
+        THEN (SELECT min(p.precio) FROM producto p WHERE p.idproducto = l.idproducto) END AS listing
+    FROM logged l
+),
+repriced AS (SELECT * REPLACE (coalesce(listing, precio) AS precio) FROM listed),
+final AS (SELECT * REPLACE (if(idventa = 10, 450, precio) AS precio) FROM repriced)
+SELECT 6 AS write_no, 'U' AS operacion, {_SHOWN}, {SIGNED} FROM repriced WHERE idventa = 10
+UNION ALL SELECT 5, 'U', {_SHOWN}, {SIGNED} FROM listed WHERE listing IS NOT NULL
+UNION ALL SELECT 4, 'I', {_SHOWN_OF_INSERT}, usuario, fecha_hora
+    FROM records WHERE operacion <> 'D' AND NOT updates
+UNION ALL SELECT 4, if(updates, 'U', 'D'), {_SHOWN}, usuario, fecha_hora
+    FROM corrected JOIN (SELECT idventa, updates, usuario, fecha_hora FROM records) USING (idventa)
+UNION ALL SELECT 3, if(becomes IS NULL, 'D', 'U'), {_SHOWN}, {SIGNED}
+    FROM (SELECT was.*, becomes FROM corrections WHERE becomes IS DISTINCT FROM was)
+UNION ALL SELECT write_no, 'I', {_SHOWN_OF_INSERT}, usuario, fechamodificacion FROM inserted
+UNION ALL SELECT NULL, 'F', {_SHOWN}, NULL, NULL FROM final
+"""
+
+RECONCILE_FACT_AUDIT = f"""
+WITH records AS ({_acting_records("venta")}),
+images AS (FROM records WHERE operacion <> 'D'),
+counts(fact_rows, inserts_audited, deletes_audited) AS (
+    SELECT (SELECT count(*) FROM venta ANTI JOIN records USING (idventa)) + count(*),
+        (SELECT count(*) FROM venta) + count(*) FILTER (NOT updates),
+        (SELECT count(*) FROM venta JOIN records r USING (idventa) WHERE NOT r.updates)
+    FROM images
+)
+SELECT *, fact_rows = inserts_audited - deletes_audited AS agrees FROM counts
 """
 
 AUDITED_PRICE_UPDATE = f"""
 SELECT 'fact_venta_cambios' AS tabla, NULL AS idventa, fecha, idcliente, idproducto, precio,
-    cantidad, {_STAMP}
+    cantidad, {SIGNED}
 FROM venta WHERE venta.idventa = 10
 UNION ALL
 SELECT 'fact_venta', idventa, fecha, idcliente, idproducto, if(idventa = 10, 450, precio),
@@ -27,7 +94,7 @@ FROM venta
 """
 
 BULK_REPRICE_AUDITED = f"""
-SELECT idventa, fecha, idcliente, idproducto, precio, cantidad, precio_nuevo, {_STAMP}
+SELECT idventa, fecha, idcliente, idproducto, precio, cantidad, precio_nuevo, {SIGNED}
 FROM venta
 JOIN (SELECT idproducto, min(precio) AS precio_nuevo FROM producto GROUP BY 1) USING (idproducto)
 WHERE precio_nuevo IS NOT NULL AND idventa IN (SELECT idventa FROM aux_venta WHERE motivo = 3)

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.operators.joins import lookup
 from loadbay.operators.membership import split_snapshot
 from loadbay.operators.skew import salted_lookup
 from loadbay.plans import daily, repairs, sales
 from loadbay.plans.customers import load_customers
 from loadbay.plans.daily import DailyLoad
+from loadbay.plans.quality import AUDIT_DIMENSION, AUDIT_KEY
 from loadbay.plans.sequences import SALE_KEYS, assign_sale_keys
 from loadbay.plans.staging import restore_inbox
 from loadbay.plans.summaries import daily_totals
 from loadbay.queries.trial import BATCH, BATCH_DATE, DAILY_LOAD, SALES_LOAD, STAMP, trial_warehouse
+from loadbay.schemas import SALES
 from loadbay.sources.scratch import scratch_folder
 from loadbay.sources.tables import read_feeds, read_table, read_tables
 from loadbay.sources.warehouse import Warehouse
@@ -76,6 +79,23 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.report()
 
 
+def nightly_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that a whole night's batch appends, each with its customer's town and its outcome.
+
+    The batch registers new towns, loads the customers, screens the new sales and loads them. A
+    failed screen rejects nothing: it is logged as an error event, and named in the row of the audit
+    dimension whose key the sale is stored with. ``n_facts`` counts the sales with that outcome.
+    """
+    warehouse = trial_warehouse(spark, data_dir, *DAILY_LOAD, "localidad")
+    night = DailyLoad(warehouse, BATCH_DATE, register_towns=True, screen_sales=True)
+    night.run(*read_feeds(spark, data_dir))
+    towns = warehouse.read("cliente").select("idcliente", "idlocalidad")
+    placed = salted_lookup(night.written("venta"), towns, "idcliente")
+    return lookup(placed, warehouse.read(AUDIT_DIMENSION), AUDIT_KEY).select(
+        *SALES, "idlocalidad", AUDIT_KEY, "fecha_archivo", "failed_screens", "n_facts"
+    )
+
+
 def daily_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that a load of the CSV exports appends, with their customer's age band and town.
 

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of ``loads``."""
 
-from loadbay.queries.customers_sql import merged_customers
+from loadbay.queries.customers_sql import REGISTER_NEW_LOCALITIES, merged_customers
+from loadbay.queries.quality_sql import FAILED_SCREENS
 from loadbay.queries.staging_sql import CUSTOMER_LINES, STAGE_SALES_CSV
 from loadbay.schemas import SALES_FEED
 
@@ -119,14 +120,12 @@ FROM ({_normal_range("price::DECIMAL(38,3) * 1000")}) p
 JOIN ({_normal_range("quantity")}) q USING (idproducto)
 """
 
+# What a load after the customers would append, less what the load before them did.
 RELEASE_ORPHAN_SALES = f"""
-WITH prepared AS ({LOAD_SALES}),
-appended AS (
-    SELECT * FROM prepared WHERE idcliente IS NULL OR idcliente IN (SELECT idcliente FROM cliente)
-)
-SELECT DISTINCT * FROM prepared
-ANTI JOIN cliente USING (idcliente) ANTI JOIN appended USING (idventa)
-WHERE idcliente IN (SELECT id FROM cliente_novedades)
+{_BATCH}
+FROM appended
+EXCEPT ALL
+FROM ({LOAD_SALES}) WHERE idcliente IS NULL OR idcliente IN (SELECT idcliente FROM cliente)
 """
 
 REMOVE_DOUBLED_SALES = """
@@ -163,6 +162,18 @@ report(tabla, rows_before, rows_added, rows_updated) AS (
 SELECT *, rows_before + rows_added AS rows_after FROM report
 """
 
+_EXTENDED_SPELLINGS = f"(FROM aux_localidad UNION ALL BY NAME FROM ({REGISTER_NEW_LOCALITIES}))"
+
+# The nightly run's sales without their audit key, whose values carry no meaning.
+NIGHTLY_SALES = f"""
+WITH master AS ({merged_customers("cliente", "cliente_novedades", _EXTENDED_SPELLINGS)})
+SELECT {SALE_COLUMNS}, outlier, idlocalidad, fecha_archivo,
+    coalesce(array_to_string(failed, ','), '') AS failed_screens,
+    count(*) OVER (PARTITION BY fecha_archivo, failed) AS n_facts
+FROM ({screened_sales(f"({FAILED_SCREENS})")}) LEFT JOIN master USING (idcliente)
+WHERE idcliente IS NULL OR accion IS NOT NULL
+"""
+
 _CUSTOMERS_FROM_FILES = f"""(
     SELECT * REPLACE (row_number() OVER (ORDER BY archivo, linea) AS linea)
     FROM ({CUSTOMER_LINES}) WHERE reason IS NULL

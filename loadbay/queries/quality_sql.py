@@ -43,7 +43,7 @@ WHERE idsucursal IS NOT NULL AND idempleado IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM empleado e WHERE e.idsucursal = s.idsucursal AND e.codigoempleado = s.idempleado)
 """
 
-_FAILED_SCREENS = r"""
+FAILED_SCREENS = r"""
 SELECT *, list_sort(list_distinct([
     CASE WHEN idventa IS NULL THEN 'idventa_null' END,
     CASE WHEN idcliente IS NULL THEN 'idcliente_null' END,
@@ -64,7 +64,7 @@ FROM (
         CASE screen WHEN 'idcanal_value' THEN idcanal::VARCHAR WHEN 'precio_pattern' THEN precio
             WHEN 'cantidad_pattern' THEN cantidad
             WHEN 'entrega_range' THEN (fecha_entrega - fecha)::VARCHAR END AS bad_value
-    FROM (SELECT *, unnest(failed) AS screen FROM ({_FAILED_SCREENS}))
+    FROM (SELECT *, unnest(failed) AS screen FROM ({FAILED_SCREENS}))
 )
 """
 
@@ -72,11 +72,11 @@ FROM (
 AUDIT_OUTCOMES = f"""
 SELECT fecha_archivo, coalesce(array_to_string(failed, ','), '') AS failed_screens,
     len(failed)::INT AS n_errors, count(*) AS n_facts
-FROM ({_FAILED_SCREENS}) GROUP BY ALL
+FROM ({FAILED_SCREENS}) GROUP BY ALL
 """
 
 BRANCH_QUALITY_SCORECARD = f"""
-WITH sales AS (SELECT date_trunc('month', fecha)::DATE AS mes, * FROM ({_FAILED_SCREENS})),
+WITH sales AS (SELECT date_trunc('month', fecha)::DATE AS mes, * FROM ({FAILED_SCREENS})),
 tallies AS (
     SELECT mes, idsucursal, screen, count(*) AS n
     FROM (SELECT mes, idsucursal, unnest(failed) AS screen FROM sales) GROUP BY ALL

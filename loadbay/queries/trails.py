@@ -38,7 +38,8 @@ def audit_before_images(spark: SparkSession, data_dir: str) -> DataFrame:
     An update that changes nothing is logged too, as a trigger would log it.
     """
     sales, log = read_tables(spark, data_dir, "venta", "bitacora")
-    return trails.log_before_images(trial_warehouse(spark, data_dir), sales, log)
+    entries = trails.log_before_images(trial_warehouse(spark, data_dir), sales, log)
+    return entries.drop("precio_nuevo", "origen")
 
 
 def audit_old_new(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,13 @@ from loadbay.sources.scratch import scratch_folder
 from loadbay.sources.tables import table_path
 from loadbay.sources.warehouse import Warehouse
 
-# The batch date, and the audit user and time, that queries use unless given others.
+# The batch date, audit user and time, and log cutoff that queries use unless given others.
 BATCH_DATE = date(2021, 1, 2)
 BATCH = BATCH_DATE.isoformat()
 STAMP = Stamp("etl", datetime(2021, 1, 2))
+CUTOFF = datetime(2020, 12, 1)
+# A snapshot that lacks more than this share of the stored rows is refused as cut short.
+MAX_MISSING_SHARE = 0.5
 
 # The tables that each kind of load starts from.
 CUSTOMER_LOAD = ("cliente", "aux_localidad")

@@ -120,6 +120,9 @@ TABLES = {
     "calendario": {"idfecha": "bigint", "fecha": "date"},
 }
 
+# Columns that a table gains with the first job that fills them. Other rows have null there.
+OPTIONAL_COLUMNS = {"venta": {"audit_key": "bigint"}}
+
 # The fact tables, which are stored in one folder for each year of their date column.
 PARTITIONED_TABLES = frozenset({"venta", "fact_venta", "fact_inicial", "venta_extracto"})
 PARTITION_DATE = "fecha"

@@ -22,7 +22,6 @@ from collections.abc import Callable, Collection, Container, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
 from loadbay.errors import LoadError, SchemaMismatch
-from loadbay.schemas import PARTITIONED_TABLES
+from loadbay.schemas import OPTIONAL_COLUMNS, PARTITIONED_TABLES
 from loadbay.sources.files import Files, path_of
 from loadbay.sources.journal import Entry, Journal, TableVersion, Write, table_columns, writes_to
 from loadbay.sources.partitions import may_hold_years, write_by_year
@@ -78,12 +77,15 @@ class Warehouse:
         """Whether a transaction with this label was published."""
         return label in self.labels()
 
-    def history(self, table: str, before: str | None = None) -> list[Write]:
-        """A table's published writes: all, or those before the transaction with a label."""
+    def history(
+        self, table: str, before: str | None = None, after: str | None = None
+    ) -> list[Write]:
+        """A table's published writes: all, or those up to just before or after a labelled one."""
         self._tables_used.add(table)
         entries = self._journal.entries
-        if before is not None:
-            entries = takewhile(lambda entry: entry.label != before, entries)
+        labels = [entry.label for entry in entries]
+        if (label := before or after) and label in labels:
+            entries = entries[: labels.index(label) + bool(after)]
         return writes_to(table, entries)
 
     def read(
@@ -92,14 +94,15 @@ class Warehouse:
         if_absent: Mapping[str, str] | None = None,
         *,
         before: str | None = None,
+        after: str | None = None,
         years: Container[int] | None = None,
     ) -> DataFrame:
-        """A table as it is now, or as it was before the transaction with a label.
+        """A table as it is now, or as it was before or after the transaction with a label.
 
         A table that does not exist reads as empty if ``if_absent`` gives its columns. ``years``
         skips the folders of other years; it is no filter, as adopted files can hold any year.
         """
-        version = TableVersion.after(self.history(table, before))
+        version = TableVersion.after(self.history(table, before, after))
         if version is None:
             if if_absent is None:
                 raise LoadError(f"no table {table} in {self.root}")
@@ -116,6 +119,12 @@ class Warehouse:
         paths = [path for write in writes for path in write.added]
         return read_paths(self.spark, writes[-1].columns, paths)
 
+    def gained(self, table: str, since: int) -> DataFrame:
+        """The rows appended to a table after its first so many writes. A rewrite adds none."""
+        appends = [write for write in self.history(table)[since:] if not write.dropped]
+        paths = [path for write in appends for path in write.added]
+        return read_paths(self.spark, dict(self.read(table).dtypes), paths)
+
     def row_count(self, table: str) -> int:
         """The number of rows in the table of this name."""
         return self.read(table).count()
@@ -183,6 +192,13 @@ class Transaction:
         self.spark = warehouse.spark
         self.writes: list[Write] = []
 
+    def read(self, table: str) -> DataFrame:
+        """A table with what this transaction has written to it so far."""
+        version = self._version(table)
+        if version is None:
+            return self.warehouse.read(table)
+        return read_paths(self.spark, version.columns, version.paths)
+
     def adopt(self, table: str, path: str, columns: Mapping[str, str] | None = None) -> None:
         """Start a table from existing Parquet, which is never changed.
 
@@ -207,14 +223,18 @@ class Transaction:
         current = self._version(table)
         if current is None:
             return self.replace(table, rows)
+        optional = OPTIONAL_COLUMNS.get(table, {})
         if not by_name:
-            rows = rows.toDF(*current.columns)
-        require_columns(rows, current.columns, table)
-        extra = {name: kind for name, kind in rows.dtypes if name not in current.columns}
+            rows = rows.toDF(*[name for name in current.columns if name not in optional])
+        columns = current.columns | {n: kind for n, kind in optional.items() if n in rows.columns}
+        for name in optional.keys() & columns.keys() - set(rows.columns):
+            rows = rows.withColumn(name, F.lit(None).cast(optional[name]))
+        require_columns(rows, columns, table)
+        extra = {name: kind for name, kind in rows.dtypes if name not in columns}
         if unknown := table_columns(extra):
             raise SchemaMismatch(f"{table} has no column {', '.join(unknown)}")
         dropped, spared = self._paths_losing(current, instead_of)
-        return self._store(table, rows.select(*current.columns, *extra), dropped, spared)
+        return self._store(table, rows.select(*columns, *extra), dropped, spared)
 
     def append_each(self, rows_by_table: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Append to several tables at the same time."""

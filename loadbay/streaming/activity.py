@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.bitmaps import bit_of, united, without, word_of
 from loadbay.operators.changelog import DELETE, INSERT, UPDATE
-from loadbay.operators.membership import new_rows
+from loadbay.operators.membership import KeySet, new_rows
 from loadbay.operators.sessions import bursts, merge_sessions
+from loadbay.operators.skew import sized_lookup
 from loadbay.plans.daily import DELIVERY
 from loadbay.sources.warehouse import Transaction
 from loadbay.streaming.inbox import StreamJob
@@ -35,6 +36,7 @@ class DailyCountsJob(StreamJob):
     """Add each batch to the rows and distinct sales of every day; a resent sale counts once.
 
     The ids counted so far are remembered as bitmaps, and a batch appends only those that are new.
+    It meets only the stored bitmaps that its own ids fall in.
     """
 
     name = "daily-counts"
@@ -51,7 +53,7 @@ class DailyCountsJob(StreamJob):
         return self.warehouse.read(SALES_PER_DAY, _DAY_COLUMNS)
 
     def _count(self, transaction: Transaction, batch: DataFrame) -> None:
-        counted = self.warehouse.read(COUNTED_SALES, _COUNTED_COLUMNS)
+        counted = KeySet(batch, "word").narrow(self.warehouse.read(COUNTED_SALES, _COUNTED_COLUMNS))
         first_seen = (
             batch.unionByName(counted, allowMissingColumns=True)
             .groupBy("fecha", "word")
@@ -70,7 +72,11 @@ class DailyCountsJob(StreamJob):
 
 
 class SessionsJob(StreamJob):
-    """Fold each batch of the log into its users' working sessions; a late record can unite two."""
+    """Fold each batch of the log into its users' working sessions; a late record can unite two.
+
+    Only the sessions within reach of a user's new records are merged again, and only their files
+    are rewritten.
+    """
 
     name = "sessions"
 
@@ -86,12 +92,29 @@ class SessionsJob(StreamJob):
         return self.warehouse.read(SESSIONS, _SESSION_COLUMNS)
 
     def _fold(self, transaction: Transaction, batch: DataFrame) -> None:
-        # Copies can only lie among the batch's own positions, so Parquet skips the older files.
-        first, last = batch.agg(F.min("secuencia"), F.max("secuencia")).first()
         counted = self.warehouse.read(COUNTED_RECORDS, dict(batch.dtypes))
-        nearby = counted.where(F.col("secuencia").between(F.lit(first), F.lit(last)))
-        fresh = transaction.append(COUNTED_RECORDS, new_rows(batch.distinct(), nearby, "secuencia"))
+        copies = KeySet(batch, "secuencia").narrow(counted)
+        fresh = transaction.append(COUNTED_RECORDS, new_rows(batch.distinct(), copies, "secuencia"))
         counts = {name: F.col("operacion") == code for name, code in _OPERATIONS.items()}
         spans = bursts(fresh, "usuario", "fecha_hora", SESSION_GAP_MINUTES, counts)
-        sessions = merge_sessions(self.result().unionByName(spans), "usuario", SESSION_GAP_MINUTES)
-        transaction.replace(SESSIONS, sessions)
+        if not self.warehouse.has(SESSIONS):
+            transaction.append(SESSIONS, merge_sessions(spans, "usuario", SESSION_GAP_MINUTES))
+            return
+        touched = self.warehouse.files_holding(
+            SESSIONS, lambda sessions: _with_reach(sessions, fresh).where("in_reach")
+        )
+        stored = _with_reach(touched.rows, fresh)
+        reopened = stored.where("in_reach").drop("in_reach").unionByName(spans)
+        merged = merge_sessions(reopened, "usuario", SESSION_GAP_MINUTES)
+        settled = stored.where("NOT in_reach").drop("in_reach")
+        transaction.append(SESSIONS, settled.unionByName(merged), instead_of=touched.paths)
+
+
+def _with_reach(sessions: DataFrame, records: DataFrame) -> DataFrame:
+    """Mark the sessions that lie within the gap of the period that their user's records span."""
+    gap = F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+    periods = records.groupBy("usuario").agg(
+        (F.min("fecha_hora") - gap).alias("since"), (F.max("fecha_hora") + gap).alias("until")
+    )
+    in_reach = F.expr("(ended >= since AND started <= until) IS TRUE").alias("in_reach")
+    return sized_lookup(sessions, periods, "usuario").select(*sessions.columns, in_reach)

@@ -44,7 +44,7 @@ class SalesJob(DeliveryJob):
         return self.read_inbox("venta_novedades")
 
     def load(self, transaction: Transaction, feed: DataFrame, day: date) -> None:
-        append_sales(transaction, feed, _delivery=F.lit(day))
+        append_sales(transaction, feed, whole_snapshot=False, _delivery=F.lit(day))
 
     def result(self) -> DataFrame:
         """The sales that this job has appended, each with the date of its delivery."""
@@ -63,7 +63,7 @@ class CustomersJob(DeliveryJob):
         return self.read_inbox("cliente_novedades")
 
     def load(self, transaction: Transaction, feed: DataFrame, day: date) -> None:
-        merge_customers(transaction, feed)
+        merge_customers(transaction, feed, whole_snapshot=False)
 
     def result(self) -> DataFrame:
         """The master, with the number of loads that have updated each customer."""
@@ -77,6 +77,9 @@ class ExportsJob(StreamJob):
 
     A day's export is many files from two systems, and its outlier statistics need them all. So the
     stream follows the announcements: small files ``<inbox>/ready/*.txt`` that hold a date.
+
+    An announcement without files stops the job and leaves the date open. Spark replays it on the
+    next start, which loads the files if they have come by then.
     """
 
     name = "exports"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.changelog import INSERT, net_changes
-from loadbay.operators.membership import loaded_rows, mark_present
+from loadbay.operators.membership import KeySet
 from loadbay.plans.changes import CUSTOMER_LOG, records_of
 from loadbay.plans.customers import MASTER
 from loadbay.schemas import CUSTOMERS, LOGGED_CUSTOMER_VALUES
@@ -40,17 +40,14 @@ class ReplicaJob(StreamJob):
 
     def _merge(self, transaction: Transaction, records: DataFrame) -> None:
         changes = materialize(net_changes(records, CUSTOMER_LOG))
+        customers = KeySet(changes, "idcliente")
         if self._is_started():
-            touched = self.warehouse.files_holding(
-                REPLICA, lambda rows: loaded_rows(rows, changes, "idcliente")
-            )
+            touched = self.warehouse.files_holding(REPLICA, customers.select)
             stored, replaced_files = touched.rows, touched.paths
         else:
             stored, replaced_files = self._initial(), ()
-        marked = mark_present(stored, "idcliente", changed=changes)
-        contested = marked.where("changed").drop("changed").unionByName(changes)
-        untouched = marked.where("NOT changed").drop("changed")
-        merged = untouched.unionByName(net_changes(contested, CUSTOMER_LOG))
+        contested = customers.select(stored).unionByName(changes)
+        merged = customers.reject(stored).unionByName(net_changes(contested, CUSTOMER_LOG))
         transaction.append(REPLICA, merged, instead_of=replaced_files)
 
     def _is_started(self) -> bool:

@@ -80,6 +80,8 @@ def test_missing_customers_are_closed_unless_too_many_are_missing(spark, warehou
     snapshot = table(spark, "cliente_novedades", [{"id": 1}])
     with pytest.raises(CheckFailed):
         close_missing_customers(warehouse, snapshot, STAMP, max_share=0.2)
+    with pytest.raises(CheckFailed):
+        close_missing_customers(warehouse, snapshot.limit(0), STAMP, max_share=1)
     close_missing_customers(warehouse, snapshot, STAMP, max_share=0.5)
     assert_rows(
         warehouse.read("cliente")["idcliente", "marca_baja", "usuario_ultima_modificacion"],

@@ -4,14 +4,15 @@ from datetime import timedelta
 
 import pytest
 
-from loadbay.errors import OrphanSales, SchemaMismatch, UnfinishedBatch
+from loadbay.errors import MissingDelivery, OrphanSales, SchemaMismatch, UnfinishedBatch
 from loadbay.plans.customers import load_customers
 from loadbay.plans.daily import DailyLoad, backfill, run_log
-from loadbay.plans.repairs import release_orphans
+from loadbay.plans.repairs import release_orphans, remove_doubles
+from loadbay.plans.sales import load_sales
 from loadbay.sources.files import Files
-from loadbay.sources.warehouse import Warehouse
-from tests.builders import DAY, stock, table
-from tests.compare import assert_rows
+from loadbay.sources.warehouse import Transaction, Warehouse
+from tests.builders import DAY, STAMP, stock, table
+from tests.compare import assert_rows, rows_of
 
 NEXT_DAY = DAY + timedelta(days=1)
 CUSTOMERS = [{"id": 1, "telefono": "2"}, {"id": 2}]
@@ -119,3 +120,60 @@ def test_a_backfill_continues_after_a_crash_and_its_orphans_can_be_released(
     assert_rows(release_orphans(warehouse)["idventa", "outlier"], [(3, 0)])
     assert_rows(warehouse.read("venta").select("idventa"), zip([None, 1, 2, 3, 4]))
     assert warehouse.row_count("venta_huerfana") == 0
+
+
+def test_releasing_orphans_stores_what_loading_the_customers_first_would(spark, tmp_path):
+    def sale(key, customer, quantity="1"):
+        return {"idventa": key, "idcliente": customer, "cantidad": quantity}
+
+    deliveries = {
+        "monday": [*[sale(None, 2)] * 3, *[sale(5, 2)] * 2, sale(6, 2), sale(7, 1), sale(7, 2)],
+        "tuesday": [sale(None, 2), sale(6, 2, "9"), sale(8, 2), sale(8, 3), sale(9, 404)],
+        "wednesday": [sale(8, 3, "9"), sale(9, 3)],
+    }
+    stored = []
+    for arrivals in ([[1, 2, 3]], [[1], [1, 2], [1, 2, 3]]):
+        warehouse = stock(Warehouse(spark, str(tmp_path / str(len(arrivals)))), producto=[])
+        for known in arrivals:
+            stock(warehouse, cliente=[{"idcliente": key} for key in known])
+            for batch, sent in deliveries.items():
+                feed = table(spark, "venta_novedades", sent)
+                load_sales(warehouse, feed, batch, warehouse.read("cliente"))
+            release_orphans(warehouse)
+        stored.append(rows_of(warehouse.read("venta")))
+    assert stored[0] == stored[1] and len(stored[0]) == 12
+
+
+def test_a_date_without_files_stays_open(warehouse, tmp_path):
+    with pytest.raises(MissingDelivery):
+        DailyLoad(warehouse, DAY).run_from_files(str(tmp_path / "nowhere"))
+    assert not DailyLoad(warehouse, DAY).is_started()
+
+
+def test_the_report_reveals_rows_that_were_lost_during_the_batch(warehouse, feeds):
+    load = DailyLoad(warehouse, DAY)
+    load.prepare(*feeds)
+    warehouse.once("mishap", Transaction.replace, "venta", warehouse.read("venta").limit(0))
+    load.finish()
+    assert_rows(load.report().where("tabla = 'venta'"), [("venta", 1, 2, 0, 2)])
+
+
+def test_a_screened_night_logs_raw_failures_once_and_later_jobs_keep_its_keys(spark, warehouse):
+    customers = table(spark, "cliente_novedades", [{"id": 1, "localidad": "Nueva"}, {"id": 2}])
+    sales = table(spark, "venta_novedades", [*SALES, SALES[1], {"idventa": 1, "idcanal": 9}])
+    stock(warehouse, localidad=[{"idlocalidad": 5}])
+    for _ in range(2):
+        DailyLoad(warehouse, DAY, register_towns=True, screen_sales=True).run(customers, sales)
+    assert_rows(warehouse.read("cliente")["idcliente", "idlocalidad"], [(1, 6), (2, 5)])
+    failed = [(None, "idcliente_null"), (None, "idventa_null"), *[(2, "cantidad_pattern")] * 2]
+    failed += [(3, "precio_pattern"), (4, "precio_pattern")]
+    events = warehouse.read("eventos_error")["error_id", "idventa", "screen"]
+    assert_rows(events, [(number, *event) for number, event in enumerate(failed, start=1)])
+
+    load_sales(warehouse, table(spark, "venta_novedades", [{"idventa": 9}]), "unscreened")
+    remove_doubles(warehouse, STAMP)
+    described = warehouse.read("venta").join(warehouse.read("dim_auditoria"), "audit_key", "left")
+    assert_rows(
+        described["idventa", "failed_screens"],
+        [(1, None), (2, "cantidad_pattern"), (None, "idcliente_null,idventa_null"), (9, None)],
+    )

@@ -35,6 +35,17 @@ def test_new_and_loaded_rows_split_a_feed_exactly(spark):
     assert_rows(seen, loaded)
 
 
+@pytest.mark.parametrize("limit", ["-1", "1000"])
+@pytest.mark.parametrize("held", [[], some_ids(2), IDS[:3]], ids=["none", "some", "extremes"])
+def test_a_key_set_splits_a_table_exactly(spark, settings, limit, held):
+    settings({membership.BROADCAST_SETTING: limit})
+    rows = frame(spark, "id bigint", zip(IDS))
+    keys = membership.KeySet(frame(spark, "id bigint", zip(held)), "id")
+    inside = [key for key in IDS if key is not None and key in held]
+    assert_rows(keys.select(rows), zip(inside))
+    assert_rows(keys.reject(rows), [(key,) for key in IDS if key not in inside])
+
+
 @pytest.mark.parametrize("on", [["name", "number"], ["number", "name"]])
 def test_a_key_of_several_columns_with_a_null_is_in_no_table(spark, on):
     columns = "name string, number int"

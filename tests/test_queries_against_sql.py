@@ -3,7 +3,7 @@
 from importlib import import_module
 from importlib.util import find_spec
 
-from loadbay.queries import by_name, quality, quality_sql
+from loadbay.queries import by_name, loads, loads_sql, quality, quality_sql
 from tests.compare import assert_matches_sql
 from tests.runs import runs
 
@@ -24,3 +24,10 @@ def test_audit_dimension_has_one_key_per_outcome(run, database):
     assert_matches_sql(run.result.drop("audit_key"), database, quality_sql.AUDIT_OUTCOMES)
     keys = run.result.values("audit_key")
     assert len(set(keys) - {None}) == len(keys)
+
+
+@runs(loads.nightly_warehouse_run)
+def test_nightly_sales_share_a_key_exactly_when_they_share_an_outcome(run, database):
+    assert_matches_sql(run.result.drop("audit_key"), database, loads_sql.NIGHTLY_SALES)
+    keyed = set(run.result.select("audit_key", "fecha_archivo", "failed_screens").rows())
+    assert len(keyed) == len({row[0] for row in keyed} - {None}) == len({row[1:] for row in keyed})

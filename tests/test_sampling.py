@@ -8,7 +8,7 @@ from statistics import pvariance
 
 import pytest
 
-from loadbay.operators.sampling import all_combinations, bernoulli_sample, sample_combinations
+from loadbay.operators.sampling import bernoulli_sample, sample_combinations
 from loadbay.plans.combinations import random_sales
 from loadbay.queries import reports
 from loadbay.queries.facts_sql import REFRESH_FACT_FULL
@@ -95,7 +95,8 @@ def test_each_combination_is_an_independent_trial(spark, rate):
     assert pvariance([per_lead[key] for key in range(3000)]) == binomial_variance
 
 
-def test_all_combinations_keep_repeated_and_null_rows(spark, as_on_a_cluster):
+def test_a_rate_of_one_keeps_repeated_and_null_rows(spark, as_on_a_cluster):
     letters = spark.sql("VALUES ('a'), ('a'), (NULL) AS t(letter)")
-    combined = all_combinations(spark.range(2), "id", [letters, spark.range(700).toDF("n")])
+    others = [letters, spark.range(700).toDF("n")]
+    combined = sample_combinations(spark.range(2), "id", others, 1, seed=0)["id", "letter", "n"]
     assert_rows(combined, product(range(2), ["a", "a", None], range(700)))

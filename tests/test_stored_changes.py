@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import CheckFailed, LoadError
 from loadbay.plans import changes, facts, quality, repairs, summaries, trails
 from loadbay.plans.corrections import apply_corrections
-from loadbay.plans.facts import FACTS
+from loadbay.plans.fact_writes import CHANGE_AUDIT, FACTS
 from loadbay.plans.localities import register_localities
 from tests.builders import DAY, STAMP, stock, table
 from tests.compare import assert_rows, rows_of
@@ -20,10 +20,11 @@ SALES = [{"idventa": 1, "fecha": OLD_DAY}, {"idventa": 2}, {"idventa": 3}, {"idv
 
 @pytest.fixture
 def with_facts(spark, warehouse):
-    """A warehouse with facts and their summary, which must still agree when the test ends."""
+    """A warehouse with facts, audits and summary, which must still agree when the test ends."""
     facts.refresh_facts(warehouse, table(spark, "venta", SALES).coalesce(1), STAMP)
     warehouse.once("summary", summaries.build_monthly_summary, warehouse.read(FACTS))
     yield warehouse
+    assert facts.reconcile_with_audit(warehouse).first().agrees
     maintained = rows_of(warehouse.read(summaries.MONTHLY_SUMMARY))
     warehouse.once("rebuild", summaries.build_monthly_summary, warehouse.read(FACTS))
     assert_rows(warehouse.read(summaries.MONTHLY_SUMMARY), maintained)
@@ -45,7 +46,7 @@ def test_an_update_logs_old_values_each_time_and_rewrites_only_its_files(with_fa
     for sale, n_matches in [(2, 1), (2, 1), (99, 0)]:
         update = F.col("idventa") == sale, {"precio": F.lit(450)}
         assert facts.update_facts(with_facts, *update, STAMP) == n_matches
-    assert_rows(with_facts.read(facts.UPDATE_AUDIT).select("precio"), [(100,), (450,)])
+    assert_rows(with_facts.read(CHANGE_AUDIT).select("precio"), [(100,), (450,)])
     prices = with_facts.read(FACTS)["idventa", "precio"]
     assert_rows(prices, [(1, 100), (2, 450), (3, 100), (None, 100)])
     assert untouched and files_of_2019(with_facts) == untouched
@@ -63,7 +64,7 @@ def test_reloading_a_range_twice_doubles_nothing(spark, with_facts):
     untouched = files_of_2019(with_facts)
     source = table(spark, FACTS, [{"idventa": 7}, {"idventa": 8, "fecha": OLD_DAY}])
     for _ in range(2):
-        facts.reload_dates(with_facts, FACTS, source, date(2020, 12, 1), DAY)
+        facts.reload_dates(with_facts, FACTS, source, date(2020, 12, 1), DAY, STAMP)
     assert_rows(with_facts.read(FACTS).select("idventa"), [(1,), (7,)])
     assert files_of_2019(with_facts) == untouched
 
@@ -93,10 +94,10 @@ def test_corrections_make_the_facts_agree_with_the_snapshot(spark, with_facts):
     warehouse, snapshot = stock(with_facts, producto=[]), table(spark, "venta_novedades", sent)
     with pytest.raises(CheckFailed):
         apply_corrections(warehouse, snapshot, STAMP, max_share=0.1)
-    audit = apply_corrections(warehouse, snapshot, STAMP)
+    audit = apply_corrections(warehouse, snapshot, STAMP, max_share=0.5)
     assert_rows(audit["idventa", "operacion", "cantidad"], [(1, "D", 1), (2, "U", 1)])
     assert_rows(warehouse.read(FACTS)["idventa", "cantidad"], [(2, 4), (3, 1), (None, 1)])
-    assert_rows(apply_corrections(warehouse, snapshot, STAMP), [])
+    assert_rows(apply_corrections(warehouse, snapshot, STAMP, max_share=0), [])
 
 
 def test_only_equal_rows_with_an_id_are_removed_as_doubles(warehouse):

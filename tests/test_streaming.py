@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from loadbay.sources.warehouse import Warehouse
 from loadbay.streaming.activity import DailyCountsJob, SessionsJob
-from loadbay.streaming.loads import CustomersJob, SalesJob
+from loadbay.streaming.loads import CustomersJob, ExportsJob, SalesJob
 from loadbay.streaming.replica import ReplicaJob
 from loadbay.streaming.waiting import AwaitCustomersJob
 from tests.builders import DAY, stock, write_table
@@ -78,6 +78,16 @@ def test_a_replayed_customer_batch_is_not_applied_twice(warehouse, inbox):
     assert_rows(caught_up(CustomersJob, warehouse, inbox)["telefono", "n_updates"], [("3", 2)])
 
 
+def test_files_that_come_after_their_announcement_are_loaded(warehouse, inbox):
+    ExportsJob(stock(warehouse, producto=[], aux_localidad=[]), inbox).announce(DAY)
+    with pytest.raises(StreamingQueryException, match="no customer or sales files"):
+        caught_up(ExportsJob, warehouse, inbox)
+    (folder := Path(inbox) / str(DAY)).mkdir()
+    (folder / "ventas.csv").write_text("header\n1,2021-01-01,2021-01-02,1,,7,1674,10,99.5,2\n")
+    loads = caught_up(ExportsJob, warehouse, inbox)
+    assert_rows(loads["fecha_archivo", "sales_appended"], [(DAY, 1)])
+
+
 def test_held_sales_survive_a_crash_and_are_released_once(warehouse, inbox):
     stock(warehouse, cliente=[{"idcliente": 1}])
     deliver(inbox, venta_novedades=[{"idventa": n, "idcliente": n} for n in (1, 2, 3)])
