@@ -11,6 +11,7 @@ from loadbay.session import build_session
 from loadbay.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.compare import connect
+from tests.events import EventLog, event_log_settings
 from tests.runs import CLUSTER_SETTINGS, Run
 
 RUNS_AT_ONCE = 5
@@ -34,12 +35,18 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            **event_log_settings(tmp_path_factory.mktemp("events")),
         },
     )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def events(spark):
+    return EventLog(spark)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
@@ -94,7 +101,7 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def started_runs(request, spark):
+def started_runs(request, spark, events):
     """The runs that the selected tests need. Awkward tables are processed as on a cluster.
 
     They also get a time zone with clock changes, which must not show in any result.
@@ -110,6 +117,7 @@ def started_runs(request, spark):
             query,
             cluster if kind == "awkward" else spark.newSession(),
             request.getfixturevalue(f"{kind}_dir"),
+            events,
         )
         for query, kind in dict.fromkeys(item.callspec.params["run"] for item in items)
     }

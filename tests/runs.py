@@ -13,13 +13,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loadbay.operators.membership import BROADCAST_SETTING
+from loadbay.operators.skew import BROADCAST_BYTES_SETTING
 from loadbay.queries import Query
 from tests.compare import Result, plan_of
+from tests.events import EventLog, Work
 
 # Small tables are then treated like large ones: no broadcasts, and shuffles in many parts.
 CLUSTER_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     BROADCAST_SETTING: "-1",
+    BROADCAST_BYTES_SETTING: "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 ALL_KINDS = ("medium", "awkward", "empty")
@@ -27,18 +30,20 @@ ALL_KINDS = ("medium", "awkward", "empty")
 
 @dataclass(frozen=True)
 class Run:
-    """A query's result and final plan on one folder of tables."""
+    """A query's result, final plan and whole work on one folder of tables."""
 
     query: Query
     data_dir: str
     result: Result
     plan: str
+    work: Work
 
     @classmethod
-    def of(cls, query: Query, spark: SparkSession, data_dir: str) -> Run:
-        rows = query(spark, data_dir)
-        plan = plan_of(rows)
-        return cls(query, data_dir, Result.of(rows), plan)
+    def of(cls, query: Query, spark: SparkSession, data_dir: str, events: EventLog) -> Run:
+        with events.watch() as work:
+            rows = query(spark, data_dir)
+            plan, result = plan_of(rows), Result.of(rows)
+        return cls(query, data_dir, result, plan, work)
 
 
 def runs(*queries: Query, on: Sequence[str] = ALL_KINDS) -> pytest.MarkDecorator:

@@ -7,9 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
-from loadbay.operators.membership import BROADCAST_SETTING, mark_present, split_snapshot
-from loadbay.operators.skew import salted_lookup
-from loadbay.queries import by_name, changes, reports
+from loadbay.operators.membership import (
+    BROADCAST_SETTING,
+    mark_in_dimension,
+    mark_present,
+    split_snapshot,
+)
+from loadbay.operators.skew import BROADCAST_BYTES_SETTING, salted_lookup, sized_lookup
+from loadbay.queries import by_name, changes, reports, streams
 from loadbay.sources.scratch import materialize
 from tests.compare import plan_of, rows_of
 from tests.runs import runs
@@ -18,8 +23,15 @@ UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas
 
 
 @runs(*by_name().values(), on=["awkward"])
-def test_no_query_pairs_all_rows_or_leaves_the_jvm(run):
-    assert not re.findall(UNSCALABLE_STEPS, run.plan)
+def test_no_executed_plan_pairs_all_rows_or_leaves_the_jvm(run):
+    # The coverage report lists every branch with every product.
+    expected = ["CartesianProduct"] if run.query is reports.combination_coverage else []
+    assert re.findall(UNSCALABLE_STEPS, " ".join(run.work.steps)) == expected
+
+
+@runs(streams.stream_sales_load, on=["awkward"])
+def test_the_plans_behind_a_stored_result_are_seen(run):
+    assert "Join" not in run.plan and "SortMergeJoin" in run.work.steps
 
 
 @runs(reports.sales_of_year, reports.lookup_sale, changes.extract_after_watermark, on=["medium"])
@@ -74,10 +86,34 @@ def test_salting_spreads_a_key_that_is_too_small_for_spark_to_split(
     assert_evenly_joined(spark, partial(salted_lookup, on="key"), hot_key)
 
 
+def test_a_hot_customer_is_spread_when_the_dimension_cannot_be_broadcast(
+    spark, settings, as_on_a_cluster
+):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    assert_evenly_joined(spark, lambda rows, keys: mark_in_dimension(rows, "key", known=keys), "7")
+
+
+@pytest.mark.parametrize(("partitions", "salted"), [("8", False), ("1000", True)])
+def test_a_key_with_a_hundredth_of_the_rows_is_hot_among_many_partitions(
+    spark, settings, partitions, salted
+):
+    settings({"spark.sql.shuffle.partitions": partitions})
+    rows = spark.range(50_000).selectExpr("IF(id % 100 = 0, 7, id) AS key")
+    assert ("_salt" in plan_of(salted_lookup(rows, spark.range(9).toDF("key"), "key"))) == salted
+
+
+@pytest.mark.parametrize(("width", "shuffled"), [(10, False), (1000, True)])
+def test_a_table_is_broadcast_by_its_measured_bytes(spark, settings, width, shuffled):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "5000"})
+    table = spark.range(10).selectExpr("id", f"repeat('x', {width}) AS text")
+    joined = sized_lookup(spark.range(1000), table, "id", "inner")
+    assert ("Exchange hashpartitioning" in plan_of(joined)) == shuffled and joined.count() == 10
+
+
 def test_salting_neither_loses_nor_multiplies_rows(spark, as_on_a_cluster):
     rows = spark.range(900).selectExpr("int(IF(id % 3 = 0, 7, nullif(id, 5))) AS key", "id")
     table = spark.range(500).selectExpr("id AS key", "-id AS found")
-    for how in ("left", "inner"):
+    for how in ("left", "inner", "left_anti"):
         salted, plain = (join(rows, table, "key", how) for join in (salted_lookup, lookup))
         assert rows_of(salted) == rows_of(plain)
 
