@@ -57,10 +57,12 @@ class Lattice:
         self._glued = starts == np.roll(ends, 1)
         is_cue = np.zeros(len(tokens), bool)
         is_cue[group_of(starts, [cue.end() - 1 for cue in _CUE.finditer(text)])] = True
-        is_break = self._word == _describe("\n")[0]
-        self._cues, self._breaks, self._digits, self._words, self._gaps = map(
-            bounds_of, (is_cue, is_break, digits, is_word, ~self._glued)
-        )
+        is_break, is_at, is_dot = (self._is(*words) for words in (["\n"], ["@", "at"], ["dot"]))
+        is_plain = (is_word > 0) & ~is_at & ~is_dot
+        self._cues, self._breaks, self._digits = map(bounds_of, (is_cue, is_break, digits))
+        self._counted = [bounds_of(each) for each in (digits, is_word, is_at, is_dot)]
+        self._gaps = bounds_of(~self._glued)
+        self._word_pairs = bounds_of(is_plain & np.roll(is_plain, 1))
         # Which digits Luhn's check doubles depends on whether a span ends after an even number.
         is_odd = self._digits[1:] % 2 == 1
         self._luhn = np.stack([bounds_of(np.where(is_odd == odd, *luhn)) for odd in (False, True)])
@@ -85,13 +87,14 @@ class Lattice:
         ends, backs = self.spans(nodes)
         backwards = np.maximum(self._tokens[nodes, None] - np.arange(MAX_TOKENS), 0)
         outlines = [self._outlines(by, backwards)[ends, backs] for by in (self._shape, self._kind)]
-        flags = 1 << (self._shape[backwards] & 63)
-        outlines.append(np.bitwise_or.accumulate(flags, axis=1)[ends, backs])
         characters = self.ends[nodes[ends]] - self.starts[nodes[ends] - backs]
         features = self._features(backwards[ends, backs], backwards[ends, 0], *outlines, characters)
         slots = [_slots(number, values) for number, values in enumerate(features)]
         return Candidates(ends, backs, np.stack(slots).T)
 
+    def _is(self, *words: str) -> np.ndarray:
+        return np.isin(self._word, [_describe(word)[0] for word in words])
+
     def _outlines(self, of_token: np.ndarray, backwards: np.ndarray) -> np.ndarray:
         """For every span, a hash of all its tokens' shapes or kinds and of the gaps between."""
         hashes = of_token[backwards].view(np.uint64)
@@ -106,22 +109,23 @@ class Lattice:
         last: np.ndarray,
         shapes: np.ndarray,
         kinds: np.ndarray,
-        set_of_shapes: np.ndarray,
         characters: np.ndarray,
     ) -> list[tuple[np.ndarray, ...]]:
         """Each feature as the values that together make it."""
         word, shape, kind, glued = self._word, self._shape, self._kind, self._glued
-        running = (self._digits, self._words, self._gaps)
-        digits, words, gaps = (totals[last + 1] - totals[first] for totals in running)
+        digits, words, ats, dots = (totals[last + 1] - totals[first] for totals in self._counted)
+        gaps, word_pairs = (n[last + 1] - n[first + 1] for n in (self._gaps, self._word_pairs))
+        mail_signs = ats, dots > 0, word_pairs > 0
         parity = self._digits[last + 1] % 2
         passes_luhn = (self._luhn[parity, last + 1] - self._luhn[parity, first]) % 10 == 0
         return [
             (shapes,),
             (kinds,),
-            (set_of_shapes,),
-            (set_of_shapes, word[last]),
             (last - first,),
             (words, gaps),
+            mail_signs,
+            (*mail_signs, word[last]),
+            (*mail_signs, kind[first], kind[last]),
             (np.minimum(digits, 30), words > 0),
             (np.minimum(digits, 20), passes_luhn & (digits >= 12)),
             (np.minimum(characters // 4, 10), kind[first], gaps > 0),

@@ -88,7 +88,7 @@ class Surrogates:
             line, spans = "", []
             for kind in self._random.choices(kinds, k=self._random.choice((1, 1, 2))):
                 lead, value = self._value(kind)
-                line = f"{line} {self._some_prose()}".strip() + f" {lead}"
+                line = " ".join([*filter(None, [line, self._some_prose()]), lead])
                 spans += [Span(kind, len(line), len(line) + len(value))] if kind else []
                 line += value + _CLOSERS.get(lead[-1:], "") + self._random.choice(_TRAILERS)
             yield f"{line} {self._some_prose()}", spans
