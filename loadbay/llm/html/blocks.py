@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -72,12 +73,15 @@ class Element:
     """An element, with what it inherits from those around it.
 
     Attributes:
+        depth: The number of block elements around it, itself included.
+        path: A hash of their tags and classes, which the paragraphs of one text share.
         article: The innermost element, this one included, that is marked as the article.
         suspect: The innermost one whose name suggests furniture.
     """
 
     tag: str = ""
     depth: int = 0
+    path: int = 0
     in_link: bool = False
     hidden: bool = False
     furniture: bool = False
@@ -163,7 +167,7 @@ class _Splitter:
         if tag in VOID_TAGS or (attributes.endswith((" /", '"/')) and tag not in BLOCK_TAGS):
             return
         parent, holder = self._open[-1]
-        element = _child(parent, tag, _mark(tag, attributes))
+        element = _child(parent, tag, *_read_tag(tag, attributes))
         self._open.append((element, element if tag in BLOCK_TAGS else holder))
         self._open_tags[tag] += 1
 
@@ -179,11 +183,12 @@ class _Splitter:
                 break
 
 
-def _child(parent: Element, tag: str, mark: Mark) -> Element:
+def _child(parent: Element, tag: str, mark: Mark, style: bytes) -> Element:
     is_block = tag in BLOCK_TAGS
     element = Element(
         tag,
         parent.depth + is_block,
+        zlib.crc32(style, parent.path) if is_block else parent.path,
         parent.in_link or tag == "a",
         parent.hidden or mark is Mark.HIDDEN,
         parent.furniture or mark is Mark.FURNITURE,
@@ -198,8 +203,13 @@ def _child(parent: Element, tag: str, mark: Mark) -> Element:
 
 
 @lru_cache(maxsize=1024)
-def _mark(tag: str, attributes: str) -> Mark:
+def _read_tag(tag: str, attributes: str) -> tuple[Mark, bytes]:
+    """What a start tag says of its element, and the name and classes by which it is styled."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    return _mark(tag, values), f"<{tag} {values.get('class')}".encode()
+
+
+def _mark(tag: str, values: dict[str, str]) -> Mark:
     names = _DESCRIBING.sub("", f"{values.get('class', '')} {values.get('id', '')}")
     words, role = {word.lower() for word in _NAME_WORD.findall(names)}, values.get("role")
     if tag in ("html", "body"):

@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -86,8 +87,8 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of a page in their order, with an empty line between them."""
     blocks, in_article = _candidates(split_blocks(page), rules)
     labels = [rules.label(block) for block in blocks]
-    if not in_article and Label.GOOD not in labels:
-        _trust_best(blocks, labels, rules)
+    if not in_article:
+        labels = _anchored(blocks, labels, rules)
     labels = _inherit(blocks, labels, edge=Label.GOOD if in_article else Label.BAD)
     return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
@@ -137,55 +138,91 @@ def _keep(blocks: Sequence[Block], wanted: Sequence[bool]) -> list[Block]:
     return kept
 
 
-def _trust_best(blocks: Sequence[Block], labels: list[Label], rules: BlockRules) -> None:
-    """Give a brief article one good block to grow from: its title, or else its longest block."""
-    hopeful = [
-        (block.element.tag == "h1", label is Label.LIKELY, len(block.text), index)
-        for index, (block, label) in enumerate(zip(blocks, labels))
+def _anchored(blocks: Sequence[Block], labels: Sequence[Label], rules: BlockRules) -> list[Label]:
+    """Choose the good blocks from which an unmarked article grows.
+
+    Notices and comments are prose too, but are set differently. The article's setting is that of
+    the first text after the title, and also the page's weightiest if that has four times as much.
+    Prose in any other setting is left undecided. The title and the longest block of the article's
+    setting are good in any case, so that a brief article is not lost.
+    """
+    title = next((n for n, block in enumerate(blocks) if block.element.tag == "h1"), None)
+    texts = [
+        (number, block)
+        for number, (block, label) in enumerate(zip(blocks, labels))
         if label is not Label.BAD
-        and (len(block.text) >= rules.short or block.element.tag in RUNNING_TEXT_TAGS)
+        and block.element.tag not in HEADINGS
+        and (len(block.text) >= rules.short or block.element.tag == "p")
     ]
-    if hopeful:
-        labels[max(hopeful)[-1]] = Label.GOOD
+    weights = Counter()
+    for _, block in texts:
+        weights[block.element.path] += len(block.text)
+    weightiest = max(weights, key=weights.get, default=None)
+    after_title = (block.element.path for n, block in texts if title is not None and n > title)
+    first = next(after_title, weightiest)
+    paths = {first, weightiest} if weights[weightiest] >= 4 * weights[first] else {first}
+    lengths = {number: len(block.text) for number, block in texts if block.element.path == first}
+    sure = {title, max(lengths, key=lengths.get, default=None)}
+    sure |= {n for n, block in texts if labels[n] is Label.GOOD and block.element.path in paths}
+    doubted = (Label.LIKELY if label is Label.GOOD else label for label in labels)
+    return [Label.GOOD if number in sure else label for number, label in enumerate(doubted)]
 
 
-def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> Iterator[Label]:
-    """The second pass: each undecided block follows the nearest decided one on either side.
+class _Neighbour(NamedTuple):
+    """A decided block, or None for the edge, and the depth of the element shared with it."""
 
-    Where the two disagree, the one wins that shares the deeper element with it. If that is level
-    too, a heading goes with what it heads, and running text stays.
-    """
-    gaps = [0, *(block.shared_depth for block in blocks[1:]), 0]
-    before = _nearest_decided(labels, gaps, edge)
-    after = reversed(_nearest_decided(labels[::-1], gaps[::-1], edge))
-    for block, label, *neighbours in zip(blocks, labels, before, after):
-        (left, left_depth), (right, right_depth) = neighbours
-        tag = block.element.tag
+    label: Label
+    block: Block | None
+    shared_depth: int
+
+
+def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> Iterator[Label]:
+    """The second pass: each undecided block follows the nearest decided one on either side."""
+    gaps = [block.shared_depth for block in blocks[1:]]
+    before = _nearest_decided(blocks, labels, gaps, edge)
+    after = reversed(_nearest_decided(blocks[::-1], labels[::-1], gaps[::-1], edge))
+    for block, label, left, right in zip(blocks, labels, before, after):
         if label in (Label.GOOD, Label.BAD):
             yield label
-        elif left is right or (tag in HEADINGS and right is Label.GOOD):
-            yield right
-        elif left_depth != right_depth:
-            yield left if left_depth > right_depth else right
-        elif tag in HEADINGS and tag != "h1":
-            yield right
+        elif left.label is right.label:
+            yield left.label
         else:
-            is_sibling = block.element.depth <= left_depth + 1 + (tag != "p")
-            is_text = label is Label.LIKELY or tag in RUNNING_TEXT_TAGS
-            yield Label.GOOD if is_text and is_sibling else edge
+            yield _between(block, label, left, right, edge)
 
 
-def _nearest_decided(
-    labels: Sequence[Label], gaps: Sequence[int], edge: Label
-) -> list[tuple[Label, int]]:
-    """For each block, the last decided label before it and the depth that the two blocks share.
+def _between(block: Block, label: Label, left: _Neighbour, right: _Neighbour, edge: Label) -> Label:
+    """Of a good and a bad neighbour, the one wins that shares the deeper element with the block.
 
-    The edge lies at the depth that all blocks share.
+    If that is level too, a heading goes with what it heads, and text stays if it runs on from the
+    good block within the same element.
     """
-    nearest, decided, depth = [], edge, min(gaps[1:-1], default=0)
-    for label, gap_after in zip(labels, gaps[1:]):
-        nearest.append((decided, depth))
+    tag, shared = block.element.tag, left.shared_depth
+    if tag in HEADINGS and right.label is Label.GOOD:
+        return Label.GOOD
+    if shared != right.shared_depth:
+        return left.label if shared > right.shared_depth else right.label
+    if tag in HEADINGS and tag != "h1":
+        return right.label
+    good = left.block if left.label is Label.GOOD else right.block
+    if good and _is_directly_in(block, shared) and _is_directly_in(good, shared):
+        if tag in RUNNING_TEXT_TAGS or (label is Label.LIKELY and tag == good.element.tag):
+            return Label.GOOD
+    return edge
+
+
+def _is_directly_in(block: Block, depth: int) -> bool:
+    return block.element.depth <= depth + 1 + (block.element.tag in ("dd", "li"))
+
+
+def _nearest_decided(
+    blocks: Sequence[Block], labels: Sequence[Label], gaps: Sequence[int], edge: Label
+) -> list[_Neighbour]:
+    """Each block's last decided predecessor. The edge lies at the depth that all blocks share."""
+    nearest, last = [], _Neighbour(edge, None, min(gaps, default=0))
+    for block, label, gap_after in zip(blocks, labels, [*gaps, 0]):
+        nearest.append(last)
         if label in (Label.GOOD, Label.BAD):
-            decided, depth = label, gap_after
-        depth = min(depth, gap_after)
+            last = _Neighbour(label, block, gap_after)
+        elif gap_after < last.shared_depth:
+            last = last._replace(shared_depth=gap_after)
     return nearest

@@ -28,7 +28,11 @@ LAYOUTS = {
         <div id=comments><article><p>{ASIDE}</article></div>""",
     "no hints": f"""<div>Site</div>{LINKS}<div>{STORY}</div><div><h3>More</h3>{LINKS}</div>
         <div>{KEYWORDS}</div><div>&copy; Site</div>""",
+    "unnamed prose": f"""<div class=c1>{ASIDE}</div>{LINKS}<div class=c2>{ASIDE[:90]}</div>
+        <div class=c3>{STORY}</div><div class=c4><h3>Views</h3><div><b>Jo</b><p>{ASIDE}</div></div>
+        <div class=c5><p>{ASIDE}</p>{LINKS}</div><div class=c6><p>{ASIDE}</div>""",
     "table": f"<table><tr><td>Menu{LINKS}<td>{STORY}<td>Offers{LINKS}<tr><td>Imprint</table>",
+    "sections": f"{LINKS}<section>{STORY.replace('<h2>', '</section><section><h2>')}</section>",
     "all in a form": f"<form>{LINKS}<div>{STORY}</div><div class=sidebar>{ASIDE}</div></form>",
     "teasers": f"<div>{STORY}</div>{LINKS}<article><p>Next week</article>{LINKS}",
     "links inside": f"<article>{STORY}<div><h3>Read also</h3>{LINKS}</div></article>",
