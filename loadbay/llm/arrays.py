@@ -46,3 +46,13 @@ def mixed(hashes: np.ndarray, values: np.ndarray | np.uint64) -> np.ndarray:
     scattered = (hashes ^ values) * _SCATTER
     scattered ^= scattered >> np.uint64(32)
     return scattered * _SCATTER
+
+
+def hash_ends(data: bytes, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each non-empty stretch of bytes, from its size and its first and last eight."""
+    numbers, sizes_unsigned = eight_bytes_at(data), sizes.view(np.uint64)
+    spare_bits = (8 * np.maximum(8 - sizes, 0)).view(np.uint64)
+    hashes = mixed(numbers[begins] << spare_bits, sizes_unsigned * _SCATTER)
+    longer = np.flatnonzero(sizes > 8)
+    hashes[longer] = mixed(hashes[longer], numbers[begins[longer] + sizes[longer] - 8])
+    return hashes

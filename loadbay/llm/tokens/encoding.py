@@ -1,7 +1,8 @@
-"""Encoding texts with the ``tokenizers`` library, which is shown each distinct word only once."""
+"""Encoding texts with the ``tokenizers`` library, which is shown only the words not seen before."""
 
 from __future__ import annotations
 
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -9,53 +10,99 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from loadbay.llm.arrays import bounds_of
+from loadbay.llm.arrays import bounds_of, hash_ends
 from loadbay.llm.workers import slabs
 
 # The remembered words and their ids are forgotten once they take more memory than this.
-MAX_REMEMBERED_BYTES = 48 * 2**20
+MAX_REMEMBERED_BYTES = 64 * 2**20
+# A word is looked for in one of so many slots. If another has taken that, it is encoded again.
+SLOT_BITS = 23
 
 # The library keeps about a hundred bytes for each token of a call.
-_BYTES_PER_CALL = 2**15
+_BYTES_PER_CALL = 2**14
 # The bytes that a white space character can begin with in UTF-8.
 _MAY_BEGIN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 class Encoder:
     """Gives exactly the library's ids for a byte-level BPE tokenizer, without added end tokens.
 
-    Such a tokenizer always starts afresh at a space that is followed by anything but white space.
-    Texts are cut there into words, and a text's ids are those of its words.
+    Such a tokenizer always starts afresh at a space that is followed by anything but white space,
+    and at a line feed or punctuation after a letter or digit. Texts are cut there into words, and a
+    text's ids are those of its words.
     """
 
-    def __init__(self, definition: str, max_bytes: int = MAX_REMEMBERED_BYTES):
-        self._tokenizer, self._max_bytes = Tokenizer.from_str(definition), max_bytes
-        self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
+    def __init__(
+        self, definition: str, max_bytes: int = MAX_REMEMBERED_BYTES, slot_bits: int = SLOT_BITS
+    ):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._max_bytes, self._slot_bits = max_bytes, slot_bits
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        self.vocabulary_size = max(sizes) + 1
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+        signs = set(string.punctuation + " \n").difference(*map(str, added.values()))
+        self._may_cut_before = bytes(chr(byte) in signs for byte in range(256))
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each non-null text, followed by ``end_id``."""
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
-        words, bounds = _cut_into_words(texts)
-        known = len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        learned = map(self._ask_library, slabs(numbered.dictionary[known:], _BYTES_PER_CALL))
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *learned])
-        by_word = self._ids.take(numbered.indices[known:])
-        ends = by_word.offsets.to_numpy()[bounds]
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        data, text_bounds = b"".join(encoded), bounds_of([len(text) for text in encoded])
+        bounds = self._word_bounds(data, text_bounds)
+        numbers = self._numbers(data, bounds)
+        by_word = self._ids.take(numbers)
+        ends = by_word.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)]
         ids = np.insert(by_word.values.to_numpy(), ends[1:], end_id)
         return pa.ListArray.from_arrays(ends + np.arange(len(ends)), ids)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        """Keep only the empty word, which every free slot points to and no text holds."""
+        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+        self._slots = np.zeros(2**self._slot_bits, np.int32)
+
+    def _word_bounds(self, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+        padded = data + b" "
+        values = np.frombuffer(padded, np.uint8)
+        cuts = np.frombuffer(padded.translate(self._may_cut_before), bool).copy()
+        places = np.flatnonzero(cuts[:-1])
+        before_text = ~_MAY_BEGIN_BLANK[values[places + 1]]
+        after_word = _IS_ALPHANUMERIC[values[places - 1]]
+        cuts[places] = np.where(values[places] == ord(" "), before_text, after_word)
+        cuts[text_bounds] = True
+        return np.flatnonzero(cuts)
+
+    def _numbers(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
+        """Each word's place among the remembered ones, to which the new words are added."""
+        words, hashes = _strings(data, bounds), hash_ends(data, bounds[:-1], np.diff(bounds))
+        slots = (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
+        numbers = self._slots[slots]
+        missing = pc.indices_nonzero(pc.not_equal(self._words.take(numbers), words)).to_numpy()
+        new = pc.dictionary_encode(words.take(missing))
+        numbers[missing] = self._slots[slots[missing]] = len(self._words) + new.indices.to_numpy()
+        learned = map(self._ask_library, slabs(new.dictionary, _BYTES_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        self._words = pa.concat_arrays([self._words, new.dictionary])
+        return numbers
 
     def _ask_library(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(bounds_of(sizes), pa.array(encoding.ids, pa.uint32()))
+        """Encode words in few long strings, and tell their tokens apart by length.
+
+        A word may follow any other in a string if its own first two bytes make a cut.
+        """
+        encoded = words.cast(pa.binary()).to_pylist()
+        data, bounds = b"".join(encoded), bounds_of([len(word) for word in encoded])
+        values, joins = np.frombuffer(data + b"  ", np.uint8), np.diff(bounds, append=0) > 1
+        joins &= (bounds > 0) & (values[bounds] == ord(" ")) & ~_MAY_BEGIN_BLANK[values[bounds + 1]]
+        strings = _strings(data, bounds[~joins]).to_pylist()
+        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        offsets = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return pa.ListArray.from_arrays(offsets, ids)
 
 
 @lru_cache(maxsize=1)
@@ -64,14 +111,6 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and the number of each text's first word and of all words."""
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    data, text_starts = b"".join(encoded), bounds_of([len(text) for text in encoded])
-    values, cuts = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(values[:-1] == ord(" "))
-    cuts[spaces] = ~_MAY_BEGIN_BLANK[values[spaces + 1]]
-    cuts[text_starts] = True
-    starts = np.flatnonzero(cuts).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-    return words, np.searchsorted(starts, text_starts.astype(np.int32))
+def _strings(data: bytes, bounds: np.ndarray) -> pa.Array:
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))

@@ -57,8 +57,8 @@ def write_token_files(
             path = f"{prefix}-{number:05d}.ids"
             yield _write_file(path, chain([first], encoded), width, file_ids)
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("content"))
+    order = [F.col("doc_id").asc_nulls_last(), "content"]
     ordered = sort_into_slices(rows, order).select("doc_id", whole_text("text").alias("text"))
     write_shards(ordered, folder, write, _MANIFEST)
 

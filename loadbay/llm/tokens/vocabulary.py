@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -33,6 +34,7 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     return (
         model.get("type") == "BPE"
         and not any(model.get(extra) for extra in extras)
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and definition["normalizer"] is None
         and split.get("type") == "ByteLevel"
         and split.get("use_regex", True)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
-from loadbay.llm.arrays import bounds_of, eight_bytes_at, mixed
+from loadbay.llm.arrays import bounds_of, hash_ends
 
 _SPACE = ord(" ")
 
@@ -62,12 +62,6 @@ class Words:
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of each word. Words of up to 16 bytes are read as two numbers."""
         begins, sizes = self.starts[:-1], np.diff(self.starts) - 1
-        numbers = eight_bytes_at(self.data)
-        spare_bits = (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
-        hashes = mixed(numbers[begins] << spare_bits >> spare_bits, np.uint64(0))
-        longer = np.flatnonzero(sizes > 8)
-        sized = mixed(hashes[longer], sizes[longer].astype(np.uint64))
-        hashes[longer] = mixed(sized, numbers[begins[longer] + sizes[longer] - 8])
-        longest = longer[sizes[longer] > 16]
+        hashes, longest = hash_ends(self.data, begins, sizes), np.flatnonzero(sizes > 16)
         hashes[longest] = [xxh64_intdigest(word) for word in self.phrases(longest, longest + 1)]
         return hashes
