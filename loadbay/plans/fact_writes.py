@@ -7,20 +7,17 @@ published in one transaction, as a trigger's work would be. ``origen`` names the
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.concurrency import concurrently
 from loadbay.operators.audit import Stamp
 from loadbay.operators.changelog import DELETE, UPDATE
-from loadbay.operators.counts import counts_side_by_side, require_equal, union_all
+from loadbay.operators.counts import counts_side_by_side, require_equal
 from loadbay.operators.ordering import number_rows
 from loadbay.plans.summaries import adjust_monthly_summary
 from loadbay.schemas import SALES_FACTS
 from loadbay.sources.partitions import cluster_by_day
-from loadbay.sources.tables import empty_table
 from loadbay.sources.warehouse import TableFiles, Transaction
 
 FACTS = "fact_venta"
@@ -66,16 +63,20 @@ def change_entries(changed: DataFrame, origin: str) -> DataFrame:
     )
 
 
-def insert_facts(transaction: Transaction, origin: str, inserted: DataFrame) -> None:
-    """Append signed facts. They are read several times, so they must come from stored rows."""
-    added = inserted.select(*SALES_FACTS)
-    facts, logged, _ = concurrently(
-        transaction.spark,
+def insert_facts(transaction: Transaction, origin: str, rows: DataFrame, stamp: Stamp) -> None:
+    """Append stored rows to the facts, without a shuffle."""
+    added, spark = rows.select(*SALES_FACTS), transaction.spark
+    numbered = audit_entries(spark.range(1, added.count() + 1).toDF("n"), stamp)
+    entries = insert_entries(audit_entries(added, stamp), origin)
+    facts, audited, counted, _ = concurrently(
+        spark,
         lambda: transaction.append(FACTS, added),
-        lambda: _log_inserts(transaction, origin, inserted),
+        lambda: transaction.append(INSERT_AUDIT, entries),
+        lambda: _log_sizes(transaction, numbered),
         lambda: adjust_monthly_summary(transaction, added.limit(0), added),
     )
-    require_equal(**counts_side_by_side(facts=facts, **logged).first().asDict())
+    gains = counts_side_by_side(facts=facts, insert_audit=audited, count_log=counted)
+    require_equal(**gains.first().asDict())
 
 
 def rewrite_facts(
@@ -96,21 +97,19 @@ def rewrite_facts(
         inserted: Further facts.
     """
     added = changed.where("new IS NOT NULL").select("new.*")
-    log_inserts = partial(dict, audited=empty_table(transaction.spark, SALES_FACTS))
     if inserted is not None:
         added = added.unionByName(inserted.select(*SALES_FACTS))
-        log_inserts = partial(_log_inserts, transaction, origin, inserted)
-    rows = union_all([kept, cluster_by_day(added)])
-    written, entries, logged, _ = concurrently(
+    rows = kept.unionByName(cluster_by_day(added))
+    written, entries, n_inserted, _ = concurrently(
         transaction.spark,
         lambda: transaction.append(FACTS, rows, instead_of=files.paths),
         lambda: transaction.append(CHANGE_AUDIT, change_entries(changed, origin)),
-        log_inserts,
+        lambda: 0 if inserted is None else _log_inserts(transaction, origin, inserted),
         lambda: adjust_monthly_summary(transaction, changed.select("old.*"), added),
     )
     deleted = entries.where(F.col("operacion") == DELETE)
-    n = counts_side_by_side(before=files.rows, after=written, deleted=deleted, **logged).first()
-    require_equal(rows_gained=n.after - n.before, gain_by_the_audits=n.audited - n.deleted)
+    n = counts_side_by_side(before=files.rows, after=written, deleted=deleted).first()
+    require_equal(rows_gained=n.after - n.before, gain_by_the_audits=n_inserted - n.deleted)
     return entries
 
 
@@ -119,30 +118,26 @@ def _log_position(rows: DataFrame) -> Column:
     return position.cast("bigint").alias("secuencia")
 
 
-def _log_inserts(transaction: Transaction, origin: str, inserted: DataFrame) -> dict:
-    audited, counted = concurrently(
+def _log_inserts(transaction: Transaction, origin: str, inserted: DataFrame) -> int:
+    """Audit and count signed facts, in the order of any log positions; return their number."""
+    signed = inserted.select(_log_position(inserted), *SIGNATURE)
+    n_audited, _ = concurrently(
         transaction.spark,
-        lambda: transaction.append(INSERT_AUDIT, insert_entries(inserted, origin)),
-        lambda: _log_sizes(transaction, inserted),
+        lambda: transaction.append(INSERT_AUDIT, insert_entries(inserted, origin)).count(),
+        lambda: _log_sizes(transaction, number_rows(signed, ["secuencia"], "n")),
     )
-    return {"audited": audited, "counted": counted}
+    return n_audited
 
 
-def _log_sizes(transaction: Transaction, inserted: DataFrame) -> DataFrame:
-    """Count the table once and number on from there. A write's inserts precede its deletes."""
-    warehouse = transaction.warehouse
-    signed = inserted.select(_log_position(inserted), *SIGNATURE)
-    numbered, size, last_id = concurrently(
-        transaction.spark,
-        lambda: number_rows(signed, ["secuencia"], "n"),
-        lambda: warehouse.read(FACTS, SALES_FACTS).count(),
-        lambda: warehouse.highest(COUNT_LOG, "id_registro", default=0),
-    )
-    entries = numbered.selectExpr(
-        f"n + {last_id} AS id_registro",
-        f"n + {size} AS cantidadregistros",
-        "secuencia",
+def _log_sizes(transaction: Transaction, numbered: DataFrame) -> DataFrame:
+    """Log the size after each signed insert, numbered ``n`` from 1. Inserts precede any deletes."""
+    size = transaction.warehouse.row_count(FACTS)
+    last_id = transaction.warehouse.highest(COUNT_LOG, "id_registro", default=0)
+    entries = numbered.select(
+        (F.col("n") + last_id).alias("id_registro"),
+        (F.col("n") + size).alias("cantidadregistros"),
+        _log_position(numbered),
         "usuario",
-        "fechamodificacion AS fecha_hora",
+        F.col("fechamodificacion").alias("fecha_hora"),
     )
     return transaction.append(COUNT_LOG, entries)

@@ -92,10 +92,10 @@ def append_facts(warehouse: Warehouse, stamp: Stamp) -> None:
         taken_in, earlier_deletes = warehouse.read(PROGRESS).first()
         sales_writes = len(warehouse.history(SALES_TABLE))
         if sales_writes > taken_in:
-            gained = audit_entries(warehouse.gained(SALES_TABLE, since=taken_in), stamp)
+            gained = warehouse.gained(SALES_TABLE, since=taken_in)
             concurrently(
                 warehouse.spark,
-                lambda: fact_writes.insert_facts(transaction, fact_writes.APPEND, gained),
+                lambda: fact_writes.insert_facts(transaction, fact_writes.APPEND, gained, stamp),
                 lambda: _record_progress(transaction, sales_writes, earlier_deletes),
             )
 

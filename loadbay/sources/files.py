@@ -51,9 +51,13 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """Read a small UTF-8 file."""
+        return self.read(path).decode()
+
+    def read(self, path: str) -> bytes:
+        """Read a small file."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

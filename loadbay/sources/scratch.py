@@ -37,10 +37,15 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared folder that nothing has used yet, and that no job will release."""
+    return f"{shared_root(spark)}/loadbay/{purpose}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    parent = _scope.get() or f"{shared_root(spark)}/loadbay"
-    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path that is released with the ``scratch_scope`` around it, if there is one."""
+    scope = _scope.get()
+    return f"{scope}/{purpose}-{uuid.uuid4().hex}" if scope else lasting_folder(spark, purpose)
 
 
 @contextmanager

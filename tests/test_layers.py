@@ -12,7 +12,7 @@ LAYERS = ["functions", "sources", "operators", "plans", "models", "streaming", "
 
 @pytest.mark.parametrize("layer", LAYERS)
 def test_a_package_imports_no_later_one(layer):
-    later = tuple(f"loadbay.{name}" for name in [*LAYERS[LAYERS.index(layer) + 1 :], "cli"])
+    later = tuple(f"loadbay.{name}" for name in [*LAYERS[LAYERS.index(layer) + 1 :], "cli", "llm"])
     for path in Path(loadbay.__file__).with_name(layer).glob("*.py"):
         nodes = ast.walk(ast.parse(path.read_text(encoding="utf-8")))
         imported = [node.module for node in nodes if isinstance(node, ast.ImportFrom)]
