@@ -39,6 +39,8 @@ FURNITURE_WORDS = frozenset(
     notice pagination popup promo related replies reply share sharing sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
+# A header with one of these words in its name belongs to the article and not to the site.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     rf"""<(?:
@@ -61,6 +63,7 @@ class Mark(Enum):
     """What the markup says of an element. ``SUSPECT`` is furniture unless it wraps the article."""
 
     NONE = auto()
+    MAIN = auto()
     ARTICLE = auto()
     SUSPECT = auto()
     HEADER = auto()
@@ -75,7 +78,7 @@ class Element:
     Attributes:
         depth: The number of block elements around it, itself included.
         path: A hash of their tags and classes, which the paragraphs of one text share.
-        article: The innermost element, this one included, that is marked as the article.
+        article: The outermost element, this one included, that is marked as an article.
         suspect: The innermost one whose name suggests furniture.
     """
 
@@ -85,6 +88,7 @@ class Element:
     in_link: bool = False
     hidden: bool = False
     furniture: bool = False
+    in_main: bool = False
     article: Element | None = None
     suspect: Element | None = None
 
@@ -192,12 +196,15 @@ def _child(parent: Element, tag: str, mark: Mark, style: bytes) -> Element:
         parent.in_link or tag == "a",
         parent.hidden or mark is Mark.HIDDEN,
         parent.furniture or mark is Mark.FURNITURE,
+        parent.in_main or mark is Mark.MAIN,
         parent.article,
         parent.suspect,
     )
-    if mark is Mark.ARTICLE:
+    if mark is Mark.ARTICLE and not parent.article:
         element.article = element
-    elif mark is Mark.SUSPECT or (mark is Mark.HEADER and not parent.article):
+    # An article's own header holds its title, while an article within it is a comment on it.
+    is_foreign = tag == "article" if parent.article else mark is Mark.HEADER
+    if mark is Mark.SUSPECT or is_foreign:
         element.suspect = element
     return element
 
@@ -220,8 +227,8 @@ def _mark(tag: str, values: dict[str, str]) -> Mark:
         return Mark.FURNITURE
     if tag == "form" or (words & FURNITURE_WORDS and tag not in HEADINGS):
         return Mark.SUSPECT
-    if tag == "header" or "header" in words:
+    if (tag == "header" or "header" in words) and not words & ARTICLE_WORDS:
         return Mark.HEADER
-    if tag in ("article", "main") or role == "main" or values.get("itemprop") == "articleBody":
+    if tag == "article" or values.get("itemprop") == "articleBody":
         return Mark.ARTICLE
-    return Mark.NONE
+    return Mark.MAIN if "main" in (tag, role) else Mark.NONE

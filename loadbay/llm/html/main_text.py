@@ -55,8 +55,8 @@ class BlockRules:
     prose_density: float = 0.15
     stop_words: frozenset[str] = STOP_WORDS
 
-    def label(self, block: Block) -> Label:
-        """Judge a block by itself."""
+    def label(self, block: Block, in_article: bool) -> Label:
+        """Judge a block by itself, and by whether the markup calls it part of the article."""
         if block.link_density > self.max_link_density and block.element.tag != "h1":
             return Label.BAD
         if len(block.text) < self.short:
@@ -64,7 +64,8 @@ class BlockRules:
         words = [word.strip(_PUNCTUATION) for word in block.text.lower().split()]
         density = sum(map(self.stop_words.__contains__, words)) / len(words)
         if density < self.min_density:
-            return Label.UNSURE if block.element.tag in RUNNING_TEXT_TAGS else Label.BAD
+            may_belong = in_article or block.element.tag in RUNNING_TEXT_TAGS
+            return Label.UNSURE if may_belong else Label.BAD
         is_sure = density >= self.prose_density and len(block.text) >= self.long
         return Label.GOOD if is_sure else Label.LIKELY
 
@@ -86,7 +87,7 @@ def extract_main_text(
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of a page in their order, with an empty line between them."""
     blocks, in_article = _candidates(split_blocks(page), rules)
-    labels = [rules.label(block) for block in blocks]
+    labels = [rules.label(block, in_article) for block in blocks]
     if not in_article:
         labels = _anchored(blocks, labels, rules)
     labels = _inherit(blocks, labels, edge=Label.GOOD if in_article else Label.BAD)
@@ -111,8 +112,9 @@ def _candidates(blocks: Sequence[Block], rules: BlockRules) -> tuple[list[Block]
     titled = {block.element.suspect for block in shown if block.element.tag == "h1"}
     wrappers = {each for each in titled if None not in titled and weights[each] > weights[None]}
     shown = _keep(shown, [block.element.suspect in {None, *wrappers} for block in shown])
-    for tags in (("article",), None):
-        inside = [_in_article(block, tags) for block in shown]
+    headed = {block.element.article for block in shown if block.element.tag == "h1"} - {None}
+    for is_marked in (lambda e: e.article in headed, lambda e: e.article, lambda e: e.in_main):
+        inside = [bool(is_marked(block.element)) for block in shown]
         marked = _keep(shown, inside)
         has_title = any(block.element.tag == "h1" for block in marked)
         if has_title or 4 * sum(map(weight, marked)) > sum(map(weight, shown)):
@@ -121,11 +123,6 @@ def _candidates(blocks: Sequence[Block], rules: BlockRules) -> tuple[list[Block]
     return shown, False
 
 
-def _in_article(block: Block, tags: Sequence[str] | None) -> bool:
-    article = block.element.article
-    return article is not None and (tags is None or article.tag in tags)
-
-
 def _keep(blocks: Sequence[Block], wanted: Sequence[bool]) -> list[Block]:
     """Some blocks, each with the depth that it shares with the kept block before it."""
     kept, shared = [], None

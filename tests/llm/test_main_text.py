@@ -16,7 +16,8 @@ SECOND = ("Das Wasser stand bis zu der Brücke, und die Leute gingen nicht hinau
 ASIDE = ("This is what one of the readers had to say about it, and it was not brief. " * 3).strip()
 LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>World news</a></ul>"
 KEYWORDS = "cheap flights hotels deals insurance loans casino bonus pills watches replica outlet"
-STORY = f"<h1>Flood</h1><p>Tuesday.<p>{FIRST}<h2>Later</h2><p>It fell.<p>{SECOND}<p>The end."
+BODY = f"<p>Tuesday.<p>{FIRST}<h2>Later</h2><p>It fell.<p>{SECOND}<p>The end."
+STORY = f"<h1>Flood</h1>{BODY}"
 BLOCKS = ["Flood", "Tuesday.", FIRST, "Later", "It fell.", SECOND, "The end."]
 
 LAYOUTS = {
@@ -34,9 +35,12 @@ LAYOUTS = {
     "table": f"<table><tr><td>Menu{LINKS}<td>{STORY}<td>Offers{LINKS}<tr><td>Imprint</table>",
     "sections": f"{LINKS}<section>{STORY.replace('<h2>', '</section><section><h2>')}</section>",
     "all in a form": f"<form>{LINKS}<div>{STORY}</div><div class=sidebar>{ASIDE}</div></form>",
+    "articles around": f"""<article><header><h1>Flood</h1></header><div itemprop=articleBody>{BODY}
+        </div><article><p>{ASIDE}</article></article><article><h2>Next</h2><p>{ASIDE}</article>""",
+    "header of a post": f"{LINKS}<div><div class=post-header><h1>Flood</h1></div>{BODY}</div>",
     "teasers": f"<div>{STORY}</div>{LINKS}<article><p>Next week</article>{LINKS}",
     "links inside": f"<article>{STORY}<div><h3>Read also</h3>{LINKS}</div></article>",
-    "title outside": f"<h1>Flood</h1><article>{STORY.removeprefix('<h1>Flood</h1>')}</article>",
+    "title outside": f"<h1>Flood</h1><article>{BODY}</article>",
 }
 
 
