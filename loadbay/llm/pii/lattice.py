@@ -11,6 +11,7 @@ import re
 import zlib
 from collections.abc import Sequence
 from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 
@@ -50,10 +51,9 @@ class Lattice:
 
     def __init__(self, lines: Sequence[str]):
         text = "\n".join([*lines, "\n" * _CONTEXT])
-        tokens = list(_TOKEN.finditer(text))
-        starts, ends = np.array([token.span() for token in tokens]).T
-        described = np.array([_describe(token[0]) for token in tokens], np.int64).T
-        self._word, self._shape, self._kind, digits, is_word, *luhn = described
+        described = (token.span() + _describe(token[0]) for token in _TOKEN.finditer(text))
+        tokens = np.fromiter(described, (np.int64, 2 + len(_Token._fields)))
+        starts, ends, self._word, self._shape, self._kind, digits, is_word, *luhn = tokens.T
         self._glued = starts == np.roll(ends, 1)
         is_cue = np.zeros(len(tokens), bool)
         is_cue[group_of(starts, [cue.end() - 1 for cue in _CUE.finditer(text)])] = True
@@ -93,7 +93,7 @@ class Lattice:
         return Candidates(ends, backs, np.stack(slots).T)
 
     def _is(self, *words: str) -> np.ndarray:
-        return np.isin(self._word, [_describe(word)[0] for word in words])
+        return np.isin(self._word, [_describe(word).word for word in words])
 
     def _outlines(self, of_token: np.ndarray, backwards: np.ndarray) -> np.ndarray:
         """For every span, a hash of all its tokens' shapes or kinds and of the gaps between."""
@@ -150,9 +150,20 @@ def _slots(number: int, values: tuple[np.ndarray, ...]) -> np.ndarray:
     return (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
 
+class _Token(NamedTuple):
+    """Three ever coarser hashes of a token, and what it adds to the counts of a span."""
+
+    word: int
+    shape: int
+    kind: int
+    n_digits: int
+    is_word: bool
+    luhn_sum: int
+    shifted_luhn_sum: int
+
+
 @lru_cache(maxsize=2**16)
-def _describe(token: str) -> tuple[int, ...]:
-    """Hashes of a token's word, shape and kind; its digits; if it is a word; both Luhn sums."""
+def _describe(token: str) -> _Token:
     digits = digits_of(token)
     if token.isdecimal():
         kind, shape = "number", f"{min(len(token), 20)} digits"
@@ -168,4 +179,4 @@ def _describe(token: str) -> tuple[int, ...]:
         kind = shape = token
     word = f"{shape} {token.startswith('0')}" if digits else token.lower()
     hashes = (zlib.crc32(each.encode()) for each in (word, shape, kind))
-    return *hashes, len(digits), token.isalpha(), luhn_sum(digits), luhn_sum(digits + "0")
+    return _Token(*hashes, len(digits), token.isalpha(), luhn_sum(digits), luhn_sum(digits + "0"))

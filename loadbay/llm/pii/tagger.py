@@ -13,7 +13,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.arrays import bounds_of, group_of, runs_up_to
@@ -21,6 +21,7 @@ from loadbay.llm.pii.lattice import CUE, FEATURE_BITS, MAX_TOKENS, Lattice
 from loadbay.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
 from loadbay.llm.pii.semi_crf import SemiCrf
 from loadbay.llm.pii.surrogates import Example, Surrogates
+from loadbay.llm.saved import load_arrays, save_arrays
 from loadbay.llm.workers import per_text
 
 MAX_EXAMPLES = 4000
@@ -65,6 +66,17 @@ class Tagger:
         excerpts = [row.excerpt for row in drawn.orderBy("draw").limit(max_examples).collect()]
         return cls.train(Surrogates(list(dict.fromkeys(excerpts)), seed).lines(max_examples))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Tagger:
+        """The tagger that ``save`` stored."""
+        saved = load_arrays(spark, path)
+        field = SemiCrf(saved["weights"], saved["transitions"], saved["max_length"].item())
+        return cls(field, tuple(saved["kinds"].tolist()))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the tagger in a new file, so that later runs need not train."""
+        save_arrays(spark, path, **vars(self.field), kinds=self.kinds)
+
     def tag(self, docs: DataFrame) -> DataFrame:
         """Every row as it is, with the ``spans`` of its whole text added or replaced. No shuffle.
 

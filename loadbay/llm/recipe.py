@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from loadbay.llm.mixing import Mix, cyclic_weights
 from loadbay.llm.tokens.files import read_token_files, write_token_files
 from loadbay.llm.toxicity.model import ToxicityModel
-from loadbay.sources.scratch import scratch_folder
+from loadbay.sources.scratch import lasting_folder
 from loadbay.sources.tables import table_path
 
 FOLDS = 5
 TOXIC_FROM = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+TOKEN_FOLDER_SETTING = "spark.loadbay.tokenFolder"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -45,6 +46,6 @@ def pack_and_list(docs: DataFrame) -> DataFrame:
     to a new one under the shared scratch folder.
     """
     spark = docs.sparkSession
-    folder = spark.conf.get("spark.loadbay.tokenFolder", None) or scratch_folder(spark, "tokens")
+    folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or lasting_folder(spark, "tokens")
     write_token_files(docs, folder)
     return read_token_files(spark, folder)

@@ -13,7 +13,7 @@ long clean text neither hides a toxic passage nor gathers a false one::
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import total
+from loadbay.llm.saved import load_arrays, save_arrays
 from loadbay.llm.toxicity import lexicon as lexicons
 from loadbay.llm.toxicity.lexicon import Lexicon, LexiconRules
 from loadbay.llm.toxicity.segments import maximal_segments
@@ -136,6 +137,19 @@ class ToxicityModel:
         histogram = searched.groupBy(step, "toxic").agg(_weighed(F.lit(1))).collect()
         return cls(lexicon, chance, *_fit_logistic(histogram if len(lexicon.value.tokens) else []))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that ``save`` stored."""
+        saved = load_arrays(spark, path)
+        lexicon = Lexicon(saved["tokens"], saved["scores"], saved["ordinary"].item())
+        chance = ExtremeValues(*saved["chance"].tolist())
+        return cls(spark.sparkContext.broadcast(lexicon), chance, *saved["curve"].tolist())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new file, for corpora that have no labels."""
+        fitted = {"chance": astuple(self.chance), "curve": (self.intercept, self.slope)}
+        save_arrays(spark, path, **vars(self.lexicon.value), **fitted)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row as it is, with ``score`` and ``passages`` added or replaced. No shuffle.
 

@@ -94,7 +94,7 @@ def test_held_out_lines_get_their_exact_boundaries_and_kinds(tagger):
         {(number, span) for number, spans in enumerate(side) for span in spans}
         for side in (truths, tagger.decode(lines))
     )
-    assert len(true & found) >= 0.95 * max(len(true), len(found))
+    assert len(true & found) >= 0.98 * max(len(true), len(found))
 
 
 @pytest.mark.parametrize(
@@ -142,6 +142,12 @@ def test_spans_count_code_points_to_the_end_of_a_very_long_text(spark, tagger):
     assert_rows(tagger.redact(docs)["doc_id", "text"], [*ODD_ROWS, (1, masked)])
 
 
+def test_a_saved_tagger_tags_alike(spark, tagger, tmp_path):
+    tagger.save(spark, path := str(tmp_path / "tagger.npz"))
+    lines = [line for line, _ in Surrogates([], seed=2).lines(50)]
+    assert Tagger.load(spark, path).decode(lines) == tagger.decode(lines)
+
+
 def test_an_empty_corpus_still_gives_a_tagger(spark):
     docs = documents(spark, [])
     assert_rows(Tagger.for_corpus(docs, max_examples=100).tag(docs).select("spans"), [])

@@ -93,6 +93,12 @@ def test_odd_rows_score_low_and_stay_with_their_columns(spark, model):
     assert_untouched(kept, docs)
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    model.save(spark, path := str(tmp_path / "toxicity.npz"))
+    texts, loaded = [insulting(1), prose(1, 60)], ToxicityModel.load(spark, path)
+    assert scores_of(loaded, spark, texts) == scores_of(model, spark, texts)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0)]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, insulting(1))])
