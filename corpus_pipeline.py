@@ -18,7 +18,7 @@ from loadbay.llm import recipe
 from loadbay.llm.decontamination import drop_contaminated
 from loadbay.llm.simhash.duplicates import drop_near_duplicates
 from loadbay.session import build_session
-from loadbay.sources.scratch import materialize
+from loadbay.sources.scratch import materialize_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +56,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = recipe.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    Once a stage's result is stored, its scratch space and the result before it are released.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return recipe.read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":
