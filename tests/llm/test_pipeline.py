@@ -1,12 +1,14 @@
 """The pipeline on a made-up corpus with planted cases, on odd rows and on no rows."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from loadbay.llm import recipe
-from loadbay.sources.scratch import materialize
+from loadbay.llm.tokens.files import read_token_files
+from loadbay.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, assert_untouched, prose, with_clashes
@@ -65,5 +67,14 @@ def test_held_out_labels_never_reach_the_model(spark, folder, tmp_path):
     assert rows_of(one["doc_id", "score"]) == rows_of(other["doc_id", "score"])
 
 
+def test_a_run_leaves_only_its_listing_and_its_token_files(spark, settings, tmp_path):
+    settings({recipe.TOKEN_FOLDER_SETTING: (tokens := str(tmp_path / "tokens"))})
+    with scratch_scope(spark):
+        scratch = Path(scratch_folder(spark, "unused")).parent
+        listing = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(1, "hi", None)], []))
+        assert len(list(scratch.iterdir())) == 1
+        assert rows_of(read_token_files(spark, tokens)) == rows_of(listing) != []
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])), [])
