@@ -24,7 +24,9 @@ SHRINK_BETWEEN_PROOFS = 16
 
 # Covers the rounding of bounds in single precision, relative to the largest possible score.
 _SLACK = 1e-5
-_CELLS_AT_ONCE = 2**21
+_CELLS_AT_ONCE = 2**22
+# Adding segments is bound by memory, so accumulators are as narrow as their sums allow.
+_ACCUMULATORS = (np.int16, np.int32, np.int64)
 
 
 @dataclass(frozen=True)
@@ -95,10 +97,10 @@ class ImpactIndex:
         unread, norms = self.vectors.astype(np.float64), np.linalg.norm(queries, axis=1)
         longest = np.linalg.norm(unread, axis=1).max()
         # Rounding at most doubles a component, and so bounds the partial sums too.
-        largest = 2 * max(longest, 1) * norms.max()
+        largest = 2 * max(longest, 1) * max(norms.max(), 1)
         if largest >= 2**63:
             raise OverflowError("inner products of these vectors may not fit in 64 bits")
-        kind = np.int32 if largest < 2**31 else np.int64
+        kind = next(each for each in _ACCUMULATORS if largest <= np.iinfo(each).max)
         weights = np.ascontiguousarray(queries.T, kind)
         sums = np.zeros((len(self.ids), len(queries)), kind)
         active, found = np.arange(len(queries)), []
