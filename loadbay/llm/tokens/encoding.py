@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,7 @@ MAX_REMEMBERED_BYTES = 64 * 2**20
 # A word is looked for in one of so many slots. If another has taken that, it is encoded again.
 SLOT_BITS = 23
 
+_ID = np.dtype(np.uint32)
 # The library keeps about a hundred bytes for each token of a call.
 _BYTES_PER_CALL = 2**14
 # The bytes that a white space character can begin with in UTF-8.
@@ -28,9 +30,9 @@ _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 class Encoder:
     """Gives exactly the library's ids for a byte-level BPE tokenizer, without added end tokens.
 
-    Such a tokenizer always starts afresh at a space that is followed by anything but white space,
-    and at a line feed or punctuation after a letter or digit. Texts are cut there into words, and a
-    text's ids are those of its words.
+    Such a tokenizer always starts afresh at a space that is followed by ordinary text, and at a
+    line feed or punctuation after a letter or digit. Texts are cut there into words, and a text's
+    ids are those of its words.
     """
 
     def __init__(
@@ -49,20 +51,19 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each non-null text, followed by ``end_id``."""
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+        if self._words.n_bytes + self._ids.n_bytes > self._max_bytes:
             self._forget()
         encoded = texts.cast(pa.large_binary()).to_pylist()
         data, text_bounds = b"".join(encoded), bounds_of([len(text) for text in encoded])
         bounds = self._word_bounds(data, text_bounds)
-        numbers = self._numbers(data, bounds)
-        by_word = self._ids.take(numbers)
-        ends = by_word.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)]
-        ids = np.insert(by_word.values.to_numpy(), ends[1:], end_id)
+        packed, id_bounds = _buffers(self._ids.take(self._numbers(data, bounds)))
+        ends = id_bounds[np.searchsorted(bounds, text_bounds)] // _ID.itemsize
+        ids = np.insert(np.frombuffer(packed, _ID), ends[1:], end_id)
         return pa.ListArray.from_arrays(ends + np.arange(len(ends)), ids)
 
     def _forget(self) -> None:
         """Keep only the empty word, which every free slot points to and no text holds."""
-        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+        self._words, self._ids = _ByteStrings(), _ByteStrings()
         self._slots = np.zeros(2**self._slot_bits, np.int32)
 
     def _word_bounds(self, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
@@ -83,26 +84,26 @@ class Encoder:
         numbers = self._slots[slots]
         missing = pc.indices_nonzero(pc.not_equal(self._words.take(numbers), words)).to_numpy()
         new = pc.dictionary_encode(words.take(missing))
-        numbers[missing] = self._slots[slots[missing]] = len(self._words) + new.indices.to_numpy()
-        learned = map(self._ask_library, slabs(new.dictionary, _BYTES_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *learned])
-        self._words = pa.concat_arrays([self._words, new.dictionary])
+        numbers[missing] = len(self._words) + new.indices.to_numpy()
+        for some in slabs(new.dictionary, _BYTES_PER_CALL):
+            ids = self._ask_library(*_buffers(some))
+            self._words.extend(*_buffers(some))
+            self._ids.extend(*ids)
+        self._slots[slots[missing]] = numbers[missing]
         return numbers
 
-    def _ask_library(self, words: pa.Array) -> pa.ListArray:
-        """Encode words in few long strings, and tell their tokens apart by length.
+    def _ask_library(self, data: bytes, bounds: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """Encode words in few long strings, and tell their ids apart by the tokens' lengths.
 
         A word may follow any other in a string if its own first two bytes make a cut.
         """
-        encoded = words.cast(pa.binary()).to_pylist()
-        data, bounds = b"".join(encoded), bounds_of([len(word) for word in encoded])
         values, joins = np.frombuffer(data + b"  ", np.uint8), np.diff(bounds, append=0) > 1
         joins &= (bounds > 0) & (values[bounds] == ord(" ")) & ~_MAY_BEGIN_BLANK[values[bounds + 1]]
-        strings = _strings(data, bounds[~joins]).to_pylist()
+        strings = _strings(data, bounds[~joins]).cast(pa.string()).to_pylist()
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
+        ids = np.array(encoding.ids, _ID)
         offsets = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
-        return pa.ListArray.from_arrays(offsets, ids)
+        return ids.tobytes(), offsets * _ID.itemsize
 
 
 @lru_cache(maxsize=1)
@@ -111,6 +112,35 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _strings(data: bytes, bounds: np.ndarray) -> pa.Array:
-    offsets = pa.py_buffer(bounds.astype(np.int32))
-    return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
+class _ByteStrings:
+    """A list of byte strings that begins with an empty one and grows in place."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def n_bytes(self) -> int:
+        return len(self._data) + len(self._bounds) * self._bounds.itemsize
+
+    def extend(self, data: bytes, bounds: np.ndarray) -> None:
+        self._bounds.extend((bounds[1:] + len(self._data)).tolist())
+        self._data += data
+
+    def take(self, numbers: np.ndarray) -> pa.BinaryArray:
+        return _strings(self._data, np.frombuffer(self._bounds, np.int32)).take(numbers)
+
+
+def _strings(data: bytes, bounds: np.ndarray) -> pa.BinaryArray:
+    """A view of bytes as the strings between some bounds."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _buffers(strings: pa.BinaryArray) -> tuple[bytes, np.ndarray]:
+    """The reverse of ``_strings``."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[strings.offset :][: len(strings) + 1]
+    return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]

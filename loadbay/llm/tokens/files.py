@@ -17,12 +17,11 @@ from loadbay.llm.shards import create_shard, open_shard, read_manifest, read_sha
 from loadbay.llm.tokens.encoding import Encoder, encoder_for
 from loadbay.llm.tokens.packing import PackedReader, PackedWriter, bits_for
 from loadbay.llm.tokens.vocabulary import broadcast_tokenizer
-from loadbay.llm.workers import whole_text
+from loadbay.llm.workers import SLAB_BYTES, whole_text
 from loadbay.operators.ordering import sort_into_slices
 
 FILE_IDS = 2**28
 
-_BYTES_AT_ONCE = 2**22
 _IDS_AT_ONCE = 2**20
 _MANIFEST = pa.schema(
     {"file": pa.string()}
@@ -94,7 +93,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = False) -
 def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Encoded:
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        for run in runs_up_to(sizes, _BYTES_AT_ONCE):
+        for run in runs_up_to(sizes, SLAB_BYTES):
             yield batch["doc_id"][run], encoder.encode(batch["text"][run], end_id)
 
 
