@@ -23,7 +23,7 @@ _ID = np.dtype(np.uint32)
 # The library keeps about a hundred bytes for each token of a call.
 _BYTES_PER_CALL = 2**14
 # The bytes that a white space character can begin with in UTF-8.
-_MAY_BEGIN_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_FIRST_BYTES_OF_BLANKS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
@@ -47,6 +47,8 @@ class Encoder:
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
         signs = set(string.punctuation + " \n").difference(*map(str, added.values()))
         self._may_cut_before = bytes(chr(byte) in signs for byte in range(256))
+        first_bytes = [token.content.encode()[0] for token in added.values()]
+        self._begins_text = ~np.isin(np.arange(256), _FIRST_BYTES_OF_BLANKS + first_bytes)
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
@@ -71,7 +73,8 @@ class Encoder:
         values = np.frombuffer(padded, np.uint8)
         cuts = np.frombuffer(padded.translate(self._may_cut_before), bool).copy()
         places = np.flatnonzero(cuts[:-1])
-        before_text = ~_MAY_BEGIN_BLANK[values[places + 1]]
+        is_last = np.isin(places + 1, text_bounds, kind="table")
+        before_text = self._begins_text[values[places + 1]] & ~is_last
         after_word = _IS_ALPHANUMERIC[values[places - 1]]
         cuts[places] = np.where(values[places] == ord(" "), before_text, after_word)
         cuts[text_bounds] = True
@@ -98,7 +101,7 @@ class Encoder:
         A word may follow any other in a string if its own first two bytes make a cut.
         """
         values, joins = np.frombuffer(data + b"  ", np.uint8), np.diff(bounds, append=0) > 1
-        joins &= (bounds > 0) & (values[bounds] == ord(" ")) & ~_MAY_BEGIN_BLANK[values[bounds + 1]]
+        joins &= (bounds > 0) & (values[bounds] == ord(" ")) & self._begins_text[values[bounds + 1]]
         strings = _strings(data, bounds[~joins]).cast(pa.string()).to_pylist()
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, _ID)

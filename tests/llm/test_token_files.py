@@ -1,12 +1,16 @@
 """Bit packing, the file format and the folder of files, by exact round trips."""
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from loadbay.llm.shards import read_manifest
+from loadbay.llm.tokens.counts import compiled, count_texts
 from loadbay.llm.tokens.encoding import Encoder, encoder_for
 from loadbay.llm.tokens.files import read_token_files, write_token_files
 from loadbay.llm.tokens.packing import PackedReader, PackedWriter, bits_for, pack, unpack
@@ -72,6 +76,16 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert encoded.to_pylist() == [[*library_ids(text), 9] for text in texts]
 
 
+def test_a_vocabulary_that_merges_spaces_is_encoded_and_counted_exactly():
+    definition = json.loads(tokenizer_definition())
+    definition["model"]["vocab"]["ĠĠ"] = len(definition["model"]["vocab"])
+    definition["model"]["merges"].append(["Ġ", "Ġ"])
+    definition, texts = json.dumps(definition), ["a  ", "b   c", "d  <|endoftext|>  ", " <b>"]
+    expected = [each.ids for each in map(Tokenizer.from_str(definition).encode, texts)]
+    assert Encoder(definition).encode(pa.array(texts), 0).to_pylist() == [e + [0] for e in expected]
+    assert count_texts(compiled(definition), pa.array(texts)).to_pylist() == [*map(len, expected)]
+
+
 @pytest.mark.parametrize("limit", [{"max_bytes": 100}, {"slot_bits": 2}])
 def test_an_encoder_that_must_forget_gives_the_same_ids(limit):
     encoder = Encoder(tokenizer_definition(), **limit)
