@@ -27,6 +27,7 @@ from loadbay.sources.warehouse import Transaction, Warehouse
 CUSTOMER_HISTORY = "cliente_historial"
 
 _LOG_COLUMNS = {"position": "secuencia", "operation": "operacion", "time": "fecha_hora"}
+_SIGNATURE = ["usuario", "fecha_hora"]
 FACT_LOG = LogLayout("idventa", [name for name in SALES_FACTS if name != "idventa"], **_LOG_COLUMNS)
 CUSTOMER_LOG = LogLayout("idcliente", list(LOGGED_CUSTOMER_VALUES), **_LOG_COLUMNS)
 LOGGED_TABLES = {FACTS: FACT_LOG, MASTER: CUSTOMER_LOG}
@@ -51,18 +52,20 @@ def apply_log(warehouse: Warehouse, log: DataFrame, cutoff: datetime) -> None:
         last_cutoff = warehouse.highest(CUTOFFS, "corte")
         if last_cutoff and cutoff < last_cutoff:
             raise LoadError(f"the log is already applied up to {last_cutoff}")
-        notes = {} if cutoff == last_cutoff else {CUTOFFS: note}
+        progress = {} if cutoff == last_cutoff else {CUTOFFS: note}
+        acting = fresh
         if last_cutoff:
-            fresh, _ = split_snapshot(fresh, warehouse.read(APPLIED_RECORDS), FACT_LOG.position)
-            fresh = materialize(fresh)
+            applied = warehouse.read(APPLIED_RECORDS)
+            fresh = materialize(split_snapshot(fresh, applied, FACT_LOG.position)[0])
             if fresh.isEmpty():
-                transaction.append_each(notes)
+                transaction.append_each(progress)
                 return
-        notes[APPLIED_RECORDS] = fresh.select("secuencia", "idventa")
+            acting = materialize(_not_overtaken(fresh, applied))
+        progress[APPLIED_RECORDS] = fresh.select("secuencia", "idventa")
         concurrently(
             warehouse.spark,
-            lambda: _merge(transaction, fresh),
-            lambda: transaction.append_each(notes),
+            lambda: _merge(transaction, acting),
+            lambda: transaction.append_each(progress),
         )
 
 
@@ -97,10 +100,9 @@ def _merge(transaction: Transaction, records: DataFrame) -> None:
     An image updates a sale that is stored exactly once. Otherwise the sale's rows are deleted, and
     the image, if there is one, is inserted. Only files that hold a changed sale are rewritten.
     """
-    warehouse = transaction.warehouse
-    winners = materialize(_winners(warehouse, records))
-    sales = KeySet(winners, "idventa")
-    touched = warehouse.files_holding(FACTS, sales.select)
+    winners = changelog.net_changes(records, FACT_LOG, keep=_SIGNATURE)
+    sales = KeySet(records, "idventa")
+    touched = transaction.warehouse.files_holding(FACTS, sales.select)
     replaced = sales.select(touched.rows).select("idventa", fact_row().alias("old"))
     is_update = ~FACT_LOG.deletes & F.col("count").eqNullSafe(1)
     actions = materialize(
@@ -118,11 +120,9 @@ def _merge(transaction: Transaction, records: DataFrame) -> None:
     rewrite_facts(transaction, LOG, touched, sales.reject(touched.rows), changed, inserted)
 
 
-def _winners(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def _not_overtaken(records: DataFrame, applied: DataFrame) -> DataFrame:
     """The last of each sale's new records, unless a later one was applied before."""
-    latest = changelog.net_changes(records, FACT_LOG, keep=["usuario", "fecha_hora"])
-    if not warehouse.has(APPLIED_RECORDS):
-        return latest
-    applied = KeySet(records, "idventa").narrow(warehouse.read(APPLIED_RECORDS))
-    reached = applied.groupBy("idventa").agg(F.max("secuencia").alias("reached"))
+    latest = changelog.net_changes(records, FACT_LOG, keep=_SIGNATURE)
+    earlier = KeySet(records, "idventa").narrow(applied)
+    reached = earlier.groupBy("idventa").agg(F.max("secuencia").alias("reached"))
     return lookup(latest, reached, "idventa").where("reached IS NULL OR secuencia > reached")

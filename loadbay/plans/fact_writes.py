@@ -42,8 +42,8 @@ def audit_entries(rows: DataFrame, stamp: Stamp) -> DataFrame:
 
 def fact_row(**replaced: Column) -> Column:
     """The fact columns as one struct, with some values replaced and all types kept."""
-    values = (replaced.get(name, F.col(name)).cast(kind) for name, kind in SALES_FACTS.items())
-    return F.struct(*[value.alias(name) for value, name in zip(values, SALES_FACTS)])
+    typed = {name: value.cast(SALES_FACTS[name]).alias(name) for name, value in replaced.items()}
+    return F.struct(*[typed.get(name, name) for name in SALES_FACTS])
 
 
 def insert_entries(inserted: DataFrame, origin: str) -> DataFrame:
