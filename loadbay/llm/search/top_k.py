@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import total
 from loadbay.llm.search.impacts import ImpactIndex
-from loadbay.llm.workers import ship_library
+from loadbay.llm.workers import prepare_workers
 from loadbay.sources.scratch import materialize
 
 # A shard or a block holds about this many vector components: 8 MB.
@@ -55,7 +55,7 @@ class VectorIndex:
             index = ImpactIndex.of(rows["vec_id"].to_numpy(), _matrix(rows["vector"]))
             return index.to_row().append_column("shard", pa.array(key))
 
-        ship_library(vectors.sparkSession)
+        prepare_workers(vectors.sparkSession)
         dealt, n_shards = _deal(vectors, "shard", part_size)
         grouped = dealt.repartition(min(4 * n_shards, _MAX_TASKS), "shard").groupBy("shard")
         shards = grouped.applyInArrow(index_shard, f"{_INDEX}, shard bigint")

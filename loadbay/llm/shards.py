@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loadbay.llm.workers import ship_library
+from loadbay.llm.workers import prepare_workers
 from loadbay.sources.files import Files
 
 MANIFEST = "manifest.parquet"
@@ -37,7 +37,7 @@ def write_shards(rows: DataFrame, folder: str, write: ShardWriter, manifest: pa.
         raise FileExistsError(folder)
     files.make_folder(folder)
     folder = files.qualify(folder)
-    ship_library(spark)
+    prepare_workers(spark)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prefix = f"{folder}/shard-{TaskContext.get().partitionId():07d}"
@@ -60,7 +60,7 @@ def read_shards(
     files: DataFrame, read: Callable[[dict], Iterator[pa.RecordBatch]], schema: pa.Schema
 ) -> DataFrame:
     """The rows that a function reads for each record of a table of files, about a file per task."""
-    ship_library(files.sparkSession)
+    prepare_workers(files.sparkSession)
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

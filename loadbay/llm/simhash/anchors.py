@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.arrays import group_of, ranges, runs_up_to
-from loadbay.llm.workers import ship_library
+from loadbay.llm.workers import prepare_workers
 from loadbay.operators.skew import sized_lookup
 from loadbay.sources.scratch import materialize
 
@@ -123,7 +123,7 @@ def close_links(
     The input is a stored table of distinct values of ``fingerprint``. Each task reduces the pairs
     it finds to a spanning forest, so a dense group gives edges in proportion to its size.
     """
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     if blocks:
         code = CoveringCode(blocks, max_distance)
     else:

@@ -15,9 +15,9 @@ from loadbay.llm.arrays import bounds_of, hash_ends
 from loadbay.llm.workers import slabs
 
 # The remembered words and their ids are forgotten once they take more memory than this.
-MAX_REMEMBERED_BYTES = 64 * 2**20
+MAX_REMEMBERED_BYTES = 40 * 2**20
 # A word is looked for in one of so many slots. If another has taken that, it is encoded again.
-SLOT_BITS = 23
+SLOT_BITS = 22
 
 _ID = np.dtype(np.uint32)
 # The library keeps about a hundred bytes for each token of a call.

@@ -20,12 +20,22 @@ from loadbay.sources.files import Files
 from loadbay.sources.scratch import shared_root
 
 SLAB_BYTES = 2**20
+# Spark's own 64 MB batches lie in memory several times over, in the JVM and in Python.
+BATCH_BYTES = 2**22
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and bound the session's Arrow batches unless it has a bound of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on all executors, present and future, once per application."""
     context, package = spark.sparkContext, Path(loadbay.__file__).parent
     with _shipping:
@@ -64,7 +74,7 @@ def per_text(
 
     Working memory follows the slab and not Spark's batch, and no other column leaves the JVM.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     def by_slab(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(slab) for slab in slabs(texts, slab_bytes)])
