@@ -43,7 +43,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def events(spark):
+def event_log(spark):
     return EventLog(spark)
 
 
@@ -101,7 +101,7 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def started_runs(request, spark, events):
+def started_runs(request, spark, event_log):
     """The runs that the selected tests need. Awkward tables are processed as on a cluster.
 
     They also get a time zone with clock changes, which must not show in any result.
@@ -117,7 +117,7 @@ def started_runs(request, spark, events):
             query,
             cluster if kind == "awkward" else spark.newSession(),
             request.getfixturevalue(f"{kind}_dir"),
-            events,
+            event_log,
         )
         for query, kind in dict.fromkeys(item.callspec.params["run"] for item in items)
     }

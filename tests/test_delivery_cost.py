@@ -84,13 +84,13 @@ def change_log(spark, warehouse, n_files):
 
 
 @pytest.fixture
-def small_and_large(spark, events, settings, tmp_path):
+def small_and_large(spark, event_log, settings, tmp_path):
     """A function that gives a scenario's work on one file of history and on ten."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
     def measure(scenario, n_files):
         deliver = scenario(spark, Warehouse(spark, str(tmp_path / str(n_files))), n_files)
-        with events.watch() as work:
+        with event_log.watch() as work:
             deliver()
         return work
 
