@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.randomness import uniform
 from loadbay.llm.arrays import bounds_of, group_of, runs_up_to
 from loadbay.llm.pii.lattice import CUE, FEATURE_BITS, MAX_TOKENS, Lattice
 from loadbay.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
@@ -59,12 +60,13 @@ class Tagger:
 
         The sample is bounded: a hundred characters from each of ``max_examples`` texts at most.
         """
-        draw = F.xxhash64(F.lit(seed), "text")
-        start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))) + 1
-        excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS).alias("excerpt")
-        drawn = docs.where(F.isnotnull("text")).select(draw.alias("draw"), excerpt)
-        excerpts = [row.excerpt for row in drawn.orderBy("draw").limit(max_examples).collect()]
-        return cls.train(Surrogates(list(dict.fromkeys(excerpts)), seed).lines(max_examples))
+        draw, spare = uniform(seed, "text"), F.length("text") - _EXCERPT_CHARACTERS
+        start = (uniform(f"{seed}/start", "text") * F.greatest(spare, F.lit(0))).cast("int") + 1
+        # Thinning first keeps every task from sending in a full sample of its own.
+        thinned = docs.where(F.isnotnull("text") & (draw * docs.count() < 2 * max_examples))
+        drawn = thinned.select(draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARACTERS))
+        sample = drawn.distinct().orderBy("draw").limit(max_examples).collect()
+        return cls.train(Surrogates([excerpt for _, excerpt in sample], seed).lines(max_examples))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Tagger:
