@@ -88,9 +88,9 @@ def test_a_brief_article_and_one_in_an_unknown_language_are_kept():
 
 @pytest.mark.parametrize("unit", ["<div>x", "<a ", "<!--", "</b>", "<a b='", "<script ", "<p><b>"])
 def test_hostile_markup_takes_linear_time(unit):
-    started = time.process_time()
+    started = time.thread_time()
     main_text(unit * 50_000)
-    assert time.process_time() - started < 5
+    assert time.thread_time() - started < 5
 
 
 PIECES = [*"<>/='\" &#;!-ap", "<p>", "</p>", "<a>", "<td>", "<li>", "<article>", "<form>", FIRST]

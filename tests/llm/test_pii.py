@@ -38,9 +38,9 @@ def test_pattern_spans_equal_the_plain_expressions_and_always_stay(tagger, text)
 
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "@", "a@", "+1", "1 ", "@a.b"])
 def test_patterns_take_linear_time(unit):
-    started = time.process_time()
+    started = time.thread_time()
     list(pattern_spans(unit * 200_000))
-    assert time.process_time() - started < 5
+    assert time.thread_time() - started < 5
 
 
 @dataclass
