@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import lookup
-from loadbay.operators.skew import salted_lookup, salts_for
+from loadbay.operators.skew import Lookup, lookup_for, salted_lookup, salts_for
 from loadbay.sources.scratch import materialize, materialize_result
 
 
@@ -36,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     order, and nodes with one name become one node (Łącki et al., "Connected Components at Scale via
     Local Contractions", 2018). The graph shrinks by a constant factor each time, so a chain of any
     length takes a logarithmic number of passes, and no pass lists a node's neighbours in one place.
-    Each order serves two passes, in which a star of any size collapses.
+    Each order serves two passes, in which a star of any size collapses. Names are broadcast once
+    they measure small enough; until then the joins salt hubs and the names of large clusters.
     """
     final = materialize_result(edges.sparkSession, lambda: _final_names(edges))
     clusters = final.groupBy("name").agg(
@@ -50,13 +50,15 @@ def _final_names(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = materialize(edges.where("a != b"))
     while not renamings or not edges.isEmpty():
-        names = _first_neighbours(edges, seed=len(renamings) // 2)
-        renamings.append(names)
-        edges = materialize(_contract(edges, names))
-    final = renamings.pop()
-    for earlier in reversed(renamings):
+        names = materialize(_first_neighbours(edges, seed=len(renamings) // 2))
+        lookup = lookup_for(names)
+        renamings.append((names, lookup))
+        edges = materialize(_contract(edges, names, lookup))
+    final, lookup = renamings.pop()
+    for earlier, earlier_lookup in reversed(renamings):
         followed = lookup(earlier, final.toDF("name", "later_name"), "name")
         final = followed.selectExpr("node", "coalesce(later_name, name) AS name")
+        lookup = earlier_lookup
     return final
 
 
@@ -71,7 +73,7 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("name", rank("name")).alias("name"))
 
 
-def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, names: DataFrame, lookup: Lookup) -> DataFrame:
     renamed = lookup(lookup(edges, names.toDF("a", "new_a"), "a"), names.toDF("b", "new_b"), "b")
     return (
         renamed.where("new_a != new_b")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 # What a row takes in a hash table besides its values.
 ROW_OVERHEAD_BYTES = 64
 
+# A function with the arguments and the result of ``lookup``.
+Lookup = Callable[..., DataFrame]
+
 
 def salts_for(rows: DataFrame) -> int:
     """How many salts would spread these rows evenly if all had one key."""
@@ -78,11 +81,21 @@ def sized_lookup(
     Beyond that they are shuffled with their hot keys salted. The result is the same either way.
     """
     stored = materialize(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return lookup_for(stored)(rows, stored, on, how)
+
+
+def lookup_for(stored: DataFrame) -> Lookup:
+    """Measure a stored table once, and return the way to look up it or any table of its size."""
+    limit = stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
-    if stored.agg(total(row_bytes)).first()[0] <= limit:
-        return lookup(rows, F.broadcast(stored), on, how)
-    return salted_lookup(rows, stored, on, how)
+    is_small = stored.agg(total(row_bytes)).first()[0] <= int(limit)
+    return _broadcast_lookup if is_small else salted_lookup
+
+
+def _broadcast_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    return lookup(rows, F.broadcast(table), on, how)
 
 
 def _hot_shares(rows: DataFrame, key: Column) -> dict[int, float]:

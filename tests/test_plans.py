@@ -78,12 +78,13 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(
     assert_evenly_joined(spark, join, hot_key)
 
 
+@pytest.mark.parametrize("join", [salted_lookup, sized_lookup])
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_salting_spreads_a_key_that_is_too_small_for_spark_to_split(
-    spark, settings, as_on_a_cluster, hot_key
+    spark, settings, as_on_a_cluster, join, hot_key
 ):
     settings({"spark.sql.shuffle.partitions": "32"})
-    assert_evenly_joined(spark, partial(salted_lookup, on="key"), hot_key)
+    assert_evenly_joined(spark, partial(join, on="key"), hot_key)
 
 
 def test_a_hot_customer_is_spread_when_the_dimension_cannot_be_broadcast(

@@ -25,6 +25,14 @@ def test_a_long_chain_and_a_large_star_each_become_one_cluster(spark):
     )
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_hub_with_a_third_of_the_edges_is_clustered_without_broadcasts(spark):
+    star, pairs = [(leaf, 0) for leaf in range(1, 1000)], [(-n, n) for n in range(1000, 3000)]
+    expected = [(node, 0, 1000) for node in range(1000)]
+    expected += [(node, pair[0], 2) for pair in pairs for node in pair]
+    assert_rows(connected_components(frame(spark, "a bigint, b bigint", star + pairs)), expected)
+
+
 @cache
 def edit_distance(one, other):
     if not one or not other:
