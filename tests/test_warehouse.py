@@ -3,12 +3,15 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from loadbay.concurrency import concurrently
 from loadbay.errors import ConcurrentWrite, LoadError, SchemaMismatch
 from loadbay.plans.maintenance import compact, unused_folders
+from loadbay.sources.files import Files
+from loadbay.sources.journal import ENTRIES_PER_BUNDLE, Entry, Journal, Write
 from loadbay.sources.scratch import CHECKPOINT_SETTING, materialize, shared_root
 from loadbay.sources.warehouse import Transaction, Warehouse
 from tests.builders import frame, table
@@ -61,6 +64,21 @@ def test_jobs_on_different_tables_can_overlap(spark, warehouse):
     assert reopened(warehouse).labels() == ["quick", "slow"]
 
 
+def test_a_long_journal_is_opened_in_a_few_reads(spark, tmp_path):
+    folder = str(tmp_path)
+    files = Files(spark, folder)
+    writer, behind = Journal(files, folder), Journal(files, folder)
+    for number in range(2 * ENTRIES_PER_BUNDLE + 3):
+        write = Write("t", {"id": "int"}, [f"folder-{number}"], [])
+        writer.publish(Entry(f"día\n{number}", [write]), number, [])
+        if number == 7:
+            behind.refresh()
+    behind.refresh()
+    counted = Mock(wraps=files)
+    assert Journal(counted, folder).entries == behind.entries == writer.entries
+    assert counted.read_text.call_count == 2 + 3
+
+
 def test_rows_are_appended_by_name_or_position_and_only_with_the_right_columns(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.append("t", frame(spark, "a int, b string", [(1, "x")]))
