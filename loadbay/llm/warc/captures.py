@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.errors import CheckFailed
 from loadbay.operators.joins import lookup
-from loadbay.operators.skew import sized_lookup
+from loadbay.operators.skew import salted_lookup, sized_lookup
 from loadbay.sources.scratch import materialize
 
 MAIN_TYPES = ("response", "resource", "revisit")
 COMPANION_TYPES = ("request", "metadata")
-MAX_RECORDS_PER_CAPTURE = 100_000
+COMPANIONS_PER_ROW = 1000
 
 
 def capture_members(records: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def capture_members(records: DataFrame) -> DataFrame:
     naming = typed.select("record_id", is_main.alias("main"), targets)
     named = typed.select(F.col("record_id").alias("to"), is_main.alias("to_main")).distinct()
     links = materialize(
-        lookup(naming, named, "to", "inner")
+        salted_lookup(naming, named, "to", "inner")
         .selectExpr(
             "stack(2, record_id, main, to, to_main, to, to_main, record_id, main)"
             " AS (record_id, main, other, other_is_main)"
@@ -44,13 +43,13 @@ def capture_members(records: DataFrame) -> DataFrame:
     waiting = links.where("NOT other_is_main").select("record_id", "other")
     while not waiting.isEmpty() and not newest.isEmpty():
         waiting = materialize(lookup(waiting, newest, "record_id", "left_anti"))
-        followers = lookup(waiting, newest.toDF("other", "capture_id"), "other", "inner")
+        followers = salted_lookup(waiting, newest.toDF("other", "capture_id"), "other", "inner")
         newest = materialize(_lowest_capture(followers))
         members = members.union(newest)
     return members
 
 
-def assemble_captures(records: DataFrame, max_records: int = MAX_RECORDS_PER_CAPTURE) -> DataFrame:
+def assemble_captures(records: DataFrame, per_row: int = COMPANIONS_PER_ROW) -> DataFrame:
     """One nested row per capture, from the rows of ``read_warc``.
 
     A row has the ``capture_id``, the ``main`` record, and its ``requests`` and ``metadata`` in
@@ -60,26 +59,25 @@ def assemble_captures(records: DataFrame, max_records: int = MAX_RECORDS_PER_CAP
     A companion without a main record is a capture by itself, as is a record without an id. A record
     stored twice counts once. Other types, such as ``warcinfo``, belong to no capture.
 
-    Raises:
-        CheckFailed: A capture has more than ``max_records`` companions, too many for one row.
-            ``capture_members`` has no such limit.
+    A capture with more than ``per_row`` companions continues in further rows of about that many,
+    so that none is lost and no task gathers them all. ``part`` numbers those rows. Part 0, which
+    is all of any other capture, has the main record and is what a revisit gets as ``original``.
     """
     stored = materialize(
         records.where(F.col("type").isin(*MAIN_TYPES, *COMPANION_TYPES)).withColumn(
             "record_id", F.coalesce("record_id", F.concat_ws("#", "file", "position"))
         )
     )
-    members = materialize(capture_members(stored))
-    if largest := members.groupBy("capture_id").count().where(f"count > {max_records}").first():
-        raise CheckFailed(f"{largest['count']} records are concurrent to {largest.capture_id}")
+    members = _in_parts(materialize(capture_members(stored)), per_row)
 
     def of_type(*types: str) -> Column:
         return F.when(F.col("record.type").isin(*types), F.col("record"))
 
     record = F.struct(*[name for name in stored.columns if name not in ("file", "position")])
-    placed = lookup(stored.select("record_id", record.alias("record")), members, "record_id")
+    placed = salted_lookup(stored.select("record_id", record.alias("record")), members, "record_id")
+    capture_id = F.coalesce("capture_id", "record_id").alias("capture_id")
     captures = materialize(
-        placed.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id")).agg(
+        placed.groupBy(capture_id, F.zeroifnull("part").alias("part")).agg(
             F.array_min(F.collect_set(of_type(*MAIN_TYPES))).alias("main"),
             F.sort_array(F.collect_set(of_type("request"))).alias("requests"),
             F.sort_array(F.collect_set(of_type("metadata"))).alias("metadata"),
@@ -98,11 +96,21 @@ def _lowest_capture(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
 
 
+def _in_parts(members: DataFrame, per_row: int) -> DataFrame:
+    """Deal the members of each crowded capture to a ``part``. For all others it is null."""
+    crowded = members.groupBy("capture_id").count().where(F.col("count") > per_row)
+    if crowded.isEmpty():
+        return members.withColumn("part", F.lit(None).cast("long"))
+    part = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("count") / per_row))
+    return sized_lookup(members, crowded, "capture_id").withColumn("part", part).drop("count")
+
+
 def _with_originals(captures: DataFrame) -> DataFrame:
     """Only the captures that some revisit names are joined back, however often each is named."""
     refers_to = F.when(F.col("main.type") == "revisit", F.col("main.refers_to"))
     revisited = captures.select(refers_to.alias("capture_id")).dropna().distinct()
-    originals = sized_lookup(captures, revisited, "capture_id", "left_semi").select(
+    first_parts = captures.where("part = 0")
+    originals = sized_lookup(first_parts, revisited, "capture_id", "left_semi").select(
         F.col("capture_id").alias("refers_to"), F.struct(*captures.columns).alias("original")
     )
     referring = captures.withColumn("refers_to", refers_to)

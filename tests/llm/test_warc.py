@@ -10,9 +10,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from loadbay.errors import CheckFailed
 from loadbay.llm.warc.archives import read_warc, write_warc
-from loadbay.llm.warc.captures import assemble_captures, capture_members, metadata_field
+from loadbay.llm.warc.captures import assemble_captures, metadata_field
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import with_clashes
@@ -108,13 +107,18 @@ def test_records_are_joined_whichever_names_the_other_and_wherever_they_lie(spar
     ]
 
 
-def test_a_capture_too_large_for_a_row_is_refused_but_can_be_listed(spark, tmp_path):
-    notes = [record("metadata", f"note{number}", "a") for number in range(5)]
-    (tmp_path / "a.warc").write_bytes(b"".join([record("response", "a"), *notes]))
-    records = read_warc(spark, str(tmp_path))
-    assert capture_members(records).count() == 5
-    with pytest.raises(CheckFailed, match="5 records"):
-        assemble_captures(records, max_records=4)
+def test_a_capture_too_large_for_a_row_continues_in_others(spark, tmp_path):
+    notes = [f"note{number}" for number in range(300)]
+    archive = [record("response", "a"), record("revisit", "b", more="WARC-Refers-To: <a>\r\n")]
+    archive += [record("metadata", note, "a") for note in notes * 2]
+    archive += [record("request", "b-req", "b")] * 300
+    (tmp_path / "a.warc").write_bytes(b"".join(archive))
+    captures = assemble_captures(read_warc(spark, str(tmp_path)), per_row=100)
+    *parts, revisit = captures.orderBy("capture_id", "part").collect()
+    assert [(row.part, row.main is None) for row in parts] == [(0, False), (1, True), (2, True)]
+    assert sorted(note.record_id for row in parts for note in row.metadata) == sorted(notes)
+    assert max(len(row.metadata) for row in parts) < 130
+    assert (revisit.part, len(revisit.requests), revisit.original.main) == (0, 1, parts[0].main)
 
 
 def test_damage_raises_or_is_reported_after_the_records_before_it(spark, tmp_path):
