@@ -76,8 +76,12 @@ def benchmark_overlap(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: OverlapRules = OverlapRules()
 ) -> DataFrame:
-    """The rows, with all their columns, that ``benchmark_overlap`` does not call contaminated."""
-    _, overlaps = _search(docs, benchmark, rules)
+    """The rows, with all their columns, that ``benchmark_overlap`` does not call contaminated.
+
+    The items need no ids here, so a passage that many of them share is joined once for all.
+    """
+    unnamed = benchmark.select(F.lit(None).cast("long").alias("item_id"), "text")
+    _, overlaps = _search(docs, unnamed, rules)
     return without_documents(docs, overlaps.where("contaminated").select("key"))
 
 

@@ -62,6 +62,13 @@ def test_a_twentieth_of_the_words_contaminates_and_rows_are_judged_by_their_own_
     assert_untouched(kept, docs)
 
 
+def test_items_without_ids_that_all_share_a_preamble_remove_the_documents_with_it(spark):
+    preamble = prose(1, 30)
+    items = frame(spark, "text string", [(f"{preamble} {prose(n, 20)}",) for n in range(100, 400)])
+    docs = documents(spark, [(n, prose(n + 2, 40) + f" {preamble}" * (n % 2)) for n in range(60)])
+    assert_rows(drop_contaminated(docs, items).select("doc_id"), zip(range(0, 60, 2)))
+
+
 def test_without_documents_or_items_nothing_is_hit(spark):
     assert_exact(spark, [], [(1, "some words")])
     assert_exact(spark, [(1, "some words")], [])
