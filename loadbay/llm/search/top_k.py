@@ -12,7 +12,7 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.numbers import total
@@ -24,7 +24,7 @@ from loadbay.sources.scratch import materialize
 COMPONENTS_PER_PART = 2**20
 
 _MAX_TASKS = 100_000
-_INDEX = ", ".join(f"{field.name} array<bigint>" for field in fields(ImpactIndex))
+_SHARD = "".join(f"{field.name} array<bigint>, " for field in fields(ImpactIndex)) + "shard bigint"
 _HITS = ["query_id", "variant", "vec_id", "score"]
 
 
@@ -58,8 +58,20 @@ class VectorIndex:
         prepare_workers(vectors.sparkSession)
         dealt, n_shards = _deal(vectors, "shard", part_size)
         grouped = dealt.repartition(min(4 * n_shards, _MAX_TASKS), "shard").groupBy("shard")
-        shards = grouped.applyInArrow(index_shard, f"{_INDEX}, shard bigint")
-        return cls(materialize(shards), n_shards, part_size)
+        return cls(materialize(grouped.applyInArrow(index_shard, _SHARD)), n_shards, part_size)
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, path: str, part_size: int = COMPONENTS_PER_PART
+    ) -> VectorIndex:
+        """The index that ``save`` stored. ``part_size`` then only sizes the blocks of queries."""
+        prepare_workers(spark)
+        shards = spark.read.schema(_SHARD).parquet(path)
+        return cls(shards, shards.agg(F.zeroifnull(F.max("shard"))).first()[0] + 1, part_size)
+
+    def save(self, path: str) -> None:
+        """Store the index in a new folder, a shard to a file so that no reader holds several."""
+        self.shards.write.option("maxRecordsPerFile", 1).parquet(path)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's best k rows.

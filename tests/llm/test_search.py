@@ -7,6 +7,7 @@ import pytest
 
 from loadbay.llm.search.impacts import ImpactIndex
 from loadbay.llm.search.top_k import VectorIndex, quantised
+from loadbay.sources.scratch import scratch_scope
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import with_clashes
@@ -76,6 +77,16 @@ def test_fewer_rows_than_asked_for_give_all_there_are(spark, n_vectors, n_querie
     assert_rows(found, best_by_brute_force(rows[:n_vectors], rows[:n_queries], 9))
 
 
+@pytest.mark.parametrize("n_vectors", [0, 100])
+def test_a_saved_index_outlives_the_scratch_space_it_was_built_in(spark, tmp_path, n_vectors):
+    rows = list(enumerate(np.random.default_rng(3).integers(-9, 10, (100, 6)).tolist()))
+    path = str(tmp_path / "index")
+    with scratch_scope(spark):
+        VectorIndex.build(table(spark, rows[:n_vectors]), part_size=200).save(path)
+    found = VectorIndex.load(spark, path).search(table(spark, rows[:5]), k=3)
+    assert_rows(found, best_by_brute_force(rows[:n_vectors], rows[:5], 3))
+
+
 def test_quantising_rounds_down_and_rejects_what_is_not_finite(spark):
     rows = [[0.5, -0.001, 0.999], [], None, [None], [math.nan], [1.0, -math.inf]]
     embeddings = frame(spark, "id int, embedding array<float>", enumerate(rows))
